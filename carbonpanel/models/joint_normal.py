@@ -1,0 +1,68 @@
+"""A multivariate normal distribution that is fitted to, and completes, arrays with missing entries."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class JointNormal:
+    """The distribution's mean and covariance, and the number of values behind each mean."""
+
+    mean: np.ndarray
+    covariance: np.ndarray
+    n_values: np.ndarray
+
+    @classmethod
+    def fit(cls, table: DataFrame, values: Column, size: int) -> "JointNormal":
+        """Estimate it in one pass, each pair of entries from the rows that have both."""
+        filled = "transform(values, it -> coalesce(it, 0D))"
+        flags = "transform(values, it -> double(it IS NOT NULL))"
+        rows = table.select(values.alias("values")).select(array_to_vector(F.expr(f"concat({filled}, {flags})")).alias("row"))
+        gram = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), numCols=2 * size).computeGramianMatrix().toArray()
+        products, sums, counts = gram[:size, :size], gram[:size, size:], gram[size:, size:]
+        means = sums / np.maximum(counts, 1)
+        covariance = (products - sums * means.T) / np.maximum(counts - 1, 1)
+        return cls(np.diag(means), _positive_definite(covariance), np.diag(counts))
+
+    def draws(self, known: Column, noise: Column, row_seed: Column, versions: int, random: np.random.Generator) -> Column:
+        """For each version a draw of all entries given the ``known`` ones, as one flat array.
+
+        ``noise`` holds the variance with which each known entry was measured. Every version also draws
+        its own error of the mean. A row's draws depend on its seed alone, so they are the same when a
+        lost task runs again.
+        """
+        size, covariance, root = len(self.mean), self.covariance, np.linalg.cholesky(self.covariance)
+        means = self.mean + random.standard_normal((versions, size)) @ root.T / np.sqrt(np.maximum(self.n_values, 1))
+
+        @F.pandas_udf("array<double>")
+        def draw(values: pd.Series, variances: pd.Series, seeds: pd.Series) -> pd.Series:
+            values, variances = (np.array(column.tolist(), dtype=float) for column in (values, variances))
+            seen, variances = ~np.isnan(values), np.nan_to_num(variances)
+            generators = (np.random.default_rng(seed % 2**64) for seed in seeds)
+            normals = np.array([generator.standard_normal((2, versions, size)) for generator in generators])
+            # Draw freely, then pull each draw towards the known entries by the regression on them.
+            free = means + normals[:, 0] @ root.T
+            misses = np.nan_to_num(values[:, None] - free - normals[:, 1] * np.sqrt(variances)[:, None])
+            among_seen = covariance * seen[:, None] * seen[:, :, None] + np.eye(size) * (variances + ~seen)[:, None]
+            pulled = free + np.linalg.solve(among_seen, misses.swapaxes(1, 2)).swapaxes(1, 2) @ covariance
+            return pd.Series(list(pulled.reshape(len(values), -1)))
+
+        return draw(known, noise, row_seed)
+
+
+def _positive_definite(covariance: np.ndarray) -> np.ndarray:
+    """Pairwise estimates need not fit together. No direction is trusted beyond the size of their misfit."""
+    deviations = np.sqrt(np.maximum(np.diag(covariance), 1e-12))
+    scale = np.outer(deviations, deviations)
+    correlation = np.clip(covariance / scale, -1, 1)
+    np.fill_diagonal(correlation, 1)
+    variances, axes = np.linalg.eigh(correlation)
+    repaired = (axes * np.maximum(variances, max(-variances[0], 1e-6))) @ axes.T
+    return scale * repaired / np.sqrt(np.outer(np.diag(repaired), np.diag(repaired)))
