@@ -1,7 +1,10 @@
 -- uses: uploads
-WITH stored AS (
+WITH yearly_names AS (
+    SELECT DISTINCT file_year, unnest(names) AS name FROM uploads WHERE source = 'indicators' AND is_current AND readable
+),
+stored AS (
     SELECT 'indicators' AS dataset, file_year AS year, name AS measure, number
-    FROM named_cells JOIN uploads USING (upload_id)
+    FROM typed_rows JOIN yearly_names USING (file_year) LEFT JOIN named_cells USING (line_id, name)
     WHERE source = 'indicators' AND is_current AND name NOT IN ('country', 'year')
     UNION ALL
     SELECT 'emissions', year, measure, number

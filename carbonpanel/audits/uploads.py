@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.cells import cell_at
 from carbonpanel.functions.numbers import to_number
+from carbonpanel.operators.clean import with_column_once
 from carbonpanel.operators.measures import sum_measures
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.uploads import CsvFiles, column_index, read_uploads
@@ -80,7 +81,7 @@ def quarantine_lines(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame
         "bad_number": F.size(F.filter("cells", is_bad_measure)) > 0,
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    judged = rows.select(*files.lines.columns, "path", reasons.alias("reasons"))
+    judged = with_column_once(rows, "reasons", reasons).select(*files.lines.columns, "path", "reasons")
     quarantined = write_table(judged.where("size(reasons) > 0").hint("rebalance"), folder)
     return judged.where("size(reasons) = 0").select(*files.lines.columns), quarantined
 
@@ -107,7 +108,7 @@ def diff_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     amounts = rows.select(
         *upload,
-        cell_at("cells", F.col("country_at")).alias("country"),
+        cell_at("cells", "country_at").alias("country"),
         to_number(F.get("cells", "total_at")).alias("total"),
     )
     totals = sum_measures(amounts, ["total"], [*upload, "country"]).where("country IS NOT NULL")

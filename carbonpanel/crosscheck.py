@@ -20,8 +20,10 @@ def duckdb_sql(job: Callable) -> str | None:
     if not file.exists():
         return None
     query = file.read_text(encoding="utf-8")
-    sources = [line.removeprefix(_USES) for line in query.splitlines() if line.startswith(_USES)]
-    if not sources:
-        return query
+    return with_sources(query, *(line.removeprefix(_USES) for line in query.splitlines() if line.startswith(_USES)))
+
+
+def with_sources(query: str, *sources: str) -> str:
+    """``query`` behind the common table expressions of ``responses``, ``uploads`` or ``feeds``."""
     shared = ",\n".join((_SHARED / f"{source}.sql").read_text(encoding="utf-8") for source in sources)
-    return f"WITH\n{shared}SELECT * FROM (\n{query})"
+    return f"WITH\n{shared}SELECT * FROM (\n{query})" if sources else query

@@ -16,7 +16,7 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 
-def cell_at(cells: Column | str, index: Column | int) -> Column:
+def cell_at(cells: Column | str, index: Column | str) -> Column:
     """The cell at a zero-based index; null if it is empty or there is no such cell."""
     return F.nullif(F.get(cells, index), F.lit(""))
 

@@ -1,87 +1,80 @@
 """Multiple imputation of the whole panel, and regional totals with uncertainty ranges.
 
-In logarithms, a figure is its country's *level*, plus its country's *slope* times the year, plus a
-*shock* that all countries share in that year, plus a *residual*. Across the fourteen figures, levels,
-slopes and residuals are each jointly normal. So a country's known figures inform its missing ones,
-both in general and in a particular year. Each version of the panel is one draw of everything unknown,
-and Rubin's rules turn the spread between the versions into a range.
+Spark gathers each country's years into one row. A first pass over those rows sums the moments that
+the model is fitted from, and a second draws the versions. Rubin's rules then turn the spread between
+the versions into a range.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.models.joint_normal import JointNormal
-from carbonpanel.operators.bounded import collect_at_most, local_table
+from carbonpanel.models import panel_model
+from carbonpanel.models.panel_model import Lines, PanelModel, blocks
+from carbonpanel.operators.bounded import local_table
 from carbonpanel.operators.measures import sum_measures
-from carbonpanel.operators.years import MAX_YEARS
+from carbonpanel.operators.years import distinct_years
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key
-from carbonpanel.vocabulary import KEYS, MEASURES
-from carbonpanel.workspace import concurrently, materialize, output_folder
+from carbonpanel.vocabulary import MEASURES
+from carbonpanel.workspace import materialize, output_folder
+
+# The model travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(panel_model)
 
 FIGURES = (*INDICATOR_COLUMNS, *MEASURES)
 # These lie between 0 and 100 and may well be 0. In any other figure a 0 is a placeholder.
 PERCENTAGES = ("si_pov_gaps", "si_pov_gini", "sl_uem_totl_zs")
-# A figure that is about twenty times off its country's median is kept, but not learned from.
-LARGEST_LOG_DEVIATION = 3.0
-# A slope from fewer years than this is too noisy to show how slopes are distributed.
-MIN_YEARS_FOR_SLOPE = 5
 MIN_VERSIONS = 5
 
-_ADDITIVE = {"population": ["sp_pop_totl"], "gdp": ["sp_pop_totl", "ny_gdp_pcap_cd"], **{m: [m] for m in MEASURES}}
-_COMPLETED = f"version int, country string, year int, region string, {' double, '.join(FIGURES)} double, imputed array<string>"
-
-# Scaled up for the two degrees of freedom that the country's own line takes.
-_RESIDUAL = """
-    IF(n_years[{i}] > 2,
-       (own.logs[{i}] - level[{i}] - slope[{i}] * (year - mid_year[{i}])) * sqrt(n_years[{i}] / (n_years[{i}] - 2)),
-       NULL)"""
+# The figures that add up over countries, each as a product of panel columns.
+_ADDITIVE = {
+    "population": ["sp_pop_totl"],
+    "gdp": ["sp_pop_totl", "ny_gdp_pcap_cd"],
+    **{measure: [measure] for measure in MEASURES},
+}
+_COMPLETED = ", ".join(
+    ["country string", "region string", "year int", "version int"]
+    + [f"{name} double" for name in FIGURES]
+    + [f"{name}_imputed boolean" for name in FIGURES]
+)
 
 
 def complete_panel(feeds: Feeds, versions: int, seed: int = 0) -> DataFrame:
     """``versions`` completed copies of the panel of all registered countries in all reported years.
 
-    Reported figures are kept, and ``imputed`` names the others. A figure that no country reports in any
-    year stays null.
+    Reported figures are kept, and ``<figure>_imputed`` marks the others. A figure that no country
+    reports in any year stays null.
     """
-    spark, random, size = feeds.countries.sparkSession, np.random.default_rng(seed), len(FIGURES)
-    countries = materialize(_country_lines(feeds))
-    reported = countries.selectExpr("*", "explode(history) AS (year, own)").select("year", _each(_RESIDUAL).alias("residual"))
-    yearly = reported.groupBy("year").agg(_each("avg(residual[{i}])").alias("mean"), _each("count(residual[{i}])").alias("n"))
-    yearly = sorted(collect_at_most(yearly, MAX_YEARS, "years"))
-    if not yearly:
-        return local_table(spark, [], _COMPLETED)
-    firm_slope = _each(f"IF(n_years[{{i}}] >= {MIN_YEARS_FOR_SLOPE}, slope[{{i}}], NULL)")
-    layers = [(countries, F.col("level")), (countries, firm_slope), (reported, F.col("residual"))]
-    level, slope, residual = concurrently(spark, (partial(JointNormal.fit, *layer, size) for layer in layers))
-
-    def draws(layer: JointNormal, known: Column, noise: str, *identity: Column | str) -> Column:
-        return layer.draws(known, _each(noise), F.xxhash64(F.lit(seed), *identity), versions, random)
-
-    years, variance = [row.year for row in yearly], np.diag(residual.covariance)
-    grid = (
-        countries.withColumn("variance", F.lit(variance.tolist()))
-        .withColumn("levels", draws(level, F.col("level"), "try_divide(variance[{i}], n_years[{i}])", "country"))
-        .withColumn("slopes", draws(slope, F.col("slope"), "try_divide(variance[{i}], spread[{i}])", "country", F.lit("slope")))
-        .withColumn("year", F.explode(F.lit(years)))
-        .withColumn("own", F.expr("history[year]"))
-        .join(F.broadcast(_year_shocks(spark, yearly, variance, versions, random)), "year")
-        .withColumn("residuals", draws(residual, _each(_RESIDUAL + " - mean_shock[{i}]"), "0D", *KEYS))
-        .withColumn("version", F.explode(F.sequence(F.lit(1), F.lit(versions))))
-    )
+    histories = materialize(_histories(feeds))
+    years = np.array(distinct_years(histories.select(F.explode("years").alias("year"))), dtype=np.int32)
+    if not len(years):
+        return local_table(histories.sparkSession, [], _COMPLETED)
+
+    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.atleast_1d(sum((Lines(logs, years).moments() for _, _, logs in blocks(batches, years, len(FIGURES))), 0.0))
+        yield pa.record_batch([np.arange(len(sums)), sums], ["place", "moment"])
 
-    def completed(i: int, name: str) -> str:
-        at = f"(version - 1) * {size} + {i}"
-        drawn = f"levels[{at}] + slopes[{at}] * (year - coalesce(mid_year[{i}], {np.mean(years)}D)) + shocks[{at}] + residuals[{at}]"
-        bounded = f"least({100 if name in PERCENTAGES else 1e300}D, greatest(0D, expm1({drawn})))"
-        return f"coalesce(own.values[{i}], {bounded if level.n_values[i] else 'NULL'}) AS {name}"
+    summed = histories.mapInArrow(partial_moments, "place bigint, moment double").groupBy("place").sum("moment")
+    model = PanelModel.fit(np.array([moment for _, moment in sorted(summed.collect())]), len(FIGURES), versions, seed)
+    ceilings = np.array([100 if name in PERCENTAGES else np.inf for name in FIGURES])
+    names = [column.split()[0] for column in _COMPLETED.split(", ")]
 
-    imputed = F.array_compact(_each("IF(own.values[{i}] IS NULL, '{name}', NULL)")).alias("imputed")
-    return grid.select("version", *KEYS, "region", *(F.expr(completed(*figure)) for figure in enumerate(FIGURES)), imputed)
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for countries, values, logs in blocks(batches, years, len(FIGURES)):
+            drawn = np.expm1(np.clip(model.draw(Lines(logs, years), countries["seed"].to_numpy()), 0, 100))
+            is_missing = np.broadcast_to(np.isnan(values)[:, :, None], drawn.shape)
+            filled = np.where(is_missing, np.minimum(drawn, ceilings), values[:, :, None])
+            country, year, version = np.indices(drawn.shape[:3], dtype=np.int32).reshape(3, -1)
+            keys = [countries["country"].take(country), countries["region"].take(country), years[year], version + 1]
+            cells = (column for table in (filled, is_missing) for column in table.reshape(-1, len(FIGURES)).T)
+            yield pa.record_batch([*keys, *(pa.array(column, from_pandas=True) for column in cells)], names)
+
+    return histories.withColumn("seed", F.xxhash64("country", F.lit(seed))).mapInArrow(complete, _COMPLETED)
 
 
 def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
@@ -91,25 +84,21 @@ def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
     """
 
     def sums(figure: str, factors: Sequence[str]) -> str:
-        value = " * ".join(factors)
-        is_imputed = " OR ".join(f"array_contains(imputed, '{name}')" for name in factors)
+        amount, is_imputed = " * ".join(factors), " OR ".join(f"{name}_imputed" for name in factors)
         return f"""struct('{figure}' AS figure, count(*) AS n_countries, count_if({is_imputed}) AS n_imputed,
-                          sum({value}) FILTER (WHERE NOT ({is_imputed})) AS reported, sum({value}) AS amount)"""
-
-    per_version = completed.groupBy("version", "region", "year").agg(
-        F.expr(f"array({', '.join(sums(*item) for item in _ADDITIVE.items())}) AS totals")
-    )
-    pooled = (
-        per_version.select("region", "year", F.inline("totals"))
-        .groupBy("region", "year", "figure", "n_countries", "n_imputed")
-        .agg(
-            F.expr("max(reported) AS reported"),
-            F.expr("avg(amount) AS estimate"),
-            F.expr(f"IF(n_imputed = 0, 0, sqrt((1 + 1 / {versions}) * var_samp(amount))) AS std_error"),
-        )
+                          sum(IF({is_imputed}, 0, {amount})) AS reported, sum({amount}) AS amount)"""
+
+    totals = F.expr(f"array({', '.join(sums(*item) for item in _ADDITIVE.items())}) AS totals")
+    per_version = completed.groupBy("version", "region", "year").agg(totals).select("region", "year", F.inline("totals"))
+    pooled = per_version.groupBy("region", "year", "figure", "n_countries", "n_imputed").agg(
+        F.expr("max(reported) AS reported"),
+        F.expr("avg(amount) AS estimate"),
+        F.expr(f"IF(n_imputed = 0, 0, sqrt((1 + 1 / {versions}) * var_samp(amount))) AS std_error"),
     )
     margin = f"{_t_quantile(versions - 1)}D * std_error"
-    return pooled.selectExpr("*", f"least(estimate, greatest(coalesce(reported, 0 * estimate), estimate - {margin})) AS low", f"estimate + {margin} AS high")
+    # Imputed figures are never negative, so the reported part is a floor.
+    low = f"estimate - least({margin}, greatest(0, estimate - reported)) AS low"
+    return pooled.selectExpr("*", low, f"estimate + {margin} AS high")
 
 
 def impute_panel_with_uncertainty(
@@ -126,49 +115,28 @@ def impute_panel_with_uncertainty(
     return regional_ranges(write_table(complete_panel(Feeds.read(spark, data_dir), versions, seed), folder), versions)
 
 
-def _each(template: str) -> Column:
-    """An array with the SQL ``template`` filled in for each figure's place ``i`` and ``name``."""
-    return F.expr(f"array({', '.join(template.format(i=i, name=name) for i, name in enumerate(FIGURES))})")
-
-
-def _country_lines(feeds: Feeds) -> DataFrame:
-    """A row per registered country: its ``history`` by year, and a line through each figure's logarithms."""
+def _histories(feeds: Feeds) -> DataFrame:
+    """A row per registered country with its ``years`` and, year after year, its ``values`` and their ``logs``."""
     both = join_by_key(feeds.figures(INDICATOR_COLUMNS), sum_measures(feeds.named().emission_rows), "full")
-    deviation = "abs(logs[{i}] - median(logs[{i}]) OVER (PARTITION BY country))"
-    years = (
+    logs = ", ".join(f"IF({name} {'>=' if name in PERCENTAGES else '>'} 0, log1p({name}), NULL)" for name in FIGURES)
+    entry = f"struct(year, array({', '.join(FIGURES)}) AS values, array({logs}) AS logs)"
+    gathered = both.repartition("country").groupBy("country").agg(F.expr(f"collect_list({entry}) AS history"))
+    return (
         feeds.regions()
-        .join(both, "country", "left")
-        .withColumn("values", F.array(*FIGURES))
-        .withColumn("logs", _each(f"IF({{name}} > 0 OR {{name}} = 0 AND '{{name}}' IN {PERCENTAGES}, log1p({{name}}), NULL)"))
-        .withColumn("logs", _each(f"IF({deviation} <= {LARGEST_LOG_DEVIATION}, logs[{{i}}], NULL)"))
-    )
-    return years.groupBy("country", "region").agg(
-        F.expr("map_from_entries(collect_list(struct(year, struct(values, logs))) FILTER (WHERE year IS NOT NULL)) AS history"),
-        _each("count(logs[{i}])").alias("n_years"),
-        _each("avg(logs[{i}])").alias("level"),
-        _each("regr_slope(logs[{i}], year)").alias("slope"),
-        _each("regr_avgx(logs[{i}], year)").alias("mid_year"),
-        _each("regr_sxx(logs[{i}], year)").alias("spread"),
-    )
-
-
-def _year_shocks(
-    spark: SparkSession, yearly: Sequence[Row], variance: np.ndarray, versions: int, random: np.random.Generator
-) -> DataFrame:
-    """Each year's ``mean_shock`` and drawn ``shocks``. The fewer countries report, the less is known of it."""
-    means, counts = (np.array([row[field] for row in yearly], dtype=float) for field in ("mean", "n"))
-    means = np.nan_to_num(means)
-    between_years = (counts * means**2).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-    trust = counts * between_years / (counts * between_years + variance)
-    doubt = np.sqrt((1 - trust) * between_years)[:, None] * random.standard_normal((len(yearly), versions, len(FIGURES)))
-    rows = (
-        (row.year, shock.tolist(), (shock + error).ravel().tolist()) for row, shock, error in zip(yearly, trust * means, doubt)
+        .hint("merge")
+        .join(gathered, "country", "left")
+        .selectExpr(
+            "country",
+            "region",
+            "history.year AS years",
+            "flatten(history.values) AS values",
+            "flatten(history.logs) AS logs",
+        )
     )
-    return local_table(spark, rows, "year int, mean_shock array<double>, shocks array<double>")
 
 
 def _t_quantile(degrees_of_freedom: int) -> float:
     """The 97.5% point of Student's t, by its expansion around the normal distribution's."""
-    z, inverse = 1.959964, 1 / degrees_of_freedom
-    corrections = ((z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384)
-    return z + sum(term * inverse**power for power, term in enumerate(corrections, 1))
+    z = 1.959964
+    terms = (z, (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384)
+    return sum(term / degrees_of_freedom**power for power, term in enumerate(terms))

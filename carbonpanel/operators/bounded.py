@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 SMALL_ROWS = 20_000
 SMALL_BYTES = 16 * 1024 * 1024
 
+# The most yearly files whose names or headers one job handles. Their rows are not limited.
+MAX_FILES = 100_000
+
 
 def collect_at_most(summary: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a summary that should be small, and fail rather than cut it short if it is not."""

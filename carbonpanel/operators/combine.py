@@ -1,7 +1,8 @@
 """Stacking tables, and joining the indicator and emission tables into the panel."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from carbonpanel.workspace import concurrently
 _KEY = "join key"
 
 
+class Combination(NamedTuple):
+    """A combined table, and the name in it of each column that a side brought."""
+
+    table: DataFrame
+    indicator_names: Mapping[str, str]
+    emission_names: Mapping[str, str]
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, columns matched by name. A column that a table lacks is null there."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
@@ -56,14 +65,18 @@ def join_outer(
     return joined.select(f"{quoted(_KEY)}.*", "*").drop(_KEY)
 
 
-def combine_outer(indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def combine_outer(indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEYS) -> Combination:
     """:func:`join_outer` of two stored tables, or one of them unchanged if the other has no rows."""
     no_indicators, no_emissions = concurrently(indicators.sparkSession, [indicators.isEmpty, emissions.isEmpty])
     if no_indicators and no_emissions:
         raise ValueError("neither the indicators nor the emissions have any rows")
-    if no_indicators or no_emissions:
-        return emissions if no_indicators else indicators
-    return join_outer(indicators, emissions, keys)
+    if no_emissions:
+        return Combination(indicators, {name: name for name in indicators.columns}, {})
+    if no_indicators:
+        return Combination(emissions, {}, {name: name for name in emissions.columns})
+    left, right = tell_apart(indicators, emissions, keys)
+    names = dict(zip(indicators.columns, left.columns)), dict(zip(emissions.columns, right.columns))
+    return Combination(join_outer(left, right, keys), *names)
 
 
 def _pack_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.operators.skew import stable_salt
 from carbonpanel.workspace import materialize
 
 _SLICE = "slice_no"
@@ -23,9 +24,9 @@ _ROW_BITS = 33
 
 def sort_across_tasks(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Order a table like ``orderBy``, but let a long run of equal keys span several tasks."""
-    origin = "input partition"
-    ranged = table.withColumn(origin, F.spark_partition_id()).repartitionByRange(*order, origin)
-    return ranged.drop(origin).sortWithinPartitions(*order)
+    salt = "sort salt"
+    ranged = table.withColumn(salt, stable_salt(table)).repartitionByRange(*order, salt)
+    return ranged.drop(salt).sortWithinPartitions(*order)
 
 
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.names import named
 from carbonpanel.operators.bounded import fetch_if_small
 
 # A key with about this many rows is worth spreading over several tasks.
@@ -35,16 +36,22 @@ def hot_key_test(table: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
 
 
+def stable_salt(table: DataFrame) -> Column:
+    """A number that scatters the rows of one key, made from each row and its input partition.
+
+    Unlike a random number it is the same when a lost task runs again, and unlike a hash of the row
+    alone it also separates exact copies.
+    """
+    hashable = (named(name) for name, kind in table.dtypes if "map<" not in kind)
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join in which the hot keys of ``many`` are spread over many tasks.
-
-    The salt is the number of a row's input partition. Unlike a random number it is the same when a
-    lost task runs again, and unlike a hash of the row it also separates exact copies.
-    """
+    """Inner or left join in which the hot keys of ``many`` are spread over many tasks."""
     salts = min(MAX_SALTS, int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = many.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    spread = many.withColumn(_SALT, F.when(is_hot, F.pmod(stable_salt(many), salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)

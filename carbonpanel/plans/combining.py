@@ -1,6 +1,6 @@
 """Combining: joining the processed indicators and emissions on country and year."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,10 @@ from carbonpanel.plans.processing import (
     store_indicators,
     store_indicators_as_sent,
 )
-from carbonpanel.sinks.parquet import write_table
+from carbonpanel.sinks.parquet import YearTable, write_table
 from carbonpanel.sources.feeds import Feeds
 from carbonpanel.sources.parquet import stack_parquet
-from carbonpanel.sources.uploads import read_uploads
+from carbonpanel.sources.uploads import CsvFiles, read_uploads
 from carbonpanel.vocabulary import (
     EMISSION_SUFFIX,
     EMISSIONS,
@@ -52,15 +52,9 @@ def standard_columns(combined: DataFrame, *further: str) -> DataFrame:
     )
 
 
-def _side_column(combined: DataFrame, side: Collection[str], suffix: str, name: str, kind: str = "double") -> str:
-    """SQL for one side's column in the result of ``combine_outer``; null if the side did not bring it."""
-    if name not in side:
-        return f"CAST(NULL AS {kind})"
-    return name if name in combined.columns else name + suffix
-
-
-def _columns_brought(side: DataFrame) -> list[str]:
-    return [] if side.isEmpty() else side.columns
+def _brought(names: Mapping[str, str], name: str, suffix: str = "", kind: str = "double") -> str:
+    """SQL for a column that one side brought to a combination, or for nulls if it did not."""
+    return f"{names.get(name, f'CAST(NULL AS {kind})')} AS {name}{suffix}"
 
 
 def combine_inner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,7 +85,7 @@ def combine_all_years(spark: SparkSession, data_dir: str, output: str | None = N
     output = output_folder(spark, output, "combine_all_years")
     files = read_uploads(spark, data_dir).current()
 
-    def all_years(store, source: str) -> DataFrame:
+    def all_years(store: Callable[[CsvFiles, str], YearTable], source: str) -> DataFrame:
         return stack_parquet(spark, store(files, f"{output}/{source}_as_sent").root, "file_year=*").drop("path")
 
     sides = concurrently(
@@ -101,17 +95,14 @@ def combine_all_years(spark: SparkSession, data_dir: str, output: str | None = N
             partial(all_years, store_emissions_as_sent, EMISSIONS),
         ],
     )
-    ordered = sort_across_tasks(combine_outer(*sides), [F.asc_nulls_last(key) for key in KEYS])
-    stored = write_table(ordered, f"{output}/{COMBINED}_all_years")
-
-    indicator = partial(_side_column, stored, _columns_brought(sides[0]), INDICATOR_SUFFIX)
-    emission = partial(_side_column, stored, _columns_brought(sides[1]), EMISSION_SUFFIX)
-    return stored.selectExpr(
+    panel, indicator_names, emission_names = combine_outer(*sides)
+    ordered = sort_across_tasks(panel, [F.asc_nulls_last(key) for key in KEYS])
+    return write_table(ordered, f"{output}/{COMBINED}_all_years").selectExpr(
         *KEYS,
-        *(f"{indicator(name)} AS {name}" for name in INDICATOR_FIGURES),
-        f"{indicator('coverage')} AS coverage{INDICATOR_SUFFIX}",
-        *(f"{emission(name)} AS {name}" for name in MEASURES),
-        f"{emission('coverage')} AS coverage{EMISSION_SUFFIX}",
+        *(_brought(indicator_names, name) for name in INDICATOR_FIGURES),
+        _brought(indicator_names, "coverage", INDICATOR_SUFFIX),
+        *(_brought(emission_names, name) for name in MEASURES),
+        _brought(emission_names, "coverage", EMISSION_SUFFIX),
     )
 
 
@@ -129,15 +120,11 @@ def outer_join_null_keys(spark: SparkSession, data_dir: str, output: str | None
         feeds.emission_rows.groupBy(*KEYS).agg(*finite_sums(["total"]), last_fetch),
     ]
     sides = concurrently(spark, (partial(materialize, summary) for summary in summaries))
-    output = output_folder(spark, output, "outer_join_null_keys")
-    stored = write_table(combine_outer(*sides), f"{output}/joined_feeds")
-
-    indicator = partial(_side_column, stored, _columns_brought(sides[0]), INDICATOR_SUFFIX)
-    emission = partial(_side_column, stored, _columns_brought(sides[1]), EMISSION_SUFFIX)
-    return stored.selectExpr(
+    joined, indicator_names, emission_names = combine_outer(*sides)
+    return write_table(joined, f"{output_folder(spark, output, 'outer_join_null_keys')}/joined_feeds").selectExpr(
         *KEYS,
-        f"{indicator('sp_pop_totl')} AS sp_pop_totl",
-        f"{indicator('fetched_at', 'timestamp')} AS fetched_at{INDICATOR_SUFFIX}",
-        f"{emission('total')} AS total",
-        f"{emission('fetched_at', 'timestamp')} AS fetched_at{EMISSION_SUFFIX}",
+        _brought(indicator_names, "sp_pop_totl"),
+        _brought(indicator_names, "fetched_at", INDICATOR_SUFFIX, "timestamp"),
+        _brought(emission_names, "total"),
+        _brought(emission_names, "fetched_at", EMISSION_SUFFIX, "timestamp"),
     )

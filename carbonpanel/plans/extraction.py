@@ -65,11 +65,9 @@ class Recipe:
         entries = with_country(emission_observations(parsed))
         return entries.where("value IS NOT NULL") if self.rule is Rule.MEAN else entries
 
-    def metrics(self, found: Sequence[str]) -> list[str]:
-        """The metric columns of a year in which ``found`` occur."""
-        if self.columns is not None:
-            return list(self.columns)
-        return [code for code in self.codes if code in found] if self.source == INDICATORS else list(found)
+    def in_order(self, found: Sequence[str]) -> list[str]:
+        """The metrics found in a year, in the order of its file's columns."""
+        return [code for code in self.codes if code in found] if self.source == INDICATORS else sorted(found)
 
 
 @dataclass(frozen=True)
@@ -124,18 +122,21 @@ def _store_rejects(parsed: DataFrame, folder: str) -> None:
 
 
 def _write_files(observations: DataFrame, recipe: Recipe, folder: str) -> Extracted:
-    metrics = {year: recipe.metrics(found) for year, found in metrics_by_year(observations).items()}
+    found = {} if recipe.columns else metrics_by_year(observations)
     # Metrics may be any text and differ only in case, so they get plain names until they are written.
-    slots = {metric: f"metric_{place}" for place, metric in enumerate(sorted(set().union(*metrics.values())))}
+    all_metrics = recipe.columns or sorted(set().union(*found.values()))
+    slots = {metric: f"metric_{place}" for place, metric in enumerate(all_metrics)}
     wide = pivot_metrics(observations, {slot: metric for metric, slot in slots.items()}, recipe.rule)
 
+    def layout(metrics: Sequence[str]) -> Layout:
+        return Layout((*recipe.keys, *metrics), (*recipe.keys, *(slots[metric] for metric in metrics)))
+
     name = f"{recipe.source}_%04d.csv"
-    layouts = {
-        name % year: Layout((*recipe.keys, *own), (*recipe.keys, *(slots[metric] for metric in own)))
-        for year, own in metrics.items()
-    }
+    own_metrics = {year: recipe.in_order(metrics) for year, metrics in found.items()}
+    layouts = layout(recipe.columns) if recipe.columns else {name % y: layout(own) for y, own in own_metrics.items()}
     counts = write_csv_files(wide.withColumn(CSV_FILE, F.format_string(name, "year")), folder, layouts, "country")
-    rows_written = {year: counts[name % year] for year in metrics}
+    rows_written = {int(file.removesuffix(".csv").rpartition("_")[2]): count for file, count in counts.items()}
+    metrics = {year: recipe.columns or own_metrics[year] for year in rows_written}
     return Extracted(observations.sparkSession, folder, recipe, metrics, rows_written)
 
 

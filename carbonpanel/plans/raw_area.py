@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.cells import cell_at
-from carbonpanel.operators.bounded import collect_at_most, local_table
+from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
 from carbonpanel.operators.skew import lookup_join
 from carbonpanel.sinks.csv import CSV_FILE, Layout, write_csv_files
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.csv_folder import scan_cells
-from carbonpanel.sources.uploads import MAX_HEADERS, CsvFiles, column_index, read_uploads
+from carbonpanel.sources.uploads import CsvFiles, column_index, read_uploads
 from carbonpanel.workspace import concurrently, output_folder
 
 
@@ -32,7 +32,7 @@ def land_uploads(files: CsvFiles, output: str) -> CsvFiles:
 
     layouts = {
         path: Layout(tuple(headings), tuple(f"get(cells, {place})" for place in range(len(headings))))
-        for path, headings in collect_at_most(kept.catalogue.select("path", "headings"), MAX_HEADERS, "files")
+        for path, headings in collect_at_most(kept.catalogue.select("path", "headings"), MAX_FILES, "files")
     }
     rows = kept.data_rows(F.col("path").alias(CSV_FILE)).select(CSV_FILE, "line_id", "cells")
     concurrently(
@@ -59,5 +59,5 @@ def reload_skipping_empty_files(spark: SparkSession, data_dir: str, output: str
         return local_table(spark, [], "path string, country string, upload_id bigint, year int, n_rows bigint")
     stored = scan_cells(spark, [f"{output}/uploads"], last_place + 1, multi_line=True)
     rows = lookup_join(stored.selectExpr(f"{CSV_FILE} AS path", "cells"), kept, ["path"])
-    country = cell_at("cells", F.col("country_at")).alias("country")
+    country = cell_at("cells", "country_at").alias("country")
     return rows.groupBy("path", country, "upload_id", "year").agg(F.count("*").alias("n_rows"))

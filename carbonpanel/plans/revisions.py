@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carbonpanel.operators.combine import stack
 from carbonpanel.sinks.keyed import KeyedTable
 from carbonpanel.sinks.parquet import read_back
 from carbonpanel.sources.feeds import usable_observations
 from carbonpanel.sources.tables import read_table
 from carbonpanel.storage import Storage
 from carbonpanel.vocabulary import FIGURE_KEYS
-from carbonpanel.workspace import output_folder
+from carbonpanel.workspace import output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
 _FIGURES = "country string, year int, metric string, value double, seq bigint, fetched_at timestamp, n_writes int"
+_OFFERED = ("value", "seq", "fetched_at")
 
 # Counting days from the epoch keeps the session's time zone out of it.
 _UTC_QUARTER = "trunc(date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400))), 'quarter') AS quarter"
@@ -42,15 +44,18 @@ def merge_batch(table: KeyedTable, offers: DataFrame) -> MergeCounts:
     ``offers`` has one row per key. The batch takes effect whole or not at all, and merging it again
     changes no row.
     """
-    stored = table.read().selectExpr(*FIGURE_KEYS, "seq AS stored_seq", "n_writes")
+    # Every write raises a key's `seq` and `n_writes`, so the greatest stored ones are the current ones.
+    stored = table.read_unmerged().selectExpr(*FIGURE_KEYS, "seq AS stored_seq", "n_writes")
+    merged = (F.max(name).alias(name) for name in (*_OFFERED, "stored_seq", "n_writes"))
+    offered = stack([offers, stored]).groupBy(*FIGURE_KEYS).agg(*merged).where("seq IS NOT NULL")
     outcome = Observation()
-    compared = offers.hint("merge").join(stored, list(FIGURE_KEYS), "left").observe(
+    counted = offered.observe(
         outcome,
         F.expr("count_if(stored_seq IS NULL) AS inserted"),
         F.expr("count_if(seq > stored_seq) AS updated"),
         F.expr("count_if(seq <= stored_seq) AS ignored"),
     )
-    changes = compared.where("stored_seq IS NULL OR seq > stored_seq").drop("stored_seq")
+    changes = counted.where("stored_seq IS NULL OR seq > stored_seq").drop("stored_seq")
     table.commit(changes.withColumn("n_writes", F.expr("coalesce(n_writes, 0) + 1")), table.last_batch() + 1)
     return MergeCounts(**outcome.get)
 
@@ -66,9 +71,9 @@ def merge_by_quarter(table: KeyedTable, observations: DataFrame) -> dict[str, Me
         usable_observations(observations)
         .selectExpr("*", _UTC_QUARTER)
         .groupBy("quarter", *FIGURE_KEYS)
-        .agg(*(F.max_by(name, "seq").alias(name) for name in ("value", "seq", "fetched_at")))
+        .agg(*(F.max_by(name, "seq").alias(name) for name in _OFFERED))
     )
-    staging = output_folder(spark, None, "quarterly_offers")
+    staging = scratch_folder(spark, "quarterly_offers")
     offers.write.partitionBy("quarter").parquet(staging)
 
     report = {}

@@ -4,8 +4,6 @@ These figures need each year's countries in order. A year holds a fixed share of
 scanned in slices rather than by one window.
 """
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,58 +63,53 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.read(spark, data_dir)
     variables = {code: name for name, code in INDICATOR_COLUMNS.items()}
     variables["tonnes_per_head"] = "IF(sp_pop_totl > 0, total / sp_pop_totl, NULL)"
-    names = sorted(variables)
+    names = tuple(sorted(variables))
     panel = join_by_key(feeds.figures(INDICATOR_COLUMNS), feeds.yearly(), "left")
     values = materialize(panel.selectExpr(*KEYS, f"array({', '.join(variables[name] for name in names)}) AS values"))
 
-    pairs = ", ".join(
-        f"{pair}, value_{a}, value_{b}, ranks_{a}[{b}], ranks_{b}[{a}]"
-        for pair, (a, b) in enumerate(combinations(range(len(names)), 2))
-    )
-    labels = list(combinations(names, 2))
-    paired = _with_ranks(values, len(names)).selectExpr("year", f"stack({len(labels)}, {pairs}) AS (pair, a, b, rank_a, rank_b)")
-    correlations = (
-        paired.where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("year", "pair")
-        .agg(
-            F.expr("count(*) AS n_countries"),
-            F.expr(f"{_correlation('a', 'b')} AS pearson"),
-            F.expr(f"{_correlation('rank_a', 'rank_b')} AS spearman"),
+    pairs = (
+        _ranked_values(values, len(names))
+        .selectExpr("year", "variables", "explode(variables) AS a")
+        .selectExpr("year", "a", "explode(variables) AS b")
+        .where("a.variable < b.variable")
+        .selectExpr(
+            "year",
+            "a.variable AS first",
+            "b.variable AS second",
+            "a.value AS x",
+            "b.value AS y",
+            "a.ranks[b.variable] AS rank_x",
+            "b.ranks[a.variable] AS rank_y",
         )
     )
-    first, second = zip(*labels)
+    correlations = pairs.groupBy("year", "first", "second").agg(
+        F.expr("count(*) AS n_countries"),
+        F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
+        F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS pearson"),
+        F.expr("try_divide(sum(rank_x * rank_y), sqrt(sum(rank_x * rank_x) * sum(rank_y * rank_y))) AS spearman"),
+    )
     return correlations.where("n_countries >= 3").selectExpr(
-        "year", f"array{first}[pair] AS var_a", f"array{second}[pair] AS var_b", "n_countries", "pearson", "spearman"
+        "year",
+        f"array{names}[first] AS var_a",
+        f"array{names}[second] AS var_b",
+        "n_countries",
+        "IF(both_vary, pearson, NULL) AS pearson",
+        "IF(both_vary, spearman, NULL) AS spearman",
     )
 
 
-def _with_ranks(values: DataFrame, n_variables: int) -> DataFrame:
-    """Per country and year, ``value_<a>`` and ``ranks_<a>`` for each variable ``a`` in ``values``.
+def _ranked_values(values: DataFrame, n_variables: int) -> DataFrame:
+    """Per country and year its ``variables``: for each that it has, the ``variable``, ``value`` and ``ranks``.
 
-    ``ranks_<a>[b]`` is the mean rank by ``a`` among the year's countries that also have ``b``. One pass
-    over each variable's distinct values counts for all its partners at once.
+    ``ranks[b]`` is the value's rank among the year's countries that also have variable ``b``, counted from
+    the middle rank, with ties sharing their mean. One scan of a variable's distinct values ranks it for
+    all its partners at once.
     """
-    variables = range(n_variables)
     cells = values.selectExpr(*KEYS, "values", "posexplode(values) AS (variable, value)").where("value IS NOT NULL")
     tie = ["year", "variable", "value"]
-    counts = [f"with_{b}" for b in variables]
-    ties = cells.groupBy(*tie).agg(*(F.expr(f"count(values[{b}]) AS with_{b}") for b in variables))
-    ranks = ", ".join(f"{count}_before + ({count} + 1) / 2" for count in counts)
-    ranked = Scan(tie[:2], ["value"], sums=counts).by_slices(ties).selectExpr(*tie, f"array({ranks}) AS ranks")
-    return (
-        skew_join(cells.drop("values"), ranked, tie)
-        .groupBy(*KEYS)
-        .agg(
-            *(
-                F.expr(f"any_value({column}) FILTER (WHERE variable = {a}) AS {column}_{a}")
-                for a in variables
-                for column in ("value", "ranks")
-            )
-        )
-    )
-
-
-def _correlation(a: str, b: str) -> str:
-    """Like ``corr``, but null where that would divide by zero because a variable is constant."""
-    both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
-    return f"IF({both_vary}, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL)"
+    counts = {f"with_{b}": f"count(values[{b}])" for b in range(n_variables)}
+    ties = cells.groupBy(*tie).agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    ranks = ", ".join(f"{name}_before + ({name} - {name}_all) / 2" for name in counts)
+    ranked = Scan(tie[:2], ["value"], sums=list(counts)).by_slices(ties).selectExpr(*tie, f"array({ranks}) AS ranks")
+    by_country = skew_join(cells.drop("values"), ranked, tie).repartition(*KEYS).groupBy(*KEYS)
+    return by_country.agg(F.expr("collect_list(struct(variable, value, ranks)) AS variables"))

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The jobs take any session and never change its settings; this one is for the command line and tests.
+The jobs take any session and leave its settings as they are; this one is for the command line and tests.
 """
 
 from collections.abc import Mapping

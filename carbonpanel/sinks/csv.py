@@ -5,7 +5,6 @@ starts with the header, and the parts in name order hold the rows in order.
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -15,13 +14,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import collect_at_most
-from carbonpanel.sinks.parquet import replacing_partitions
-from carbonpanel.workspace import concurrently, materialize
+from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
+from carbonpanel.sinks.parquet import read_back, replacing_partitions
+from carbonpanel.workspace import concurrently, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 CSV_FILE = "csv_file"
+_LAYOUT_NUMBERS = f"{CSV_FILE} string, layout int"
 
 # Minimal quoting: only cells that need it are quoted, quotes are doubled and spaces are kept.
 _DIALECT = {
@@ -48,30 +48,42 @@ class CsvWriteError(RuntimeError):
         self.failures = failures
 
 
-def write_csv_files(rows: DataFrame, root: str, layouts: Mapping[str, Layout], order_by: str) -> dict[str, int]:
-    """Write each row to the file that its ``CSV_FILE`` column names; return the rows per file.
+def write_csv_files(
+    rows: DataFrame, root: str, layouts: Layout | Mapping[str, Layout], order_by: str
+) -> dict[str, int]:
+    """Write each row to the file that its ``CSV_FILE`` column names, and return the rows per file.
 
-    A file with rows is replaced whole. Any other keeps what it had, so an empty delivery wipes
-    nothing out. Files of the same layout are written together; if that fails they are tried one by
-    one, so that a fault in one file holds back no other.
+    ``layouts`` is one layout for all files, or one for each. A file with rows is replaced whole. Any
+    other keeps what it had, so an empty delivery wipes nothing out. Files of the same layout are written
+    together; if that fails they are tried one by one, so that a fault in one holds back no other.
     """
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    by_layout = defaultdict(list)
-    for name, layout in layouts.items():
-        by_layout[layout].append(name)
-
-    def count_rows() -> dict[str, int]:
-        return dict(collect_at_most(rows.groupBy(CSV_FILE).count(), len(layouts), "files"))
-
-    writes = (partial(_write_isolating_faults, rows, root, *group, order_by) for group in by_layout.items())
-    counts, *outcomes = concurrently(spark, [count_rows, *writes])
-    failures = {name: error for outcome in outcomes for name, error in outcome.items()}
-    for name in sorted(counts.keys() - failures.keys()):
-        log.info("wrote %d rows to %s in %s", counts[name], name, root)
+
+    def write_group(layout: Layout, group: DataFrame) -> tuple[dict[str, int], dict[str, Exception]]:
+        counts = dict(collect_at_most(group.groupBy(CSV_FILE).count(), MAX_FILES, "files"))
+        return counts, _write_isolating_faults(group, root, layout, list(counts), order_by) if counts else {}
+
+    groups = _group_by_layout(rows, layouts)
+    written, failures = {}, {}
+    for counts, faults in concurrently(rows.sparkSession, (partial(write_group, *group) for group in groups.items())):
+        written |= {name: count for name, count in counts.items() if name not in faults}
+        failures |= faults
+    for name, count in sorted(written.items()):
+        log.info("wrote %d rows to %s in %s", count, name, root)
     if failures:
         raise CsvWriteError(failures) from next(iter(failures.values()))
-    return counts
+    return written
+
+
+def _group_by_layout(rows: DataFrame, layouts: Layout | Mapping[str, Layout]) -> dict[Layout, DataFrame]:
+    """Compute the rows once, and store them so that the write of each layout reads only its own."""
+    if isinstance(layouts, Layout):
+        return {layouts: materialize(rows)}
+    spark = rows.sparkSession
+    numbers = {layout: number for number, layout in enumerate(dict.fromkeys(layouts.values()))}
+    files = local_table(spark, ((name, numbers[layout]) for name, layout in layouts.items()), _LAYOUT_NUMBERS)
+    staging = scratch_folder(spark, "csv_rows")
+    rows.join(F.broadcast(files), CSV_FILE).write.partitionBy("layout").parquet(staging)
+    return {layout: read_back(spark, f"{staging}/layout={number}", rows.schema) for layout, number in numbers.items()}
 
 
 def _write_isolating_faults(

@@ -50,17 +50,23 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         live = self._live()
-        if not live:
-            return local_table(self.spark, [], self.schema)
-        extras = [StructField(WITHDRAWN, BooleanType()), StructField("batch", LongType())]
-        reader = self.spark.read.schema(StructType([*self.schema, *extras]))
-        folders = (literal_path(self._folder(*part)) for part in live)
-        rows = reader.option("basePath", f"{self.root}/data").parquet(*folders)
+        rows = self._scan(live)
         if len(live) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+            newest = F.max("batch").over(Window.partitionBy(*self.keys))
+            rows = rows.withColumn("newest", newest).where("batch = newest")
         return rows.where(f"{WITHDRAWN} IS NOT TRUE").select(*self.schema.names)
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows along with some that they replaced, for a reader that groups by key anyway."""
+        return self._scan(self._live()).select(*self.schema.names)
+
+    def _scan(self, parts: Sequence[tuple[int, str]]) -> DataFrame:
+        schema = StructType([*self.schema, StructField(WITHDRAWN, BooleanType()), StructField("batch", LongType())])
+        if not parts:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*(literal_path(self._folder(*part)) for part in parts))
+
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         rows.write.mode("overwrite").parquet(self._folder(batch, kind))
         Storage(self.spark).create_marker(f"{self.root}/commits/{batch}.{kind}")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import collect_at_most, local_table
+from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.years import Years
-from carbonpanel.sources.uploads import MAX_HEADERS, CsvFiles
+from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.storage import Entry, Storage, literal_path
 
 _FILES = "source string, path string, header string, encoded_name string, is_folder boolean"
@@ -50,7 +50,7 @@ def read_csv_folder(
     uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("encoded_name"))
     files = CsvFiles.of(uploads, local_table(spark, [], _NO_LINES)).of_years(years)
     shapes = files.readable().catalogue.selectExpr("path", "is_folder", "size(columns) AS width")
-    chosen = collect_at_most(shapes, MAX_HEADERS, "yearly files")
+    chosen = collect_at_most(shapes, MAX_FILES, "yearly files")
 
     scans = [files.lines]
     for is_folder, depth in ((False, -1), (True, -2)):

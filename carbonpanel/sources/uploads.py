@@ -11,17 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.cells import cell_at, split_cells
-from carbonpanel.functions.names import file_year, normalised_name
+from carbonpanel.functions.names import file_year, normalised_name, quoted
 from carbonpanel.functions.numbers import to_number, to_whole_number
-from carbonpanel.operators.bounded import collect_at_most, fetch_if_small
+from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, fetch_if_small
 from carbonpanel.operators.clean import with_column_once
 from carbonpanel.operators.skew import skew_join
 from carbonpanel.operators.years import MAX_YEARS, Years, select_years
 from carbonpanel.sources.tables import read_for_parsing, read_table
 from carbonpanel.vocabulary import EMISSIONS, KEYS, MEASURES
 
-MAX_HEADERS = 100_000
-
 # Columns that describe a row's file. No normalised heading has a space, so no measure can clash.
 FILE_PATH = "file path"
 FILE_YEAR = "file year"
@@ -144,9 +142,7 @@ class CsvFiles:
     def data_rows(self, *details: Column | str) -> DataFrame:
         """:meth:`data_lines` with each line's ``cells``."""
         lines = self.data_lines(*details)
-        if "cells" in self.lines.columns:
-            return lines
-        return with_column_once(lines, "cells", split_cells(F.col("line")))
+        return lines if "cells" in lines.columns else with_column_once(lines, "cells", self._cells())
 
     def typed_rows(
         self, measures: Sequence[str], *, trust_year_column: bool = False, blank: float | None = None
@@ -157,30 +153,38 @@ class CsvFiles:
         column; in the others it is the cell, or null if the cell is no year. A cell that is no number
         becomes ``blank``, and a measure that the file lacks is null.
         """
-        places = F.transform(F.lit([*KEYS, *measures]), column_index).alias("places")
-        rows = self.data_rows("path", "file_year", places)
-        year = F.col("file_year")
-        if trust_year_column:
-            own_year = to_whole_number(F.expr("get(cells, places[1])"), 0, MAX_YEARS - 1)
-            year = F.when(F.expr("places[1] < 0"), year).otherwise(own_year)
-
-        def amount(slot: int) -> Column:
-            number = to_number(F.expr(f"get(cells, places[{slot}])"))
-            if blank is None:
-                return number
-            return F.when(F.expr(f"places[{slot}] >= 0"), F.coalesce(number, F.lit(blank)))
-
-        return rows.select(
+        lines = self.data_lines(
             F.col("path").alias(FILE_PATH),
             F.col("file_year").alias(FILE_YEAR),
-            cell_at("cells", F.expr("places[0]")).alias("country"),
-            year.alias("year"),
-            *(amount(slot).alias(name) for slot, name in enumerate(measures, len(KEYS))),
+            column_index("country").alias("country_at"),
+            column_index("year").alias("year_at"),
+            F.transform(F.lit(list(measures)).cast("array<string>"), column_index).alias("measures_at"),
         )
 
+        def read_row(cells: Column) -> Column:
+            def amount(at: Column) -> Column:
+                number = to_number(F.get(cells, at))
+                return number if blank is None else F.when(at >= 0, F.coalesce(number, F.lit(blank)))
+
+            year = F.col(FILE_YEAR)
+            if trust_year_column:
+                own_year = to_whole_number(F.get(cells, "year_at"), 0, MAX_YEARS - 1)
+                year = F.when(F.col("year_at") < 0, year).otherwise(own_year)
+            amounts = F.transform("measures_at", amount)
+            return F.struct(cell_at(cells, "country_at").alias("country"), year.alias("year"), amounts.alias("amounts"))
+
+        # One loop reads all measures. An expression for each would, in a wide file, generate a method
+        # that is too long for the JVM to compile.
+        row = F.inline(F.transform(F.array(self._cells()), read_row))
+        amounts = (f"get(amounts, {slot}) AS {quoted(name)}" for slot, name in enumerate(measures))
+        return lines.select(FILE_PATH, FILE_YEAR, row).selectExpr("* EXCEPT (amounts)", *amounts)
+
+    def _cells(self) -> Column:
+        return F.col("cells") if "cells" in self.lines.columns else split_cells(F.col("line"))
+
     def _values(self, column: str) -> list:
         values = self.catalogue.select(column).dropna()
-        rows = collect_at_most(values if self.small else values.distinct(), MAX_HEADERS, f"values of {column}")
+        rows = collect_at_most(values if self.small else values.distinct(), MAX_FILES, f"values of {column}")
         return [row[0] for row in rows]
 
 

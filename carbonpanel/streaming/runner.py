@@ -4,7 +4,8 @@ Spark hands a batch over again if it stopped before noting it as done. Every sin
 writes under the batch's number, where a second attempt replaces the first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ from carbonpanel.workspace import output_folder
 
 BATCH = "batch"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -44,7 +51,8 @@ class StreamRun:
         """Hand each batch's new or changed rows to ``write``, with the batch's number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        query = writer.foreachBatch(write).trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            query = writer.foreachBatch(write).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -72,3 +80,20 @@ def append_batch(rows: DataFrame, batch: int, folder: str, partitions: Sequence[
     """Add a batch's rows to a table stored by ``partitions`` and then by batch."""
     numbered = rows.hint("rebalance", *partitions).withColumn(BATCH, F.lit(batch))
     replacing_partitions(numbered, *partitions, BATCH).parquet(folder)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts here RocksDB state, unless the session has made its own choice.
+
+    The state grows with the number of keys, and Spark's default store holds all of it on the heap. A
+    stream copies the settings when it starts, so the session gets its own back at once.
+    """
+    defaults = {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
+    for key, value in defaults.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in defaults:
+            spark.conf.unset(key)

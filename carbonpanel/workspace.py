@@ -28,11 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder in the shared folder."""
+    return f"{shared_folder(spark)}/carbonpanel/{purpose}_{uuid.uuid4().hex[:12]}"
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """``output`` if the caller named one, else a new folder for this run in the shared folder."""
-    if output:
-        return output.rstrip("/")
-    return f"{shared_folder(spark)}/carbonpanel/{job}_{uuid.uuid4().hex[:12]}"
+    """``output`` if the caller named one, else a new folder for this run of the job."""
+    return output.rstrip("/") if output else scratch_folder(spark, job)
 
 
 def materialize(table: DataFrame) -> DataFrame:
