@@ -113,3 +113,8 @@ def assert_close(actual: Iterable[tuple], expected: Iterable[tuple], tolerance:
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def csv_text(root: Path, name: str) -> str:
+    """The text of a written CSV file."""
+    return "".join(part.read_text() for part in sorted((root / f"csv_file={name}").glob("part-*")))
