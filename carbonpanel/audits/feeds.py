@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.names import ascii_upper
 from carbonpanel.functions.numbers import finite
+from carbonpanel.operators.clean import coerce_measures
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.years import distinct_years
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key, usable_observations
 from carbonpanel.sources.tables import read_table
-from carbonpanel.vocabulary import CO2_PER_HEAD, FIGURE_KEYS, KEYS, POPULATION
+from carbonpanel.vocabulary import CO2_PER_HEAD, FIGURE_KEYS, KEYS, MEASURES, POPULATION
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and their recommended limit.
 MAD_TO_DEVIATION = 0.6745
 OUTLIER_SCORE = 3.5
 
+# Pairs of measures of which the first cannot be larger than the second.
+MEASURE_BOUNDS = (("energy", "total"), ("co2", "co2e_100yr"), ("co2e_100yr", "co2e_20yr"))
+
 
 def compare_pivot_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures observed with different values, with what each pivot rule would make of them."""
@@ -79,6 +83,23 @@ def double_counted_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.where("n_extra > 0")
 
 
+def inconsistent_emission_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and rule, the single reports in which one measure exceeds another that should bound it.
+
+    A report is tested if both measures are finite and the bound is not negative, since removals turn the
+    rules around. ``excess`` is the sum of the tonnes by which the rule is broken.
+    """
+    reports = coerce_measures(read_table(spark, data_dir, "emission_rows").select("year", *MEASURES))
+    rules = ", ".join(
+        f"""struct('{part} <= {bound}' AS rule,
+                   count_if({part} IS NOT NULL AND {bound} >= 0) AS n_tested,
+                   count_if({part} > {bound} AND {bound} >= 0) AS n_broken,
+                   sum(IF({part} > {bound} AND {bound} >= 0, {part} - {bound}, 0)) AS excess)"""
+        for part, bound in MEASURE_BOUNDS
+    )
+    return reports.groupBy("year").agg(F.expr(f"array({rules}) AS rules")).select("year", F.inline("rules"))
+
+
 def reconcile_co2_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2 estimated from population and CO2 per head, next to the CO2 that the emission feed reports."""
     feeds = Feeds.read(spark, data_dir)

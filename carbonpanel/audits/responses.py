@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.operators.clean import with_country
 from carbonpanel.operators.combine import stack
+from carbonpanel.operators.ordering import Scan
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.responses import (
     emission_observations,
@@ -19,6 +20,8 @@ from carbonpanel.sources.tables import read_table
 from carbonpanel.vocabulary import EMISSION_COUNTRIES, EMISSIONS, INDICATOR_COUNTRIES, INDICATORS, KEYS
 from carbonpanel.workspace import materialize, output_folder
 
+COUNTRIES_PER_REQUEST = 20
+
 _DOWNLOAD = ("run_id", "year", "request_key")
 
 # In a block, bit n of `seen` stands for page `skipped + n + 1`; `place` counts a download's blocks.
@@ -107,6 +110,18 @@ def missing_emission_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_emission_refetch(spark: SparkSession, data_dir: str, batch_size: int = COUNTRIES_PER_REQUEST) -> DataFrame:
+    """The requests that would fetch again the emission figures whose requests all failed.
+
+    Each year's countries are packed in code order into requests of ``batch_size``, numbered from 1.
+    """
+    failed = missing_emission_countries(spark, data_dir).where("reason = 'request_failed'")
+    numbered = Scan(["year"], ["country"], sums=["one"]).by_slices(failed.selectExpr(*KEYS, "1 AS one"))
+    return numbered.groupBy("year", F.expr(f"one_before DIV {batch_size} + 1 AS request_no")).agg(
+        F.expr("array_join(sort_array(collect_list(country)), ',') AS request_key"), F.count("*").alias("n_countries")
+    )
+
+
 def incomplete_indicator_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator downloads that lack pages, with the first page to fetch again.
 

@@ -1,6 +1,8 @@
 -- uses: uploads
 WITH yearly_names AS (
-    SELECT DISTINCT file_year, unnest(names) AS name FROM uploads WHERE source = 'indicators' AND is_current AND readable
+    SELECT DISTINCT file_year, unnest(names) AS name
+    FROM uploads
+    WHERE source = 'indicators' AND is_current AND readable
 ),
 stored AS (
     SELECT 'indicators' AS dataset, file_year AS year, name AS measure, number

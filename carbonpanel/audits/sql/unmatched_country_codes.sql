@@ -6,7 +6,8 @@ WITH codes AS (
 SELECT feed, country, n_rows,
        coalesce(
            (SELECT r.country FROM countries r
-            WHERE r.country = translate(trim(codes.country, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')),
+            WHERE r.country = translate(trim(codes.country, ' '),
+                                        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')),
            (SELECT min(r.country) FROM countries r WHERE r.country_name = codes.country HAVING count(*) = 1)
        ) AS suggested
 FROM codes ANTI JOIN countries USING (country)

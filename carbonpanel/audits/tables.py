@@ -12,7 +12,7 @@ from carbonpanel.plans.processing import sum_emissions
 from carbonpanel.plans.publishing import DATASETS, load_tables
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.parquet import write_table
-from carbonpanel.sources.uploads import read_uploads
+from carbonpanel.sources.csv_folder import read_yearly_files
 from carbonpanel.vocabulary import EMISSIONS, INDICATORS, MEASURES
 from carbonpanel.workspace import output_folder
 
@@ -28,7 +28,7 @@ def check_published_tables(
 ) -> DataFrame:
     """Publish the three tables from the current uploads and count their missing and repeated keys."""
     warehouse = Warehouse.at(spark, output_folder(spark, output, "check_published_tables"), database)
-    load_tables(read_uploads(spark, data_dir).current(), warehouse)
+    load_tables(read_yearly_files(spark, data_dir), warehouse)
     return check_warehouse(warehouse)
 
 
@@ -58,7 +58,7 @@ def profile_processed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An indicator is listed only for the years in which a file has its column.
     """
-    files = read_uploads(spark, data_dir).current().accepted()
+    files = read_yearly_files(spark, data_dir).accepted()
     profiles = {EMISSIONS: profile_by_year(sum_emissions(files.of_source(EMISSIONS)), MEASURES)}
     indicator_files = files.of_source(INDICATORS)
     if measures := indicator_files.measure_columns():

@@ -41,9 +41,9 @@ def audit_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_uploads(spark, data_dir).current().readable()
     # One cell per column, so that a short line's missing cells count as empty and surplus ones not at all.
-    cells = files.data_rows(F.size("columns").alias("width")).selectExpr(
-        "upload_id", "posexplode(slice(concat(cells, array_repeat('', width - size(cells))), 1, width)) AS (place, cell)"
-    )
+    padded = F.expr("slice(concat(cells, array_repeat('', width - size(cells))), 1, width)")
+    rows = files.data_rows(F.size("columns").alias("width"))
+    cells = rows.select("upload_id", F.posexplode(padded).alias("place", "cell"))
     cell = F.col("cell")
     texts = cells.groupBy("upload_id", "place", F.when(_is_bad_number(cell), cell).alias("bad_text")).agg(
         F.expr("count_if(cell != '') AS n_filled"), F.expr("count_if(coalesce(cell, '') = '') AS n_empty")

@@ -14,6 +14,9 @@ from carbonpanel.operators.bounded import local_table
 
 log = logging.getLogger(__name__)
 
+# Just enough to keep the fit solvable when terms repeat each other.
+RIDGE_PENALTY = 0.001
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -48,7 +51,7 @@ def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
     return f"({' + '.join(f'{sql_double(weight)} * {term}' for weight, term in zip(weights, terms, strict=True))})"
 
 
-def fit_ridge(examples: DataFrame, terms: Sequence[str], penalty: float, **outputs: str) -> PipelineModel:
+def fit_ridge(examples: DataFrame, terms: Sequence[str], intercept: bool = True, **outputs: str) -> PipelineModel:
     """Regress the column ``label`` on SQL terms in a single pass.
 
     The terms, and any further ``outputs``, are part of the model, so a stored model can be applied to
@@ -59,7 +62,7 @@ def fit_ridge(examples: DataFrame, terms: Sequence[str], penalty: float, **outpu
     stages = [
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(solver="normal", regParam=penalty),
+        LinearRegression(solver="normal", regParam=RIDGE_PENALTY, fitIntercept=intercept),
     ]
     return Pipeline(stages=stages).fit(examples)
 

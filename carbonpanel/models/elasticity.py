@@ -115,7 +115,8 @@ def _solve_year_equations(panel: DataFrame, years: Sequence[int]) -> tuple[float
     )
     rows = sorted(collect_at_most(sums, MAX_YEARS, "years"))
     n, x, y, xx, xy = np.array([row.moments for row in rows]).T
-    design = np.diag(n) - np.array([row.overlaps for row in rows])
+    shared = np.array([row.overlaps for row in rows])
+    design = np.diag(shared.sum(axis=1)) - shared
     inverse = np.linalg.pinv(design, rcond=1e-12, hermitian=True)
 
     free_variation = xx.sum() - x @ inverse @ x
@@ -184,7 +185,8 @@ def _try_lines(
     sums = residuals.groupBy("year", "trial", "level", "slope").agg(
         F.expr("avg(weight * r * (r - weight * r / 2)) AS loss"),
         F.expr("array(avg(weight * r), avg(weight * r * u)) AS downhill"),
-        *(F.expr(f"array(avg({w}), avg({w} * u), avg({w} * u), avg({w} * u * u)) AS {w}") for w in ("inside", "weight")),
+        F.expr("array(avg(inside), avg(inside * u), avg(inside * u), avg(inside * u * u)) AS exact_curvature"),
+        F.expr("array(avg(weight), avg(weight * u), avg(weight * u), avg(weight * u * u)) AS cautious_curvature"),
     )
     outcomes = defaultdict(list)
     for row in collect_at_most(sums, len(lines), "trial lines"):
@@ -197,6 +199,6 @@ def _is_minimum(outcome: Row) -> bool:
 
 
 def _next_lines(outcome: Row) -> list[np.ndarray]:
-    exact, cautious = np.reshape(outcome.inside, (2, 2)), np.reshape(outcome.weight, (2, 2))
+    exact, cautious = np.reshape([outcome.exact_curvature, outcome.cautious_curvature], (2, 2, 2))
     line = np.array([outcome.level, outcome.slope])
     return [line + np.linalg.pinv(exact + damping * (cautious - exact)) @ outcome.downhill for damping in _DAMPINGS]

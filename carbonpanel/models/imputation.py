@@ -56,7 +56,8 @@ def complete_panel(feeds: Feeds, versions: int, seed: int = 0) -> DataFrame:
         return local_table(histories.sparkSession, [], _COMPLETED)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.atleast_1d(sum((Lines(logs, years).moments() for _, _, logs in blocks(batches, years, len(FIGURES))), 0.0))
+        moments = (Lines(logs, years).moments() for _, _, logs in blocks(batches, years, len(FIGURES)))
+        sums = sum(moments, np.zeros(1))
         yield pa.record_batch([np.arange(len(sums)), sums], ["place", "moment"])
 
     summed = histories.mapInArrow(partial_moments, "place bigint, moment double").groupBy("place").sum("moment")
@@ -89,7 +90,8 @@ def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
                           sum(IF({is_imputed}, 0, {amount})) AS reported, sum({amount}) AS amount)"""
 
     totals = F.expr(f"array({', '.join(sums(*item) for item in _ADDITIVE.items())}) AS totals")
-    per_version = completed.groupBy("version", "region", "year").agg(totals).select("region", "year", F.inline("totals"))
+    summed = completed.groupBy("version", "region", "year").agg(totals)
+    per_version = summed.select("region", "year", F.inline("totals"))
     pooled = per_version.groupBy("region", "year", "figure", "n_countries", "n_imputed").agg(
         F.expr("max(reported) AS reported"),
         F.expr("avg(amount) AS estimate"),

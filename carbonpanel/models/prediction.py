@@ -1,20 +1,23 @@
-"""Predicting figures that are not reported yet, or not at all."""
+"""Predicting figures and labels that are not reported yet, or not at all."""
 
+from collections.abc import Sequence
 from functools import partial
+from sys import float_info
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.functions.numbers import median_of_sorted
-from carbonpanel.models.common import Scaling, clipped, fit_ridge, store_report
-from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds
-from carbonpanel.vocabulary import KEYS
+from carbonpanel.functions.numbers import median_of_sorted, sql_double
+from carbonpanel.models.common import Scaling, clipped, fit_ridge, store_parameters, store_report
+from carbonpanel.operators.bounded import collect_at_most
+from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, latest_year
+from carbonpanel.vocabulary import INCOME, KEYS
 from carbonpanel.workspace import concurrently, materialize, output_folder
 
-MIN_HISTORY = 3
-# A forecast takes the growth of this many earlier totals, and the level of the last few of them.
-GROWTH_HISTORY = 10
-LEVEL_HISTORY = 5
+# A forecast takes its level from this many recent totals, and its growth from this many yearly changes.
+RECENT_TOTALS = 3
+RECENT_CHANGES = 9
 # In logarithms. A larger jump is taken for an error in the data and counts as one of this size.
 LARGEST_SURPRISE = 0.1
 
@@ -23,77 +26,96 @@ MIN_ROWS_FOR_CURVE = 100
 # Where the curve of poverty against income may bend, in standard deviations of log income.
 INCOME_KNOTS = (-1.5, -0.75, 0.0, 0.75, 1.5)
 
+MAX_LABELS = 1_000
+
 
 def forecast_emissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each country's forecast for the newest year, from earlier years only, next to what it reported.
 
-    A forecast starts from an anchor: the median of the recent totals carried forward at the country's
-    median growth, or simply the last total if that did better in earlier years. A regression learned
-    from all countries then corrects the anchor. The model and its error in the newest year are stored.
+    One model is learned from all countries. It and its error in the newest year are stored. If no
+    country has enough years to learn from, the forecast is the last total.
     """
-    totals = materialize(Feeds.read(spark, data_dir).yearly().where("total > 0 AND total < double('inf')"))
+    totals = materialize(Feeds.read(spark, data_dir).yearly().where("total > 0"))
     newest = totals.agg(F.max("year")).first()[0]
     cases = materialize(forecast_cases(totals, newest or 0))
-    examples, wanted = cases.where("outcome IS NOT NULL"), cases.where("outcome IS NULL")
-
-    anchors = ("typical", "ln(last_total)")
-    errors = examples.selectExpr(*(f"avg(least(abs(outcome - {anchor}), 0.5))" for anchor in anchors)).first()
-    if errors[0] is None:
+    wanted = cases.where("outcome IS NULL")
+    model = fit_forecaster(cases.where("outcome IS NOT NULL"))
+    if model is None:
         return wanted.selectExpr(*KEYS, "last_total", "actual", "last_total AS forecast")
-    anchor = min(zip(errors, anchors))[1]
-
-    def surprise(level: str) -> str:
-        return clipped(f"{level} - {anchor}", -LARGEST_SURPRISE, LARGEST_SURPRISE)
-
-    terms = [*(surprise(f"get(carried, {age})") for age in range(LEVEL_HISTORY)), surprise(f"growth + {anchor}")]
-    model = fit_ridge(examples.withColumn("label", F.expr(surprise("outcome"))), terms, 0.001, anchor=anchor)
-    forecasts = model.transform(wanted).selectExpr(
-        *KEYS, "last_total", "actual", f"exp({clipped('anchor + prediction', -700, 700)}) AS forecast"
-    )
 
-    folder = f"{output_folder(spark, output, 'forecast_emissions')}/emission_forecast"
+    forecast = clipped("last_total * exp(anchor + prediction - level_0)", float_info.min, float_info.max)
+    forecasts = model.transform(wanted).selectExpr(*KEYS, "last_total", "actual", f"{forecast} AS forecast")
     report = forecasts.selectExpr(
         "count(actual) AS n_held_out",
         "approx_percentile(abs(forecast - actual) / actual, 0.5) AS median_error",
         "approx_percentile(abs(last_total - actual) / actual, 0.5) AS median_error_of_last_total",
     )
-    save = partial(model.write().overwrite().save, f"{folder}/model")
-    concurrently(spark, [save, partial(store_report, report, f"{folder}/fit_report")])
+    _store(model, report, f"{output_folder(spark, output, 'forecast_emissions')}/emission_forecast")
     return forecasts
 
 
 def forecast_cases(totals: DataFrame, year: int) -> DataFrame:
     """What was known of a country before each of its years up to ``year``, in logarithms.
 
-    ``carried`` holds the recent totals, newest first, each carried forward at the median ``growth``;
-    ``typical`` is their median. ``outcome`` is what followed, and is null in the case for ``year``.
+    ``level_<n>`` are its recent totals, newest first, and ``age_<n>`` how many years they lie back.
+    ``own_growth`` is its median yearly change. ``outcome`` is what followed; in the case for ``year``
+    itself it is null.
     """
     countries = totals.groupBy("country").agg(
         F.expr(f"sort_array(collect_list(struct(year, total)) FILTER (WHERE year < {year})) AS series"),
         F.expr(f"max(total) FILTER (WHERE year = {year}) AS actual"),
     )
-    cuts = countries.where(f"size(series) >= {MIN_HISTORY}").selectExpr(
-        "*", f"explode(sequence({MIN_HISTORY}, size(series))) AS n_known"
+    cuts = countries.where(f"size(series) >= {RECENT_TOTALS}").selectExpr(
+        "*", f"explode(sequence({RECENT_TOTALS}, size(series))) AS n_known"
     )
     cases = cuts.selectExpr(
         "country",
         "actual",
         f"coalesce(get(series, n_known).year, {year}) AS year",
         "ln(get(series, n_known).total) AS outcome",
-        f"slice(reverse(slice(series, 1, n_known)), 1, {GROWTH_HISTORY}) AS past",
+        f"slice(reverse(slice(series, 1, n_known)), 1, {RECENT_CHANGES + 1}) AS past",
     )
-    changes = "transform(slice(past, 2, size(past)), (it, age) -> ln(past[age].total / it.total) / (past[age].year - it.year))"
-    carried = f"transform(slice(past, 1, {LEVEL_HISTORY}), it -> ln(it.total) + growth * (year - it.year))"
+    change = "(it, n) -> (ln(past[n].total) - ln(it.total)) / (past[n].year - it.year)"
+    changes = F.expr(f"sort_array(transform(slice(past, 2, size(past)), {change}))")
     return (
-        cases.withColumn("changes", F.sort_array(F.expr(changes)))
-        .withColumn("growth", median_of_sorted("changes"))
-        .withColumn("carried", F.expr(carried))
-        .withColumn("levels", F.sort_array("carried"))
-        .withColumn("typical", median_of_sorted("levels"))
-        .selectExpr(*KEYS, "actual", "outcome", "past[0].total AS last_total", "growth", "carried", "typical")
+        cases.withColumn("changes", changes)
+        .withColumn("own_growth", median_of_sorted("changes"))
+        .selectExpr(
+            "* EXCEPT (past, changes)",
+            "past[0].total AS last_total",
+            *(f"ln(past[{n}].total) AS level_{n}" for n in range(RECENT_TOTALS)),
+            *(f"year - past[{n}].year AS age_{n}" for n in range(RECENT_TOTALS)),
+        )
     )
 
 
+def fit_forecaster(examples: DataFrame) -> PipelineModel | None:
+    """A model whose ``anchor`` plus ``prediction`` is the logarithm of the next total; None without examples.
+
+    The recent totals are carried forward at a growth halfway between the country's and everyone's.
+    Their median, which one wrong year cannot move, is the anchor, unless the last total alone did
+    better on the examples. A regression then corrects the anchor.
+    """
+    common_growth = examples.selectExpr(f"avg({clipped('own_growth', -0.5, 0.5)})").first()[0]
+    if common_growth is None:
+        return None
+    steps = {"growth": f"(own_growth + {sql_double(common_growth)}) / 2"}
+    steps |= {f"carried_{n}": f"level_{n} + growth * age_{n}" for n in range(RECENT_TOTALS)}
+    carried = examples.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
+
+    anchors = ("greatest(least(carried_0, carried_1), least(greatest(carried_0, carried_1), carried_2))", "level_0")
+    errors = carried.selectExpr(*(f"avg(least(abs(outcome - {anchor}), 0.5))" for anchor in anchors)).first()
+    anchor = min(zip(errors, anchors))[1]
+
+    def surprise(level: str) -> str:
+        return clipped(f"{level} - {anchor}", -LARGEST_SURPRISE, LARGEST_SURPRISE)
+
+    terms = [surprise(f"carried_{n}") for n in range(RECENT_TOTALS)]
+    terms.append(clipped("own_growth", -LARGEST_SURPRISE, LARGEST_SURPRISE))
+    labelled = carried.withColumn("label", F.expr(surprise("outcome"))).drop(*steps)
+    return fit_ridge(labelled, terms, intercept=False, **steps, anchor=anchor)
+
+
 def impute_poverty_gap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The poverty gap of every country and year with an income, as predicted from the other indicators.
 
@@ -113,20 +135,61 @@ def impute_poverty_gap(spark: SparkSession, data_dir: str, output: str | None =
     )
     examples = rows.where("role = 'train'").withColumn("label", F.expr(clipped("observed", 0, 100)))
     scaling = Scaling.of(examples, ["log_income", *others])
+    kept = (*KEYS, "observed", "role")
     if not scaling.n_rows:
-        return rows.selectExpr(*KEYS, "observed", "role", "double(NULL) AS predicted")
+        return rows.selectExpr(*kept, "double(NULL) AS predicted")
 
-    terms = [income := scaling.z_score("log_income")]
+    income = scaling.z_score("log_income")
+    terms = [income]
     if scaling.n_rows >= MIN_ROWS_FOR_CURVE:
-        terms += [f"greatest(0D, {income} - ({knot}))" for knot in INCOME_KNOTS]
+        terms += [f"greatest(0D, {income} - {sql_double(knot)})" for knot in INCOME_KNOTS]
         terms += [clipped(scaling.z_score(name), -3, 3) for name in others]
-    model = fit_ridge(examples, terms, 0.001)
-    imputed = model.transform(rows).selectExpr(*KEYS, "observed", "role", f"{clipped('prediction', 0, 100)} AS predicted")
-
-    folder = f"{output_folder(spark, output, 'impute_poverty_gap')}/poverty_gap"
+    model = fit_ridge(examples, terms)
+    imputed = model.transform(rows).selectExpr(*kept, f"{clipped('prediction', 0, 100)} AS predicted")
     report = imputed.where("role = 'test'").selectExpr(
         "count(*) AS n_held_out", "avg(abs(predicted - observed)) AS mean_absolute_error"
     )
-    save = partial(model.write().overwrite().save, f"{folder}/model")
-    concurrently(spark, [save, partial(store_report, report, f"{folder}/fit_report")])
+    _store(model, report, f"{output_folder(spark, output, 'impute_poverty_gap')}/poverty_gap")
     return imputed
+
+
+def classify_income_level(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each registered country's income level as predicted from its latest income.
+
+    A country gets the label whose countries' mean log income is nearest to its own. It is left out of
+    its own label's mean, so a doubtful label cannot vouch for itself and the stored accuracy is that on
+    labels not trained on. The means over all countries are stored as the model for new ones.
+    """
+    feeds = Feeds.read(spark, data_dir)
+    incomes = latest_year(feeds.figures({"income": INCOME}).where("income > 0"))
+    countries = materialize(incomes.join(feeds.countries, "country").select("country", "income", "income_level"))
+    labelled = countries.where("income_level IS NOT NULL").groupBy("income_level")
+    levels = collect_at_most(labelled.agg(F.count("*"), F.expr("avg(ln(income))")), MAX_LABELS, "income levels")
+    predicted = countries.withColumn("predicted_level", _nearest_level_of_others(levels))
+
+    folder = f"{output_folder(spark, output, 'classify_income_level')}/income_levels"
+    schema = "income_level string, n_countries bigint, mean_log_income double"
+    store_parameters(spark, levels, schema, f"{folder}/model")
+    accuracy = predicted.where("income_level IS NOT NULL").selectExpr(
+        "count(*) AS n_labelled", "avg(int(income_level <=> predicted_level)) AS held_out_accuracy"
+    )
+    store_report(accuracy, f"{folder}/fit_report")
+    return predicted
+
+
+def _nearest_level_of_others(levels: Sequence[Row]) -> Column:
+    """The label, of ``(label, size, mean)`` rows, whose mean without the country itself is nearest to it."""
+    if not levels:
+        return F.lit(None).cast("string")
+    candidates = []
+    for label, size, mean in levels:
+        n_others = size - F.col("income_level").eqNullSafe(label).cast("int")
+        # Taking a value out of a mean of n moves the mean away from it by n / (n - 1).
+        gap = F.abs(F.log("income") - mean) * size / n_others
+        candidates.append(F.when(n_others > 0, F.struct(gap.alias("gap"), F.lit(label).alias("label"))))
+    return F.array_min(F.array(*candidates))["label"]
+
+
+def _store(model: PipelineModel, report: DataFrame, folder: str) -> None:
+    save = partial(model.write().overwrite().save, f"{folder}/model")
+    concurrently(report.sparkSession, [save, partial(store_report, report, f"{folder}/fit_report")])

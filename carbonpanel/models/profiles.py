@@ -1,33 +1,28 @@
-"""Summaries of where countries stand: a development score, types of country and income levels."""
+"""Summaries of where countries stand: a development score, and types of country."""
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.numbers import sql_double
-from carbonpanel.models.common import Scaling, store_parameters, store_report, weighted_sum
-from carbonpanel.operators.bounded import collect_at_most, local_table
+from carbonpanel.models.common import Scaling, store_parameters, weighted_sum
 from carbonpanel.operators.ordering import number_rows
 from carbonpanel.sources.feeds import Feeds, latest_year
 from carbonpanel.vocabulary import ENROLMENT, INCOME, KEYS, LIFE_EXPECTANCY, UNEMPLOYMENT
-from carbonpanel.workspace import concurrently, materialize, output_folder
+from carbonpanel.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
 MAX_CLUSTERING_PASSES = 100
 # Clustering stops once a further pass would move no more than this share of the countries.
-SETTLED_SHARE = 0.01
-FOLDS = 10
-MAX_LABELS = 1_000
+SETTLED_SHARE = 0.02
 
 _PROFILE = ("z_income", "z_life", "z_emissions")
 _CENTRES = "cluster int, z_income double, z_life double, z_emissions double"
 _SCALING = "feature string, mean double, deviation double"
-_DISCRIMINANT = "label string, offset double, latest double, usual double"
 
 
 def development_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,28 +74,26 @@ def cluster_country_profiles(
     centres = _settle_centres(points, clusters, scaling.n_rows)
 
     folder = f"{output_folder(spark, output, 'cluster_country_profiles')}/country_profiles"
-    tables = {
-        "centres": ([(cluster, *centre) for cluster, centre in enumerate(centres)], _CENTRES),
-        "scaling": ([(f"z_{name}", mean, scaling.deviations[name]) for name, mean in scaling.means.items()], _SCALING),
-    }
-    concurrently(spark, (partial(store_parameters, spark, *table, f"{folder}/{name}") for name, table in tables.items()))
+    scales = [(f"z_{name}", mean, scaling.deviations[name]) for name, mean in scaling.means.items()]
+    store_parameters(spark, scales, _SCALING, f"{folder}/scaling")
+    store_parameters(spark, [(n, *centre) for n, centre in enumerate(centres)], _CENTRES, f"{folder}/centres")
     return points.withColumn("cluster", _nearest(centres)) if centres else points
 
 
 def _settle_centres(points: DataFrame, clusters: int, n_points: int) -> list[Sequence[float]]:
     """Lloyd's iteration from the groups in ``cluster``. A pass is one aggregate with a row per cluster."""
-    centres, assigned = [], F.col("cluster")
-    means, _ = _group_means(points, assigned, assigned)
-    for _ in range(MAX_CLUSTERING_PASSES if means else 0):
-        had_all = len(means) == clusters
-        if not had_all and (outlier := _farthest(points, means)):
-            means = [*means, outlier]
-        following, n_moved = _group_means(points, _nearest(means), assigned)
-        if centres and n_moved <= (SETTLED_SHARE * n_points if had_all else 0):
-            return centres
-        centres, assigned, means = means, _nearest(means), following
-    if centres:
-        log.warning("the clusters had not settled after %d passes", MAX_CLUSTERING_PASSES)
+    if not n_points:
+        return []
+    centres, _ = _group_means(points, F.col("cluster"), F.col("cluster"))
+    previous = None
+    for _ in range(MAX_CLUSTERING_PASSES):
+        while len(centres) < clusters and (outlier := _farthest(points, centres)):
+            previous, centres = None, [*centres, outlier]
+        means, n_moved = _group_means(points, _nearest(centres), _nearest(previous or centres))
+        if previous and n_moved <= SETTLED_SHARE * n_points:
+            return previous
+        previous, centres = centres, means
+    log.warning("the clusters had not settled after %d passes", MAX_CLUSTERING_PASSES)
     return centres
 
 
@@ -128,64 +121,3 @@ def _farthest(points: DataFrame, centres: Sequence[Sequence[float]]) -> Row | No
     """The point farthest from all centres, which restarts a cluster that ran empty."""
     distant = points.withColumn("gap", F.array_min(F.expr(_squared_distances(centres)))).where("gap > 1e-20")
     return distant.orderBy(F.desc("gap"), "country").select(*_PROFILE).first()
-
-
-def classify_income_level(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each registered country's income level as predicted from its latest and its long-run income.
-
-    The model is linear discriminant analysis. Countries fall into ten folds and each is predicted by
-    the model of the other nine, so a doubtful label cannot vouch for itself. All ten models, and the
-    one stored for new countries, come from the same single pass.
-    """
-    feeds = Feeds.read(spark, data_dir)
-    incomes = (
-        feeds.figures({"income": INCOME})
-        .where("income > 0")
-        .groupBy("country")
-        .agg(F.expr("max_by(income, year) AS income"), F.expr("avg(ln(income)) AS usual"))
-    )
-    countries = materialize(
-        incomes.join(feeds.countries, "country").selectExpr(
-            "country", "income", "income_level", "usual", "ln(income) AS latest", f"pmod(hash(country), {FOLDS}) AS fold"
-        )
-    )
-    products = ", ".join(f"sum({a} * {b})" for a in ("1D", "latest", "usual") for b in ("1D", "latest", "usual"))
-    labelled = countries.where("income_level IS NOT NULL").groupBy("fold", "income_level")
-    moments = collect_at_most(labelled.agg(F.expr(f"array({products}) AS products")), FOLDS * MAX_LABELS, "labels")
-
-    by_fold = [(fold, _discriminants([row for row in moments if row.fold != fold])) for fold in range(FOLDS)]
-    models = local_table(spark, by_fold, f"fold int, model array<struct<{_DISCRIMINANT}>>")
-    best = "array_max(transform(model, it -> struct(it.offset + it.latest * latest + it.usual * usual, it.label))).label"
-    predicted = countries.join(F.broadcast(models), "fold").selectExpr(
-        "country", "income", "income_level", f"{best} AS predicted_level"
-    )
-
-    folder = f"{output_folder(spark, output, 'classify_income_level')}/income_levels"
-    accuracy = predicted.where("income_level IS NOT NULL").selectExpr(
-        "count(*) AS n_labelled", "avg(int(income_level <=> predicted_level)) AS held_out_accuracy"
-    )
-    concurrently(
-        spark,
-        [
-            partial(store_parameters, spark, _discriminants(moments), _DISCRIMINANT, f"{folder}/model"),
-            partial(store_report, accuracy, f"{folder}/fit_report"),
-        ],
-    )
-    return predicted
-
-
-def _discriminants(moments: Sequence[Row]) -> list[tuple[str, float, float, float]]:
-    """For each label the offset and feature weights of its score; the highest score wins."""
-    sums = {}
-    for row in moments:
-        sums[row.income_level] = sums.get(row.income_level, 0) + np.reshape(row.products, (3, 3))
-    sizes = {label: products[0, 0] for label, products in sums.items()}
-    means = {label: products[0, 1:] / sizes[label] for label, products in sums.items()}
-    scatter = sum(sums[label][1:, 1:] - sizes[label] * np.outer(mean, mean) for label, mean in means.items())
-    # The added tenth keeps the matrix invertible, and fades as countries are added.
-    covariance = (scatter + 0.1 * np.eye(2)) / max(1.0, sum(sizes.values()))
-    scores = []
-    for label, mean in sorted(means.items()):
-        weights = np.linalg.solve(covariance, mean)
-        scores.append((label, float(np.log(sizes[label]) - weights @ mean / 2), *weights.tolist()))
-    return scores

@@ -20,9 +20,10 @@ from carbonpanel.plans.processing import (
     store_indicators_as_sent,
 )
 from carbonpanel.sinks.parquet import YearTable, write_table
+from carbonpanel.sources.csv_folder import read_yearly_files
 from carbonpanel.sources.feeds import Feeds
-from carbonpanel.sources.parquet import stack_parquet
-from carbonpanel.sources.uploads import CsvFiles, read_uploads
+from carbonpanel.sources.parquet import read_year_folders
+from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import (
     EMISSION_SUFFIX,
     EMISSIONS,
@@ -64,7 +65,7 @@ def combine_inner(spark: SparkSession, data_dir: str, output: str | None = None)
     standard columns of the stored panel.
     """
     output = output_folder(spark, output, "combine_inner")
-    files = read_uploads(spark, data_dir).current()
+    files = read_yearly_files(spark, data_dir)
     indicators, emissions = concurrently(
         spark,
         [
@@ -83,10 +84,11 @@ def combine_all_years(spark: SparkSession, data_dir: str, output: str | None = N
     country and year order. Returns its standard columns and each side's ``coverage``.
     """
     output = output_folder(spark, output, "combine_all_years")
-    files = read_uploads(spark, data_dir).current()
+    files = read_yearly_files(spark, data_dir)
 
     def all_years(store: Callable[[CsvFiles, str], YearTable], source: str) -> DataFrame:
-        return stack_parquet(spark, store(files, f"{output}/{source}_as_sent").root, "file_year=*").drop("path")
+        stored = store(files, f"{output}/{source}_as_sent")
+        return read_year_folders(spark, stored.root, column=stored.column).drop(stored.column, "path")
 
     sides = concurrently(
         spark,

@@ -3,6 +3,7 @@
 Each stage reads only what the one before it stored, so a run can start again at the stage that failed.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from carbonpanel.plans.processing import EMISSION_FIGURES, INDICATOR_FIGURES, st
 from carbonpanel.plans.publishing import store_combined
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.parquet import YearTable
-from carbonpanel.sources.csv_folder import read_csv_folder
+from carbonpanel.sources.csv_folder import read_csv_folders
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS
 from carbonpanel.sources.parquet import read_year_folders, stored_years
 from carbonpanel.sources.responses import read_responses
+from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import EMISSIONS, INDICATOR_CODES, INDICATORS, KEYS, MEASURES
 from carbonpanel.workspace import concurrently, output_folder
 
@@ -37,12 +39,12 @@ def extract_stage(responses: DataFrame, warehouse: Warehouse, years: Years) -> N
 def process_stage(warehouse: Warehouse, years: Years) -> None:
     """Turn the staged files into Parquet by year."""
 
-    def process(source: str) -> None:
-        files = read_csv_folder(warehouse.spark, warehouse.folder(f"{RAW}/{source}"), source, years, multi_line=True)
-        store = store_indicators if source == INDICATORS else store_emissions
+    def process(source: str, store: Callable[[CsvFiles, str], YearTable]) -> None:
+        files = read_csv_folders(warehouse.spark, {source: warehouse.folder(f"{RAW}/{source}")}, years)
         store(files, warehouse.folder(source))
 
-    concurrently(warehouse.spark, (partial(process, source) for source in (INDICATORS, EMISSIONS)))
+    stores = {INDICATORS: store_indicators, EMISSIONS: store_emissions}
+    concurrently(warehouse.spark, (partial(process, *source) for source in stores.items()))
 
 
 def publish_stage(warehouse: Warehouse, years: Years) -> None:

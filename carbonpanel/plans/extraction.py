@@ -11,14 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.functions.names import file_year, normalise_name
+from carbonpanel.functions.names import normalise_name
 from carbonpanel.operators.bounded import local_table
 from carbonpanel.operators.clean import with_country
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.pivot import Rule, metrics_by_year, pivot_metrics
 from carbonpanel.operators.years import Years, distinct_years, select_years, year_list, year_range
 from carbonpanel.sinks.csv import CSV_FILE, Layout, write_csv_files
-from carbonpanel.sinks.parquet import replacing_partitions
+from carbonpanel.sinks.parquet import read_back, replacing_partitions
 from carbonpanel.sources.csv_folder import scan_cells
 from carbonpanel.sources.responses import (
     emission_observations,
@@ -33,6 +33,8 @@ from carbonpanel.sources.tables import read_table
 from carbonpanel.vocabulary import EMISSIONS, INDICATOR_CODES, INDICATORS, KEYS, MEASURES
 from carbonpanel.workspace import concurrently, materialize, output_folder
 
+REJECTS = "rejects"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -52,6 +54,11 @@ class Recipe:
     def keys(self) -> tuple[str, ...]:
         return KEYS if self.year_column else ("country",)
 
+    @property
+    def file_name(self) -> str:
+        """The name of a year's file, as a format for the year."""
+        return f"{self.source}_%04d.csv"
+
     def requests(self, responses: DataFrame) -> DataFrame:
         """The responses to look at. One that lost its code is among them, so that it is rejected."""
         own = responses.where(F.col("source") == self.source)
@@ -86,12 +93,14 @@ class Extracted:
             return local_table(self.spark, [], "country string, year int, figures map<string, double>")
         n_keys = len(self.recipe.keys)
         width = n_keys + max(map(len, self.metrics.values()))
-        rows = scan_cells(self.spark, [self.folder], width, multi_line=True)
-        rows = select_years(rows.withColumn("year", file_year(F.col(CSV_FILE))), list(self.metrics))
-        headings = local_table(self.spark, self.metrics.items(), "year int, headings array<string>")
+        rows = scan_cells(self.spark, [self.folder], width, multi_line=True, partitions=[CSV_FILE])
+        files = [(self.recipe.file_name % year, year, headings) for year, headings in self.metrics.items()]
+        headers = local_table(self.spark, files, f"{CSV_FILE} string, year int, headings array<string>")
         values = f"CAST(slice(cells, {n_keys + 1}, size(headings)) AS array<double>)"
-        return rows.join(F.broadcast(headings), "year").selectExpr(
-            "cells[0] AS country", "year", f"map_from_arrays(headings, {values}) AS figures"
+        return (
+            rows.where(F.col(CSV_FILE).isin([name for name, _, _ in files]))
+            .join(F.broadcast(headers), CSV_FILE)
+            .selectExpr("cells[0] AS country", "year", f"map_from_arrays(headings, {values}) AS figures")
         )
 
     def read_columns(self, metrics: Sequence[str]) -> DataFrame:
@@ -108,7 +117,7 @@ def extract(responses: DataFrame, recipe: Recipe, output: str, years: Years = No
     """
     spark = responses.sparkSession
     parsed = materialize(without_usable_bodies(parse_responses(select_years(recipe.requests(responses), years))))
-    store_rejects = partial(_store_rejects, parsed, f"{output}/rejects/source={recipe.source}")
+    store_rejects = partial(_store_rejects, parsed, f"{output}/{REJECTS}/source={recipe.source}")
     write_files = partial(_write_files, recipe.observations(parsed), recipe, f"{output}/{recipe.source}")
     if not strict:
         return concurrently(spark, [write_files, store_rejects])[0]
@@ -131,10 +140,10 @@ def _write_files(observations: DataFrame, recipe: Recipe, folder: str) -> Extrac
     def layout(metrics: Sequence[str]) -> Layout:
         return Layout((*recipe.keys, *metrics), (*recipe.keys, *(slots[metric] for metric in metrics)))
 
-    name = f"{recipe.source}_%04d.csv"
     own_metrics = {year: recipe.in_order(metrics) for year, metrics in found.items()}
-    layouts = layout(recipe.columns) if recipe.columns else {name % y: layout(own) for y, own in own_metrics.items()}
-    counts = write_csv_files(wide.withColumn(CSV_FILE, F.format_string(name, "year")), folder, layouts, "country")
+    own_layouts = {recipe.file_name % year: layout(metrics) for year, metrics in own_metrics.items()}
+    rows = wide.withColumn(CSV_FILE, F.format_string(recipe.file_name, "year"))
+    counts = write_csv_files(rows, folder, layout(recipe.columns) if recipe.columns else own_layouts, "country")
     rows_written = {int(file.removesuffix(".csv").rpartition("_")[2]): count for file, count in counts.items()}
     metrics = {year: recipe.columns or own_metrics[year] for year in rows_written}
     return Extracted(observations.sparkSession, folder, recipe, metrics, rows_written)
@@ -224,21 +233,27 @@ def quarterly_extraction(
     raised at the end, and a retry replaces files rather than adding to them.
     """
     output = output_folder(spark, output, "quarterly_extraction")
-    counted = f"source = '{EMISSIONS}' OR source = '{INDICATORS}' AND request_key IN {INDICATOR_CODES}"
     requests = read_table(spark, data_dir, "api_responses").where(F.col("source").isin(INDICATORS, EMISSIONS))
     years = distinct_years(requests) if years is None else year_list(years)
     recipes = [Recipe(INDICATORS, columns=INDICATOR_CODES), Recipe(EMISSIONS)]
     responses = read_responses(spark, data_dir)
     staged = concurrently(spark, (partial(extract, responses, recipe, output, years) for recipe in recipes))
+    rejects = read_back(spark, f"{output}/{REJECTS}", "source string, year int, request_key string")
+    return _manifest(requests, rejects, staged, years)
 
-    rejects = spark.read.schema("source string, year int, request_key string").parquet(f"{output}/rejects")
-    filled = "size(array_compact(map_values(figures))) AS n_values"
+
+def _manifest(requests: DataFrame, rejects: DataFrame, staged: Sequence[Extracted], years: Sequence[int]) -> DataFrame:
+    """Everything that counts is stacked under its own column, on top of a blank row per source and year."""
+    counted = f"source = '{EMISSIONS}' OR request_key IN {INDICATOR_CODES}"
+    blanks = [(files.recipe.source, year) for files in staged for year in years]
     tallies = [
-        local_table(spark, [(recipe.source, year) for recipe in recipes for year in years], "source string, year int"),
+        local_table(requests.sparkSession, blanks, "source string, year int"),
         requests.where(counted).selectExpr("source", "year", "1 AS n_responses"),
         rejects.where(counted).selectExpr("source", "year", "1 AS n_rejected"),
-        *(files.read().selectExpr(f"'{files.recipe.source}' AS source", "year", "1 AS n_rows", filled) for files in staged),
     ]
-    stacked = select_years(stack(tallies), years)
+    filled = "size(array_compact(map_values(figures))) AS n_values"
+    for files in staged:
+        tallies.append(files.read().selectExpr(f"'{files.recipe.source}' AS source", "year", "1 AS n_rows", filled))
     counts = (F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_responses", "n_rejected", "n_rows", "n_values"))
-    return stacked.groupBy("source", "year").agg(*counts).withColumn("staged", F.expr("n_rows > 0"))
+    manifest = select_years(stack(tallies), years).groupBy("source", "year").agg(*counts)
+    return manifest.withColumn("staged", F.expr("n_rows > 0"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carbonpanel.operators.bounded import collect_at_most, local_table
 from carbonpanel.operators.clean import with_measures
 from carbonpanel.operators.combine import join_inner
-from carbonpanel.operators.years import MAX_YEARS, Years, distinct_years
+from carbonpanel.operators.years import MAX_YEARS, distinct_years
 from carbonpanel.plans.combining import COMBINED
 from carbonpanel.plans.processing import (
     EMISSION_FIGURES,
@@ -21,6 +21,7 @@ from carbonpanel.plans.processing import (
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.ledger import Ledger
 from carbonpanel.sinks.parquet import YearTable, write_years
+from carbonpanel.sources.csv_folder import read_yearly_files
 from carbonpanel.sources.parquet import read_year_folders
 from carbonpanel.sources.uploads import CsvFiles, read_uploads
 from carbonpanel.vocabulary import EMISSIONS, INDICATORS, KEYS
@@ -32,19 +33,21 @@ YEARS_PER_STEP = 10
 
 
 def backfill_remaining_years(
-    files: CsvFiles, warehouse: Warehouse, years: Years = None, years_per_step: int = YEARS_PER_STEP
+    files: CsvFiles, warehouse: Warehouse, run_no: int | None = None, years_per_step: int = YEARS_PER_STEP
 ) -> list[int]:
     """Build the combined panel for the years that have both sources and are not recorded as finished.
 
     The years are done in steps, so a stop loses one step at most. A year is added to the published
     table only once it is in the record: a half-written folder is never seen, and the next run
-    replaces it. Each row's ``run_no`` says which run wrote it. Returns the years that this run built.
+    replaces it. The rows are stamped with ``run_no``, by default one more than the highest in the
+    record. Returns the years that this run built.
     """
     spark, root = files.spark, warehouse.folder(COMBINED)
     ledger = Ledger(spark, warehouse.folder("finished_years"), "year int, run_no int")
     finished = dict(collect_at_most(ledger.read(), MAX_YEARS, "finished years"))
-    run_no = max(finished.values(), default=0) + 1
-    offered = (set(files.of_source(source).accepted().of_years(years).years()) for source in (INDICATORS, EMISSIONS))
+    if run_no is None:
+        run_no = max(finished.values(), default=0) + 1
+    offered = (set(files.of_source(source).accepted().years()) for source in (INDICATORS, EMISSIONS))
     remaining = sorted(set.intersection(*offered) - finished.keys())
 
     # The last run may have stopped between recording a step and publishing it.
@@ -74,11 +77,12 @@ def resume_backfill(
     data_dir: str,
     output: str | None = None,
     years: Sequence[int] | None = None,
+    run_no: int | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Start or continue a backfill of the combined panel, and return the published table."""
     warehouse = Warehouse.at(spark, output_folder(spark, output, "resume_backfill"), database)
-    backfill_remaining_years(read_uploads(spark, data_dir).current(), warehouse, years)
+    backfill_remaining_years(read_yearly_files(spark, data_dir, years), warehouse, run_no)
     return warehouse.table(COMBINED)
 
 

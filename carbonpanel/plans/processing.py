@@ -7,6 +7,7 @@ replace another year's folder.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from carbonpanel.operators.clean import drop_null_keys, melt
 from carbonpanel.operators.measures import sum_measures, with_energy_percent, with_total_emissions
 from carbonpanel.operators.years import Years
 from carbonpanel.sinks.parquet import YearTable, write_table, write_years
-from carbonpanel.sources.uploads import FILE_PATH, FILE_YEAR, CsvFiles, read_uploads
+from carbonpanel.sources.csv_folder import read_yearly_files
+from carbonpanel.sources.uploads import FILE_PATH, FILE_YEAR, CsvFiles
 from carbonpanel.vocabulary import CO2_PER_HEAD, EMISSIONS, INDICATOR_CODES, INDICATORS, KEYS, MEASURES
 from carbonpanel.workspace import concurrently, output_folder
 
@@ -83,7 +85,10 @@ def _name_file_columns(rows: DataFrame) -> DataFrame:
 def _process(
     files: CsvFiles, store: Callable[[CsvFiles, str], YearTable], refused: str, output: str, folder: str
 ) -> DataFrame:
-    actions = [lambda: store(files, f"{output}/{folder}"), lambda: report_refused(files.where(refused), f"{output}/refused_{folder}")]
+    actions = [
+        partial(store, files, f"{output}/{folder}"),
+        partial(report_refused, files.where(refused), f"{output}/refused_{folder}"),
+    ]
     return concurrently(files.spark, actions)[0].read()
 
 
@@ -95,7 +100,7 @@ def process_indicators(
     Cells that are no numbers become null and no row is dropped. Further measures that a file has are
     stored too, but not returned.
     """
-    files = read_uploads(spark, data_dir).current().of_source(INDICATORS).of_years(years)
+    files = read_yearly_files(spark, data_dir, years).of_source(INDICATORS)
     output = output_folder(spark, output, "process_indicators")
     return _process(files, store_indicators, "NOT readable", output, INDICATORS).select(*KEYS, *INDICATOR_FIGURES)
 
@@ -107,7 +112,7 @@ def process_emissions(
 
     A file that lacks one of the seven measures is refused whole, since its totals would mislead.
     """
-    files = read_uploads(spark, data_dir).current().of_source(EMISSIONS).of_years(years)
+    files = read_yearly_files(spark, data_dir, years).of_source(EMISSIONS)
     output = output_folder(spark, output, "process_emissions")
     return _process(files, store_emissions, "problem IS NOT NULL", output, EMISSIONS)
 
@@ -116,7 +121,7 @@ def process_indicators_own_year(
     spark: SparkSession, data_dir: str, output: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Store the current indicator files with the years that their rows state, and return the stored rows."""
-    files = read_uploads(spark, data_dir).current().of_source(INDICATORS).of_years(years)
+    files = read_yearly_files(spark, data_dir, years).of_source(INDICATORS)
     output = output_folder(spark, output, "process_indicators_own_year")
     stored = _process(files, store_indicators_as_sent, "NOT readable", output, f"{INDICATORS}_as_sent")
     return stored.select("file_year", *KEYS, *INDICATOR_FIGURES)
@@ -129,7 +134,7 @@ def process_emissions_all_measures(
 
     Since the measures differ from file to file, the result has one row per stored cell.
     """
-    files = read_uploads(spark, data_dir).current().of_source(EMISSIONS).of_years(years)
+    files = read_yearly_files(spark, data_dir, years).of_source(EMISSIONS)
     output = output_folder(spark, output, "process_emissions_all_measures")
     stored = _process(files, store_emissions_as_sent, "NOT readable", output, f"{EMISSIONS}_as_sent")
     labels = {_SET_ASIDE.get(name, name): name for name in files.readable().measure_columns()}

@@ -13,7 +13,8 @@ from carbonpanel.plans.combining import COMBINED, standard_columns
 from carbonpanel.plans.processing import report_refused, store_emissions, store_indicators
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.parquet import YearTable, write_years
-from carbonpanel.sources.uploads import CsvFiles, read_uploads
+from carbonpanel.sources.csv_folder import read_yearly_files
+from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import DEFAULT_YEAR, EMISSIONS, INDICATORS
 from carbonpanel.workspace import concurrently, output_folder
 
@@ -81,7 +82,7 @@ def daily_refresh(
     failure, doubles nothing. Returns the whole published panel.
     """
     warehouse = Warehouse.at(spark, output_folder(spark, output, "daily_refresh"), database)
-    name_years(warehouse, load_tables(read_uploads(spark, data_dir).current(), warehouse, replace=year))
+    name_years(warehouse, load_tables(read_yearly_files(spark, data_dir, year), warehouse, replace=year))
     return standard_columns(warehouse.table(COMBINED))
 
 
@@ -98,12 +99,10 @@ def historical_backfill(
     left as it was. ``years`` defaults to the span from the first to the last year with a file.
     """
     warehouse = Warehouse.at(spark, output_folder(spark, output, "historical_backfill"), database)
-    files = read_uploads(spark, data_dir).current()
+    files = read_yearly_files(spark, data_dir, years)
     if years is None:
         available = files.accepted().years()
         years = range(available[0], available[-1] + 1) if available else []
-    else:
-        files = files.of_years(years)
     years = year_list(years)
     name_years(warehouse, load_tables(files, warehouse))
 

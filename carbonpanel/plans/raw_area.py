@@ -57,7 +57,7 @@ def reload_skipping_empty_files(spark: SparkSession, data_dir: str, output: str
     last_place = kept.agg(F.max("country_at")).first()[0]
     if last_place is None:
         return local_table(spark, [], "path string, country string, upload_id bigint, year int, n_rows bigint")
-    stored = scan_cells(spark, [f"{output}/uploads"], last_place + 1, multi_line=True)
+    stored = scan_cells(spark, [f"{output}/uploads"], last_place + 1, multi_line=True, partitions=[CSV_FILE])
     rows = lookup_join(stored.selectExpr(f"{CSV_FILE} AS path", "cells"), kept, ["path"])
     country = cell_at("cells", "country_at").alias("country")
     return rows.groupBy("path", country, "upload_id", "year").agg(F.count("*").alias("n_rows"))

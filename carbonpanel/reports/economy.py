@@ -19,6 +19,9 @@ _DECOUPLING = """
          ELSE 'coupled'
     END"""
 
+# For nearly equal totals, dividing first would lose the digits that their logarithmic mean depends on.
+_LOG_RATIO = "IF(total > before.total / 2, log1p(change / before.total), ln(total / before.total))"
+
 
 def panel_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """The combined panel from the rows fetched before ``moment``, to reproduce figures published then.
@@ -72,13 +75,14 @@ def emission_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the logarithmic mean Divisia index, whose effects add up to the change without remainder.
     """
     by_year = Window.partitionBy("country").orderBy("year")
-    years = Feeds.read(spark, data_dir).economies().selectExpr("*", "try_divide(total, population * income) AS intensity")
+    economies = Feeds.read(spark, data_dir).economies()
+    years = economies.withColumn("intensity", F.expr("try_divide(total, population * income)"))
     factors = ("population", "income", "intensity")
     steps = (
         years.withColumn("before", F.lag(F.struct("year", "total", *factors)).over(by_year))
         .where("before.year = year - 1")
         .withColumn("change", F.expr("total - before.total"))
-        .withColumn("log_ratio", F.expr("IF(total > before.total / 2, log1p(change / before.total), ln(total / before.total))"))
+        .withColumn("log_ratio", F.expr(_LOG_RATIO))
         .withColumn("weight", F.expr("coalesce(try_divide(change, log_ratio), total)"))
     )
     effects = (f"weight * ln(try_divide({name}, before.{name})) AS {name}_effect" for name in factors)

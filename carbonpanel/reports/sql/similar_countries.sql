@@ -10,6 +10,7 @@ distances AS (
            a.per_head / b.per_head AS per_head_ratio
     FROM points a JOIN points b ON a.country <> b.country
 )
-SELECT country, row_number() OVER (PARTITION BY country ORDER BY distance, peer) AS place, peer, distance, per_head_ratio
+SELECT country, row_number() OVER (PARTITION BY country ORDER BY distance, peer) AS place,
+       peer, distance, per_head_ratio
 FROM distances
 QUALIFY place <= 5

@@ -14,7 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One sketch per metric and year is a few hundred groups; above this limit Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
-"""Yearly CSV files in a folder on storage, as input for the same jobs that take uploads."""
+"""Yearly CSV files in folders on storage, as input for the same jobs that take uploads."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,59 +8,74 @@ from pyspark.sql import functions as F
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.years import Years
-from carbonpanel.sources.uploads import CsvFiles
+from carbonpanel.sources.tables import table_path
+from carbonpanel.sources.uploads import CsvFiles, read_uploads
 from carbonpanel.storage import Entry, Storage, literal_path
+from carbonpanel.vocabulary import EMISSIONS, INDICATORS
 
 _FILES = "source string, path string, header string, encoded_name string, is_folder boolean"
 _NO_LINES = "upload_id bigint, cells array<string>"
 
 
-def scan_cells(spark: SparkSession, paths: Sequence[str], width: int, multi_line: bool) -> DataFrame:
-    """The rows below the headers of CSV files as ``cells``, by position, with their ``file_uri``.
+def read_yearly_files(spark: SparkSession, data_dir: str, years: Years = None) -> CsvFiles:
+    """The current files of the chosen years.
 
-    ``multi_line`` allows line breaks in quoted cells, at the price of one task per file.
+    They come from the upload tables if ``data_dir`` has those, and else from its folders ``indicators``
+    and ``emissions``, which is how an extraction leaves them.
     """
-    slots = [f"cell_{place}" for place in range(width)]
-    rows = spark.read.csv(
-        [literal_path(path) for path in paths],
-        schema=", ".join(f"{slot} string" for slot in slots),
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        maxColumns=max(width, 20_480),
-    )
-    cells = f"array({', '.join(slots)}) AS cells"
-    return rows.selectExpr("*", cells, "_metadata.file_path AS file_uri").drop(*slots)
+    storage = Storage(spark)
+    if storage.find(table_path(data_dir, "csv_uploads")):
+        return read_uploads(spark, data_dir).current().of_years(years)
+    folders = {source: f"{data_dir}/{source}" for source in (INDICATORS, EMISSIONS)}
+    if not any(map(storage.find, folders.values())):
+        raise FileNotFoundError(f"{data_dir} has neither upload tables nor a folder of yearly files")
+    return read_csv_folders(spark, folders, years)
 
 
-def read_csv_folder(
-    spark: SparkSession, folder: str, source: str, years: Years = None, multi_line: bool = False
-) -> CsvFiles:
-    """The CSV files of one source, such as ``emissions_2020.csv`` or ``emissions_2021.csv.gz``.
+def read_csv_folders(spark: SparkSession, folders: Mapping[str, str], years: Years = None) -> CsvFiles:
+    """The CSV files, such as ``emissions_2020.csv`` or ``emissions_2021.csv.gz``, in each source's folder.
 
-    A file may also be a folder of that name whose parts share a header. Of the files outside
-    ``years`` only the header is read.
+    A file may also be a folder of that name whose parts share a header. Cells may hold line breaks only
+    in such parts, so that a single large file can be split between tasks. Of the files outside ``years``
+    only the header is read.
     """
     storage = Storage(spark)
     listing = [
         (source, entry.path, _header(storage, entry), storage.uri(entry.path).rsplit("/", 1)[-1], entry.is_folder)
+        for source, folder in folders.items()
         for entry in storage.children(folder)
         if ".csv" in entry.name
     ]
-    uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("encoded_name"))
+    uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("source", "encoded_name"))
     files = CsvFiles.of(uploads, local_table(spark, [], _NO_LINES)).of_years(years)
-    shapes = files.readable().catalogue.selectExpr("path", "is_folder", "size(columns) AS width")
+    shapes = files.readable().catalogue.selectExpr("source", "is_folder", "path", "size(columns) AS width")
     chosen = collect_at_most(shapes, MAX_FILES, "yearly files")
 
-    scans = [files.lines]
-    for is_folder, depth in ((False, -1), (True, -2)):
-        if paths := [file.path for file in chosen if file.is_folder == is_folder]:
-            cells = scan_cells(spark, paths, max(file.width for file in chosen), multi_line)
-            name = f"substring_index(substring_index(file_uri, '/', {depth}), '/', 1)"
-            scans.append(cells.selectExpr(f"xxhash64({name}) AS upload_id", "cells"))
-    return CsvFiles(files.catalogue, stack(scans), files.small)
+    def scan(source: str, is_folder: bool) -> DataFrame:
+        members = [file for file in chosen if (file.source, file.is_folder) == (source, is_folder)]
+        rows = scan_cells(spark, [file.path for file in members], max(file.width for file in members), is_folder)
+        encoded_name = F.substring_index(F.substring_index("file_uri", "/", -2 if is_folder else -1), "/", 1)
+        return rows.select(F.xxhash64(F.lit(source), encoded_name).alias("upload_id"), "cells")
+
+    scans = [scan(*kind) for kind in sorted({(file.source, file.is_folder) for file in chosen})]
+    return CsvFiles(files.catalogue, stack(scans or [files.lines]), files.small)
+
+
+def scan_cells(
+    spark: SparkSession, paths: Sequence[str], width: int, multi_line: bool, partitions: Sequence[str] = ()
+) -> DataFrame:
+    """The rows below the headers of CSV files as ``cells``, with their ``file_uri`` and ``partitions``."""
+    slots = [f"cell_{place}" for place in range(width)]
+    rows = spark.read.csv(
+        [literal_path(path) for path in paths],
+        schema=", ".join(f"{name} string" for name in (*slots, *partitions)),
+        header=True,
+        escape='"',
+        multiLine=multi_line,
+    )
+    return rows.selectExpr(f"array({', '.join(slots)}) AS cells", "_metadata.file_path AS file_uri", *partitions)
 
 
 def _header(storage: Storage, entry: Entry) -> str | None:
-    parts = storage.children(entry.path) if entry.is_folder else [entry]
-    return next((storage.first_line(part.path) for part in parts if part.size and not part.is_folder), None)
+    file = storage.any_file(entry.path) if entry.is_folder else entry
+    return storage.first_line(file.path) if file else None

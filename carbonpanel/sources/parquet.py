@@ -20,19 +20,25 @@ from carbonpanel.workspace import concurrently
 _KEYS_ONLY = "country string, year int"
 
 
-def stored_years(spark: SparkSession, root: str, years: Years = None) -> list[int]:
-    """Those of the chosen years that have a ``year=`` folder under ``root``."""
-    names = (entry.name for entry in Storage(spark).children(root))
-    found = {int(name.removeprefix("year=")) for name in names if re.fullmatch(r"year=-?[0-9]+", name)}
+def stored_years(spark: SparkSession, root: str, years: Years = None, column: str = "year") -> list[int]:
+    """Those of the chosen years that have a folder, such as ``year=2020``, under ``root``."""
+    matches = (re.fullmatch(f"{column}=(-?[0-9]+)", entry.name) for entry in Storage(spark).children(root))
+    found = {int(match[1]) for match in matches if match}
     return sorted(found if years is None else found.intersection(year_list(years)))
 
 
-def read_year_folders(spark: SparkSession, root: str, years: Years = None) -> DataFrame:
-    """The chosen years of a table stored by year, with every column that any of them has."""
-    folders = [literal_path(f"{root}/year={year}") for year in stored_years(spark, root, years)]
-    if not folders:
+def read_year_folders(spark: SparkSession, root: str, years: Years = None, column: str = "year") -> DataFrame:
+    """The chosen years of a table stored by year, stacked by name with every column that any of them has.
+
+    A year is always written whole, so one file of each tells its columns.
+    """
+    storage = Storage(spark)
+    folders = [f"{root}/{column}={year}" for year in stored_years(spark, root, years, column)]
+    examples = [literal_path(file.path) for file in map(storage.any_file, folders) if file]
+    if not examples:
         return local_table(spark, [], _KEYS_ONLY)
-    return spark.read.options(basePath=root, mergeSchema=True).parquet(*folders)
+    schema = spark.read.options(basePath=root, mergeSchema=True).parquet(*examples).schema
+    return spark.read.schema(schema).option("basePath", root).parquet(*map(literal_path, folders))
 
 
 def find_data_sets(storage: Storage, root: str, pattern: str) -> Iterator[str]:

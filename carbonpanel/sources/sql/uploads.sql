@@ -37,7 +37,8 @@ named_cells AS (
     SELECT *,
            CASE WHEN regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                  AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) END AS number
-    FROM (SELECT upload_id, line_id, unnest(names) AS name, unnest(cells[:len(names)]) AS text FROM data_rows WHERE readable)
+    FROM (SELECT upload_id, line_id, unnest(names) AS name, unnest(cells[:len(names)]) AS text
+          FROM data_rows WHERE readable)
 ),
 typed_rows AS (
     SELECT upload_id, line_id, source, path, file_year, is_current, problem,

@@ -19,15 +19,20 @@ SCHEMAS = {
     "countries": "country string, country_name string, region string, income_level string",
 }
 
+# Splits a long backlog into batches, so that a stream which stops need not start over.
 FILES_PER_BATCH = 2_000
 
 # By default Spark reads a file of up to this size in one task.
 _SINGLE_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
@@ -37,17 +42,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) ->
     file, and nothing larger, is dealt out to the cores by ``key``.
     """
     table = read_table(spark, data_dir, name)
-    entry = Storage(spark).find(f"{data_dir}/{name}.parquet")
+    entry = Storage(spark).find(table_path(data_dir, name))
     if entry.is_folder or entry.size > _SINGLE_SPLIT_BYTES:
         return table
     return table.repartition(min(spark.sparkContext.defaultParallelism, 16), key)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
-    # A plain path would have to be a folder, while a pattern may also match a single file.
-    pattern = f"{literal_path(data_dir)}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # A plain path would have to be a folder, while a glob pattern may also match a single file.
+    pattern = table_path(literal_path(data_dir), f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)

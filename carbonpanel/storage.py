@@ -4,8 +4,10 @@ They go through Hadoop, so they work on every URI that Spark can read.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -26,8 +28,8 @@ class Storage:
     """File-system access with the settings and credentials of a Spark session."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def find(self, path: str) -> Entry | None:
@@ -37,20 +39,20 @@ class Storage:
 
     def children(self, folder: str) -> list[Entry]:
         """The entries of a folder by name, without the hidden ones that Spark ignores too."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        entries = map(_entry, system.listStatus(location))
-        return sorted((e for e in entries if not e.name.startswith(("_", "."))), key=lambda e: e.name)
+        return sorted(self._visible(folder), key=lambda entry: entry.name)
+
+    def any_file(self, folder: str) -> Entry | None:
+        """One of a folder's files that has content, found without going through all of them."""
+        return next((entry for entry in self._visible(folder) if entry.size and not entry.is_folder), None)
 
     def first_line(self, path: str) -> str | None:
         """The first line of a text file, which may be compressed; None if the file is empty."""
         system, location = self._locate(path)
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(location)
+        codec = self._hadoop("io.compress.CompressionCodecFactory")(self._conf).getCodec(location)
         stream = system.open(location)
         try:
-            line = self._hadoop.io.Text()
-            reader = self._hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
+            line = self._hadoop("io.Text")()
+            reader = self._hadoop("util.LineReader")(codec.createInputStream(stream) if codec else stream)
             return line.toString().removeprefix("\N{BYTE ORDER MARK}") if reader.readLine(line) else None
         finally:
             stream.close()
@@ -69,7 +71,15 @@ class Storage:
         """The :meth:`full_path`, percent-encoded."""
         return self._path(self.full_path(path)).toUri().toString()
 
-    def _locate(self, path: str):
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
+    def _visible(self, folder: str) -> Iterator[Entry]:
+        system, location = self._locate(folder)
+        entries = map(_entry, system.listStatus(location)) if system.exists(location) else ()
+        return (entry for entry in entries if not entry.name.startswith(("_", ".")))
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
@@ -79,5 +89,5 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _entry(status) -> Entry:
+def _entry(status: JavaObject) -> Entry:
     return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())

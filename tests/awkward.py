@@ -72,7 +72,7 @@ def _responses(rng: random.Random) -> list[tuple]:
     def country():
         return "two\nlines" if rng.random() < 0.02 else _country(rng)
 
-    keys = ["co2", "total", "energy", "ch4", "CO2", "PM2.5", "Black Carbon", "country", "year", "", 'a,"b"', "back`tick"]
+    keys = ["co2", "total", "energy", "ch4", "CO2", "PM2.5", "Black Carbon", "country", "year", "", 'a,"b"', "a`b"]
     answers = []
     for _ in range(60):
         paging = {"page": rng.choice([0, 1, 1, 2, 3, 70, None]), "pages": rng.choice([1, 2, 3, 1.5, 70])}
@@ -81,10 +81,12 @@ def _responses(rng: random.Random) -> list[tuple]:
         answers.append(("indicators", code, json.dumps([paging, [*records, {}]], indent=rng.choice([None, 1]))))
     for _ in range(40):
         records = [{"country": country(), "emissions": {key: value() for key in rng.sample(keys, 3)}} for _ in range(5)]
-        records += [{"country": "EEE", "emissions": None}, {"country": "NIL", "emissions": {"co2": None}}, {"emissions": {}}]
+        records += [{"country": "EEE", "emissions": None}, {"country": "NIL", "emissions": {"co2": None}}]
+        records += [{"emissions": {}}]
         answers.append(("emissions", rng.choice(["AAA,BBB,,BBB", "NIL, AAA,LOST", "", None]), json.dumps(records)))
+    nested = {"region": {"id": "R"}}
     answers += [
-        ("wb_countries", None, json.dumps([{}, [{"id": "AAA", "region": {"id": "R"}}, {"region": {"id": "R"}}, {"id": ""}]])),
+        ("wb_countries", None, json.dumps([{}, [{"id": "AAA", **nested}, nested, {"id": ""}]])),
         ("ct_countries", None, json.dumps([{"alpha3": code} for code in ("AAA", "AAA", None, "aaa", "NEW")])),
         ("weather", "AAA", "[]"),
     ]
@@ -103,7 +105,7 @@ def _responses(rng: random.Random) -> list[tuple]:
         rows += [response(len(rows) + place, source, POPULATION, body) for place, body in enumerate(BROKEN_BODIES)]
     for run, (pages, seen) in enumerate([(64, range(1, 65)), (65, range(1, 65)), (200, [*range(1, 65), 129])], 10):
         bodies = (json.dumps([{"page": page, "pages": pages}, []]) for page in seen)
-        rows += [response(len(rows) + place, "indicators", POPULATION, body, run=run) for place, body in enumerate(bodies)]
+        rows += [response(len(rows) + n, "indicators", POPULATION, body, run=run) for n, body in enumerate(bodies)]
     return rows
 
 

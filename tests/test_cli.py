@@ -9,7 +9,8 @@ def test_a_jobs_parameters_become_options():
         return cli.build_parser().parse_args(arguments)
 
     extraction = parse("extract_indicators_first", "data", "--first-year", "2020", "--codes", "A", "B", "--strict")
-    assert (extraction.first_year, extraction.last_year, extraction.codes, extraction.strict) == (2020, None, ["A", "B"], True)
+    assert (extraction.first_year, extraction.last_year) == (2020, None)
+    assert extraction.codes == ["A", "B"] and extraction.strict
     assert parse("historical_backfill", "data", "--years", "2019", "2021").years == [2019, 2021]
     assert parse("panel_as_of", "data", "--moment", "2024-06-01T00:00Z").moment == datetime(2024, 6, 1, tzinfo=UTC)
 

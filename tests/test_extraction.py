@@ -12,7 +12,9 @@ from carbonpanel.plans.extraction import (
     extract_indicators_last,
     quarterly_extraction,
 )
+from carbonpanel.plans.publishing import daily_refresh
 from carbonpanel.sources.responses import UnusableResponseError, read_responses
+from carbonpanel.vocabulary import MEASURES
 from tests.support import add_rows, csv_text, files_in, response, rows_of
 
 
@@ -24,13 +26,15 @@ def emissions(*records) -> str:
     return json.dumps([{"country": country, "emissions": values} for country, values in records])
 
 
-# Answers made up for the tests; the third and the last are failures.
+# Answers made up for the tests; responses 2 and 6 are failures.
+POPULATIONS = indicators(("BBB", 0), ("AAA", None), ("AAA", 100), ("AAA", 300), ("", 7))
+REPORTED_TWICE = emissions(("AAA", {"total": 10, "n2o": None}), ("AAA", {"total": 30, "energy": 2}))
 RESPONSES = [
-    response(0, "indicators", "SP.POP.TOTL", indicators(("BBB", 0), ("AAA", None), ("AAA", 100), ("AAA", 300), ("", 7))),
+    response(0, "indicators", "SP.POP.TOTL", POPULATIONS),
     response(1, "indicators", "SI.POV.GINI", indicators(("AAA", 40.5))),
     response(2, "indicators", "SE.SEC.ENRR", '[{"message": []}]'),
     response(3, "indicators", "SP.POP.TOTL", indicators(("AAA", 110)), year=2021),
-    response(4, "emissions", "AAA", emissions(("AAA", {"total": 10, "n2o": None}), ("AAA", {"total": 30, "energy": 2}))),
+    response(4, "emissions", "AAA", REPORTED_TWICE),
     response(5, "emissions", "CCC", emissions(("CCC", {"PM2.5": None}), ("DDD", {}), (None, {"co2": 5})), year=2021),
     response(6, "emissions", "EEE", "not found", status=404),
 ]
@@ -45,7 +49,11 @@ def test_first_values_are_written_with_all_codes_and_a_rerun_replaces_only_its_y
     codes = ["SP.POP.TOTL", "SE.SEC.ENRR"]
     extract_indicators_first(spark, data_dir, str(tmp_path), codes=codes)
     folder = tmp_path / "indicators"
-    assert csv_text(folder, "indicators_2020.csv") == "country,year,SP.POP.TOTL,SE.SEC.ENRR\nAAA,2020,100.0,\nBBB,2020,0.0,\n"
+    assert csv_text(folder, "indicators_2020.csv").splitlines() == [
+        "country,year,SP.POP.TOTL,SE.SEC.ENRR",
+        "AAA,2020,100.0,",
+        "BBB,2020,0.0,",
+    ]
 
     untouched = files_in(folder / "csv_file=indicators_2020.csv", "part-*")
     rerun = extract_indicators_first(spark, data_dir, str(tmp_path), first_year=2021, codes=codes, strict=True)
@@ -106,3 +114,12 @@ def test_the_whole_flow_can_start_again_from_a_stored_stage(spark, data_dir, tmp
     again = responses_to_published_panel(spark, "no/such/folder", str(tmp_path), start_at="process")
     assert rows_of(again, *columns) == expected
     assert files_in(tmp_path / "raw", "part-*") == raw
+
+
+def test_the_daily_job_runs_on_the_files_that_an_extraction_staged(spark, data_dir, tmp_path):
+    all_measures = response(9, "emissions", "ZZZ", emissions(("ZZZ", dict.fromkeys(MEASURES, 1))))
+    quarterly_extraction(spark, add_rows(tmp_path / "data", api_responses=[all_measures]), f"{tmp_path}/raw")
+    panel = daily_refresh(spark, f"{tmp_path}/raw", f"{tmp_path}/warehouse", year=2020)
+    assert rows_of(panel, "country", "year", "sp_pop_totl", "total") == [("AAA", 2020, 100, 10)]
+    with pytest.raises(FileNotFoundError):
+        daily_refresh(spark, f"{tmp_path}/misspelt", f"{tmp_path}/warehouse", year=2020)

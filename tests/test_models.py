@@ -55,7 +55,7 @@ def make_world(n_countries: int = 90, seed: int = 0) -> pd.DataFrame:
 def write_world(folder, world: pd.DataFrame, register=()) -> str:
     """The feeds that report a panel, along with odd rows that must change nothing."""
     cells = world.reindex(columns=list(CODES)).stack().dropna()
-    observations = [observation(seq, *key, CODES[name], value) for seq, ((*key, name), value) in enumerate(cells.items())]
+    observations = [observation(n, *key, CODES[name], value) for n, ((*key, name), value) in enumerate(cells.items())]
     country, year = world.index[0]
     odd = [(None, 5.0), ("", 5.0), (country, NAN), (country, INF), (country, None)]
     observations += [observation(10**9 + n, code, year, INCOME, value) for n, (code, value) in enumerate(odd)]
@@ -108,7 +108,8 @@ def test_the_robust_line_is_at_the_minimum_of_hubers_loss(spark, tmp_path):
     years = world.index.get_level_values("year")
     world["total"] *= np.exp(np.random.default_rng(1).standard_cauchy(len(world)).clip(-8, 8) * (years - 2010) / 3)
     world = world[world.groupby("year").cumcount() < np.where(years % 2, 40, np.where(years == 2010, 4, 6))]
-    fits = by_key(elasticity.robust_income_elasticity(spark, write_world(tmp_path / "data", world), str(tmp_path)), "year")
+    data_dir = write_world(tmp_path / "data", world)
+    fits = by_key(elasticity.robust_income_elasticity(spark, data_dir, str(tmp_path)), "year")
     assert list(fits.index) == list(range(2011, 2026))
     for year, fit in fits.iterrows():
         rows = world.xs(year, level="year")
@@ -161,7 +162,8 @@ def test_clusters_are_settled_and_tighter_than_income_groups(spark, tmp_path, n_
     assert set(found.cluster) == set(range(5))
     assert (nearest(z.groupby(found.cluster).mean()) == found.cluster).mean() >= 0.95
     assert scatter(found.cluster) <= scatter((z.z_income.rank(method="first") - 1) // 33)
-    assert (nearest(by_key(spark.read.parquet(f"{tmp_path}/country_profiles/centres"), "cluster")) == found.cluster).all()
+    stored = by_key(spark.read.parquet(f"{tmp_path}/country_profiles/centres"), "cluster")
+    assert (nearest(stored) == found.cluster).all()
 
 
 def test_a_countrys_own_label_has_no_say_in_its_prediction(spark, tmp_path):
@@ -232,7 +234,8 @@ def test_imputed_ranges_cover_the_hidden_totals(spark, tmp_path):
     ranges = by_key(ranges, "figure", "region", "year")
 
     groups = [truth.index.get_level_values("country").map(regions).rename("region"), "year"]
-    for figure, values in {"total": truth.total, "population": truth.population, "gdp": truth.population * truth.income}.items():
+    hidden = {"total": truth.total, "population": truth.population, "gdp": truth.population * truth.income}
+    for figure, values in hidden.items():
         found, true_total = ranges.loc[figure].drop("unknown"), values.groupby(groups).sum()
         assert true_total.between(found.low * (1 - 1e-12), found.high * (1 + 1e-12)).mean() > 0.85
         assert ((found.high - found.low) / true_total).median() < 0.05

@@ -21,7 +21,7 @@ SIDE = "country string, year int, v double"
 
 
 def largest_partition_share(table) -> float:
-    sizes = [row["count"] for row in table.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
+    sizes = [size for _, size in table.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -46,7 +46,8 @@ def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
 
 def test_cleaning_keeps_every_row(spark):
     raw = local_table(spark, [("NA", "100", 2.5), ("BBB", "..", NAN)], "Country string, a string, b double")
-    cleaned = with_total_emissions(coerce_measures(normalise_columns(raw.toDF("Country", "SP.POP.TOTL", "EN_ATM_CO2E_PC"))))
+    as_sent = raw.toDF("Country", "SP.POP.TOTL", "EN_ATM_CO2E_PC")
+    cleaned = with_total_emissions(coerce_measures(normalise_columns(as_sent)))
     assert cleaned.columns == ["country", "sp_pop_totl", "en_atm_co2e_pc", "total_emissions"]
     assert rows_of(cleaned) == [("BBB", None, None, None), ("NA", 100, 2.5, 250)]
     with pytest.raises(ValueError, match="a_b"):
@@ -149,7 +150,7 @@ def test_nearest_neighbours_match_brute_force(spark, monkeypatch, places):
     points = [(number, *place) for number, place in enumerate(places)]
     expected = []
     for own, x, y in points:
-        others = sorted((math.sqrt((x - a) * (x - a) + (y - b) * (y - b)), other) for other, a, b in points if other != own)
+        others = sorted((math.sqrt((x - a) * (x - a) + (y - b) * (y - b)), n) for n, a, b in points if n != own)
         expected += [(own, place, other, distance) for place, (distance, other) in enumerate(others[:5], 1)]
     found = neighbours.nearest_neighbours(local_table(spark, points, "id int, x double, y double"), 5)
     assert_close(rows_of(found), expected)

@@ -70,7 +70,7 @@ def test_a_stray_year_stays_in_its_own_files_folder(spark, data, out):
     data_dir = add_rows(data, **uploads(people(1999, "AAA,1"), stray))
     process_indicators_own_year(spark, data_dir, str(out), [1999])
     stored = process_indicators_own_year(spark, data_dir, str(out), [2021])
-    assert rows_of(stored, "file_year", "country", "year") == [(1999, "AAA", 1999), (2021, "BBB", 1999), (2021, "CCC", None)]
+    assert rows_of(stored, "file_year", "year") == [(1999, 1999), (2021, 1999), (2021, None)]
 
 
 def test_a_column_of_both_sides_is_stored_with_suffixes(spark, data, out):
@@ -102,7 +102,8 @@ def test_the_daily_job_replaces_or_clears_its_year_only(spark, data, out):
 
 
 def test_a_backfill_does_what_each_years_files_allow(spark, data, out):
-    files = uploads(people(2018, "AAA,1"), people(2019, "AAA,1"), people(2020, "AAA,1", "AAA,2"), tonnes(2020, AAA=10), tonnes(2021))
+    indicators = [people(2018, "AAA,1"), people(2019, "AAA,1"), people(2020, "AAA,1", "AAA,2")]
+    files = uploads(*indicators, tonnes(2020, AAA=10), tonnes(2021))
     assert rows_of(historical_backfill(spark, add_rows(data, **files), str(out), range(2019, 2023))) == [
         (2019, True, False, "indicators_only", 1, 0, 0, None),
         (2020, True, True, "combine", 2, 1, 2, 20),

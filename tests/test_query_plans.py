@@ -50,7 +50,8 @@ def test_reports_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, data_
 
 
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, data_dir):
-    assert "ReadSchema: struct<country:string,year:int,total:double>" in plan_of(JOBS["emission_peaks"](spark, data_dir))
+    three_columns = "ReadSchema: struct<country:string,year:int,total:double>"
+    assert three_columns in plan_of(JOBS["emission_peaks"](spark, data_dir))
     assert plan_of(JOBS["panel_as_of"](spark, data_dir)).count("LessThan(fetched_at") == 2
 
 

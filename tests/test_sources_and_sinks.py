@@ -15,7 +15,7 @@ from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.csv import CsvWriteError, Layout, write_csv_files
 from carbonpanel.sinks.keyed import KeyedTable
 from carbonpanel.sinks.parquet import write_years
-from carbonpanel.sources.csv_folder import read_csv_folder
+from carbonpanel.sources.csv_folder import read_csv_folders
 from carbonpanel.sources.parquet import read_year_folders, stack_parquet
 from carbonpanel.sources.responses import parse_responses
 from carbonpanel.sources.tables import SCHEMAS
@@ -58,7 +58,8 @@ def test_only_one_whole_strict_json_text_is_usable(spark):
 
 
 def test_files_on_storage_are_each_read_by_their_own_header(spark, tmp_path):
-    (tmp_path / "a b_2020.csv").write_text('﻿country,SP.POP.TOTL, Gini Index \r\n"A, The",100,40.5\r\nBBB,..,1e1\r\n')
+    from_a_spreadsheet = '\ufeffcountry,SP.POP.TOTL, Gini Index \r\n"A, The",100,40.5\r\nBBB,..,1e1\r\n'
+    (tmp_path / "a b_2020.csv").write_bytes(from_a_spreadsheet.encode())
     (tmp_path / "a_2021.csv.gz").write_bytes(gzip.compress(b"SP.POP.TOTL,year,country\n110,1999,AAA\n"))
     (tmp_path / "a_2022.csv").mkdir()
     for part, row in enumerate(["CCC,1", "DDD"]):
@@ -66,7 +67,7 @@ def test_files_on_storage_are_each_read_by_their_own_header(spark, tmp_path):
     (tmp_path / "a_2023.csv").write_text("")
     (tmp_path / "notes.txt").write_text("not a table")
 
-    files = read_csv_folder(spark, str(tmp_path), "indicators")
+    files = read_csv_folders(spark, {"indicators": str(tmp_path)})
     assert rows_of(files.problems(), "file_year", "problem") == [(2023, "no_header")]
     assert rows_of(clean_indicators(files.accepted()), "country", "year", "sp_pop_totl", "gini_index") == [
         ("A, The", 2020, 100, 40.5),
@@ -89,7 +90,8 @@ def test_an_archive_is_stacked_by_name_whatever_its_number_types(spark, tmp_path
         pq.write_table(pa.table(columns), tmp_path / path)
     stacked = stack_parquet(spark, str(tmp_path))
     assert dict(stacked.dtypes)["total"] == "double"
-    assert rows_of(stacked, "country", "year", "total", "pm2_5") == [("AAA", 2020, 2**40, 0.5), ("BBB", 2021, 1.5, None)]
+    assert rows_of(stacked) == [("AAA", 2020, 2**40, 0.5), ("BBB", 2021, 1.5, None)]
+    assert stacked.columns == ["country", "year", "total", "pm2_5"]
     assert stack_parquet(spark, str(tmp_path / "nowhere")).collect() == []
 
 
@@ -126,8 +128,12 @@ def test_a_published_table_follows_new_years_and_columns(spark, tmp_path):
 
 def test_csv_files_have_their_own_headers_and_minimal_quoting(spark, tmp_path):
     rows = [("a_2020.csv", " b ", None), ("a_2020.csv", 'A "x", The', 1.5), ("a_2021.csv", None, 2.0)]
-    layouts = {"a_2020.csv": Layout(("country", "CO2", "co2"), ("country", "v", "v")), "a_2021.csv": Layout(("country",), ("country",))}
-    written = write_csv_files(local_table(spark, rows, "csv_file string, country string, v double"), str(tmp_path), layouts, "country")
+    layouts = {
+        "a_2020.csv": Layout(("country", "CO2", "co2"), ("country", "v", "v")),
+        "a_2021.csv": Layout(("country",), ("country",)),
+    }
+    table = local_table(spark, rows, "csv_file string, country string, v double")
+    written = write_csv_files(table, str(tmp_path), layouts, "country")
     assert written == {"a_2020.csv": 2, "a_2021.csv": 1}
     assert csv_text(tmp_path, "a_2020.csv") == 'country,CO2,co2\n b ,,\n"A ""x"", The",1.5,1.5\n'
     assert csv_text(tmp_path, "a_2021.csv") == '"country"\n""\n'

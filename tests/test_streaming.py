@@ -68,7 +68,8 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tmp_path, deliveries,
 def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     def alerts_after(*values):
         rows = [observation(seq, "AAA", 2020, "M", value) for seq, value in values]
-        table = aggregates.stream_revision_alerts(spark, add_rows(tmp_path / "data", indicator_obs=rows), f"{tmp_path}/out")
+        data_dir = add_rows(tmp_path / "data", indicator_obs=rows)
+        table = aggregates.stream_revision_alerts(spark, data_dir, f"{tmp_path}/out")
         return rows_of(table, "first_value", "latest_value", "change_ratio")
 
     assert alerts_after((5, 100.0), (9, 150.0)) == [(100, 150, 0.5)]
