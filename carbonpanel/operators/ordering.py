@@ -23,7 +23,7 @@ _ROW_BITS = 33
 
 
 def sort_across_tasks(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Order a table like ``orderBy``, but let a long run of equal keys span several tasks."""
+    """Order rows of stored tables like ``orderBy``, but let a long run of equal keys span several tasks."""
     salt = "sort salt"
     ranged = table.withColumn(salt, stable_salt(table)).repartitionByRange(*order, salt)
     return ranged.drop(salt).sortWithinPartitions(*order)

@@ -40,7 +40,8 @@ def stable_salt(table: DataFrame) -> Column:
     """A number that scatters the rows of one key, made from each row and its input partition.
 
     Unlike a random number it is the same when a lost task runs again, and unlike a hash of the row
-    alone it also separates exact copies.
+    alone it also separates exact copies. The row's doubles must come from a stored table: a sum that is
+    computed again can differ in its last bit.
     """
     hashable = (named(name) for name, kind in table.dtypes if "map<" not in kind)
     return F.hash(F.spark_partition_id(), *hashable)
@@ -60,7 +61,7 @@ def salted_join(
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of two large tables, of which ``many`` may repeat a key very often.
 
-    The key columns of ``many`` are read twice, so it should be a stored table.
+    ``many`` should come straight from a stored table, since its key columns are read twice.
     """
     is_hot = hot_key_test(many, keys)
     return many.join(few, list(keys), how) if is_hot is None else salted_join(many, few, keys, is_hot, how)

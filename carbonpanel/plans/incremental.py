@@ -65,7 +65,7 @@ def backfill_remaining_years(
             ],
         )
         panel = join_inner(indicators.read(step), emissions.read(step)).withColumn("run_no", F.lit(run_no))
-        stored = write_years(panel, root, step, cluster_by=["country"])
+        stored = write_years(panel, root, step, cluster_by=["country"], keys_repeat=True)
         ledger.record(local_table(spark, [(year, run_no) for year in step], ledger.schema))
         warehouse.publish(COMBINED, stored, only_years=step)
     log.info("backfill run %d built the years %s", run_no, remaining)

@@ -31,7 +31,7 @@ _ACTION = """
 def store_combined(indicators: DataFrame, emissions: DataFrame, root: str, years: Sequence[int]) -> YearTable:
     """Replace ``years`` of the combined panel, clustered by country so that lookups skip most files."""
     panel = join_inner(select_years(indicators, years), select_years(emissions, years))
-    return write_years(panel, root, years, cluster_by=["country"])
+    return write_years(panel, root, years, cluster_by=["country"], keys_repeat=True)
 
 
 def load_tables(files: CsvFiles, warehouse: Warehouse, replace: Years = None) -> dict[str, YearTable]:

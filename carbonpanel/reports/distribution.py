@@ -21,7 +21,8 @@ def emission_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     reduces to running sums of population and emissions.
     """
     feeds = Feeds.read(spark, data_dir)
-    countries = (
+    # The order depends on sums. They are pinned, so that a task which runs again sorts the same values.
+    countries = materialize(
         join_by_key(feeds.figures({"population": POPULATION}), feeds.yearly())
         .where("population > 0 AND total > 0")
         .withColumn("per_head", F.expr("total / population"))

@@ -1,6 +1,6 @@
 """Quick estimates from sketches: summaries of bounded size that each task builds and that can be merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.clean import coerce_measures
@@ -17,11 +17,19 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Sketches are merged in two steps, so that no single task has to merge those of all others.
+TASKS_PER_MERGE = 256
+
+
+def _group_nearby_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("branch", F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")).groupBy(*keys, "branch")
+
 
 def reporting_sketches(observations: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the reporting countries for each metric and year."""
     sketch = F.hll_sketch_agg("country", DISTINCT_SKETCH_BITS).alias("sketch")
-    return usable_observations(observations).groupBy("metric", "year").agg(sketch)
+    branches = _group_nearby_tasks(usable_observations(observations), "metric", "year").agg(sketch)
+    return branches.groupBy("metric", "year").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def count_reporting(sketches: DataFrame) -> DataFrame:
@@ -46,7 +54,7 @@ def approx_emission_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = coerce_measures(read_table(spark, data_dir, "emission_rows").select("year", *MEASURES))
     sketches = (F.expr(f"kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE}) AS {name}") for name in MEASURES)
     merged = (
-        reports.groupBy("year")
+        _group_nearby_tasks(reports, "year")
         .agg(*sketches)
         .unpivot("year", list(MEASURES), "measure", "sketch")
         .groupingSets([["measure", "year"], ["measure"]], "measure", "year")
@@ -65,7 +73,12 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.read(spark, data_dir).named()
     sides = {"indicators": feeds.indicator_obs, "emissions": feeds.emission_rows}
     rows = stack(feed.select("year", F.col("country").alias(name)) for name, feed in sides.items())
-    sketches = rows.groupBy("year").agg(*(F.theta_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in sides))
+    sketches = (
+        _group_nearby_tasks(rows, "year")
+        .agg(*(F.theta_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in sides))
+        .groupBy("year")
+        .agg(*(F.theta_union_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in sides))
+    )
     return sketches.selectExpr(
         "year",
         "theta_sketch_estimate(indicators) AS n_indicators",

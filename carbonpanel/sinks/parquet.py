@@ -67,6 +67,7 @@ def write_years(
     *,
     column: str = "year",
     cluster_by: Sequence[str] = (),
+    keys_repeat: bool = False,
     compact: bool = True,
 ) -> YearTable:
     """Replace some years of a table and leave the others alone.
@@ -74,9 +75,9 @@ def write_years(
     With ``years``, exactly those are replaced: one without rows ends up empty, and a row of any other
     year fails the write before anything is replaced. Without, the years that have rows are replaced.
 
-    ``cluster_by`` orders each year by those columns, so that each file covers its own range of them.
-    Otherwise ``compact`` regroups the rows into evenly sized files; turn it off to write without a
-    shuffle. Either way a large year is written by many tasks.
+    ``cluster_by`` orders each year by those columns, so that each file covers its own range of them;
+    with ``keys_repeat``, one value may fill several files. Otherwise ``compact`` regroups the rows into
+    evenly sized files; turn it off to write without a shuffle. A large year is always written by many tasks.
     """
     spark = table.sparkSession
     expected = [] if years is None else year_list(years)
@@ -84,7 +85,7 @@ def write_years(
         table = _refuse_other_years(table, column, expected)
     order = [column, *map(F.asc_nulls_last, cluster_by)]
     if cluster_by:
-        table = sort_across_tasks(table, order)
+        table = sort_across_tasks(table, order) if keys_repeat else table.repartitionByRange(*order)
     elif compact:
         table = table.hint("rebalance", column)
 

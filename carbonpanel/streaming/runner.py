@@ -7,6 +7,7 @@ writes under the batch's number, where a second attempt replaces the first.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ _ROCKSDB = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class StreamRun:
         """Hand each batch's new or changed rows to ``write``, with the batch's number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             query = writer.foreachBatch(write).trigger(**trigger).start()
         try:
             query.awaitTermination()

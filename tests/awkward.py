@@ -148,6 +148,8 @@ def _uploads(rng: random.Random) -> dict[str, list]:
         ("emissions", "em/late_2020.v2.csv", text("total,energy,country,co2,ch4,n2o,co2e 100yr,co2e.20yr")),
         ("emissions", "em/e_2025.csv", EMISSION_HEADER),
         ("emissions", "em/partial_2022.csv", text("country,total,path,file_year,measure,amount")),
+        ("emissions", "em/late_2025.csv", text(EMISSION_HEADER)),
+        ("emissions", "em/header_only_2017.csv", EMISSION_HEADER),
         ("weather", "w_2020.csv", text("country,rain")),
     )
     tables["csv_lines"].append((1, 999, "AAA,a line without an upload"))

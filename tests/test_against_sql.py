@@ -1,5 +1,7 @@
 """Every job that has SQL beside it must give the same rows as DuckDB does for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carbonpanel.cli import find_jobs
@@ -26,40 +28,43 @@ WITH_LARGE_ROUTES = (
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": sample_data("sf0.001"),
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": add_rows(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return add_rows(tmp_path_factory.mktemp("empty"))
+def outcomes(request, spark, data_dirs) -> dict:
+    """The outcome of each selected job on its tables. Tiny jobs mostly wait, so they run side by side."""
+    cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
 
+    def run(name, tables):
+        return JOBS[name](spark, data_dirs[tables]).toArrow()
 
-def compare(spark, name, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected_rows(duckdb_sql(JOBS[name]), data_dir))
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, name):
-    compare(spark, name, sample_data("sf0.001"))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_job_matches_its_sql(outcomes, data_dirs, name, tables):
+    if tables == "empty" and name in NEED_ROWS:
+        with pytest.raises(ValueError, match="neither"):
+            outcomes[name, tables].result()
+    else:
+        assert_same_rows(outcomes[name, tables].result(), expected_rows(duckdb_sql(JOBS[name]), data_dirs[tables]))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward, name):
-    compare(spark, name, awkward)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - WITH_SQL))
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_a_job_without_sql_copes_with_odd_input(outcomes, name, tables):
+    assert (outcomes[name, tables].result().num_rows == 0) == (tables == "empty")
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_ROUTES)
-def test_routes_for_large_and_skewed_tables(spark, awkward, as_if_large, name):
-    compare(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_empty_tables(spark, empty, name):
-    if name in NEED_ROWS:
-        with pytest.raises(ValueError, match="neither"):
-            JOBS[name](spark, empty)
-    elif name in WITH_SQL:
-        compare(spark, name, empty)
-    else:
-        assert JOBS[name](spark, empty).collect() == []
+def test_the_routes_for_large_and_skewed_tables_match_too(spark, data_dirs, as_if_large, name):
+    data_dir = data_dirs["awkward"]
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected_rows(duckdb_sql(JOBS[name]), data_dir))
