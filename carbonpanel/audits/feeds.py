@@ -7,6 +7,7 @@ from carbonpanel.functions.names import ascii_upper
 from carbonpanel.functions.numbers import finite
 from carbonpanel.operators.clean import coerce_measures
 from carbonpanel.operators.combine import stack
+from carbonpanel.operators.measures import aggregate_into_rows
 from carbonpanel.operators.years import distinct_years
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key, usable_observations
 from carbonpanel.sources.tables import read_table
@@ -90,14 +91,14 @@ def inconsistent_emission_reports(spark: SparkSession, data_dir: str) -> DataFra
     rules around. ``excess`` is the sum of the tonnes by which the rule is broken.
     """
     reports = coerce_measures(read_table(spark, data_dir, "emission_rows").select("year", *MEASURES))
-    rules = ", ".join(
-        f"""struct('{part} <= {bound}' AS rule,
-                   count_if({part} IS NOT NULL AND {bound} >= 0) AS n_tested,
-                   count_if({part} > {bound} AND {bound} >= 0) AS n_broken,
-                   sum(IF({part} > {bound} AND {bound} >= 0, {part} - {bound}, 0)) AS excess)"""
+    rules = (
+        f"""'{part} <= {bound}' AS rule,
+            count_if({part} IS NOT NULL AND {bound} >= 0) AS n_tested,
+            count_if({part} > {bound} AND {bound} >= 0) AS n_broken,
+            sum(IF({part} > {bound} AND {bound} >= 0, {part} - {bound}, 0)) AS excess"""
         for part, bound in MEASURE_BOUNDS
     )
-    return reports.groupBy("year").agg(F.expr(f"array({rules}) AS rules")).select("year", F.inline("rules"))
+    return aggregate_into_rows(reports, ["year"], rules)
 
 
 def reconcile_co2_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.literals import sql_text
 from carbonpanel.functions.names import quoted
 from carbonpanel.operators.combine import stack
+from carbonpanel.operators.measures import aggregate_into_rows
 from carbonpanel.operators.quality import check_keys
 from carbonpanel.plans.processing import sum_emissions
 from carbonpanel.plans.publishing import DATASETS, load_tables
@@ -33,24 +35,13 @@ def check_published_tables(
 
 
 def profile_by_year(table: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per year and measure: the rows, the nulls, and the least, greatest and mean value.
-
-    The wide table is aggregated first and only the result is turned into rows.
-    """
-
-    def profile(measure: str) -> Column:
-        value = quoted(measure)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count(*) - count({value}) AS n_null"),
-            F.expr(f"min({value}) AS min_value"),
-            F.expr(f"max({value}) AS max_value"),
-            F.expr(f"avg({value}) AS mean_value"),
-        )
-
-    profiles = table.groupBy("year").agg(F.array(*map(profile, measures)).alias("profiles"))
-    return profiles.select("year", F.inline("profiles"))
+    """Per year and measure: the rows, the nulls, and the least, greatest and mean value."""
+    profiles = (
+        f"""{sql_text(measure)} AS measure, count(*) AS n_rows, count(*) - count({column}) AS n_null,
+            min({column}) AS min_value, max({column}) AS max_value, avg({column}) AS mean_value"""
+        for measure, column in zip(measures, map(quoted, measures))
+    )
+    return aggregate_into_rows(table, ["year"], profiles)
 
 
 def profile_processed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

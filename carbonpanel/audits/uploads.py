@@ -8,6 +8,7 @@ from carbonpanel.functions.numbers import to_number
 from carbonpanel.operators.clean import with_column_once
 from carbonpanel.operators.measures import sum_measures
 from carbonpanel.sinks.parquet import write_table
+from carbonpanel.sources.tables import read_table
 from carbonpanel.sources.uploads import CsvFiles, column_index, read_uploads
 from carbonpanel.vocabulary import EMISSIONS, KEYS
 from carbonpanel.workspace import output_folder
@@ -22,7 +23,7 @@ def _is_bad_number(cell: Column) -> Column:
 
 def audit_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's year, normalised columns and number of rows, and why it would be refused."""
-    files = read_uploads(spark, data_dir)
+    files = CsvFiles.of(read_table(spark, data_dir, "csv_uploads"), read_table(spark, data_dir, "csv_lines"))
     sizes = files.data_lines().groupBy("upload_id").count()
     return files.catalogue.join(sizes, "upload_id", "left").selectExpr(
         "upload_id",
@@ -55,7 +56,7 @@ def audit_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(struct(-n_filled, bad_text)) FILTER (WHERE bad_text IS NOT NULL).bad_text AS top_bad_text"),
     )
     measures = files.catalogue.selectExpr("upload_id", "posexplode(columns) AS (place, measure)")
-    audited = measures.where(f"measure NOT IN {KEYS}").join(tallies, ["upload_id", "place"], "left")
+    audited = measures.where(~F.col("measure").isin(*KEYS)).join(tallies, ["upload_id", "place"], "left")
     return audited.drop("place").fillna(0, ["n_numbers", "n_empty", "n_bad"])
 
 

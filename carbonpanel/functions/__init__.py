@@ -1 +1 @@
-"""Column expressions: numbers, names and CSV cells."""
+"""Column expressions: numbers, names, CSV cells and literals."""

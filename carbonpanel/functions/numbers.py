@@ -32,11 +32,6 @@ def to_whole_number(text: Column, lowest: int, highest: int) -> Column:
     return F.when(number.between(lowest, highest) & (number == F.rint(number)), number.cast("int"))
 
 
-def sql_double(value: float) -> str:
-    """A finite number as an SQL literal of type double, without loss of precision."""
-    return f"({float(value)!r}D)"
-
-
 def median_of_sorted(name: str) -> Column:
     """The median of a column that holds a sorted, non-empty array."""
     return F.expr(f"({name}[int((size({name}) - 1) DIV 2)] + {name}[int(size({name}) DIV 2)]) / 2")

@@ -9,7 +9,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonpanel.functions.numbers import sql_double
+from carbonpanel.functions.literals import sql_double
 from carbonpanel.operators.bounded import local_table
 
 log = logging.getLogger(__name__)

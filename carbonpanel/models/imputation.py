@@ -6,6 +6,7 @@ the versions into a range.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from carbonpanel.models import panel_model
 from carbonpanel.models.panel_model import Lines, PanelModel, blocks
 from carbonpanel.operators.bounded import local_table
-from carbonpanel.operators.measures import sum_measures
+from carbonpanel.operators.measures import aggregate_into_rows, sum_measures
 from carbonpanel.operators.years import distinct_years
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key
@@ -86,12 +87,10 @@ def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
 
     def sums(figure: str, factors: Sequence[str]) -> str:
         amount, is_imputed = " * ".join(factors), " OR ".join(f"{name}_imputed" for name in factors)
-        return f"""struct('{figure}' AS figure, count(*) AS n_countries, count_if({is_imputed}) AS n_imputed,
-                          sum(IF({is_imputed}, 0, {amount})) AS reported, sum({amount}) AS amount)"""
+        return f"""'{figure}' AS figure, count(*) AS n_countries, count_if({is_imputed}) AS n_imputed,
+                   sum(IF({is_imputed}, 0, {amount})) AS reported, sum({amount}) AS amount"""
 
-    totals = F.expr(f"array({', '.join(sums(*item) for item in _ADDITIVE.items())}) AS totals")
-    summed = completed.groupBy("version", "region", "year").agg(totals)
-    per_version = summed.select("region", "year", F.inline("totals"))
+    per_version = aggregate_into_rows(completed, ["version", "region", "year"], starmap(sums, _ADDITIVE.items()))
     pooled = per_version.groupBy("region", "year", "figure", "n_countries", "n_imputed").agg(
         F.expr("max(reported) AS reported"),
         F.expr("avg(amount) AS estimate"),

@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.functions.numbers import median_of_sorted, sql_double
+from carbonpanel.functions.literals import sql_double
+from carbonpanel.functions.numbers import median_of_sorted
 from carbonpanel.models.common import Scaling, clipped, fit_ridge, store_parameters, store_report
 from carbonpanel.operators.bounded import collect_at_most
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, latest_year

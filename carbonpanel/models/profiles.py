@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.functions.numbers import sql_double
+from carbonpanel.functions.literals import sql_double
 from carbonpanel.models.common import Scaling, store_parameters, weighted_sum
 from carbonpanel.operators.ordering import number_rows
 from carbonpanel.sources.feeds import Feeds, latest_year

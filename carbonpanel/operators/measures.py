@@ -1,6 +1,6 @@
-"""Sums of emission measures and the figures that are derived from them."""
+"""Aggregates of measures and the figures that are derived from them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,15 @@ def sum_measures(rows: DataFrame, measures: Sequence[str] = MEASURES, keys: Sequ
     return rows.groupBy(*keys).agg(*finite_sums(measures))
 
 
+def aggregate_into_rows(table: DataFrame, keys: Sequence[str], rows: Iterable[str]) -> DataFrame:
+    """For each key, one row per entry of ``rows``, which are SQL select lists of aggregates with like names.
+
+    This gives a row per measure without first multiplying the input by the number of measures.
+    """
+    structs = ", ".join(f"struct({row})" for row in rows)
+    return table.groupBy(*keys).agg(F.expr(f"array({structs}) AS rows")).select(*keys, F.inline("rows"))
+
+
 def with_energy_percent(sums: DataFrame) -> DataFrame:
     """Add energy's share of the total, in percent; null if the total is zero."""
     return sums.withColumn("energy_percent", F.expr("try_divide(energy, total) * 100"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.operators.skew import stable_salt
 from carbonpanel.workspace import materialize
 
@@ -38,7 +39,7 @@ def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> D
     offsets = [0]
     for slice_no in range(max(sizes, default=0)):
         offsets.append(offsets[-1] + sizes.get(slice_no, 0))
-    offset = F.expr(f"array({', '.join(map(str, offsets))})[{_SLICE}]")
+    offset = F.expr(f"array{sql_list(offsets)}[{_SLICE}]")
     return sliced.withColumn(name, F.col(name) + offset).drop(_SLICE)
 
 

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.functions.names import normalise_name
 from carbonpanel.operators.bounded import local_table
 from carbonpanel.operators.clean import with_country
@@ -244,7 +245,7 @@ def quarterly_extraction(
 
 def _manifest(requests: DataFrame, rejects: DataFrame, staged: Sequence[Extracted], years: Sequence[int]) -> DataFrame:
     """Everything that counts is stacked under its own column, on top of a blank row per source and year."""
-    counted = f"source = '{EMISSIONS}' OR request_key IN {INDICATOR_CODES}"
+    counted = f"source = '{EMISSIONS}' OR request_key IN {sql_list(INDICATOR_CODES)}"
     blanks = [(files.recipe.source, year) for files in staged for year in years]
     tallies = [
         local_table(requests.sparkSession, blanks, "source string, year int"),

@@ -7,6 +7,7 @@ scanned in slices rather than by one window.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.operators.ordering import Scan
 from carbonpanel.operators.skew import skew_join
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key
@@ -64,7 +65,7 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.read(spark, data_dir)
     variables = {code: name for name, code in INDICATOR_COLUMNS.items()}
     variables["tonnes_per_head"] = "IF(sp_pop_totl > 0, total / sp_pop_totl, NULL)"
-    names = tuple(sorted(variables))
+    names = sorted(variables)
     panel = join_by_key(feeds.figures(INDICATOR_COLUMNS), feeds.yearly(), "left")
     values = materialize(panel.selectExpr(*KEYS, f"array({', '.join(variables[name] for name in names)}) AS values"))
 
@@ -91,8 +92,8 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return correlations.where("n_countries >= 3").selectExpr(
         "year",
-        f"array{names}[first] AS var_a",
-        f"array{names}[second] AS var_b",
+        f"array{sql_list(names)}[first] AS var_a",
+        f"array{sql_list(names)}[second] AS var_b",
         "n_countries",
         "IF(both_vary, pearson, NULL) AS pearson",
         "IF(both_vary, spearman, NULL) AS spearman",

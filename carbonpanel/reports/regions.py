@@ -6,7 +6,7 @@ The register is joined after the feeds are reduced to country-years, so no count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.measures import sum_measures, with_energy_percent
+from carbonpanel.operators.measures import aggregate_into_rows, sum_measures, with_energy_percent
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds
 from carbonpanel.vocabulary import MEASURES, POPULATION, UNKNOWN
 
@@ -31,25 +31,12 @@ def weighted_regional_indicators(spark: SparkSession, data_dir: str) -> DataFram
     """Each indicator averaged over a region's countries by population, with the share of people covered."""
     feeds = Feeds.read(spark, data_dir)
     countries = feeds.figures(INDICATOR_COLUMNS).where("sp_pop_totl > 0").join(feeds.regions(), "country")
-    averages = ", ".join(
-        f"""struct('{code}' AS metric,
-                   count({name}) AS n_countries,
-                   sum({name} * sp_pop_totl) AS weighted_sum,
-                   sum(sp_pop_totl) FILTER (WHERE {name} IS NOT NULL) AS covered)"""
+    averages = (
+        f"""'{code}' AS metric,
+            count({name}) AS n_countries,
+            sum({name} * sp_pop_totl) / sum(sp_pop_totl) FILTER (WHERE {name} IS NOT NULL) AS weighted_mean,
+            sum(sp_pop_totl) FILTER (WHERE {name} IS NOT NULL) / sum(sp_pop_totl) AS population_covered"""
         for name, code in INDICATOR_COLUMNS.items()
         if code != POPULATION
     )
-    return (
-        countries.groupBy("region", "year")
-        .agg(F.expr("sum(sp_pop_totl) AS population"), F.expr(f"array({averages}) AS averages"))
-        .select("region", "year", "population", F.inline("averages"))
-        .where("n_countries > 0")
-        .selectExpr(
-            "region",
-            "year",
-            "metric",
-            "n_countries",
-            "weighted_sum / covered AS weighted_mean",
-            "covered / population AS population_covered",
-        )
-    )
+    return aggregate_into_rows(countries, ["region", "year"], averages).where("n_countries > 0")

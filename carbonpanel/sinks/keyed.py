@@ -6,6 +6,7 @@ than the table. Readers take each key's newest row. From time to time a batch is
 snapshot of the whole table, which bounds the number of folders that a reader merges.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,16 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "KeyedTable":
+        """An existing table, whose markers tell its keys and columns."""
+        storage = Storage(spark)
+        marker = storage.any_file(f"{root}/commits")
+        if marker is None:
+            raise FileNotFoundError(f"no batch has taken effect in {root}")
+        layout = json.loads(storage.first_line(marker.path))
+        return cls(spark, root, layout["keys"], StructType.fromJson(layout["schema"]))
+
     def last_batch(self) -> int:
         """The number of the newest batch that took effect; -1 for a new table."""
         return max((batch for batch, _ in self._committed()), default=-1)
@@ -69,7 +80,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         rows.write.mode("overwrite").parquet(self._folder(batch, kind))
-        Storage(self.spark).create_marker(f"{self.root}/commits/{batch}.{kind}")
+        layout = json.dumps({"keys": list(self.keys), "schema": self.schema.jsonValue()})
+        Storage(self.spark).create(f"{self.root}/commits/{batch}.{kind}", layout)
 
     def _folder(self, batch: int, kind: str) -> str:
         return f"{self.root}/data/batch={batch}/kind={kind}"

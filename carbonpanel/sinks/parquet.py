@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.functions.names import quoted
 from carbonpanel.operators.bounded import local_table
 from carbonpanel.operators.ordering import sort_across_tasks
@@ -105,6 +106,6 @@ def write_years(
 
 
 def _refuse_other_years(table: DataFrame, column: str, years: Sequence[int]) -> DataFrame:
-    allowed = ", ".join(map(str, years)) or "NULL"
+    allowed = f"{column} IN {sql_list(years)}"
     complaint = f"format_string('a row of {column} %s is outside the years being replaced', {column})"
-    return table.withColumn(column, F.expr(f"IF({column} IN ({allowed}), {column}, raise_error({complaint}))"))
+    return table.withColumn(column, F.expr(f"IF({allowed}, {column}, raise_error({complaint}))"))

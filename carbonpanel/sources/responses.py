@@ -7,6 +7,7 @@ rejects, the observations or the listed countries.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.functions.numbers import to_number, to_whole_number
 from carbonpanel.operators.clean import with_column_once, with_country
 from carbonpanel.sources.tables import read_for_parsing
@@ -48,7 +49,7 @@ class UnusableResponseError(ValueError):
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved responses, for a job that parses most of their bodies."""
-    return read_for_parsing(spark, data_dir, "api_responses", "request_seq")
+    return read_for_parsing(spark, data_dir, "api_responses")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def page_number(name: str) -> Column:
 
 def is_retryable() -> Column:
     """Whether a response's status, or the lack of one, makes it worth asking again."""
-    return F.expr(f"status IS NULL OR status IN {RETRYABLE_STATUSES}")
+    return F.expr(f"status IS NULL OR status IN {sql_list(RETRYABLE_STATUSES)}")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

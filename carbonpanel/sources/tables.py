@@ -1,6 +1,7 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, either one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonpanel.storage import Storage, literal_path
 
@@ -22,8 +23,10 @@ SCHEMAS = {
 # Splits a long backlog into batches, so that a stream which stops need not start over.
 FILES_PER_BATCH = 2_000
 
-# By default Spark reads a file of up to this size in one task.
-_SINGLE_SPLIT_BYTES = 4 * 1024 * 1024
+# Neighbouring rows that stay together when a table of text is dealt out to the cores.
+_ROWS_PER_BLOCK = {"api_responses": 128, "csv_lines": 2_048}
+# By default Spark does not split a file of up to this size.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,17 +38,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """Read a table of text that is costly to parse.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of text that is costly to parse, so that no task holds up the others.
 
-    Text compresses so well that a file too small to split can still hold seconds of work. Such a
-    file, and nothing larger, is dealt out to the cores by ``key``.
+    Spark splits files by their compressed size, and repetitive text compresses so well that one split
+    can hold a large share of all rows. Only then are the rows dealt out again, in blocks.
     """
-    table = read_table(spark, data_dir, name)
+    table, block = read_table(spark, data_dir, name), _ROWS_PER_BLOCK[name]
+    cores = spark.sparkContext.defaultParallelism
     entry = Storage(spark).find(table_path(data_dir, name))
-    if entry.is_folder or entry.size > _SINGLE_SPLIT_BYTES:
-        return table
-    return table.repartition(min(spark.sparkContext.defaultParallelism, 16), key)
+    is_one_split = not entry.is_folder and entry.size <= _SMALLEST_SPLIT_BYTES
+    if is_one_split or _is_lopsided(table, cores, 4 * block):
+        return table.repartition(cores, F.col("_metadata.file_path"), F.expr(f"_metadata.row_index DIV {block}"))
+    return table
+
+
+def _is_lopsided(table: DataFrame, cores: int, harmless_rows: int) -> bool:
+    """Whether a split has more than twice a core's fair share of the rows. Counting reads only file footers."""
+    largest, total = table.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest > max(2 * total / cores, harmless_rows)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.cells import cell_at, split_cells
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.functions.names import file_year, normalised_name, quoted
 from carbonpanel.functions.numbers import to_number, to_whole_number
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, fetch_if_small
@@ -41,7 +42,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     a file that only lacks some emission measures is still ``readable``.
     """
     header = F.col("header")
-    missing = f"IF(source = '{EMISSIONS}', array_except(array{MEASURES}, columns), array())"
+    missing = f"IF(source = '{EMISSIONS}', array_except(array{sql_list(MEASURES)}, columns), array())"
     return (
         uploads.select(
             "*",
@@ -136,8 +137,7 @@ class CsvFiles:
         if not self.small:
             return skew_join(lines, files, ["upload_id"])
         # Naming the uploads lets the scan skip the row groups of all others.
-        chosen = ", ".join(map(str, self._values("upload_id"))) or "NULL"
-        return lines.where(f"upload_id IN ({chosen})").join(F.broadcast(files), "upload_id")
+        return lines.where(f"upload_id IN {sql_list(self._values('upload_id'))}").join(F.broadcast(files), "upload_id")
 
     def data_rows(self, *details: Column | str) -> DataFrame:
         """:meth:`data_lines` with each line's ``cells``."""
@@ -191,4 +191,4 @@ class CsvFiles:
 def read_uploads(spark: SparkSession, data_dir: str) -> CsvFiles:
     """The uploaded files that the tables ``csv_uploads`` and ``csv_lines`` hold."""
     uploads = read_table(spark, data_dir, "csv_uploads")
-    return CsvFiles.of(uploads, read_for_parsing(spark, data_dir, "csv_lines", "upload_id"))
+    return CsvFiles.of(uploads, read_for_parsing(spark, data_dir, "csv_lines"))

@@ -5,6 +5,7 @@ They go through Hadoop, so they work on every URI that Spark can read.
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -49,18 +50,16 @@ class Storage:
         """The first line of a text file, which may be compressed; None if the file is empty."""
         system, location = self._locate(path)
         codec = self._hadoop("io.compress.CompressionCodecFactory")(self._conf).getCodec(location)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             line = self._hadoop("io.Text")()
             reader = self._hadoop("util.LineReader")(codec.createInputStream(stream) if codec else stream)
             return line.toString().removeprefix("\N{BYTE ORDER MARK}") if reader.readLine(line) else None
-        finally:
-            stream.close()
 
-    def create_marker(self, path: str) -> None:
-        """Create an empty file, failing if it exists."""
+    def create(self, path: str, text: str) -> None:
+        """Create a small text file, failing if it exists."""
         system, location = self._locate(path)
-        system.create(location, False).close()
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
 
     def full_path(self, path: str) -> str:
         """The absolute path, with its scheme."""

@@ -96,7 +96,7 @@ def stream_reuploaded_files(
             return
         held = current.read().selectExpr("path", "upload_id AS held_id")
         newer = uploads.join(held, "path", "left").where("held_id IS NULL OR upload_id > held_id")
-        files = CsvFiles.of(newer, read_for_parsing(spark, data_dir, "csv_lines", "upload_id"))
+        files = CsvFiles.of(newer, read_for_parsing(spark, data_dir, "csv_lines"))
         emission_files = files.of_source(EMISSIONS)
         rows = emission_files.current().accepted().typed_rows(MEASURES).withColumnRenamed(FILE_PATH, "path")
         concurrently(

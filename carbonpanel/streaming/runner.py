@@ -23,6 +23,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries for the progress report would cost an extra lookup for each one written.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
 

@@ -1,5 +1,6 @@
 """Where jobs put their working data, and how they run independent Spark actions side by side."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -35,7 +38,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """``output`` if the caller named one, else a new folder for this run of the job."""
-    return output.rstrip("/") if output else scratch_folder(spark, job)
+    folder = output.rstrip("/") if output else scratch_folder(spark, job)
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def materialize(table: DataFrame) -> DataFrame:

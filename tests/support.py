@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbonpanel.sources.tables import SCHEMAS
 
@@ -81,6 +82,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def largest_partition_share(table: DataFrame) -> float:
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def files_in(folder: Path, pattern: str = "*.parquet") -> dict[str, int]:
     """The data files below a folder with their modification times, to see what a job rewrote."""
     return {str(file): file.stat().st_mtime_ns for file in folder.rglob(pattern) if file.is_file()}

@@ -15,16 +15,11 @@ from carbonpanel.operators.pivot import Rule, pivot_metrics
 from carbonpanel.operators.quality import KeyCheckError, check_keys, require_keys
 from carbonpanel.operators.skew import skew_join
 from carbonpanel.operators.years import year_range
-from tests.support import NAN, assert_close, rows_of
+from tests.support import NAN, assert_close, largest_partition_share, rows_of
 
 SIDE = "country string, year int, v double"
 
 
-def largest_partition_share(table) -> float:
-    sizes = [size for _, size in table.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def sides(spark):
     left = local_table(spark, [("AAA", 2020, 1.0), ("BBB", 2020, 2.0), (None, 2020, 3.0)], SIDE)

@@ -7,9 +7,10 @@ import pytest
 from carbonpanel.cli import find_jobs
 from carbonpanel.plans.processing import clean_indicators, sum_emissions
 from carbonpanel.sources.responses import indicator_observations, parse_responses, read_responses
+from carbonpanel.sources.tables import read_for_parsing
 from carbonpanel.sources.uploads import read_uploads
 from tests.awkward import write_awkward_tables
-from tests.support import sample_data
+from tests.support import add_rows, largest_partition_share
 
 JOBS = find_jobs()
 
@@ -20,7 +21,7 @@ def plan_of(table) -> str:
 
 @pytest.fixture
 def data_dir(settings, tmp_path):
-    """Tables that are folders, as large ones are, with nothing small enough to be broadcast."""
+    """Tables of which none counts as small enough to be broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
     return write_awkward_tables(tmp_path)
 
@@ -69,6 +70,14 @@ def test_all_files_of_a_source_are_one_scan_that_skips_other_uploads(spark, data
     assert plan_of(sum_emissions(files.of_source("emissions"))).count("hashpartitioning") == 1
 
 
-def test_bodies_are_shuffled_only_out_of_one_small_file(spark, data_dir):
-    assert "Exchange" in plan_of(read_responses(spark, sample_data("sf0.001")))
-    assert "Exchange" not in plan_of(read_responses(spark, data_dir))
+def test_text_is_shuffled_before_parsing_only_if_one_split_holds_too_much_of_it(spark, tmp_path):
+    def lines(folder, *file_sizes):
+        for size in file_sizes:
+            data_dir = add_rows(tmp_path / folder, csv_lines=[(n, 1, "AAA,1") for n in range(size)])
+        return read_for_parsing(spark, data_dir, "csv_lines")
+
+    assert "Exchange" not in plan_of(lines("even", 20_000, 20_000, 20_000, 20_000))
+    lopsided = lines("lopsided", 100, 100, 100, 100_000)
+    assert lopsided.columns == ["line_id", "upload_id", "line"] and lopsided.count() == 100_300
+    assert largest_partition_share(lopsided) < 0.4
+    assert "EqualTo(upload_id,1)" in plan_of(lopsided.where("upload_id = 1"))

@@ -161,7 +161,8 @@ def test_a_keyed_table_shows_whole_batches_only(spark, tmp_path, monkeypatch):
     table.commit(panel(spark, (None, 2020, 2.0)), 1)
     table.commit(panel(spark, ("GONE", 2020, 1.0)).withColumn(keyed.WITHDRAWN, F.lit(True)), 2)
     table.commit(panel(spark, ("BBB", 2020, 3.0)), 10)
-    assert rows_of(table.read(), "country", "v") == [("AAA", 1), ("BBB", 3), (None, 2)]
-    assert all("batch=2/kind=snapshot" in file or "batch=10/" in file for file in table.read().inputFiles())
+    current = KeyedTable.open(spark, str(tmp_path)).read()
+    assert rows_of(current, "country", "v") == [("AAA", 1), ("BBB", 3), (None, 2)]
+    assert all("batch=2/kind=snapshot" in file or "batch=10/" in file for file in current.inputFiles())
     with pytest.raises(ValueError, match="does not follow"):
         table.commit(panel(spark), 10)
