@@ -121,15 +121,10 @@ def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Combinations without any figure are listed too, since those are the gaps worth knowing.
     """
     feeds = Feeds.read(spark, data_dir)
-    register = feeds.regions()
-    reporting = (
-        feeds.figures(INDICATOR_COLUMNS)
-        .join(register, "country")
-        .groupBy("region", "year")
-        .agg(*(F.count(name).alias(name) for name in INDICATOR_COLUMNS))
-    )
-    years = F.lit(distinct_years(feeds.indicator_obs)).cast("array<int>")
-    expected = register.groupBy("region").agg(F.count("*").alias("n_countries")).withColumn("year", F.explode(years))
+    filled = (F.count(name).alias(name) for name in INDICATOR_COLUMNS)
+    reporting = feeds.regional_figures().groupBy("region", "year").agg(*filled)
+    years = F.explode(F.lit(distinct_years(feeds.indicator_obs)).cast("array<int>"))
+    expected = feeds.regions().groupBy("region").agg(F.count("*").alias("n_countries")).withColumn("year", years)
     counts = [F.zeroifnull(name).alias(code) for name, code in INDICATOR_COLUMNS.items()]
     return (
         expected.join(reporting, ["region", "year"], "left")

@@ -5,6 +5,11 @@ region_years AS (
     FROM (SELECT region, count(*) AS n_countries FROM register GROUP BY region)
 ),
 expected AS (SELECT *, unnest((SELECT list(metric) FROM indicator_codes)) AS metric FROM region_years),
-reporting AS (SELECT region, year, metric, count(*) AS n FROM figures JOIN register USING (country) GROUP BY ALL)
+reporting AS (
+    SELECT region, year, metric, count(DISTINCT country) AS n
+    FROM indicator_obs JOIN register USING (country)
+    WHERE isfinite(value)
+    GROUP BY ALL
+)
 SELECT region, year, metric, n_countries, coalesce(n, 0) AS n_reporting, coalesce(n, 0) / n_countries AS coverage
 FROM expected LEFT JOIN reporting USING (region, year, metric)

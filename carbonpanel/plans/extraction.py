@@ -19,7 +19,7 @@ from carbonpanel.operators.combine import stack
 from carbonpanel.operators.pivot import Rule, metrics_by_year, pivot_metrics
 from carbonpanel.operators.years import Years, distinct_years, select_years, year_list, year_range
 from carbonpanel.sinks.csv import CSV_FILE, Layout, write_csv_files
-from carbonpanel.sinks.parquet import read_back, replacing_partitions
+from carbonpanel.sinks.parquet import read_back, regroup_for_writing, replacing_partitions
 from carbonpanel.sources.csv_folder import scan_cells
 from carbonpanel.sources.responses import (
     emission_observations,
@@ -128,7 +128,7 @@ def extract(responses: DataFrame, recipe: Recipe, output: str, years: Years = No
 
 
 def _store_rejects(parsed: DataFrame, folder: str) -> None:
-    replacing_partitions(rejected(parsed).drop("source").hint("rebalance", "year"), "year").parquet(folder)
+    replacing_partitions(regroup_for_writing(rejected(parsed).drop("source"), "year"), "year").parquet(folder)
 
 
 def _write_files(observations: DataFrame, recipe: Recipe, folder: str) -> Extracted:

@@ -29,8 +29,7 @@ def region_income_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_regional_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator averaged over a region's countries by population, with the share of people covered."""
-    feeds = Feeds.read(spark, data_dir)
-    countries = feeds.figures(INDICATOR_COLUMNS).where("sp_pop_totl > 0").join(feeds.regions(), "country")
+    countries = Feeds.read(spark, data_dir).regional_figures().where("sp_pop_totl > 0")
     averages = (
         f"""'{code}' AS metric,
             count({name}) AS n_countries,

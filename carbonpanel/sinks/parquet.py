@@ -19,6 +19,8 @@ from carbonpanel.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
+WRITERS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class YearTable:
@@ -48,6 +50,16 @@ def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(struct).parquet(literal_path(path)).select(*map(quoted, struct.names))
 
 
+def regroup_for_writing(table: DataFrame, *partitions: str) -> DataFrame:
+    """Bring together the rows of each output partition, so that they fill a few large files.
+
+    A partition is shared between several tasks from the start, and adaptive execution splits the large
+    shares further and merges the small ones.
+    """
+    shares = table.withColumn("writer_no", F.spark_partition_id() % WRITERS_PER_PARTITION)
+    return shares.hint("rebalance", *partitions, "writer_no").drop("writer_no")
+
+
 def replacing_partitions(table: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions which ``table`` has rows for, once all tasks are done."""
     return table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
@@ -88,7 +100,7 @@ def write_years(
     if cluster_by:
         table = sort_across_tasks(table, order) if keys_repeat else table.repartitionByRange(*order)
     elif compact:
-        table = table.hint("rebalance", column)
+        table = regroup_for_writing(table, column)
 
     written = Observation()
     observed = table.observe(written, F.collect_set(column).alias("years")).sortWithinPartitions(*order)

@@ -64,7 +64,10 @@ def read_csv_folders(spark: SparkSession, folders: Mapping[str, str], years: Yea
 def scan_cells(
     spark: SparkSession, paths: Sequence[str], width: int, multi_line: bool, partitions: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows below the headers of CSV files as ``cells``, with their ``file_uri`` and ``partitions``."""
+    """The rows below the headers of CSV files as ``cells``, with their ``file_uri`` and ``partitions``.
+
+    Spark warns that the headers do not match the schema. That is intended: the caller binds the cells.
+    """
     slots = [f"cell_{place}" for place in range(width)]
     rows = spark.read.csv(
         [literal_path(path) for path in paths],

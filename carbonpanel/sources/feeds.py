@@ -77,6 +77,10 @@ class Feeds:
         """
         return pivot_metrics(usable_observations(self.indicator_obs, list(columns.values())), columns, Rule.LAST)
 
+    def regional_figures(self) -> DataFrame:
+        """The latest finite value of each configured indicator for registered countries, with their ``region``."""
+        return self._all_indicator_years(INDICATOR_COLUMNS).join(self.regions(), "country")
+
     def yearly(self, measure: str = "total") -> DataFrame:
         """The sum of one measure, for the countries and years that have a finite value of it."""
         reports = with_country(self.emission_rows).where(is_finite(measure))
@@ -84,8 +88,7 @@ class Feeds:
 
     def sides(self, columns: Mapping[str, str], measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Latest indicators and summed measures, with a row for every key whatever its values."""
-        observations = self.indicator_obs.withColumn("value", finite(F.col("value")))
-        return pivot_metrics(observations, columns, Rule.LAST), sum_measures(self.emission_rows, measures)
+        return self._all_indicator_years(columns), sum_measures(self.emission_rows, measures)
 
     def panel(self, columns: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
         """Both :meth:`sides` for the named countries and years that occur in both feeds."""
@@ -99,3 +102,6 @@ class Feeds:
         columns = {"population": POPULATION, "income": INCOME, **more}
         positive = " AND ".join(f"{name} > 0" for name in [*columns, "total"])
         return join_by_key(self.figures(columns), self.yearly()).where(positive)
+
+    def _all_indicator_years(self, columns: Mapping[str, str]) -> DataFrame:
+        return pivot_metrics(self.indicator_obs.withColumn("value", finite(F.col("value"))), columns, Rule.LAST)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.sinks.keyed import WITHDRAWN, KeyedTable
-from carbonpanel.sinks.parquet import replacing_partitions
+from carbonpanel.sinks.parquet import regroup_for_writing, replacing_partitions
 from carbonpanel.sources.tables import stream_table
 from carbonpanel.workspace import output_folder
 
@@ -82,7 +82,7 @@ class StreamRun:
 
 def append_batch(rows: DataFrame, batch: int, folder: str, partitions: Sequence[str] = ()) -> None:
     """Add a batch's rows to a table stored by ``partitions`` and then by batch."""
-    numbered = rows.hint("rebalance", *partitions).withColumn(BATCH, F.lit(batch))
+    numbered = regroup_for_writing(rows, *partitions).withColumn(BATCH, F.lit(batch))
     replacing_partitions(numbered, *partitions, BATCH).parquet(folder)
 
 

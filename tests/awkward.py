@@ -40,7 +40,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> str:
     names = ["Name, The", "Twin", "Twin", None]
     register = [
         (code, rng.choice(names[1:]) if place else names[0], rng.choice(["North", "South", "unknown", None]), level)
-        for place, (code, level) in enumerate(zip([*COUNTRIES[:-2], "NA", "UNUSED"], ["low", "high", None] * 4))
+        for place, (code, level) in enumerate(zip([*COUNTRIES[:-3], "NA", "", "UNUSED"], ["low", "high", None] * 4))
     ]
     return add_rows(
         data_dir,
