@@ -1,9 +1,10 @@
-"""What the models share: standardised features, ridge regression and stored parameters."""
+"""What the models share: standardised features, linear regression and stored parameters."""
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -14,9 +15,6 @@ from carbonpanel.operators.bounded import local_table
 
 log = logging.getLogger(__name__)
 
-# Just enough to keep the fit solvable when terms repeat each other.
-RIDGE_PENALTY = 0.001
-
 
 @dataclass(frozen=True)
 class Scaling:
@@ -32,6 +30,8 @@ class Scaling:
         means = ", ".join(f"coalesce(avg({name}), 0D)" for name in features)
         deviations = ", ".join(f"IF(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in features)
         n_rows, *moments = table.selectExpr("count(*)", f"array({means})", f"array({deviations})").first()
+        if not np.isfinite(moments).all():
+            raise ValueError(f"one of {', '.join(features)} has values too large to standardise")
         return cls(n_rows, *(dict(zip(features, values)) for values in moments))
 
     def z_score(self, name: str) -> str:
@@ -51,18 +51,17 @@ def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
     return f"({' + '.join(f'{sql_double(weight)} * {term}' for weight, term in zip(weights, terms, strict=True))})"
 
 
-def fit_ridge(examples: DataFrame, terms: Sequence[str], intercept: bool = True, **outputs: str) -> PipelineModel:
-    """Regress the column ``label`` on SQL terms in a single pass.
+def fit_linear(examples: DataFrame, terms: Sequence[str], regression: LinearRegression, **steps: str) -> PipelineModel:
+    """Regress the column ``label`` on SQL terms, which may use the further columns that ``steps`` define.
 
-    The terms, and any further ``outputs``, are part of the model, so a stored model can be applied to
-    new rows as it is.
+    Steps and terms are part of the model, so a stored model can be applied to new rows as it is.
     """
     features = {f"term_{place}": term for place, term in enumerate(terms)}
-    derived = ", ".join(f"{sql} AS {name}" for name, sql in {**outputs, **features}.items())
+    derived = ", ".join(f"{sql} AS {name}" for name, sql in {**steps, **features}.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY, fitIntercept=intercept),
+        regression,
     ]
     return Pipeline(stages=stages).fit(examples)
 

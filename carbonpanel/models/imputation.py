@@ -118,7 +118,7 @@ def impute_panel_with_uncertainty(
 
 def _histories(feeds: Feeds) -> DataFrame:
     """A row per registered country with its ``years`` and, year after year, its ``values`` and their ``logs``."""
-    both = join_by_key(feeds.figures(INDICATOR_COLUMNS), sum_measures(feeds.named().emission_rows), "full")
+    both = join_by_key(feeds.figures(INDICATOR_COLUMNS), sum_measures(feeds.with_country().emission_rows), "full")
     logs = ", ".join(f"IF({name} {'>=' if name in PERCENTAGES else '>'} 0, log1p({name}), NULL)" for name in FIGURES)
     entry = f"struct(year, array({', '.join(FIGURES)}) AS values, array({logs}) AS logs)"
     gathered = both.repartition("country").groupBy("country").agg(F.expr(f"collect_list({entry}) AS history"))

@@ -5,12 +5,13 @@ from functools import partial
 from sys import float_info
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.literals import sql_double
 from carbonpanel.functions.numbers import median_of_sorted
-from carbonpanel.models.common import Scaling, clipped, fit_ridge, store_parameters, store_report
+from carbonpanel.models.common import Scaling, clipped, fit_linear, store_parameters, store_report
 from carbonpanel.operators.bounded import collect_at_most
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, latest_year
 from carbonpanel.vocabulary import INCOME, KEYS
@@ -26,6 +27,8 @@ LARGEST_SURPRISE = 0.1
 MIN_ROWS_FOR_CURVE = 100
 # Where the curve of poverty against income may bend, in standard deviations of log income.
 INCOME_KNOTS = (-1.5, -0.75, 0.0, 0.75, 1.5)
+# Just enough to keep the fit stable when terms nearly repeat each other.
+RIDGE_PENALTY = 0.001
 
 MAX_LABELS = 1_000
 
@@ -44,7 +47,8 @@ def forecast_emissions(spark: SparkSession, data_dir: str, output: str | None =
     if model is None:
         return wanted.selectExpr(*KEYS, "last_total", "actual", "last_total AS forecast")
 
-    forecast = clipped("last_total * exp(anchor + prediction - level_0)", float_info.min, float_info.max)
+    correction = clipped("prediction", -LARGEST_SURPRISE, LARGEST_SURPRISE)
+    forecast = clipped(f"last_total * exp(anchor + {correction} - level_0)", float_info.min, float_info.max)
     forecasts = model.transform(wanted).selectExpr(*KEYS, "last_total", "actual", f"{forecast} AS forecast")
     report = forecasts.selectExpr(
         "count(actual) AS n_held_out",
@@ -114,7 +118,7 @@ def fit_forecaster(examples: DataFrame) -> PipelineModel | None:
     terms = [surprise(f"carried_{n}") for n in range(RECENT_TOTALS)]
     terms.append(clipped("own_growth", -LARGEST_SURPRISE, LARGEST_SURPRISE))
     labelled = carried.withColumn("label", F.expr(surprise("outcome"))).drop(*steps)
-    return fit_ridge(labelled, terms, intercept=False, **steps, anchor=anchor)
+    return fit_linear(labelled, terms, LinearRegression(solver="normal", fitIntercept=False), **steps, anchor=anchor)
 
 
 def impute_poverty_gap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -145,7 +149,7 @@ def impute_poverty_gap(spark: SparkSession, data_dir: str, output: str | None =
     if scaling.n_rows >= MIN_ROWS_FOR_CURVE:
         terms += [f"greatest(0D, {income} - {sql_double(knot)})" for knot in INCOME_KNOTS]
         terms += [clipped(scaling.z_score(name), -3, 3) for name in others]
-    model = fit_ridge(examples, terms)
+    model = fit_linear(examples, terms, LinearRegression(solver="normal", regParam=RIDGE_PENALTY))
     imputed = model.transform(rows).selectExpr(*kept, f"{clipped('prediction', 0, 100)} AS predicted")
     report = imputed.where("role = 'test'").selectExpr(
         "count(*) AS n_held_out", "avg(abs(predicted - observed)) AS mean_absolute_error"

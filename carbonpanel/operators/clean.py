@@ -10,6 +10,9 @@ from carbonpanel.functions.names import named, normalise_name
 from carbonpanel.functions.numbers import finite, to_number
 from carbonpanel.vocabulary import KEYS
 
+# The comparison is null for a null country, so that fails it too.
+HAS_COUNTRY = "country != ''"
+
 
 def normalise_columns(table: DataFrame) -> DataFrame:
     """Give every column its normalised name; two columns that would share one are an error."""
@@ -44,7 +47,7 @@ def drop_null_keys(table: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 def with_country(table: DataFrame) -> DataFrame:
     """Keep the rows whose country is neither null nor empty."""
-    return table.where("country != ''")
+    return table.where(HAS_COUNTRY)
 
 
 def melt(table: DataFrame, keep: Sequence[str], labels: Mapping[str, str], name: str, value: str) -> DataFrame:

@@ -14,10 +14,9 @@ from carbonpanel.operators.pivot import Rule
 from carbonpanel.plans.processing import (
     EMISSION_FIGURES,
     INDICATOR_FIGURES,
-    store_emissions,
     store_emissions_as_sent,
-    store_indicators,
     store_indicators_as_sent,
+    store_sources,
 )
 from carbonpanel.sinks.parquet import YearTable, write_table
 from carbonpanel.sources.csv_folder import read_yearly_files
@@ -65,14 +64,7 @@ def combine_inner(spark: SparkSession, data_dir: str, output: str | None = None)
     standard columns of the stored panel.
     """
     output = output_folder(spark, output, "combine_inner")
-    files = read_yearly_files(spark, data_dir)
-    indicators, emissions = concurrently(
-        spark,
-        [
-            partial(store_indicators, files, f"{output}/{INDICATORS}"),
-            partial(store_emissions, files, f"{output}/{EMISSIONS}"),
-        ],
-    )
+    indicators, emissions = store_sources(read_yearly_files(spark, data_dir), output)
     panel = join_inner(indicators.read(indicators.years), emissions.read(emissions.years))
     return standard_columns(write_table(panel, f"{output}/{COMBINED}_inner"))
 

@@ -3,31 +3,29 @@
 Each stage reads only what the one before it stored, so a run can start again at the stage that failed.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonpanel.operators.clean import with_measures
 from carbonpanel.operators.quality import require_keys
 from carbonpanel.operators.years import Years, select_years, year_range
 from carbonpanel.plans.combining import COMBINED
 from carbonpanel.plans.extraction import Recipe, extract
-from carbonpanel.plans.processing import EMISSION_FIGURES, INDICATOR_FIGURES, store_emissions, store_indicators
+from carbonpanel.plans.processing import EMISSION_FIGURES, INDICATOR_FIGURES, store_sources
 from carbonpanel.plans.publishing import store_combined
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.parquet import YearTable
 from carbonpanel.sources.csv_folder import read_csv_folders
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS
-from carbonpanel.sources.parquet import read_year_folders, stored_years
 from carbonpanel.sources.responses import read_responses
-from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import EMISSIONS, INDICATOR_CODES, INDICATORS, KEYS, MEASURES
 from carbonpanel.workspace import concurrently, output_folder
 
-STAGES = ("extract", "process", "publish", "check")
+STAGES = ("extract", "process", "publish")
 RAW = "raw"
 
+_FIGURES = {INDICATORS: INDICATOR_FIGURES, EMISSIONS: EMISSION_FIGURES}
+
 
 def extract_stage(responses: DataFrame, warehouse: Warehouse, years: Years) -> None:
     """Stage raw yearly files that always have all seven codes or measures, so none is refused later."""
@@ -38,30 +36,23 @@ def extract_stage(responses: DataFrame, warehouse: Warehouse, years: Years) -> N
 
 def process_stage(warehouse: Warehouse, years: Years) -> None:
     """Turn the staged files into Parquet by year."""
-
-    def process(source: str, store: Callable[[CsvFiles, str], YearTable]) -> None:
-        files = read_csv_folders(warehouse.spark, {source: warehouse.folder(f"{RAW}/{source}")}, years)
-        store(files, warehouse.folder(source))
-
-    stores = {INDICATORS: store_indicators, EMISSIONS: store_emissions}
-    concurrently(warehouse.spark, (partial(process, *source) for source in stores.items()))
+    folders = {source: warehouse.folder(f"{RAW}/{source}") for source in _FIGURES}
+    store_sources(read_csv_folders(warehouse.spark, folders, years), warehouse.root)
 
 
 def publish_stage(warehouse: Warehouse, years: Years) -> None:
-    """Register both processed tables, then combine them and register the panel."""
-    spark = warehouse.spark
+    """Register both processed tables, combine them, register the panel and check its keys."""
 
-    def register(source: str, figures: tuple[str, ...]) -> list[int]:
-        root = warehouse.folder(source)
-        schema = with_measures(read_year_folders(spark, root, years), figures).schema
-        table = YearTable(spark, root, schema, stored_years(spark, root, years))
+    def register(source: str) -> YearTable:
+        table = YearTable.open(warehouse.spark, warehouse.folder(source), _FIGURES[source], years)
         warehouse.publish(source, table)
-        return table.years
+        return table
 
-    sides = {INDICATORS: INDICATOR_FIGURES, EMISSIONS: EMISSION_FIGURES}
-    processed = set().union(*concurrently(spark, (partial(register, *side) for side in sides.items())))
-    indicators, emissions = map(warehouse.table, sides)
-    warehouse.publish(COMBINED, store_combined(indicators, emissions, warehouse.folder(COMBINED), sorted(processed)))
+    indicators, emissions = concurrently(warehouse.spark, (partial(register, source) for source in _FIGURES))
+    shared_years = sorted(set(indicators.years) & set(emissions.years))
+    combined = store_combined(indicators.read(), emissions.read(), warehouse.folder(COMBINED), shared_years)
+    warehouse.publish(COMBINED, combined)
+    require_keys(select_years(warehouse.table(COMBINED), years), "the combined panel")
 
 
 def responses_to_published_panel(
@@ -86,8 +77,5 @@ def responses_to_published_panel(
         extract_stage(read_responses(spark, data_dir), warehouse, years)
     if "process" in remaining:
         process_stage(warehouse, years)
-    if "publish" in remaining:
-        publish_stage(warehouse, years)
-    panel = warehouse.table(COMBINED)
-    require_keys(select_years(panel, years), "the combined panel")
-    return panel.select(*KEYS, *INDICATOR_COLUMNS, *EMISSION_FIGURES)
+    publish_stage(warehouse, years)
+    return warehouse.table(COMBINED).select(*KEYS, *INDICATOR_COLUMNS, *EMISSION_FIGURES)

@@ -53,6 +53,7 @@ class Recipe:
 
     @property
     def keys(self) -> tuple[str, ...]:
+        """The columns that come before the metrics."""
         return KEYS if self.year_column else ("country",)
 
     @property

@@ -2,30 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import collect_at_most, local_table
-from carbonpanel.operators.clean import with_measures
-from carbonpanel.operators.combine import join_inner
 from carbonpanel.operators.years import MAX_YEARS, distinct_years
 from carbonpanel.plans.combining import COMBINED
-from carbonpanel.plans.processing import (
-    EMISSION_FIGURES,
-    INDICATOR_FIGURES,
-    store_emissions,
-    store_indicators,
-)
+from carbonpanel.plans.processing import EMISSION_FIGURES, INDICATOR_FIGURES, store_emissions, store_sources
+from carbonpanel.plans.publishing import store_combined
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.ledger import Ledger
-from carbonpanel.sinks.parquet import YearTable, write_years
+from carbonpanel.sinks.parquet import YearTable
 from carbonpanel.sources.csv_folder import read_yearly_files
-from carbonpanel.sources.parquet import read_year_folders
 from carbonpanel.sources.uploads import CsvFiles, read_uploads
 from carbonpanel.vocabulary import EMISSIONS, INDICATORS, KEYS
-from carbonpanel.workspace import concurrently, output_folder
+from carbonpanel.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,21 +44,14 @@ def backfill_remaining_years(
     remaining = sorted(set.intersection(*offered) - finished.keys())
 
     # The last run may have stopped between recording a step and publishing it.
-    so_far = with_measures(read_year_folders(spark, root, list(finished)), (*INDICATOR_FIGURES, *EMISSION_FIGURES))
-    so_far = YearTable(spark, root, so_far.withColumn("run_no", F.lit(run_no)).schema, sorted(finished))
-    warehouse.publish(COMBINED, so_far, only_years=so_far.years)
+    so_far = YearTable.open(spark, root, (*INDICATOR_FIGURES, *EMISSION_FIGURES), list(finished))
+    stamped = so_far.read().withColumn("run_no", F.lit(run_no)).schema
+    warehouse.publish(COMBINED, replace(so_far, schema=stamped), only_years=so_far.years)
 
     for start in range(0, len(remaining), years_per_step):
         step = remaining[start : start + years_per_step]
-        indicators, emissions = concurrently(
-            spark,
-            [
-                partial(store_indicators, files, warehouse.folder(INDICATORS), step),
-                partial(store_emissions, files, warehouse.folder(EMISSIONS), step),
-            ],
-        )
-        panel = join_inner(indicators.read(step), emissions.read(step)).withColumn("run_no", F.lit(run_no))
-        stored = write_years(panel, root, step, cluster_by=["country"], keys_repeat=True)
+        indicators, emissions = (table.read() for table in store_sources(files, warehouse.root, step))
+        stored = store_combined(indicators.withColumn("run_no", F.lit(run_no)), emissions, root, step)
         ledger.record(local_table(spark, [(year, run_no) for year in step], ledger.schema))
         warehouse.publish(COMBINED, stored, only_years=step)
     log.info("backfill run %d built the years %s", run_no, remaining)
@@ -110,5 +96,5 @@ def refresh_reuploaded_years(spark: SparkSession, data_dir: str, output: str | N
     """Bring the processed emissions up to date and return them; ``refreshed`` marks the rebuilt years."""
     output = output_folder(spark, output, "refresh_reuploaded_years")
     rebuilt = rebuild_changed_years(read_uploads(spark, data_dir), output)
-    table = with_measures(read_year_folders(spark, f"{output}/{EMISSIONS}"), EMISSION_FIGURES)
+    table = YearTable.open(spark, f"{output}/{EMISSIONS}", EMISSION_FIGURES).read()
     return table.select(*KEYS, *EMISSION_FIGURES, F.col("year").isin(rebuilt).alias("refreshed"))

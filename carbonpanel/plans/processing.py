@@ -54,6 +54,13 @@ def store_emissions(files: CsvFiles, root: str, years: Years = None) -> YearTabl
     return write_years(sum_emissions(files), root, files.years() if years is None else years)
 
 
+def store_sources(files: CsvFiles, output: str, years: Years = None) -> list[YearTable]:
+    """Store the indicators and the emissions at the same time, each in its own folder under ``output``."""
+    stores = {INDICATORS: store_indicators, EMISSIONS: store_emissions}
+    actions = (partial(store, files, f"{output}/{source}", years) for source, store in stores.items())
+    return concurrently(files.spark, actions)
+
+
 def store_indicators_as_sent(files: CsvFiles, root: str) -> YearTable:
     """Store the readable indicator files by file year, each row with its own year."""
     files = files.of_source(INDICATORS).readable()

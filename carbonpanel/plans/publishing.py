@@ -10,7 +10,7 @@ from carbonpanel.operators.bounded import local_table
 from carbonpanel.operators.combine import join_inner, stack
 from carbonpanel.operators.years import Years, select_years, year_list
 from carbonpanel.plans.combining import COMBINED, standard_columns
-from carbonpanel.plans.processing import report_refused, store_emissions, store_indicators
+from carbonpanel.plans.processing import report_refused, store_sources
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.parquet import YearTable, write_years
 from carbonpanel.sources.csv_folder import read_yearly_files
@@ -40,14 +40,9 @@ def load_tables(files: CsvFiles, warehouse: Warehouse, replace: Years = None) ->
     By default each source replaces the years it has a file for, and the panel those that both have.
     The years in ``replace`` are replaced in all three tables, so one without a file is cleared.
     """
-    indicators, emissions, _ = concurrently(
-        files.spark,
-        [
-            partial(store_indicators, files, warehouse.folder(INDICATORS), replace),
-            partial(store_emissions, files, warehouse.folder(EMISSIONS), replace),
-            partial(report_refused, files, warehouse.folder("refused_files")),
-        ],
-    )
+    store = partial(store_sources, files, warehouse.root, replace)
+    report = partial(report_refused, files, warehouse.folder("refused_files"))
+    (indicators, emissions), _ = concurrently(files.spark, [store, report])
     shared_years = sorted(set(indicators.years) & set(emissions.years))
     combined = store_combined(indicators.read(), emissions.read(), warehouse.folder(COMBINED), shared_years)
     tables = dict(zip(DATASETS, (indicators, emissions, combined)))

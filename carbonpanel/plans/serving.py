@@ -54,7 +54,7 @@ def transform_year(
     The default model gives each country's share of the year's emissions.
     """
     warehouse = Warehouse.at(spark, output_folder(spark, output, "transform_year"), database)
-    feeds = Feeds.read(spark, data_dir).named()
+    feeds = Feeds.read(spark, data_dir).with_country()
     observations = usable_observations(feeds.indicator_obs, INDICATOR_CODES)
     panel = join_by_key(pivot_metrics(observations, INDICATOR_COLUMNS, Rule.FIRST), sum_measures(feeds.emission_rows))
     warehouse.publish("panel", write_years(with_energy_percent(panel), warehouse.folder("panel")))

@@ -45,7 +45,7 @@ def emissions_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds.read(spark, data_dir)
     figures = feeds.figures({"population": POPULATION, "income": INCOME}).where("population > 0 AND income > 0")
     ranked = Scan(["year"], ["income", "country"], sums=["population"]).by_slices(join_by_key(figures, feeds.yearly()))
-    decile = F.expr("int(least(10, 1 + floor(10 * population_before / population_all))) AS decile")
+    decile = F.expr("int(1 + least(9, floor(10 * population_before / population_all))) AS decile")
     deciles = ranked.groupBy("year", decile).agg(
         F.count("*").alias("n_countries"), F.sum("population").alias("population"), F.sum("total").alias("total")
     )

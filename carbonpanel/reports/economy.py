@@ -28,7 +28,8 @@ def panel_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_M
 
     A moment without a time zone is taken as UTC.
     """
-    feeds = Feeds.read(spark, data_dir).fetched_before(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    feeds = Feeds.read(spark, data_dir).where(F.col("fetched_at") < moment)
     return with_energy_percent(feeds.panel(INDICATOR_COLUMNS, ["total", "energy"]))
 
 

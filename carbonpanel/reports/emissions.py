@@ -121,7 +121,7 @@ def top_emitters(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
 
     Each task keeps only its own leaders, so no task ever ranks a whole year.
     """
-    sums = materialize(sum_measures(Feeds.read(spark, data_dir).named().emission_rows))
+    sums = materialize(sum_measures(Feeds.read(spark, data_dir).with_country().emission_rows))
     amounts = sums.unpivot(list(KEYS), list(MEASURES), "measure", "amount").where("amount IS NOT NULL")
     world = sum_measures(sums, keys=["year"]).unpivot("year", list(MEASURES), "measure", "world")
     ranking = Window.partitionBy("year", "measure").orderBy(F.desc("amount"), "country")

@@ -70,7 +70,7 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Theta sketches can be intersected, so the overlap is no difference of noisy counts.
     """
-    feeds = Feeds.read(spark, data_dir).named()
+    feeds = Feeds.read(spark, data_dir).with_country()
     sides = {"indicators": feeds.indicator_obs, "emissions": feeds.emission_rows}
     rows = stack(feed.select("year", F.col("country").alias(name)) for name, feed in sides.items())
     sketches = (

@@ -78,7 +78,7 @@ def attach_latest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     Households are asked only in some years. The figures and the emission years are sorted into one
     timeline per country, along which the last figure is carried forward; no range join is needed.
     """
-    feeds = Feeds.read(spark, data_dir).named()
+    feeds = Feeds.read(spark, data_dir).with_country()
     codes = {"gini": GINI, "poverty_gap": POVERTY_GAP}
     emission_years = sum_measures(feeds.emission_rows, ["total"]).withColumn("is_emission_year", F.lit(True))
     timeline = Window.partitionBy("country").orderBy("year", F.asc_nulls_first("is_emission_year"))

@@ -29,9 +29,11 @@ class Warehouse:
         return cls(spark, root, database or f"carbonpanel_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
 
     def folder(self, dataset: str) -> str:
+        """Where a data set is stored."""
         return f"{self.root}/{dataset}"
 
     def table_name(self, dataset: str) -> str:
+        """A data set's full name in the catalog."""
         return f"{quoted(self.database)}.{quoted(dataset)}"
 
     def table(self, dataset: str) -> DataFrame:

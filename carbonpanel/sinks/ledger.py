@@ -20,4 +20,5 @@ class Ledger:
         return read_back(self.spark, self.folder, self.schema)
 
     def record(self, entries: DataFrame) -> None:
+        """Add entries."""
         entries.hint("rebalance").write.mode("append").parquet(self.folder)

@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 from carbonpanel.functions.literals import sql_list
 from carbonpanel.functions.names import quoted
 from carbonpanel.operators.bounded import local_table
+from carbonpanel.operators.clean import with_measures
 from carbonpanel.operators.ordering import sort_across_tasks
 from carbonpanel.operators.years import Years, select_years, year_list
+from carbonpanel.sources.parquet import read_year_folders, stored_years
 from carbonpanel.storage import Storage, literal_path
 from carbonpanel.workspace import concurrently
 
@@ -24,7 +26,7 @@ WRITERS_PER_PARTITION = 8
 
 @dataclass(frozen=True)
 class YearTable:
-    """A Parquet table with a folder per year, and the ``years`` that one write replaced in it."""
+    """A Parquet table with a folder per year, and the ``years`` of it that were just written or opened."""
 
     spark: SparkSession
     root: str
@@ -32,9 +34,15 @@ class YearTable:
     years: Sequence[int]
     column: str = "year"
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, measures: Sequence[str], years: Years = None) -> "YearTable":
+        """The chosen years that earlier runs stored. The table has ``measures`` even if there are none."""
+        schema = with_measures(read_year_folders(spark, root, years), measures).schema
+        return cls(spark, root, schema, stored_years(spark, root, years))
+
     @property
     def locations(self) -> dict[int, str]:
-        """Where each replaced year was written."""
+        """The folder of each of these years."""
         return {year: f"{self.root}/{self.column}={year}" for year in self.years}
 
     def read(self, years: Years = None) -> DataFrame:

@@ -4,16 +4,16 @@ Every table here is reduced to one row per country and year inside the scanning
 first shuffle. After that a country has at most one row per year, however many reports it sent.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.names import normalise_name
 from carbonpanel.functions.numbers import finite, is_finite
-from carbonpanel.operators.clean import with_country
+from carbonpanel.operators.clean import HAS_COUNTRY, with_country
 from carbonpanel.operators.measures import sum_measures
 from carbonpanel.operators.pivot import Rule, pivot_metrics
 from carbonpanel.sources.tables import read_table
@@ -42,29 +42,38 @@ def latest_year(country_years: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feeds:
-    """Indicator observations, emission reports and the register of countries."""
+    """Indicator observations, emission reports and the register of countries.
 
-    indicator_obs: DataFrame
-    emission_rows: DataFrame
-    countries: DataFrame
+    ``table`` gives each by its name. It is called only for the tables that a job uses, so the files of
+    the others are never listed.
+    """
+
+    table: Callable[[str], DataFrame]
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Feeds":
         """The feeds in a folder of input tables."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("indicator_obs", "emission_rows", "countries")))
+        return cls(cache(partial(read_table, spark, data_dir)))
 
-    def named(self) -> "Feeds":
-        """Without the rows whose country is null or empty."""
-        return replace(
-            self, indicator_obs=with_country(self.indicator_obs), emission_rows=with_country(self.emission_rows)
-        )
+    @property
+    def indicator_obs(self) -> DataFrame:
+        return self.table("indicator_obs")
+
+    @property
+    def emission_rows(self) -> DataFrame:
+        return self.table("emission_rows")
 
-    def fetched_before(self, moment: datetime) -> "Feeds":
-        """Without the rows that were fetched at or after a moment."""
-        earlier = F.col("fetched_at") < moment
-        return replace(
-            self, indicator_obs=self.indicator_obs.where(earlier), emission_rows=self.emission_rows.where(earlier)
-        )
+    @property
+    def countries(self) -> DataFrame:
+        return self.table("countries")
+
+    def where(self, condition: Column | str) -> "Feeds":
+        """Both feeds cut down to the rows that meet a condition. The register stays whole."""
+        return Feeds(lambda name: self.countries if name == "countries" else self.table(name).where(condition))
+
+    def with_country(self) -> "Feeds":
+        """Without the rows whose country is null or empty."""
+        return self.where(HAS_COUNTRY)
 
     def regions(self) -> DataFrame:
         """Each registered ``country`` with its ``region``, which is never null."""
@@ -92,7 +101,7 @@ class Feeds:
 
     def panel(self, columns: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
         """Both :meth:`sides` for the named countries and years that occur in both feeds."""
-        return join_by_key(*self.named().sides(columns, measures))
+        return join_by_key(*self.with_country().sides(columns, measures))
 
     def economies(self, **more: str) -> DataFrame:
         """The country-years whose ``population``, ``income`` and ``total`` are all above zero.

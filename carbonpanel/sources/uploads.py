@@ -60,7 +60,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def column_index(name: str) -> Column:
+def column_index(name: Column | str) -> Column:
     """For a catalogue row, the zero-based place of a column; -1 if the file lacks it."""
     return (F.array_position("columns", name) - 1).cast("int")
 
@@ -102,15 +102,19 @@ class CsvFiles:
         return self.catalogued(self.catalogue.withColumns(details), self.lines)
 
     def of_source(self, source: str) -> "CsvFiles":
+        """The files of one source."""
         return self.where(F.col("source") == source)
 
     def of_years(self, years: Years) -> "CsvFiles":
+        """The files of the chosen file years."""
         return replace(self, catalogue=select_years(self.catalogue, years, "file_year"))
 
     def current(self) -> "CsvFiles":
+        """The latest upload of each path, whatever it holds."""
         return self.where("is_current")
 
     def readable(self) -> "CsvFiles":
+        """The files with a year, a country column and column names that tell their columns apart."""
         return self.where("readable")
 
     def accepted(self) -> "CsvFiles":

@@ -197,6 +197,13 @@ def test_forecasts_beat_the_last_total_without_seeing_their_year(spark, tmp_path
     assert changed.forecast.to_numpy() == pytest.approx(forecasts.forecast, rel=1e-9)
 
 
+@pytest.mark.parametrize("n_earlier_years", [3, 4])
+def test_forecasts_need_no_more_than_one_example_to_learn_from(spark, tmp_path, n_earlier_years):
+    reports = [report("AAA", 2025 - age, 100.0 + age**2) for age in range(n_earlier_years + 1)]
+    forecasts = forecast_emissions(spark, add_rows(tmp_path, emission_rows=reports))
+    assert rows_of(forecasts) == [("AAA", 2025, 101, 100, pytest.approx(100, rel=0.15))]
+
+
 def test_poverty_gaps_beat_a_straight_line_on_held_out_years(spark, tmp_path):
     world = make_world()
     world.loc[world.index[::3], "poverty"] = NAN

@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether a job still works on a thousand times the data."""
 
 import re
+import shutil
 
 import pytest
 
@@ -81,3 +82,9 @@ def test_text_is_shuffled_before_parsing_only_if_one_split_holds_too_much_of_it(
     assert lopsided.columns == ["line_id", "upload_id", "line"] and lopsided.count() == 100_300
     assert largest_partition_share(lopsided) < 0.4
     assert "EqualTo(upload_id,1)" in plan_of(lopsided.where("upload_id = 1"))
+
+
+def test_a_report_needs_only_the_tables_that_it_uses(spark, data_dir, tmp_path_factory):
+    lone = tmp_path_factory.mktemp("lone")
+    shutil.copytree(f"{data_dir}/emission_rows.parquet", lone / "emission_rows.parquet")
+    assert not JOBS["top_emitters"](spark, str(lone)).isEmpty()
