@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from carbonpanel.functions.literals import sql_list
 from carbonpanel.operators.bounded import collect_at_most
 
 # Years have four digits, which bounds everything that is kept per year.
@@ -33,7 +33,7 @@ def year_list(years: int | Sequence[int]) -> list[int]:
 
 def select_years(table: DataFrame, years: Years, column: str = "year") -> DataFrame:
     """Keep the chosen years. On a table stored by year, the other folders are not read."""
-    return table if years is None else table.where(F.col(column).isin(year_list(years)))
+    return table if years is None else table.where(f"{column} IN {sql_list(year_list(years))}")
 
 
 def distinct_years(table: DataFrame) -> list[int]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.numbers import is_finite
-from carbonpanel.operators.combine import combine_outer, join_inner
+from carbonpanel.operators.combine import Combination, combine_outer, join_inner
 from carbonpanel.operators.measures import finite_sums
 from carbonpanel.operators.ordering import sort_across_tasks
 from carbonpanel.operators.pivot import Rule
@@ -21,7 +21,7 @@ from carbonpanel.plans.processing import (
 from carbonpanel.sinks.parquet import YearTable, write_table
 from carbonpanel.sources.csv_folder import read_yearly_files
 from carbonpanel.sources.feeds import Feeds
-from carbonpanel.sources.parquet import read_year_folders
+from carbonpanel.sources.parquet import read_year_folders, stack_parquet
 from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import (
     EMISSION_SUFFIX,
@@ -57,6 +57,21 @@ def _brought(names: Mapping[str, str], name: str, suffix: str = "", kind: str =
     return f"{names.get(name, f'CAST(NULL AS {kind})')} AS {name}{suffix}"
 
 
+def store_outer(indicators: DataFrame, emissions: DataFrame, path: str, single_file: bool = False) -> Combination:
+    """Replace ``path`` with every row of both stored sides, joined and in country and year order."""
+    combined = combine_outer(indicators, emissions)
+    ordered = sort_across_tasks(combined.table, [F.asc_nulls_last(key) for key in KEYS])
+    return combined._replace(table=write_table(ordered, path, single_file))
+
+
+def combine_archives(
+    spark: SparkSession, indicator_root: str, emission_root: str, path: str, single_file: bool = False
+) -> DataFrame:
+    """:func:`store_outer` of two archives of yearly ``data.parquet`` data sets, whatever wrote them."""
+    sides = concurrently(spark, (partial(stack_parquet, spark, root) for root in (indicator_root, emission_root)))
+    return store_outer(*sides, path, single_file).table
+
+
 def combine_inner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Process both sources' current files and store the countries and years that both have.
 
@@ -89,9 +104,8 @@ def combine_all_years(spark: SparkSession, data_dir: str, output: str | None = N
             partial(all_years, store_emissions_as_sent, EMISSIONS),
         ],
     )
-    panel, indicator_names, emission_names = combine_outer(*sides)
-    ordered = sort_across_tasks(panel, [F.asc_nulls_last(key) for key in KEYS])
-    return write_table(ordered, f"{output}/{COMBINED}_all_years").selectExpr(
+    panel, indicator_names, emission_names = store_outer(*sides, f"{output}/{COMBINED}_all_years")
+    return panel.selectExpr(
         *KEYS,
         *(_brought(indicator_names, name) for name in INDICATOR_FIGURES),
         _brought(indicator_names, "coverage", INDICATOR_SUFFIX),

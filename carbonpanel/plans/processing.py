@@ -82,7 +82,7 @@ def store_emissions_as_sent(files: CsvFiles, root: str) -> YearTable:
 
 def report_refused(files: CsvFiles, folder: str) -> DataFrame:
     """Store which of the files have a problem, what it is, and the measures that they lack."""
-    return write_table(files.problems().coalesce(1) if files.small else files.problems(), folder)
+    return write_table(files.problems(), folder, single_file=files.small)
 
 
 def _name_file_columns(rows: DataFrame) -> DataFrame:

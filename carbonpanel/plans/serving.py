@@ -103,11 +103,11 @@ def export_sorted_panel(
 ) -> DataFrame:
     """Export every country and year of either feed in order, numbered by ``row_no``.
 
-    The files in name order hold the rows in order, and the earlier export is replaced. ``single_file``
-    is for readers that need one file; it is written by one task, so use it on small panels only.
+    The files in name order hold the rows in order, and the earlier export is replaced. There is one
+    file only if ``single_file`` asks for it.
     """
     sides = Feeds.read(spark, data_dir).sides(_SIZE_AND_INCOME, ["total", "energy"])
     panel = join_outer(*sides, unique_keys=True)
     rows = number_rows(panel, [F.asc_nulls_last(key) for key in KEYS], "row_no").select("row_no", *panel.columns)
     output = output_folder(spark, output, "export_sorted_panel")
-    return write_table(rows.coalesce(1) if single_file else rows, f"{output}/panel_export")
+    return write_table(rows, f"{output}/panel_export", single_file)

@@ -5,6 +5,7 @@ starts with the header, and the parts in name order hold the rows in order.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
+from carbonpanel.operators.combine import stack
 from carbonpanel.sinks.parquet import read_back, replacing_partitions
 from carbonpanel.workspace import concurrently, materialize, scratch_folder
 
@@ -57,29 +59,32 @@ def write_csv_files(
     other keeps what it had, so an empty delivery wipes nothing out. Files of the same layout are written
     together; if that fails they are tried one by one, so that a fault in one holds back no other.
     """
-
-    def write_group(layout: Layout, group: DataFrame) -> tuple[dict[str, int], dict[str, Exception]]:
-        counts = dict(collect_at_most(group.groupBy(CSV_FILE).count(), MAX_FILES, "files"))
-        return counts, _write_isolating_faults(group, root, layout, list(counts), order_by) if counts else {}
-
+    spark = rows.sparkSession
     groups = _group_by_layout(rows, layouts)
-    written, failures = {}, {}
-    for counts, faults in concurrently(rows.sparkSession, (partial(write_group, *group) for group in groups.items())):
-        written |= {name: count for name, count in counts.items() if name not in faults}
-        failures |= faults
-    for name, count in sorted(written.items()):
-        log.info("wrote %d rows to %s in %s", count, name, root)
+    if not groups:
+        return {}
+    sizes = stack(groups.values()).groupBy(CSV_FILE).count()
+    counts = dict(collect_at_most(sizes, MAX_FILES, "files"))
+    names = defaultdict(list)
+    for name in sorted(counts):
+        names[layouts if isinstance(layouts, Layout) else layouts[name]].append(name)
+
+    writes = (partial(_write_isolating_faults, groups[each], root, each, names[each], order_by) for each in names)
+    failures = {name: error for faults in concurrently(spark, writes) for name, error in faults.items()}
+    for name in sorted(counts.keys() - failures.keys()):
+        log.info("wrote %d rows to %s in %s", counts[name], name, root)
     if failures:
         raise CsvWriteError(failures) from next(iter(failures.values()))
-    return written
+    return counts
 
 
 def _group_by_layout(rows: DataFrame, layouts: Layout | Mapping[str, Layout]) -> dict[Layout, DataFrame]:
     """Compute the rows once, and store them so that the write of each layout reads only its own."""
-    if isinstance(layouts, Layout):
-        return {layouts: materialize(rows)}
+    distinct = [layouts] if isinstance(layouts, Layout) else list(dict.fromkeys(layouts.values()))
+    if len(distinct) <= 1:
+        return {layout: materialize(rows) for layout in distinct}
     spark = rows.sparkSession
-    numbers = {layout: number for number, layout in enumerate(dict.fromkeys(layouts.values()))}
+    numbers = {layout: number for number, layout in enumerate(distinct)}
     files = local_table(spark, ((name, numbers[layout]) for name, layout in layouts.items()), _LAYOUT_NUMBERS)
     staging = scratch_folder(spark, "csv_rows")
     rows.join(F.broadcast(files), CSV_FILE).write.partitionBy("layout").parquet(staging)

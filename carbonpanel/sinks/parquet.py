@@ -73,10 +73,14 @@ def replacing_partitions(table: DataFrame, *columns: str) -> DataFrameWriter:
     return table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Replace everything at ``path``, log the number of rows, and return the rows as stored."""
+def write_table(table: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Replace everything at ``path``, log the number of rows, and return the rows as stored.
+
+    ``single_file`` is for readers that need one file. One task writes it, so it suits small tables only.
+    """
     written = Observation()
-    table.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    rows = table.coalesce(1) if single_file else table
+    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
     log.info("wrote %d rows to %s", written.get["rows"], path)
     return read_back(table.sparkSession, path, table.schema)
 

@@ -35,9 +35,9 @@ def read_yearly_files(spark: SparkSession, data_dir: str, years: Years = None) -
 def read_csv_folders(spark: SparkSession, folders: Mapping[str, str], years: Years = None) -> CsvFiles:
     """The CSV files, such as ``emissions_2020.csv`` or ``emissions_2021.csv.gz``, in each source's folder.
 
-    A file may also be a folder of that name whose parts share a header. Cells may hold line breaks only
-    in such parts, so that a single large file can be split between tasks. Of the files outside ``years``
-    only the header is read.
+    The path of one plain file can stand in for a folder. A file may also be a folder of that name whose
+    parts share a header. Cells may hold line breaks only in such parts, so that a single large file can
+    be split between tasks. Of the files outside ``years`` only the header is read.
     """
     storage = Storage(spark)
     listing = [

@@ -65,7 +65,8 @@ def stack_parquet(spark: SparkSession, root: str, pattern: str = "*data.parquet"
         table = normalise_columns(spark.read.schema(schema).parquet(*members))
         numeric = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
         others = [name for name, kind in table.dtypes if kind.split("(")[0] not in numeric]
-        return coerce_measures(table, keep=[*KEYS, *others])
+        typed = coerce_measures(table, keep=[*KEYS, *others])
+        return typed.withColumn("year", typed["year"].cast("int")) if "year" in typed.columns else typed
 
     paths = [literal_path(path) for path in find_data_sets(Storage(spark), root, pattern)]
     if not paths:

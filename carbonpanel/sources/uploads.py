@@ -6,6 +6,7 @@ Here a catalogue with one row per file says where each column is, and the lines
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ class CsvFiles:
     def data_rows(self, *details: Column | str) -> DataFrame:
         """:meth:`data_lines` with each line's ``cells``."""
         lines = self.data_lines(*details)
-        return lines if "cells" in lines.columns else with_column_once(lines, "cells", self._cells())
+        return lines if "cells" in lines.columns else with_column_once(lines, "cells", split_cells(F.col("line")))
 
     def typed_rows(
         self, measures: Sequence[str], *, trust_year_column: bool = False, blank: float | None = None
@@ -164,27 +165,9 @@ class CsvFiles:
             column_index("year").alias("year_at"),
             F.transform(F.lit(list(measures)).cast("array<string>"), column_index).alias("measures_at"),
         )
-
-        def read_row(cells: Column) -> Column:
-            def amount(at: Column) -> Column:
-                number = to_number(F.get(cells, at))
-                return number if blank is None else F.when(at >= 0, F.coalesce(number, F.lit(blank)))
-
-            year = F.col(FILE_YEAR)
-            if trust_year_column:
-                own_year = to_whole_number(F.get(cells, "year_at"), 0, MAX_YEARS - 1)
-                year = F.when(F.col("year_at") < 0, year).otherwise(own_year)
-            amounts = F.transform("measures_at", amount)
-            return F.struct(cell_at(cells, "country_at").alias("country"), year.alias("year"), amounts.alias("amounts"))
-
-        # One loop reads all measures. An expression for each would, in a wide file, generate a method
-        # that is too long for the JVM to compile.
-        row = F.inline(F.transform(F.array(self._cells()), read_row))
         amounts = (f"get(amounts, {slot}) AS {quoted(name)}" for slot, name in enumerate(measures))
-        return lines.select(FILE_PATH, FILE_YEAR, row).selectExpr("* EXCEPT (amounts)", *amounts)
-
-    def _cells(self) -> Column:
-        return F.col("cells") if "cells" in self.lines.columns else split_cells(F.col("line"))
+        rows = lines.select(FILE_PATH, FILE_YEAR, _typed_row("cells" in lines.columns, trust_year_column, blank))
+        return rows.selectExpr("* EXCEPT (amounts)", *amounts)
 
     def _values(self, column: str) -> list:
         values = self.catalogue.select(column).dropna()
@@ -196,3 +179,26 @@ def read_uploads(spark: SparkSession, data_dir: str) -> CsvFiles:
     """The uploaded files that the tables ``csv_uploads`` and ``csv_lines`` hold."""
     uploads = read_table(spark, data_dir, "csv_uploads")
     return CsvFiles.of(uploads, read_for_parsing(spark, data_dir, "csv_lines"))
+
+
+@cache
+def _typed_row(is_split: bool, trust_year_column: bool, blank: float | None) -> Column:
+    """Generates a line's ``country``, ``year`` and ``amounts`` from the places of its file's columns.
+
+    One loop reads all measures. An expression for each would, in a wide file, generate a method that is
+    too long for the JVM to compile.
+    """
+
+    def read(cells: Column) -> Column:
+        def amount(at: Column) -> Column:
+            number = to_number(F.get(cells, at))
+            return number if blank is None else F.when(at >= 0, F.coalesce(number, F.lit(blank)))
+
+        year = F.col(FILE_YEAR)
+        if trust_year_column:
+            own_year = to_whole_number(F.get(cells, "year_at"), 0, MAX_YEARS - 1)
+            year = F.when(F.col("year_at") < 0, year).otherwise(own_year)
+        amounts = F.transform("measures_at", amount)
+        return F.struct(cell_at(cells, "country_at").alias("country"), year.alias("year"), amounts.alias("amounts"))
+
+    return F.inline(F.transform(F.array(F.col("cells") if is_split else split_cells(F.col("line"))), read))

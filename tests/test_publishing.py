@@ -1,13 +1,14 @@
 from datetime import UTC, datetime
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from carbonpanel.audits.uploads import quarantine_lines
 from carbonpanel.crosscheck import with_sources
 from carbonpanel.operators.quality import KeyCheckError
-from carbonpanel.plans.combining import combine_all_years, combine_inner
+from carbonpanel.plans.combining import combine_all_years, combine_archives, combine_inner
 from carbonpanel.plans.incremental import backfill_remaining_years, refresh_reuploaded_years
 from carbonpanel.plans.processing import process_emissions, process_indicators_own_year
 from carbonpanel.plans.publishing import daily_refresh, historical_backfill
@@ -87,6 +88,26 @@ def test_one_side_alone_is_stored_unchanged(spark, data, out):
     assert stored == {"country": ["AAA", "BBB"], "year": [2020, 2020], "coverage": [0, 2]}
 
 
+def test_archives_that_other_tools_wrote_are_combined_into_one_ordered_file(spark, data, out, as_if_large):
+    data_sets = {
+        "indicators/2021": {"country": ["BBB", None], "year": [2021, 2021], "SP.POP.TOTL": [2, 3]},
+        "indicators/2020": {"country": ["BBB"], "year": [2020], "SP.POP.TOTL": [1.5]},
+        "emissions/2021": {"Country": [None, "AAA"], "year": [2021.0, 2021.0], "total": [7, 8]},
+    }
+    for folder, columns in data_sets.items():
+        (data / folder).mkdir(parents=True)
+        pq.write_table(pa.table(columns), data / folder / "data.parquet")
+    combine_archives(spark, f"{data}/indicators", f"{data}/emissions", str(out), single_file=True)
+    (file,) = files_in(out)
+    assert pq.read_schema(file).field("year").type == pa.int32()
+    assert pq.read_table(file).to_pydict() == {
+        "country": ["AAA", "BBB", "BBB", None],
+        "year": [2021, 2020, 2021, 2021],
+        "sp_pop_totl": [None, 1.5, 2, 3],
+        "total": [8, None, None, 7],
+    }
+
+
 def test_the_daily_job_replaces_or_clears_its_year_only(spark, data, out):
     data_dir = add_rows(data, **both_sources(2024, 2025))
     historical_backfill(spark, data_dir, str(out))

@@ -76,7 +76,8 @@ def test_files_on_storage_are_each_read_by_their_own_header(spark, tmp_path):
         ("CCC", 2022, 1, None),
         ("DDD", 2022, None, None),
     ]
-    assert rows_of(clean_indicators(files.of_years(2021), trust_year_column=True), "year") == [(1999,)]
+    one_file = read_csv_folders(spark, {"indicators": f"{tmp_path}/a_2021.csv.gz"})
+    assert rows_of(clean_indicators(one_file, trust_year_column=True), "year") == [(1999,)]
 
 
 def test_an_archive_is_stacked_by_name_whatever_its_number_types(spark, tmp_path):
