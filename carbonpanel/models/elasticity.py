@@ -15,6 +15,7 @@ from carbonpanel.models.common import store_parameters
 from carbonpanel.operators.bounded import collect_at_most, local_table
 from carbonpanel.operators.skew import lookup_join
 from carbonpanel.operators.years import MAX_YEARS, distinct_years
+from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.feeds import Feeds
 from carbonpanel.vocabulary import KEYS
 from carbonpanel.workspace import materialize, output_folder
@@ -136,15 +137,22 @@ def robust_income_elasticity(spark: SparkSession, data_dir: str, output: str | N
     """
     panel = materialize(log_panel(Feeds.read(spark, data_dir)).drop("country"))
     least_squares = panel.groupBy("year").agg(
-        F.expr("count(*) AS n"),
+        F.expr("count(*) AS n_countries"),
         F.expr("min(income) < max(income) AS varies"),
         F.expr("avg(x) AS centre"),
         F.expr("coalesce(nullif(stddev_pop(x), 0), 1) AS spread"),
         F.expr("avg(y) AS level"),
         F.expr("covar_pop(x, y) AS covariance"),
     )
-    starts = {row.year: row for row in collect_at_most(least_squares.where("n >= 5 AND varies"), MAX_YEARS, "years")}
+    fitted_years = least_squares.where("n_countries >= 5 AND varies")
+    fits = _fit_huber_lines(panel, {row.year: row for row in collect_at_most(fitted_years, MAX_YEARS, "years")})
+    folder = f"{output_folder(spark, output, 'robust_income_elasticity')}/robust_elasticity/fit_report"
+    write_table(fits, folder, single_file=True)
+    return fitted_years.join(F.broadcast(fits), "year").select("year", "n_countries", "intercept", "elasticity")
+
 
+def _fit_huber_lines(panel: DataFrame, starts: Mapping[int, Row]) -> DataFrame:
+    """Each year's line and whether it converged. The search runs on standardised ``x``, from least squares."""
     trials = {year: [np.array([start.level, start.covariance / start.spread])] for year, start in starts.items()}
     best = {}
     for _ in range(MAX_PASSES):
@@ -153,16 +161,14 @@ def robust_income_elasticity(spark: SparkSession, data_dir: str, output: str | N
         for year, outcomes in _try_lines(panel, starts, trials).items():
             best[year] = min(outcomes, key=lambda outcome: (not _is_minimum(outcome), outcome.loss))
         trials = {year: _next_lines(best[year]) for year in trials if not _is_minimum(best[year])}
-
     if trials:
         log.warning("the robust fit did not converge for the years %s", sorted(trials))
-    folder = f"{output_folder(spark, output, 'robust_income_elasticity')}/robust_elasticity/fit_report"
-    store_parameters(spark, [(year, year not in trials) for year in starts], "year int, converged boolean", folder)
+
     fits = []
     for year, start in starts.items():
         elasticity = best[year].slope / start.spread
-        fits.append((year, start.n, best[year].level - elasticity * start.centre, elasticity))
-    return local_table(spark, fits, "year int, n_countries bigint, intercept double, elasticity double")
+        fits.append((year, best[year].level - elasticity * start.centre, elasticity, year not in trials))
+    return local_table(panel.sparkSession, fits, "year int, intercept double, elasticity double, converged boolean")
 
 
 def _try_lines(

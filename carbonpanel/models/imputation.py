@@ -22,7 +22,7 @@ from carbonpanel.operators.years import distinct_years
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key
 from carbonpanel.vocabulary import MEASURES
-from carbonpanel.workspace import materialize, output_folder
+from carbonpanel.workspace import materialize, output_folder, shuffle_partitions
 
 # The model travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(panel_model)
@@ -121,7 +121,9 @@ def _histories(feeds: Feeds) -> DataFrame:
     both = join_by_key(feeds.figures(INDICATOR_COLUMNS), sum_measures(feeds.with_country().emission_rows), "full")
     logs = ", ".join(f"IF({name} {'>=' if name in PERCENTAGES else '>'} 0, log1p({name}), NULL)" for name in FIGURES)
     entry = f"struct(year, array({', '.join(FIGURES)}) AS values, array({logs}) AS logs)"
-    gathered = both.repartition("country").groupBy("country").agg(F.expr(f"collect_list({entry}) AS history"))
+    # Drawing multiplies the rows, so small partitions must not be merged for their size.
+    by_country = both.repartition(shuffle_partitions(both.sparkSession), "country").groupBy("country")
+    gathered = by_country.agg(F.expr(f"collect_list({entry}) AS history"))
     return (
         feeds.regions()
         .hint("merge")

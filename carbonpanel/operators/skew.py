@@ -7,33 +7,34 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.names import named
 from carbonpanel.operators.bounded import fetch_if_small
+from carbonpanel.workspace import shuffle_partitions
 
-# A key with about this many rows is worth spreading over several tasks.
-HOT_KEY_ROWS = 200_000
+# A key is hot if it has this many rows and makes up this share of what an average task gets.
+HOT_KEY_ROWS = 20_000
+HOT_SHARE_OF_TASK = 0.5
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
+
+# How often a key that is just hot turns up in the sample.
 _SIGHTINGS = 50
 _SALT = "join salt"
 
 
 def hot_key_test(table: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the heaviest keys of ``table``; None if no key is heavy.
+    """A condition that is true for the heaviest keys of ``table``; None if no key is hot.
 
     The keys are spotted in a thin sample. That only decides which route a key's rows take: callers
     give exact results on either route.
     """
     fraction = min(1.0, _SIGHTINGS / HOT_KEY_ROWS)
     fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        table.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    sampled = table.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
+    # The roll-up adds the count of all rows, under a null fingerprint.
+    frequent = sampled.rollup("fingerprint").count().where(F.col("count") >= HOT_KEY_ROWS * fraction)
+    sightings = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    per_task = sightings.pop(None, 0) / shuffle_partitions(table.sparkSession)
+    hot = [key for key, count in sightings.items() if count >= HOT_SHARE_OF_TASK * per_task]
+    return fingerprint.isin(hot) if hot else None
 
 
 def stable_salt(table: DataFrame) -> Column:
@@ -51,7 +52,7 @@ def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join in which the hot keys of ``many`` are spread over many tasks."""
-    salts = min(MAX_SALTS, int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = min(MAX_SALTS, shuffle_partitions(many.sparkSession))
     spread = many.withColumn(_SALT, F.when(is_hot, F.pmod(stable_salt(many), salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -49,6 +49,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

@@ -52,4 +52,5 @@ def as_if_large(settings, monkeypatch):
         }
     )
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+    monkeypatch.setattr(skew, "HOT_SHARE_OF_TASK", 0)
     monkeypatch.setattr(bounded, "SMALL_ROWS", 1)

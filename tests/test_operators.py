@@ -13,7 +13,7 @@ from carbonpanel.operators.measures import sum_measures, with_energy_percent, wi
 from carbonpanel.operators.ordering import Scan, number_rows, sort_across_tasks
 from carbonpanel.operators.pivot import Rule, pivot_metrics
 from carbonpanel.operators.quality import KeyCheckError, check_keys, require_keys
-from carbonpanel.operators.skew import skew_join
+from carbonpanel.operators.skew import hot_key_test, skew_join
 from carbonpanel.operators.years import year_range
 from tests.support import NAN, assert_close, largest_partition_share, rows_of
 
@@ -98,6 +98,12 @@ def test_key_checks_count_null_rows_and_repeated_keys(sides):
         require_keys(table, "the table")
 
 
+def test_a_key_is_hot_only_if_it_would_weigh_on_a_task(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 50 AS even", "IF(id % 3 = 0, NULL, id % 50) AS skewed")
+    assert hot_key_test(rows, ["even"]) is None
+    assert rows_of(rows.where(hot_key_test(rows, ["skewed"])).select("skewed").distinct()) == [(None,)]
+
+
 def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     copies = spark.range(0, 6000, numPartitions=24).selectExpr("IF(id % 10 = 0, id, 7) AS key")
     joined = skew_join(copies, spark.range(6000).selectExpr("id AS key", "id + 1 AS partner"), ["key"])
