@@ -24,11 +24,13 @@ COUNTRIES_PER_REQUEST = 20
 
 _DOWNLOAD = ("run_id", "year", "request_key")
 
-# In a block, bit n of `seen` stands for page `skipped + n + 1`; `place` counts a download's blocks.
+# A block covers the 64 pages after its `skipped` ones: bit n of `seen` stands for page `skipped + n + 1`.
+# `place` numbers the blocks that a download has. Bits beyond the last expected page do not count.
 _EXPECTED_PAGES_IN_BLOCK = """
     CASE WHEN pages_expected - skipped >= 64 THEN bit_count(seen)
          WHEN pages_expected > skipped THEN bit_count(seen & ~shiftleft(-1L, int(pages_expected - skipped)))
     END"""
+# Either a whole block is missing before this one, or the gap follows this block's trailing run of ones.
 _PAGES_BEFORE_A_GAP = """
     CASE WHEN skipped > 64L * (place - 1) THEN 64L * (place - 1)
          WHEN seen != -1 THEN skipped + length(substring_index(bin(seen), '0', -1))

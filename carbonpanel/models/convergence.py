@@ -4,7 +4,7 @@ A group converges if the relative spread of its members' paths shrinks fast enou
 procedure tries countries one at a time, which does not scale. But the test needs only three sums per
 year, and sums add up. So Spark ranks the countries by where their paths end, cuts them into a fixed
 number of bands and sums each band; clubs are then put together from bands. With no more countries
-than bands, each band is one country and this is the published procedure.
+than bands, each band is one country.
 """
 
 from typing import NamedTuple

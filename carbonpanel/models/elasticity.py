@@ -28,7 +28,7 @@ TOLERANCE = 1e-11
 
 # Blends of Newton's step (0), which is exact once the outliers are known, and the step of iteratively
 # reweighted least squares (1), which is slow but always lowers the loss. A pass tries them all.
-_DAMPINGS = (0.0, 0.002, 0.05, 1.0)
+_DAMPINGS = (0.0, 0.0001, 0.003, 0.03, 0.2, 1.0)
 
 
 def log_panel(feeds: Feeds) -> DataFrame:

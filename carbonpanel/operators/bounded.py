@@ -1,4 +1,4 @@
-"""The only ways in which rows leave the cluster or are broadcast: behind a check of their size."""
+"""Small tables: fetching them behind a check of their size, and making them from a few values."""
 
 from collections.abc import Iterable, Sequence
 

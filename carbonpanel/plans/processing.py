@@ -81,7 +81,7 @@ def store_emissions_as_sent(files: CsvFiles, root: str) -> YearTable:
 
 
 def report_refused(files: CsvFiles, folder: str) -> DataFrame:
-    """Store which of the files have a problem, what it is, and the measures that they lack."""
+    """Store why each of these files was refused, and the measures that it lacks."""
     return write_table(files.problems(), folder, single_file=files.small)
 
 
@@ -90,11 +90,12 @@ def _name_file_columns(rows: DataFrame) -> DataFrame:
 
 
 def _process(
-    files: CsvFiles, store: Callable[[CsvFiles, str], YearTable], refused: str, output: str, folder: str
+    store: Callable[[CsvFiles, str], YearTable], files: CsvFiles, output: str, dataset: str, refused: CsvFiles
 ) -> DataFrame:
+    """Store a data set and, beside it, the report on the refused files. Returns the stored rows."""
     actions = [
-        partial(store, files, f"{output}/{folder}"),
-        partial(report_refused, files.where(refused), f"{output}/refused_{folder}"),
+        partial(store, files, f"{output}/{dataset}"),
+        partial(report_refused, refused, f"{output}/refused_{dataset}"),
     ]
     return concurrently(files.spark, actions)[0].read()
 
@@ -109,7 +110,8 @@ def process_indicators(
     """
     files = read_yearly_files(spark, data_dir, years).of_source(INDICATORS)
     output = output_folder(spark, output, "process_indicators")
-    return _process(files, store_indicators, "NOT readable", output, INDICATORS).select(*KEYS, *INDICATOR_FIGURES)
+    stored = _process(store_indicators, files, output, INDICATORS, files.refused())
+    return stored.select(*KEYS, *INDICATOR_FIGURES)
 
 
 def process_emissions(
@@ -121,7 +123,7 @@ def process_emissions(
     """
     files = read_yearly_files(spark, data_dir, years).of_source(EMISSIONS)
     output = output_folder(spark, output, "process_emissions")
-    return _process(files, store_emissions, "problem IS NOT NULL", output, EMISSIONS)
+    return _process(store_emissions, files, output, EMISSIONS, files.refused())
 
 
 def process_indicators_own_year(
@@ -130,7 +132,7 @@ def process_indicators_own_year(
     """Store the current indicator files with the years that their rows state, and return the stored rows."""
     files = read_yearly_files(spark, data_dir, years).of_source(INDICATORS)
     output = output_folder(spark, output, "process_indicators_own_year")
-    stored = _process(files, store_indicators_as_sent, "NOT readable", output, f"{INDICATORS}_as_sent")
+    stored = _process(store_indicators_as_sent, files, output, f"{INDICATORS}_as_sent", files.unreadable())
     return stored.select("file_year", *KEYS, *INDICATOR_FIGURES)
 
 
@@ -143,6 +145,6 @@ def process_emissions_all_measures(
     """
     files = read_yearly_files(spark, data_dir, years).of_source(EMISSIONS)
     output = output_folder(spark, output, "process_emissions_all_measures")
-    stored = _process(files, store_emissions_as_sent, "NOT readable", output, f"{EMISSIONS}_as_sent")
+    stored = _process(store_emissions_as_sent, files, output, f"{EMISSIONS}_as_sent", files.unreadable())
     labels = {_SET_ASIDE.get(name, name): name for name in files.readable().measure_columns()}
     return melt(stored, ["path", *KEYS], labels, "measure", "amount").where(F.col("amount").isNotNull())

@@ -64,4 +64,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
     # A plain path would have to be a folder, while a glob pattern may also match a single file.
     pattern = table_path(literal_path(data_dir), f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+    # By default Spark ignores a new file whose date is a week behind the others, but no file is too late.
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

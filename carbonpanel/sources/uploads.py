@@ -122,10 +122,17 @@ class CsvFiles:
         """The readable files, without the emission files that lack one of the measures."""
         return self.where("problem IS NULL")
 
+    def unreadable(self) -> "CsvFiles":
+        """The files that no job can read."""
+        return self.where("NOT readable")
+
+    def refused(self) -> "CsvFiles":
+        """The files that are not accepted."""
+        return self.where("problem IS NOT NULL")
+
     def problems(self) -> DataFrame:
-        """The files that are not accepted, with the reason and the measures that they lack."""
-        flawed = self.catalogue.where("problem IS NOT NULL")
-        return flawed.select("upload_id", "source", "path", "file_year", "problem", "missing_measures")
+        """Each file's problem and the measures that it lacks."""
+        return self.catalogue.select("upload_id", "source", "path", "file_year", "problem", "missing_measures")
 
     def years(self) -> list[int]:
         """The file years, in rising order."""

@@ -89,7 +89,7 @@ def stream_reuploaded_files(
     upload was empty or refused. An upload older than the one that a path has changes nothing.
     """
     run = StreamRun.of(spark, data_dir, output, "emission_files", interval)
-    current = KeyedTable(spark, f"{run.folder}/current_files", ["path"], StructType.fromDDL(_CURRENT_FILES))
+    current = _current_files(spark, run.folder)
 
     def land(uploads: DataFrame, batch: int) -> None:
         if batch <= current.last_batch():
@@ -103,12 +103,21 @@ def stream_reuploaded_files(
             spark,
             [
                 partial(append_batch, sum_measures(rows, keys=["path", *KEYS]), batch, f"{run.folder}/sums"),
-                partial(append_batch, emission_files.problems(), batch, f"{run.folder}/refused_files"),
+                partial(append_batch, emission_files.refused().problems(), batch, f"{run.folder}/refused_files"),
             ],
         )
         current.commit(files.current().catalogue.select("path", "upload_id", F.lit(batch).alias("landed_in")), batch)
 
     run.each_batch(run.read("csv_uploads"), land)
-    sums = read_back(spark, f"{run.folder}/sums", _FILE_SUMS)
-    pointers = current.read().withColumnRenamed("landed_in", BATCH)
+    return read_emission_files(spark, run.folder)
+
+
+def read_emission_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :func:`stream_reuploaded_files` keeps in ``<output>/emission_files``."""
+    sums = read_back(spark, f"{folder}/sums", _FILE_SUMS)
+    pointers = _current_files(spark, folder).read().withColumnRenamed("landed_in", BATCH)
     return lookup_join(sums, pointers, ["path", BATCH]).select("path", "country", "upload_id", "year", *MEASURES)
+
+
+def _current_files(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/current_files", ["path"], StructType.fromDDL(_CURRENT_FILES))

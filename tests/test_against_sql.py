@@ -20,8 +20,10 @@ WITH_LARGE_ROUTES = (
     "emissions_by_income_decile",
     "export_sorted_panel",
     "fit_emission_income_curve",
+    "incomplete_indicator_pages",
     "indicator_correlations",
     "indicator_revision_history",
+    "plan_emission_refetch",
     "similar_countries",
     "stream_reuploaded_files",
 )

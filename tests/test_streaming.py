@@ -1,15 +1,19 @@
 """Each stream must end at its SQL's result, however its input is batched and wherever it was stopped."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 
 from carbonpanel.crosscheck import duckdb_sql
+from carbonpanel.sinks.keyed import KeyedTable
 from carbonpanel.sources.tables import SCHEMAS
 from carbonpanel.streaming import aggregates, landing
 from tests.awkward import write_awkward_tables
-from tests.support import add_rows, assert_same_rows, expected_rows, observation, response, rows_of, uploads
+from tests.support import add_rows, assert_same_rows, expected_rows, observation, report, response, rows_of, uploads
 
 STREAMS = [
     aggregates.stream_combined_panel,
@@ -65,6 +69,36 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tmp_path, deliveries,
     assert_same_rows(job(spark, data_dir, output).toArrow(), expected_rows(duckdb_sql(job), data_dir))
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "data", emission_rows=[report("AAA", 2020, 1.0)])
+    aggregates.stream_emission_totals(spark, data_dir, str(tmp_path))
+    add_rows(tmp_path / "data", emission_rows=[report("AAA", 2020, 2.0)])
+    os.utime(f"{data_dir}/emission_rows.parquet/1.parquet", (1e9, 1e9))
+    assert rows_of(aggregates.stream_emission_totals(spark, data_dir, str(tmp_path)), "n_rows", "total") == [(2, 3)]
+
+
+def test_with_an_interval_a_stream_keeps_following_its_input(spark, tmp_path):
+    data_dir = add_rows(tmp_path / "data")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(aggregates.stream_emission_totals, spark, data_dir, str(tmp_path), "100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for n_files in (1, 2):
+                # The file is written elsewhere first, so that the stream never sees half of it.
+                written = add_rows(tmp_path / f"delivery{n_files}", emission_rows=[report("AAA", 2020, 5.0)])
+                os.link(f"{written}/emission_rows.parquet/0.parquet", f"{data_dir}/emission_rows.parquet/{n_files}")
+                # The first wait may end on a listing that began before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                table = KeyedTable.open(spark, f"{tmp_path}/emission_totals/table")
+                assert rows_of(table.read(), "total") == [(5 * n_files,)]
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "total") == [(10,)]
+
+
 def test_an_alert_is_raised_and_withdrawn(spark, tmp_path):
     def alerts_after(*values):
         rows = [observation(seq, "AAA", 2020, "M", value) for seq, value in values]
