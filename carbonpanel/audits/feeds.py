@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonpanel.functions.names import ascii_upper
 from carbonpanel.functions.numbers import finite
 from carbonpanel.operators.clean import coerce_measures
+from carbonpanel.operators.codes import with_registered_code
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.measures import aggregate_into_rows
 from carbonpanel.operators.years import distinct_years
@@ -49,18 +49,10 @@ def unmatched_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = {"indicator_obs": feeds.indicator_obs, "emission_rows": feeds.emission_rows}
     codes = stack(rows.select(F.lit(feed).alias("feed"), "country") for feed, rows in sent.items())
     counts = codes.groupBy("country").agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in sent))
-    registered = feeds.countries.selectExpr("country AS code")
-    # An anti join would be moved below the count, where it would shuffle every row of a hot country.
-    unknown = counts.join(registered, F.expr("country = code"), "left").where("code IS NULL").drop("code")
-    unique_names = (
-        feeds.countries.groupBy("country_name")
-        .agg(F.count("*").alias("n_named"), F.min("country").alias("named_code"))
-        .where("n_named = 1")
-    )
     return (
-        unknown.join(unique_names, F.expr("country = country_name"), "left")
-        .join(registered, ascii_upper(F.trim("country")) == F.col("code"), "left")
-        .withColumn("suggested", F.coalesce("code", "named_code"))
+        with_registered_code(counts, feeds.countries)
+        .where("registered_code IS NULL OR registered_code != country")
+        .withColumnRenamed("registered_code", "suggested")
         .unpivot(["country", "suggested"], list(sent), "feed", "n_rows")
         .where("n_rows > 0")
         .select("feed", "country", "n_rows", "suggested")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.numbers import to_whole_number
 from carbonpanel.operators.clean import with_country
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.ordering import Scan
+from carbonpanel.operators.years import MAX_YEARS
 from carbonpanel.sinks.parquet import write_table
 from carbonpanel.sources.responses import (
     emission_observations,
@@ -13,6 +15,7 @@ from carbonpanel.sources.responses import (
     page_number,
     parse_responses,
     read_responses,
+    records,
     rejected,
     require_usable,
 )
@@ -149,5 +152,21 @@ def incomplete_indicator_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.where("pages_expected IS NULL OR pages_expected > pages_seen")
 
 
+def audit_response_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the indicator records whose own ``date`` is not the year that was asked for.
+
+    Extraction files every record under the year of its request, so these may have landed in the wrong one.
+    ``stated_year`` is null where the date is missing or is no year.
+    """
+    parsed = parse_responses(read_responses(spark, data_dir), further_fields=["date"])
+    return (
+        records(parsed, INDICATORS)
+        .withColumn("stated_year", to_whole_number(F.col("date"), 0, MAX_YEARS - 1))
+        .where("NOT date <=> string(year) AND NOT stated_year <=> year")
+        .groupBy("year", F.col("request_key").alias("metric"), "stated_year")
+        .agg(F.count("*").alias("n_records"), F.min("request_seq").alias("first_request_seq"))
+    )
+
+
 def _complete_requests(responses: DataFrame, source: str) -> DataFrame:
     return responses.where(f"source = '{source}' AND year IS NOT NULL AND request_key IS NOT NULL")

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,11 +19,18 @@ from carbonpanel.workspace import output_folder, scratch_folder
 log = logging.getLogger(__name__)
 
 _FIGURES = "country string, year int, metric string, value double, seq bigint, fetched_at timestamp, n_writes int"
-_OFFERED = ("value", "seq", "fetched_at")
 
 # Counting days from the epoch keeps the session's time zone out of it.
 _UTC_QUARTER = "trunc(date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400))), 'quarter') AS quarter"
 
+# The stored rows, which have no quarter, get no outcome.
+_OUTCOME = """
+    CASE WHEN quarter IS NULL THEN NULL
+         WHEN held_seq IS NULL THEN 'inserted'
+         WHEN seq > held_seq THEN 'updated'
+         ELSE 'ignored'
+    END"""
+
 
 class MergeCounts(NamedTuple):
     """What became of the keys that one batch offered."""
@@ -38,52 +45,63 @@ def figure_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/indicator_figures", FIGURE_KEYS, StructType.fromDDL(_FIGURES))
 
 
-def merge_batch(table: KeyedTable, offers: DataFrame) -> MergeCounts:
-    """Insert each offer whose key is new and let it replace a stored row of lower ``seq``.
+def quarterly_offers(observations: DataFrame) -> DataFrame:
+    """For each UTC ``quarter`` of ``fetched_at`` and each figure, its usable observation of highest ``seq``."""
+    figures = usable_observations(observations).groupBy(F.expr(_UTC_QUARTER), *FIGURE_KEYS)
+    return figures.agg(*(F.max_by(name, "seq").alias(name) for name in ("value", "seq", "fetched_at")))
+
+
+def judge_offers(table: KeyedTable, offers: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that each offer has when the quarters are merged in turn, and its key's ``n_writes``.
 
-    ``offers`` has one row per key. The batch takes effect whole or not at all, and merging it again
-    changes no row.
+    When its quarter comes, an offer meets the highest ``seq`` among the stored row and the earlier offers.
+    So one pass judges all quarters, and the table is read once however long the backlog is. The window
+    holds at most one offer per quarter and one stored row per batch since the last snapshot.
     """
+    stored = table.read_unmerged().select(*FIGURE_KEYS, "seq", "n_writes")
+    in_turn = Window.partitionBy(*FIGURE_KEYS).orderBy(F.asc_nulls_first("quarter"))
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Every write raises a key's `seq` and `n_writes`, so the greatest stored ones are the current ones.
-    stored = table.read_unmerged().selectExpr(*FIGURE_KEYS, "seq AS stored_seq", "n_writes")
-    merged = (F.max(name).alias(name) for name in (*_OFFERED, "stored_seq", "n_writes"))
-    offered = stack([offers, stored]).groupBy(*FIGURE_KEYS).agg(*merged).where("seq IS NOT NULL")
-    outcome = Observation()
-    counted = offered.observe(
-        outcome,
-        F.expr("count_if(stored_seq IS NULL) AS inserted"),
-        F.expr("count_if(seq > stored_seq) AS updated"),
-        F.expr("count_if(seq <= stored_seq) AS ignored"),
+    stored_writes = F.zeroifnull(F.max("n_writes").over(so_far))
+    new_writes = F.count_if(F.col("outcome") != "ignored").over(so_far)
+    return (
+        stack([offers, stored])
+        .withColumn("held_seq", F.max("seq").over(before))
+        .withColumn("outcome", F.expr(_OUTCOME))
+        .withColumn("n_writes", (stored_writes + new_writes).cast("int"))
+        .where("quarter IS NOT NULL")
+        .drop("held_seq")
     )
-    changes = counted.where("stored_seq IS NULL OR seq > stored_seq").drop("stored_seq")
-    table.commit(changes.withColumn("n_writes", F.expr("coalesce(n_writes, 0) + 1")), table.last_batch() + 1)
-    return MergeCounts(**outcome.get)
 
 
 def merge_by_quarter(table: KeyedTable, observations: DataFrame) -> dict[str, MergeCounts]:
     """Merge the usable observations in batches by the quarter of ``fetched_at``, oldest first.
 
-    The feed is read once: each quarter's offers are staged in a folder of their own. Returns the
-    counts of each batch under its quarter's first day.
+    An offer is inserted if its key is new and replaces a stored row of lower ``seq``. Each batch takes
+    effect whole or not at all, and merging it again changes no row. Returns the counts of each batch
+    under its quarter's first day.
     """
     spark = observations.sparkSession
-    offers = (
-        usable_observations(observations)
-        .selectExpr("*", _UTC_QUARTER)
-        .groupBy("quarter", *FIGURE_KEYS)
-        .agg(*(F.max_by(name, "seq").alias(name) for name in _OFFERED))
-    )
+    judged = judge_offers(table, quarterly_offers(observations))
     staging = scratch_folder(spark, "quarterly_offers")
-    offers.write.partitionBy("quarter").parquet(staging)
+    judged.write.partitionBy("quarter").parquet(staging)
 
     report = {}
     for batch in Storage(spark).children(staging):
         quarter = batch.name.removeprefix("quarter=")
-        report[quarter] = merge_batch(table, read_back(spark, batch.path, offers.drop("quarter").schema))
+        report[quarter] = _commit(table, read_back(spark, batch.path, judged.drop("quarter").schema))
         log.info("merged the quarter from %s: %s", quarter, report[quarter])
     return report
 
 
+def _commit(table: KeyedTable, judged: DataFrame) -> MergeCounts:
+    outcome, counts = F.col("outcome"), Observation()
+    counted = judged.observe(counts, *(F.count_if(outcome == name).alias(name) for name in MergeCounts._fields))
+    table.commit(counted.where(outcome != "ignored").drop("outcome"), table.last_batch() + 1)
+    return MergeCounts(**counts.get)
+
+
 def upsert_indicator_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the observation feed into the stored figures quarter by quarter, and return the table.
 

@@ -49,6 +49,29 @@ def indicator_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return figure_versions(usable_observations(read_table(spark, data_dir, "indicator_obs")))
 
 
+def indicator_revision_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year, how far and in which direction first releases were revised, to judge new ones by.
+
+    A revision is the latest value minus the first, in percent of the mean of their sizes; the two means are
+    over the revised figures. ``bias_score`` is the sign test's z: beyond about 2 in size, first releases
+    lean one way.
+    """
+    releases = (
+        usable_observations(read_table(spark, data_dir, "indicator_obs"))
+        .groupBy(*FIGURE_KEYS)
+        .agg(F.min_by("value", "seq").alias("earliest"), F.max_by("value", "seq").alias("latest"))
+        .withColumn("revision", F.expr("try_divide(200 * nullif(latest - earliest, 0), abs(latest) + abs(earliest))"))
+    )
+    return releases.groupBy("metric", "year").agg(
+        F.expr("count(*) AS n_figures"),
+        F.expr("count_if(latest > earliest) AS n_raised"),
+        F.expr("count_if(latest < earliest) AS n_lowered"),
+        F.expr("avg(revision) AS mean_revision_percent"),
+        F.expr("avg(abs(revision)) AS mean_size_percent"),
+        F.expr("try_divide(sum(signum(revision)), sqrt(count(revision))) AS bias_score"),
+    )
+
+
 def fill_indicator_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator series from its first to its last known year, with the gaps filled linearly.
 

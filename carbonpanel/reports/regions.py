@@ -3,12 +3,12 @@
 The register is joined after the feeds are reduced to country-years, so no country is hot in the join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.measures import aggregate_into_rows, sum_measures, with_energy_percent
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds
-from carbonpanel.vocabulary import MEASURES, POPULATION, UNKNOWN
+from carbonpanel.vocabulary import KEYS, MEASURES, POPULATION, UNKNOWN
 
 
 def region_income_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,33 @@ def weighted_regional_indicators(spark: SparkSession, data_dir: str) -> DataFram
         if code != POPULATION
     )
     return aggregate_into_rows(countries, ["region", "year"], averages).where("n_countries > 0")
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in emissions, split into real change and countries that start or stop reporting.
+
+    A year's ``total`` is that of the year before, plus ``continuing_change`` and ``joined_total``, minus
+    ``left_total``. ``growth_percent`` compares only the countries that have a total in both years. Years in
+    which no country at all has one are left out.
+    """
+    feeds = Feeds.read(spark, data_dir)
+    # Each total stands in its own year, and as the previous one in the next.
+    roles = "stack(2, year, total, NULL, year + 1, NULL, total) AS (year, now, previous)"
+    placed = feeds.yearly().join(feeds.regions(), "country", "left").fillna(UNKNOWN, ["region"])
+    pairs = (
+        placed.selectExpr("region", "country", roles)
+        .groupBy("region", *KEYS)
+        .agg(F.max("now").alias("now"), F.max("previous").alias("previous"))
+    )
+    regions = pairs.groupBy("region", "year").agg(
+        F.expr("count(now, previous) AS n_continuing"),
+        F.expr("count_if(previous IS NULL) AS n_joined"),
+        F.expr("count_if(now IS NULL) AS n_left"),
+        F.expr("zeroifnull(sum(now)) AS total"),
+        F.expr("zeroifnull(sum(now - previous)) AS continuing_change"),
+        F.expr("sum(IF(previous IS NULL, now, 0)) AS joined_total"),
+        F.expr("sum(IF(now IS NULL, previous, 0)) AS left_total"),
+        F.expr("try_divide(sum(now - previous), abs(sum(IF(now IS NULL, 0, previous)))) * 100 AS growth_percent"),
+    )
+    n_reporting = F.sum(F.expr("n_continuing + n_joined")).over(Window.partitionBy("year"))
+    return regions.withColumn("n_reporting", n_reporting).where("n_reporting > 0").drop("n_reporting")

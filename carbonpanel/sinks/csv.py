@@ -23,6 +23,9 @@ from carbonpanel.workspace import concurrently, materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 CSV_FILE = "csv_file"
+# Up to this many rows, one task sorts and writes a layout's files sooner than a shuffle could be set up.
+UNSHUFFLED_ROWS = 20_000
+
 _LAYOUT_NUMBERS = f"{CSV_FILE} string, layout int"
 
 # Minimal quoting: only cells that need it are quoted, quotes are doubled and spaces are kept.
@@ -69,8 +72,13 @@ def write_csv_files(
     for name in sorted(counts):
         names[layouts if isinstance(layouts, Layout) else layouts[name]].append(name)
 
-    writes = (partial(_write_isolating_faults, groups[each], root, each, names[each], order_by) for each in names)
-    failures = {name: error for faults in concurrently(spark, writes) for name, error in faults.items()}
+    def write_layout(layout: Layout) -> dict[str, Exception]:
+        is_small = sum(counts[name] for name in names[layout]) <= UNSHUFFLED_ROWS
+        own_rows = groups[layout].coalesce(1) if is_small else groups[layout]
+        return _write_isolating_faults(own_rows, root, layout, names[layout], order_by)
+
+    outcomes = concurrently(spark, (partial(write_layout, layout) for layout in names))
+    failures = {name: error for faults in outcomes for name, error in faults.items()}
     for name in sorted(counts.keys() - failures.keys()):
         log.info("wrote %d rows to %s in %s", counts[name], name, root)
     if failures:

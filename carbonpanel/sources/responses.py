@@ -4,6 +4,8 @@
 rejects, the observations or the listed countries.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "api_responses")
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, further_fields: Sequence[str] = ()) -> DataFrame:
     """Add to each response what its body holds. Columns that are not used are never computed.
 
     * ``reason``: why the response cannot be used; null if it can.
-    * ``<source>_records``: its record list, in the column of its own source.
+    * ``<source>_records``: its record list, in the column of its own source, with any ``further_fields`` as text.
     * ``page`` and ``pages``: the paging of an indicator response, as text.
     """
     has_list = " ".join(
@@ -70,8 +72,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
              WHEN NOT {_WHOLE_JSON} THEN 'bad_json'
              WHEN NOT CASE source {has_list} END THEN 'no_record_list'
         END AS reason"""
+    further = "".join(f", {name} string" for name in further_fields)
     records = (
-        f"IF(source = '{source}', try_variant_get(document, '$[0]{path}', 'array<struct<{fields}>>'), NULL)"
+        f"IF(source = '{source}', try_variant_get(document, '$[0]{path}', 'array<struct<{fields}{further}>>'), NULL)"
         f" AS {source}_records"
         for source, (path, fields) in RECORD_LISTS.items()
     )

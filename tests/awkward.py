@@ -169,4 +169,5 @@ def _observations(rng: random.Random) -> list[tuple]:
 def _reports(rng: random.Random) -> list[tuple]:
     rows = [(_country(rng), rng.choice(YEARS), *(_double(rng) for _ in range(7)), _moment(rng)) for _ in range(300)]
     steady = [("FLAT", year, None, None, None, None, None, 4.0 + (year == 2021), 0.0, MOMENT) for year in YEARS]
-    return [*rows, *rng.choices(rows, k=40), *steady, ("AAA", 2030, *[NAN] * 7, MOMENT)]
+    stepped = [("STEP", year, *[None] * 5, 2.0 if year < 2022 else 8.0, 0.0, MOMENT) for year in range(2019, 2025)]
+    return [*rows, *rng.choices(rows, k=40), *steady, *stepped, ("AAA", 2030, *[NAN] * 7, MOMENT)]

@@ -2,6 +2,7 @@ import pytest
 
 from carbonpanel.operators import bounded, skew
 from carbonpanel.session import build_session
+from carbonpanel.sinks import csv
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -54,3 +55,4 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(skew, "HOT_SHARE_OF_TASK", 0)
     monkeypatch.setattr(bounded, "SMALL_ROWS", 1)
+    monkeypatch.setattr(csv, "UNSHUFFLED_ROWS", 1)

@@ -19,11 +19,14 @@ WITH_LARGE_ROUTES = (
     "emission_inequality",
     "emissions_by_income_decile",
     "export_sorted_panel",
+    "extract_emissions_first",
     "fit_emission_income_curve",
     "incomplete_indicator_pages",
     "indicator_correlations",
     "indicator_revision_history",
     "plan_emission_refetch",
+    "reload_skipping_empty_files",
+    "repair_emission_sums",
     "similar_countries",
     "stream_reuploaded_files",
 )

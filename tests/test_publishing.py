@@ -16,6 +16,7 @@ from carbonpanel.plans.raw_area import reload_skipping_empty_files
 from carbonpanel.plans.revisions import figure_table, merge_by_quarter
 from carbonpanel.plans.serving import cluster_panel_layout, export_sorted_panel, select_year_range, transform_year
 from carbonpanel.sinks.catalog import Warehouse
+from carbonpanel.sinks.keyed import KeyedTable
 from carbonpanel.sinks.ledger import Ledger
 from carbonpanel.sources.tables import read_table
 from carbonpanel.sources.uploads import read_uploads
@@ -194,6 +195,25 @@ def test_quarters_are_merged_in_turn_and_merging_again_changes_nothing(spark, da
     assert rows_of(table.read(), "country", "value", "seq", "n_writes") == [("AAA", 2, 7, 2), ("BBB", 1, 6, 1)]
 
 
+def test_a_merge_that_stops_keeps_whole_quarters_and_can_be_run_again(spark, data, out, monkeypatch):
+    arrivals = [(1, "AAA", 1), (3, "AAA", 4), (2, "AAA", 7), (4, "BBB", 7), (5, "AAA", 10)]
+    rows = [observation(seq, code, 2020, "M", 1.0, datetime(2024, at, 1, tzinfo=UTC)) for seq, code, at in arrivals]
+    table, feed = figure_table(spark, str(out)), read_table(spark, add_rows(data, indicator_obs=rows), "indicator_obs")
+    commit = KeyedTable.commit
+
+    def stop_at_the_third(self, changes, batch):
+        if batch == 2:
+            raise InterruptedError
+        commit(self, changes, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "commit", stop_at_the_third)
+        merge_by_quarter(table, feed)
+    assert rows_of(table.read(), "country", "seq", "n_writes") == [("AAA", 3, 2)]
+    assert list(merge_by_quarter(table, feed).values()) == [(0, 0, 1), (0, 0, 1), (1, 0, 1), (0, 1, 0)]
+    assert rows_of(table.read(), "country", "seq", "n_writes") == [("AAA", 5, 3), ("BBB", 4, 1)]
+
+
 def test_a_model_replaces_its_year_and_is_tested(spark, data, out):
     keys = [("AAA", 2024), ("AAA", 2025)]
     observations = [observation(seq, *key, "SP.POP.TOTL", 1.0) for seq, key in enumerate(keys)]

@@ -36,10 +36,13 @@ def data_dir(settings, tmp_path):
         ("emission_intensity", 2),
         ("emission_outliers", 2),
         ("emission_peaks", 2),
+        ("emission_series_breaks", 2),
         ("emission_trend_slopes", 2),
         ("emission_yearly_change", 2),
         ("fill_indicator_gaps", 2),
         ("incomplete_indicator_pages", 2),
+        ("indicator_revision_bias", 2),
+        ("like_for_like_growth", 5),
         ("list_emission_countries", 0),
         ("panel_as_of", 2),
         ("reconcile_co2_estimates", 2),

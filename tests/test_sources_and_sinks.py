@@ -140,6 +140,14 @@ def test_csv_files_have_their_own_headers_and_minimal_quoting(spark, tmp_path):
     assert csv_text(tmp_path, "a_2021.csv") == '"country"\n""\n'
 
 
+def test_a_large_csv_file_is_written_by_many_tasks_and_its_parts_are_in_order(spark, as_if_large, tmp_path):
+    rows = spark.range(700).repartition(3).withColumn("csv_file", F.lit("a_2020.csv"))
+    write_csv_files(rows, str(tmp_path), Layout(("id", "twice"), ("id", "2 * id")), "id")
+    lines = csv_text(tmp_path, "a_2020.csv").splitlines()
+    assert lines.count("id,twice") == 7
+    assert [line for line in lines if line != "id,twice"] == [f"{n},{2 * n}" for n in range(700)]
+
+
 def test_a_fault_in_one_csv_file_holds_back_no_other(spark, tmp_path):
     def write(*rows):
         table = local_table(spark, rows, "csv_file string, v double")
