@@ -6,6 +6,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a year is written in the name of a delivered file, and in that of a file staged for any requested year.
+FOUR_DIGITS = "[0-9]{4}"
+ANY_INTEGER = "-?[0-9]+"
+
+# Even with each character escaped as three, a name of this length is within a file system's limit of 255.
+_LONGEST_FILE_NAME = 80
+
 
 def quoted(name: str) -> str:
     """``name`` as an SQL identifier, so that its dots and spaces have no meaning."""
@@ -30,11 +37,18 @@ def normalised_name(heading: Column) -> Column:
     return F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(name))
 
 
-def file_year(path: Column) -> Column:
+def file_year(path: Column, year_pattern: str = FOUR_DIGITS) -> Column:
     """The year that ends a file's name, as in ``raw/emissions_2020.csv.gz``; null if there is none."""
     stem = F.substring_index(F.substring_index(path, "/", -1), ".", 1)
     ending = F.substring_index(stem, "_", -1)
-    return F.when(ending.rlike(r"\A[0-9]{4}\z"), ending.cast("int"))
+    return F.when(ending.rlike(rf"\A{year_pattern}\z"), ending.try_cast("int"))
+
+
+def storable_name(path: Column) -> Column:
+    """A name for ``path`` that every file system takes: itself if short and ASCII, else its hash and its end."""
+    ending = F.right(F.regexp_replace(path, "[^A-Za-z0-9._-]", "_"), F.lit(_LONGEST_FILE_NAME))
+    is_storable = path.rlike(rf"\A[ -~]{{1,{_LONGEST_FILE_NAME}}}\z")
+    return F.when(is_storable, path).otherwise(F.concat_ws("_", F.sha2(path, 256), ending))
 
 
 def ascii_upper(text: Column) -> Column:

@@ -65,7 +65,9 @@ def join_outer(
     return joined.select(f"{quoted(_KEY)}.*", "*").drop(_KEY)
 
 
-def combine_outer(indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEYS) -> Combination:
+def combine_outer(
+    indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEYS, unique_keys: bool = False
+) -> Combination:
     """:func:`join_outer` of two stored tables, or one of them unchanged if the other has no rows."""
     no_indicators, no_emissions = concurrently(indicators.sparkSession, [indicators.isEmpty, emissions.isEmpty])
     if no_indicators and no_emissions:
@@ -76,7 +78,7 @@ def combine_outer(indicators: DataFrame, emissions: DataFrame, keys: Sequence[st
         return Combination(emissions, {}, {name: name for name in emissions.columns})
     left, right = tell_apart(indicators, emissions, keys)
     names = dict(zip(indicators.columns, left.columns)), dict(zip(emissions.columns, right.columns))
-    return Combination(join_outer(left, right, keys), *names)
+    return Combination(join_outer(left, right, keys, unique_keys), *names)
 
 
 def _pack_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

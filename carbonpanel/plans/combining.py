@@ -128,7 +128,7 @@ def outer_join_null_keys(spark: SparkSession, data_dir: str, output: str | None
         feeds.emission_rows.groupBy(*KEYS).agg(*finite_sums(["total"]), last_fetch),
     ]
     sides = concurrently(spark, (partial(materialize, summary) for summary in summaries))
-    joined, indicator_names, emission_names = combine_outer(*sides)
+    joined, indicator_names, emission_names = combine_outer(*sides, unique_keys=True)
     return write_table(joined, f"{output_folder(spark, output, 'outer_join_null_keys')}/joined_feeds").selectExpr(
         *KEYS,
         _brought(indicator_names, "sp_pop_totl"),

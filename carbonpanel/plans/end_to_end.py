@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonpanel.functions.names import ANY_INTEGER
 from carbonpanel.operators.quality import require_keys
 from carbonpanel.operators.years import Years, select_years, year_range
 from carbonpanel.plans.combining import COMBINED
@@ -37,7 +38,7 @@ def extract_stage(responses: DataFrame, warehouse: Warehouse, years: Years) -> N
 def process_stage(warehouse: Warehouse, years: Years) -> None:
     """Turn the staged files into Parquet by year."""
     folders = {source: warehouse.folder(f"{RAW}/{source}") for source in _FIGURES}
-    store_sources(read_csv_folders(warehouse.spark, folders, years), warehouse.root)
+    store_sources(read_csv_folders(warehouse.spark, folders, years, ANY_INTEGER), warehouse.root)
 
 
 def publish_stage(warehouse: Warehouse, years: Years) -> None:

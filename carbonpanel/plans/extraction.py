@@ -19,8 +19,9 @@ from carbonpanel.operators.combine import stack
 from carbonpanel.operators.pivot import Rule, metrics_by_year, pivot_metrics
 from carbonpanel.operators.years import Years, distinct_years, select_years, year_list, year_range
 from carbonpanel.sinks.csv import CSV_FILE, Layout, write_csv_files
-from carbonpanel.sinks.parquet import read_back, regroup_for_writing, replacing_partitions
+from carbonpanel.sinks.parquet import clear_years, read_back, regroup_for_writing, replacing_partitions
 from carbonpanel.sources.csv_folder import scan_cells
+from carbonpanel.sources.parquet import stored_years
 from carbonpanel.sources.responses import (
     emission_observations,
     indicator_observations,
@@ -129,7 +130,12 @@ def extract(responses: DataFrame, recipe: Recipe, output: str, years: Years = No
 
 
 def _store_rejects(parsed: DataFrame, folder: str) -> None:
-    replacing_partitions(regroup_for_writing(rejected(parsed).drop("source"), "year"), "year").parquet(folder)
+    """Replace the rejects of the years that ``parsed`` has, also of those that no longer have any."""
+    rejects = rejected(parsed).drop("source")
+    earlier = set(stored_years(parsed.sparkSession, folder))
+    replacing_partitions(regroup_for_writing(rejects, "year"), "year").parquet(folder)
+    if earlier and (mended := earlier.intersection(distinct_years(parsed)).difference(distinct_years(rejects))):
+        clear_years(parsed.sparkSession, folder, mended, rejects.schema)
 
 
 def _write_files(observations: DataFrame, recipe: Recipe, folder: str) -> Extracted:

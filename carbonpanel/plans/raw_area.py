@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.cells import cell_at
+from carbonpanel.functions.names import storable_name
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
 from carbonpanel.operators.skew import lookup_join
 from carbonpanel.sinks.csv import CSV_FILE, Layout, write_csv_files
@@ -23,7 +24,8 @@ def land_uploads(files: CsvFiles, output: str) -> CsvFiles:
     """
     filled = files.readable().data_lines().select("upload_id").distinct().withColumn("has_rows", F.lit(True))
     last_filled = F.max(F.expr("IF(has_rows, upload_id, NULL)")).over(Window.partitionBy("path"))
-    catalogue = files.catalogue.join(filled, "upload_id", "left").withColumn("kept_id", last_filled)
+    details = {"kept_id": last_filled, CSV_FILE: storable_name(F.col("path"))}
+    catalogue = files.catalogue.join(filled, "upload_id", "left").withColumns(details)
     files = CsvFiles.catalogued(catalogue, files.lines)
     kept = files.where("upload_id = kept_id")
     skipped = files.catalogue.where("has_rows IS NULL").selectExpr(
@@ -31,10 +33,10 @@ def land_uploads(files: CsvFiles, output: str) -> CsvFiles:
     )
 
     layouts = {
-        path: Layout(tuple(headings), tuple(f"get(cells, {place})" for place in range(len(headings))))
-        for path, headings in collect_at_most(kept.catalogue.select("path", "headings"), MAX_FILES, "files")
+        name: Layout(tuple(headings), tuple(f"get(cells, {place})" for place in range(len(headings))))
+        for name, headings in collect_at_most(kept.catalogue.select(CSV_FILE, "headings"), MAX_FILES, "files")
     }
-    rows = kept.data_rows(F.col("path").alias(CSV_FILE)).select(CSV_FILE, "line_id", "cells")
+    rows = kept.data_rows(CSV_FILE).select(CSV_FILE, "line_id", "cells")
     concurrently(
         files.spark,
         [
@@ -52,12 +54,12 @@ def reload_skipping_empty_files(spark: SparkSession, data_dir: str, output: str
     """
     output = output_folder(spark, output, "reload_skipping_empty_files")
     kept = land_uploads(read_uploads(spark, data_dir), output).catalogue.select(
-        "path", "upload_id", F.col("file_year").alias("year"), column_index("country").alias("country_at")
+        CSV_FILE, "path", "upload_id", F.col("file_year").alias("year"), column_index("country").alias("country_at")
     )
     last_place = kept.agg(F.max("country_at")).first()[0]
     if last_place is None:
         return local_table(spark, [], "path string, country string, upload_id bigint, year int, n_rows bigint")
     stored = scan_cells(spark, [f"{output}/uploads"], last_place + 1, multi_line=True, partitions=[CSV_FILE])
-    rows = lookup_join(stored.selectExpr(f"{CSV_FILE} AS path", "cells"), kept, ["path"])
+    rows = lookup_join(stored.select(CSV_FILE, "cells"), kept, [CSV_FILE])
     country = cell_at("cells", "country_at").alias("country")
     return rows.groupBy("path", country, "upload_id", "year").agg(F.count("*").alias("n_rows"))

@@ -1,7 +1,9 @@
 -- uses: feeds
 WITH placed AS (
     SELECT year, population, total,
-           1 + floor(10 * coalesce(sum(population) OVER poorer, 0) / sum(population) OVER (PARTITION BY year)) AS decile
+           10 * coalesce(sum(population) OVER poorer, 0) / sum(population) OVER (PARTITION BY year) AS tenths_before,
+           -- Rounding can make the people before a tiny last country seem to be all of them.
+           least(10, 1 + floor(tenths_before)) AS decile
     FROM totals JOIN indicator_years USING (country, year)
     WHERE population > 0 AND income > 0
     WINDOW poorer AS (PARTITION BY year ORDER BY income, country ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -115,7 +115,9 @@ def _write_isolating_faults(
 
 def _write(rows: DataFrame, root: str, layout: Layout, names: Sequence[str], order_by: str) -> None:
     ordered = rows.where(F.col(CSV_FILE).isin(list(names))).orderBy(CSV_FILE, order_by)
-    cells = ordered.selectExpr(CSV_FILE, *layout.cells).toDF(CSV_FILE, *layout.headings)
+    # No heading may equal the column that names the file. Readers trim the space that sets it apart.
+    headings = (f"{heading} " if heading.lower() == CSV_FILE else heading for heading in layout.headings)
+    cells = ordered.selectExpr(CSV_FILE, *layout.cells).toDF(CSV_FILE, *headings)
     # A lone empty cell needs quotes, or its row would be a blank line.
     lone_cell = len(layout.cells) == 1
     replacing_partitions(cells, CSV_FILE).csv(root, quoteAll=lone_cell, **_DIALECT)

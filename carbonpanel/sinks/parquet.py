@@ -1,7 +1,7 @@
 """Parquet outputs: whole tables, and tables that are replaced a year at a time."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -119,16 +119,21 @@ def write_years(
     replacing_partitions(observed, column).parquet(root)
     filled = set(written.get["years"])
     stored = YearTable(spark, root, table.schema, sorted(filled.union(expected)), column)
-
-    def clear(folder: str) -> None:
-        local_table(spark, [], table.schema).drop(column).write.mode("overwrite").parquet(folder)
-
-    concurrently(spark, (partial(clear, stored.locations[year]) for year in expected if year not in filled))
+    clear_years(spark, root, set(expected) - filled, table.schema, column)
     for year, folder in stored.locations.items():
         log.info("wrote %d to %s", year, folder)
     return stored
 
 
+def clear_years(spark: SparkSession, root: str, years: Iterable[int], schema: StructType, column: str = "year") -> None:
+    """Replace some years of a table with no rows."""
+
+    def clear(year: int) -> None:
+        local_table(spark, [], schema).drop(column).write.mode("overwrite").parquet(f"{root}/{column}={year}")
+
+    concurrently(spark, (partial(clear, year) for year in years))
+
+
 def _refuse_other_years(table: DataFrame, column: str, years: Sequence[int]) -> DataFrame:
     allowed = f"{column} IN {sql_list(years)}"
     complaint = f"format_string('a row of {column} %s is outside the years being replaced', {column})"

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.names import FOUR_DIGITS
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.years import Years
 from carbonpanel.sources.tables import table_path
-from carbonpanel.sources.uploads import CsvFiles, read_uploads
+from carbonpanel.sources.uploads import CsvFiles, describe_uploads, read_uploads
 from carbonpanel.storage import Entry, Storage, literal_path
 from carbonpanel.vocabulary import EMISSIONS, INDICATORS
 
@@ -32,7 +33,9 @@ def read_yearly_files(spark: SparkSession, data_dir: str, years: Years = None) -
     return read_csv_folders(spark, folders, years)
 
 
-def read_csv_folders(spark: SparkSession, folders: Mapping[str, str], years: Years = None) -> CsvFiles:
+def read_csv_folders(
+    spark: SparkSession, folders: Mapping[str, str], years: Years = None, year_pattern: str = FOUR_DIGITS
+) -> CsvFiles:
     """The CSV files, such as ``emissions_2020.csv`` or ``emissions_2021.csv.gz``, in each source's folder.
 
     The path of one plain file can stand in for a folder. A file may also be a folder of that name whose
@@ -47,7 +50,8 @@ def read_csv_folders(spark: SparkSession, folders: Mapping[str, str], years: Yea
         if ".csv" in entry.name
     ]
     uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("source", "encoded_name"))
-    files = CsvFiles.of(uploads, local_table(spark, [], _NO_LINES)).of_years(years)
+    catalogue = describe_uploads(uploads, year_pattern)
+    files = CsvFiles.catalogued(catalogue, local_table(spark, [], _NO_LINES)).of_years(years)
     shapes = files.readable().catalogue.selectExpr("source", "is_folder", "path", "size(columns) AS width")
     chosen = collect_at_most(shapes, MAX_FILES, "yearly files")
 

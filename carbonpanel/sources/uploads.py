@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carbonpanel.functions.cells import cell_at, split_cells
 from carbonpanel.functions.literals import sql_list
-from carbonpanel.functions.names import file_year, normalised_name, quoted
+from carbonpanel.functions.names import FOUR_DIGITS, file_year, normalised_name, quoted
 from carbonpanel.functions.numbers import to_number, to_whole_number
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, fetch_if_small
 from carbonpanel.operators.clean import with_column_once
@@ -35,7 +35,7 @@ _PROBLEM = """
     END"""
 
 
-def describe_uploads(uploads: DataFrame) -> DataFrame:
+def describe_uploads(uploads: DataFrame, year_pattern: str = FOUR_DIGITS) -> DataFrame:
     """Add to each upload what its path and header say.
 
     ``headings`` are the header's cells as sent and ``columns`` their normalised names. An upload
@@ -47,7 +47,7 @@ def describe_uploads(uploads: DataFrame) -> DataFrame:
     return (
         uploads.select(
             "*",
-            file_year(F.col("path")).alias("file_year"),
+            file_year(F.col("path"), year_pattern).alias("file_year"),
             (F.max("upload_id").over(Window.partitionBy("path")) == F.col("upload_id")).alias("is_current"),
             F.when(F.trim(header) != "", split_cells(header)).alias("headings"),
         )

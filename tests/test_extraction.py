@@ -62,6 +62,16 @@ def test_first_values_are_written_with_all_codes_and_a_rerun_replaces_only_its_y
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejects"), "request_seq", "body") == [(2, '[{"message": []}]')]
 
 
+def test_a_rerun_clears_the_rejects_only_of_a_year_that_it_finds_mended(spark, data_dir, tmp_path):
+    def rejects_after(source_dir, **years):
+        extract_indicators_first(spark, source_dir, str(tmp_path), **years)
+        return rows_of(spark.read.parquet(f"{tmp_path}/rejects"), "request_seq")
+
+    mended = add_rows(tmp_path / "mended", api_responses=[row for row in RESPONSES if row[0] != 2])
+    assert rejects_after(data_dir) == rejects_after(mended, first_year=2021) == [(2,)]
+    assert rejects_after(mended) == []
+
+
 def test_a_strict_run_fails_before_it_writes_a_file(spark, data_dir, tmp_path):
     with pytest.raises(UnusableResponseError, match="response 2 is unusable: no_record_list"):
         extract_indicators_first(spark, data_dir, str(tmp_path), strict=True)
@@ -123,3 +133,20 @@ def test_the_daily_job_runs_on_the_files_that_an_extraction_staged(spark, data_d
     assert rows_of(panel, "country", "year", "sp_pop_totl", "total") == [("AAA", 2020, 100, 10)]
     with pytest.raises(FileNotFoundError):
         daily_refresh(spark, f"{tmp_path}/misspelt", f"{tmp_path}/warehouse", year=2020)
+
+
+def test_any_key_and_code_survive_the_way_through_csv(spark, tmp_path):
+    # Made up for the test, to clash with CSV syntax and with the files' own columns.
+    keys = ["country", "year", "csv_file", "", " ", "a,b", 'q"', "x\ny", "CO2", "co2", "`"]
+    codes = ["new\nline", "cr\rx", 'q"x', "#hash", "back\\slash", "  "]
+    body = emissions(*((code, {key: place for place, key in enumerate(keys)}) for code in codes))
+    means = extract_emissions_mean(spark, add_rows(tmp_path, api_responses=[response(1, "emissions", "AAA", body)]))
+    assert rows_of(means) == sorted((code, 2020, key, place) for code in codes for place, key in enumerate(keys))
+
+
+def test_the_whole_flow_loses_no_year_that_was_asked_for(spark, tmp_path):
+    years = [-5, 7, 2020, 20210]
+    answers = [("indicators", "SP.POP.TOTL", POPULATIONS), ("emissions", "AAA", REPORTED_TWICE)]
+    responses = [response(2 * year + n, *answer, year=year) for year in years for n, answer in enumerate(answers)]
+    panel = responses_to_published_panel(spark, add_rows(tmp_path, api_responses=responses))
+    assert rows_of(panel, "country", "year", "total") == [("AAA", year, 10) for year in years]

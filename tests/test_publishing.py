@@ -176,6 +176,13 @@ def test_an_empty_delivery_leaves_the_earlier_file_in_the_raw_area(spark, data,
     assert rows_of(spark.read.parquet(f"{out}/skipped_uploads"), "upload_id", "reason") == [(3, "no_rows")]
 
 
+def test_the_raw_area_takes_any_path_and_any_heading(spark, data, out):
+    paths = ["deep/" * 60 + "a_2020.csv", "émissions/a_2020.csv", "èmissions/a_2020.csv"]
+    files = uploads(*(("indicators", path, "country,CSV_File\nAAA,1") for path in paths))
+    stored = reload_skipping_empty_files(spark, add_rows(data, **files), str(out))
+    assert rows_of(stored, "path", "country", "n_rows") == [(path, "AAA", 1) for path in sorted(paths)]
+
+
 def test_clean_lines_are_handed_on_and_faulty_ones_stored(spark, data, out):
     files = read_uploads(spark, add_rows(data, **uploads(people(2020, "AAA,1", "", ",..,3"))))
     clean, quarantined = quarantine_lines(files, str(out))
