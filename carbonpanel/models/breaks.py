@@ -57,10 +57,12 @@ def best_steps(totals: DataFrame) -> DataFrame:
 
 
 def emission_series_breaks(spark: SparkSession, data_dir: str, limit: float = BREAK_SCORE) -> DataFrame:
-    """The countries whose emissions jumped to a new level and stayed there, so that trends across it mislead.
+    """Each country's likeliest jump to a lasting new level of emissions, across which trends would mislead.
 
     ``break_year`` is the first year on the new level and ``shift_percent`` the size of the jump, net of the
-    country's trend. A country is listed if the jump's t statistic, ``score``, exceeds ``limit`` in size.
+    country's trend. ``is_break`` says that its t statistic, ``score``, exceeds ``limit`` in size. A country
+    with too few years to judge has no row.
     """
-    steps = best_steps(Feeds.read(spark, data_dir).yearly()).where(F.abs("score") > limit)
-    return steps.selectExpr("country", "year AS break_year", "n_years", "expm1(step) * 100 AS shift_percent", "score")
+    steps = best_steps(Feeds.read(spark, data_dir).yearly())
+    jumps = steps.selectExpr("country", "year AS break_year", "n_years", "expm1(step) * 100 AS shift_percent", "score")
+    return jumps.withColumn("is_break", F.abs("score") > limit)

@@ -64,8 +64,9 @@ def regroup_for_writing(table: DataFrame, *partitions: str) -> DataFrame:
     A partition is shared between several tasks from the start, and adaptive execution splits the large
     shares further and merges the small ones.
     """
-    shares = table.withColumn("writer_no", F.spark_partition_id() % WRITERS_PER_PARTITION)
-    return shares.hint("rebalance", *partitions, "writer_no").drop("writer_no")
+    writer = "writer number"
+    shares = table.withColumn(writer, F.spark_partition_id() % WRITERS_PER_PARTITION)
+    return shares.hint("rebalance", *partitions, quoted(writer)).drop(writer)
 
 
 def replacing_partitions(table: DataFrame, *columns: str) -> DataFrameWriter:

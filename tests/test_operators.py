@@ -112,6 +112,17 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     assert largest_partition_share(sort_across_tasks(copies, ["key"])) < 0.4
 
 
+def test_rows_keep_their_tasks_and_numbers_when_shuffle_output_is_lost(spark, as_if_large):
+    copies = spark.range(0, 3000, numPartitions=6).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    joined = skew_join(copies, spark.range(3000).selectExpr("id AS key"), ["key"])
+    tables = [joined, sort_across_tasks(joined, ["key"]), number_rows(copies.distinct(), ["key"], "place")]
+    placed = [table.withColumn("task", F.spark_partition_id()) for table in tables]
+    before = [rows_of(table) for table in placed]
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert [rows_of(table) for table in placed] == before
+
+
 def test_row_numbers_run_on_across_slices(spark, as_if_large):
     numbered = number_rows(spark.range(500).repartition(5), [F.desc("id")], "place")
     assert [tuple(row) for row in numbered.collect()] == [(500 - place, place) for place in range(1, 501)]

@@ -58,9 +58,9 @@ def test_breaks_match_brute_force_and_are_found_where_they_were_planted(spark, t
         expected.append((country, *_best_step(years, levels)))
         reports += [report(country, int(year), float(total)) for year, total in zip(years, np.exp(levels))]
         reports += [report(country, 2007, 1e9), report(country, 2008, -5.0), report(country, 2009, NAN)]
-    data_dir = add_rows(tmp_path, emission_rows=reports)
-    assert_close(rows_of(emission_series_breaks(spark, data_dir, limit=0)), expected, 1e-7)
-    found = set(rows_of(emission_series_breaks(spark, data_dir), "country", "break_year"))
+    jumps = emission_series_breaks(spark, add_rows(tmp_path, emission_rows=reports))
+    assert_close(rows_of(jumps.drop("is_break")), expected, 1e-7)
+    found = set(rows_of(jumps.where("is_break"), "country", "break_year"))
     assert found >= set(planted) and len(found) <= len(planted) + 1
 
 
