@@ -13,7 +13,8 @@ from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import count
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from carbonpanel.llm.blocks import blocks
 from carbonpanel.llm.corpus import whole_text
 from carbonpanel.llm.vocabularies import StretchEncoder, load, ship, survives_cutting
 
-_NUMBERS = ("start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
-_SCHEMA = ", ".join([*(f"{name} long" for name in ("doc_id", "example_id", *_NUMBERS)), "ids binary"])
+_NUMBERS = ("doc_id", "example_id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
+_SCHEMA = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
 # A sequence's id is its task's number, followed by a counter of this many bits.
 _COUNTER_BITS = 33
 
@@ -46,9 +47,9 @@ class Limits:
 
 
 class Piece(NamedTuple):
-    """Consecutive tokens of the example in ``row``, whose first ``n_prompt`` tokens bear no loss."""
+    """Consecutive tokens of an example whose first ``n_prompt`` tokens bear no loss."""
 
-    row: int
+    example: Any
     n_prompt: int
     start: int
     length: int
@@ -146,20 +147,31 @@ def _build_encoder(content: bytes) -> StretchEncoder:
 def _pack_blocks(
     vocabulary: Broadcast, limits: Limits, end_id: int, max_padding: int | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sequence_id, end = TaskContext.get().partitionId() << _COUNTER_BITS, np.array([end_id], np.uint32)
+    sequence_ids, end = count(TaskContext.get().partitionId() << _COUNTER_BITS), np.array([end_id], np.uint32)
+    # The last sequence of a pool is rarely full, so its pieces join the next pool.
+    leftover = []
     for block in blocks(batches):
         encoded = map(load(vocabulary, _build_encoder), (block["prompt"], block["text"]))
         prompts, texts = (np.split(values, bounds[1:-1]) for values, bounds in encoded)
-        ids = [np.concatenate([*parts, end], dtype="<u4") for parts in zip(prompts, texts)]
-        examples = (Piece(row, len(prompts[row]), 0, len(ids[row])) for row in range(len(block)))
-        rows, numbers, payloads = [], [], []
-        for sequence in fill_sequences(examples, limits, max_padding):
-            offset = 0
-            for piece in sequence:
-                rows.append(piece.row)
-                numbers.append((piece.start, piece.length, piece.loss_tokens, len(ids[piece.row]), sequence_id, offset))
-                payloads.append(ids[piece.row][piece.start : piece.start + piece.length].tobytes())
-                offset += piece.length
-            sequence_id += 1
-        owners = {name: block[name].take(rows) for name in ("doc_id", "example_id")}
-        yield pa.record_batch({**owners, **dict(zip(_NUMBERS, np.array(numbers).T)), "ids": pa.array(payloads)})
+        owners = zip(block["doc_id"].to_pylist(), block["example_id"].to_pylist())
+        pool = list(leftover)
+        for owner, prompt, text in zip(owners, prompts, texts):
+            ids = np.concatenate([prompt, text, end], dtype="<u4")
+            pool.append(Piece((owner, ids), len(prompt), 0, len(ids)))
+        *filled, leftover = fill_sequences(pool, limits, max_padding)
+        yield from _as_batch(filled, sequence_ids)
+    yield from _as_batch([leftover], sequence_ids)
+
+
+def _as_batch(sequences: Iterable[list[Piece]], sequence_ids: Iterator[int]) -> Iterator[pa.RecordBatch]:
+    numbers, payloads = [], []
+    for sequence, sequence_id in zip(sequences, sequence_ids):
+        offset = 0
+        for piece in sequence:
+            owner, ids = piece.example
+            numbers.append((*owner, piece.start, piece.length, piece.loss_tokens, len(ids), sequence_id, offset))
+            payloads.append(ids[piece.start : piece.start + piece.length].tobytes())
+            offset += piece.length
+    if numbers:
+        columns = (pa.array(column, pa.int64()) for column in zip(*numbers))
+        yield pa.record_batch([*columns, pa.array(payloads)], [*_NUMBERS, "ids"])
