@@ -139,10 +139,10 @@ def _keep_repeated(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _in_reading_order(owners: np.ndarray, starts: np.ndarray, *fields: np.ndarray) -> list[np.ndarray]:
-    """Distinct windows by document and start, led by a number that counts words and leaps between documents."""
-    documents, _ = pd.factorize(owners, sort=True)
-    places, order = np.unique((documents << 32) + starts, return_index=True)
-    return [places, *(values[order] for values in (owners, starts, *fields))]
+    """The windows by document and start, led by a number that counts words and leaps between documents."""
+    places = (pd.factorize(owners, sort=True)[0] << 32) + starts
+    order = np.argsort(places)
+    return [values[order] for values in (places, owners, starts, *fields)]
 
 
 def _merge_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
