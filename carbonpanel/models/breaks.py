@@ -8,12 +8,13 @@ window over the country's years does them all.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.operators.series import levels_on_both_sides
 from carbonpanel.sources.feeds import Feeds
 from carbonpanel.vocabulary import KEYS
 
 MIN_YEARS_PER_SIDE = 3
-# A year that is about twenty times off its country's median is an error of its own, and is left out.
-LARGEST_LOG_DEVIATION = 3.0
+# A year that is about twenty times off the years on both sides of it is a spike: an error, not a new level.
+SPIKE_LOG_DEVIATION = 3.0
 # The best of a dozen trials is far above the usual limit of a single t statistic even without any step.
 BREAK_SCORE = 5.0
 # In logarithms. Assuming at least this much noise keeps a perfectly smooth series from scoring on rounding.
@@ -21,48 +22,47 @@ LEAST_NOISE = 0.001
 
 
 def best_steps(totals: DataFrame) -> DataFrame:
-    """Per country with enough positive totals: the ``year``, log ``step`` and t ``score`` of its likeliest step."""
+    """Per country with enough positive totals: the ``year``, log ``step`` and t ``score`` of its likeliest step.
+
+    The line is fitted to ``n_years`` years, with ``n_spikes`` more set aside. If too few remain, there is no step.
+    """
     country = Window.partitionBy("country")
     onwards = country.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    level = F.col("level")
-    series = (
-        totals.where("total > 0")
-        .select(*KEYS, F.log("total").alias("level"))
-        .withColumn("deviation", F.abs(level - F.median(level).over(country)))
-        .where(F.col("deviation") <= LARGEST_LOG_DEVIATION)
-    )
-    centred = series.select(
-        *KEYS,
-        (F.col("year") - F.avg("year").over(country)).alias("t"),
-        (level - F.avg(level).over(country)).alias("y"),
-    )
+    nearest_side = F.least(*(F.abs(F.col("level") - side) for side in levels_on_both_sides("level")))
+    series = totals.where("total > 0").select(*KEYS, F.log("total").alias("level"))
+    series = series.withColumn("is_usual", nearest_side <= SPIKE_LOG_DEVIATION)
+    t, y = (F.when(F.col("is_usual"), F.col(name)) for name in ("year", "level"))
+    centred = series.select(*KEYS, (t - F.avg(t).over(country)).alias("t"), (y - F.avg(y).over(country)).alias("y"))
     sums = centred.select(
         *KEYS,
-        F.count("*").over(country).alias("n_years"),
+        "t",
+        F.count("t").over(country).alias("n_years"),
+        F.count_if(F.isnull("t")).over(country).alias("n_spikes"),
         *(F.sum(F.col(a) * F.col(b)).over(country).alias(a + b) for a, b in ("tt", "ty", "yy")),
-        F.count("*").over(onwards).alias("n_after"),
+        F.count("t").over(onwards).alias("n_after"),
         F.sum("t").over(onwards).alias("t_after"),
         F.sum("y").over(onwards).alias("y_after"),
     )
-    trials = sums.where(f"least(n_after, n_years - n_after) >= {MIN_YEARS_PER_SIDE}").selectExpr(
-        *KEYS,
-        "n_years",
-        "n_after * (n_years - n_after) / n_years - t_after * t_after / tt AS step_variation",
-        "(y_after - t_after * ty / tt) / step_variation AS step",
-        "(yy - ty * ty / tt - step * step * step_variation) / (n_years - 3) AS noise_variance",
+    trials = sums.where(f"n_years + n_spikes >= {2 * MIN_YEARS_PER_SIDE}").selectExpr(
+        "*",
+        f"t IS NOT NULL AND least(n_after, n_years - n_after) >= {MIN_YEARS_PER_SIDE} AS is_trial",
+        "IF(is_trial, n_after * (n_years - n_after) / n_years - t_after * t_after / tt, NULL) AS step_variation",
+        "IF(is_trial, (y_after - t_after * ty / tt) / step_variation, NULL) AS step",
+        "IF(is_trial, (yy - ty * ty / tt - step * step * step_variation) / (n_years - 3), NULL) AS noise_variance",
         f"step * sqrt(step_variation / greatest(noise_variance, pow({LEAST_NOISE}, 2))) AS score",
     )
-    ranked = trials.withColumn("place", F.row_number().over(country.orderBy(F.abs("score").desc(), "year")))
-    return ranked.where("place = 1").select(*KEYS, "n_years", "step", "score")
+    best = trials.withColumn("place", F.row_number().over(country.orderBy(F.abs("score").desc(), "year"))).where("place = 1")
+    return best.selectExpr("country", "IF(is_trial, year, NULL) AS year", "n_years", "n_spikes", "step", "score")
 
 
 def emission_series_breaks(spark: SparkSession, data_dir: str, limit: float = BREAK_SCORE) -> DataFrame:
     """Each country's likeliest jump to a lasting new level of emissions, across which trends would mislead.
 
     ``break_year`` is the first year on the new level and ``shift_percent`` the size of the jump, net of the
-    country's trend. ``is_break`` says that its t statistic, ``score``, exceeds ``limit`` in size. A country
-    with too few years to judge has no row.
+    country's trend. ``is_break`` says that its t statistic, ``score``, exceeds ``limit`` in size. ``n_spikes``
+    counts the lone wrong years that were set aside. A country with under six positive totals has no row.
     """
-    steps = best_steps(Feeds.read(spark, data_dir).yearly())
-    jumps = steps.selectExpr("country", "year AS break_year", "n_years", "expm1(step) * 100 AS shift_percent", "score")
-    return jumps.withColumn("is_break", F.abs("score") > limit)
+    jumps = best_steps(Feeds.read(spark, data_dir).yearly()).selectExpr(
+        "country", "year AS break_year", "n_years", "n_spikes", "expm1(step) * 100 AS shift_percent", "score"
+    )
+    return jumps.withColumn("is_break", F.coalesce(F.abs("score") > limit, F.lit(False)))

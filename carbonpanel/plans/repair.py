@@ -3,57 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.numbers import finite
+from carbonpanel.operators.clean import with_country
 from carbonpanel.operators.codes import with_registered_code
 from carbonpanel.operators.measures import finite_sums
-from carbonpanel.sinks.parquet import write_years
+from carbonpanel.operators.series import levels_on_both_sides
+from carbonpanel.sinks.parquet import write_table, write_years
 from carbonpanel.sources.feeds import Feeds
 from carbonpanel.vocabulary import KEYS, MEASURES
-from carbonpanel.workspace import output_folder
+from carbonpanel.workspace import materialize, output_folder
 
 KILOGRAMS_PER_TONNE = 1000
-# A total within these multiples of its country's median is taken to be in kilograms.
-UNIT_ERROR_RATIOS = (300, 3000)
-MIN_YEARS_FOR_MEDIAN = 5
+# A code's total may be in kilograms if it is this many times its country's level both before and after that year.
+SUSPECT_RATIO = 30
+# It is converted only if that brings the country's year within this factor of those levels.
+FITTING_RATIO = 3
+MIN_YEARS_TO_JUDGE = 5
 
 
-def sum_without_copies(reports: DataFrame) -> DataFrame:
-    """The measures summed per code and year with exact copies counted once, and ``n_copies_dropped``."""
+def sum_by_sent_code(reports: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per ``sent_code`` and year: each measure with exact copies counted once, and as ``raw_<measure>`` with all.
+
+    ``country`` is the registered code that the sent one stands for, or else the sent one.
+    """
     distinct = reports.groupBy(*reports.columns).agg(F.count("*").alias("n_copies"))
-    counts = F.expr("count(*) AS n_reports"), F.expr("sum(n_copies - 1) AS n_copies_dropped")
-    return distinct.groupBy(*KEYS).agg(*finite_sums(MEASURES), *counts)
+    sums = distinct.groupBy(*KEYS).agg(
+        *finite_sums(MEASURES),
+        *(F.sum(finite(F.col(name)) * F.col("n_copies")).alias(f"raw_{name}") for name in MEASURES),
+        F.expr("count(*) AS n_reports"),
+        F.expr("sum(n_copies - 1) AS n_copies_dropped"),
+    )
+    codes = {"sent_code": F.col("country"), "country": F.coalesce("registered_code", "country")}
+    return with_registered_code(sums, countries).withColumns(codes).drop("registered_code")
 
 
-def merge_misspelt_codes(sums: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add the sums of a misspelt code to those of its registered country; ``n_recoded`` counts their reports.
+def with_units(sums: DataFrame) -> DataFrame:
+    """Add the ``unit`` that each sent code's year must be divided by: 1 for tonnes, 1000 for kilograms.
 
-    A code that cannot be matched keeps its own rows.
+    Codes are judged one by one, since one spelling of a country may have come in kilograms and another in tonnes.
+    A lasting rise is close to the level on one of its sides, and so is left alone however large it is.
     """
-    matched = with_registered_code(sums, countries).withColumns(
-        {
-            "n_recoded": F.expr("IF(registered_code != country, n_reports, 0)"),
-            "country": F.coalesce("registered_code", "country"),
-        }
-    )
-    added = (*MEASURES, "n_reports", "n_copies_dropped", "n_recoded")
-    return matched.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in added))
+    years = with_country(sums).groupBy(*KEYS).agg(F.sum("total").alias("level")).where("level > 0")
+    sides = levels_on_both_sides("level")
+    n_years = F.count("*").over(Window.partitionBy("country"))
+    usual = years.select(*KEYS, F.least(*sides).alias("low"), F.greatest(*sides).alias("high"), n_years.alias("n_years"))
+    unit = F.when(F.col("total") > SUSPECT_RATIO * F.col("high"), KILOGRAMS_PER_TONNE).otherwise(1)
+    converted = F.sum(F.col("total") / unit).over(Window.partitionBy(*KEYS))
+    fits = converted.between(F.col("low") / FITTING_RATIO, F.col("high") * FITTING_RATIO)
+    judged = sums.join(usual.where(F.col("n_years") >= MIN_YEARS_TO_JUDGE), list(KEYS), "left")
+    return judged.select(*sums.columns, F.when(fits, unit).otherwise(1).alias("unit"))
 
 
-def convert_kilograms(sums: DataFrame) -> DataFrame:
-    """Turn into tonnes the years that are about a thousand times their country's median; ``rescaled`` marks them."""
-    country = Window.partitionBy("country")
-    positive = F.expr("IF(total > 0 AND country != '', total, NULL)")
-    can_judge = F.count(positive).over(country) >= MIN_YEARS_FOR_MEDIAN
-    is_too_high = (positive / F.median(positive).over(country)).between(*UNIT_ERROR_RATIOS)
-    judged = sums.withColumn("rescaled", F.coalesce(can_judge & is_too_high, F.lit(False)))
-    unit = F.when(F.col("rescaled"), KILOGRAMS_PER_TONNE).otherwise(1)
-    return judged.withColumns({name: F.col(name) / unit for name in MEASURES})
+def list_corrections(judged: DataFrame) -> DataFrame:
+    """A row per correction and measure, with the sent code's sum ``before`` and ``after`` it.
+
+    The kinds apply in the order ``copies``, ``kilograms``, ``recoded``. The last changes no value: it moves the sum
+    from ``sent_code`` to ``country``.
+    """
+
+    def steps(name: str) -> str:
+        return f"""'{name}', 'copies', n_copies_dropped > 0, raw_{name}, {name},
+                   '{name}', 'kilograms', unit > 1, {name}, {name} / unit,
+                   '{name}', 'recoded', sent_code != country, {name} / unit, {name} / unit"""
+
+    stacked = f"stack({3 * len(MEASURES)}, {', '.join(map(steps, MEASURES))}) AS (measure, kind, applies, before, after)"
+    return judged.selectExpr(*KEYS, "sent_code", stacked).where("applies AND before IS NOT NULL").drop("applies")
 
 
 def repair_emission_sums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feed's yearly sums without double counting, misspelt codes and years sent in kilograms.
 
-    The feed stays as it is, and each row says which corrections went into it. Returns the stored rows.
+    The feed stays as it is. The table ``emission_corrections`` leads from the repaired sums back to the raw ones.
+    Returns the repaired rows, each with counts of the corrections that went into it.
     """
-    feeds = Feeds.read(spark, data_dir)
-    repaired = convert_kilograms(merge_misspelt_codes(sum_without_copies(feeds.emission_rows), feeds.countries))
-    return write_years(repaired, f"{output_folder(spark, output, 'repair_emission_sums')}/repaired_emissions").read()
+    feeds, output = Feeds.read(spark, data_dir), output_folder(spark, output, "repair_emission_sums")
+    judged = materialize(with_units(materialize(sum_by_sent_code(feeds.emission_rows, feeds.countries))))
+    write_table(list_corrections(judged).hint("rebalance"), f"{output}/emission_corrections")
+    repaired = judged.groupBy(*KEYS).agg(
+        *(F.expr(f"sum({name} / unit) AS {name}") for name in MEASURES),
+        F.expr("sum(n_reports) AS n_reports"),
+        F.expr("sum(n_copies_dropped) AS n_copies_dropped"),
+        F.expr("sum(IF(sent_code != country, n_reports, 0)) AS n_recoded"),
+        F.expr("max(unit) > 1 AS rescaled"),
+    )
+    return write_years(repaired, f"{output}/repaired_emissions").read()

@@ -12,7 +12,7 @@ recoded AS (
     FROM reports
 ),
 sums AS (
-    SELECT country, year,
+    SELECT country, sent, year,
            sum(co2) FILTER (isfinite(co2)) AS co2,
            sum(ch4) FILTER (isfinite(ch4)) AS ch4,
            sum(n2o) FILTER (isfinite(n2o)) AS n2o,
@@ -26,14 +26,29 @@ sums AS (
     FROM recoded
     GROUP BY ALL
 ),
+years AS (SELECT country, year, sum(total) AS level FROM sums WHERE country <> '' GROUP BY ALL HAVING level > 0),
 usual AS (
-    SELECT country, median(total) AS level FROM sums WHERE total > 0 AND country <> '' GROUP BY ALL HAVING count(*) >= 5
+    SELECT country, year,
+           coalesce(median(level) OVER (along ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), lead(level) OVER along) AS earlier,
+           coalesce(median(level) OVER (along ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING), lag(level) OVER along) AS later
+    FROM years
+    WINDOW along AS (PARTITION BY country ORDER BY year)
+    QUALIFY count(*) OVER (PARTITION BY country) >= 5
+),
+suspected AS (
+    SELECT *, CASE WHEN total > 30 * greatest(earlier, later) THEN 1000 ELSE 1 END AS likely_unit
+    FROM sums LEFT JOIN usual USING (country, year)
 ),
 judged AS (
-    SELECT sums.*, CASE WHEN total / level BETWEEN 300 AND 3000 THEN 1000 ELSE 1 END AS unit
-    FROM sums LEFT JOIN usual USING (country)
+    SELECT *,
+           CASE WHEN sum(total / likely_unit) OVER (PARTITION BY country, year)
+                     BETWEEN least(earlier, later) / 3 AND greatest(earlier, later) * 3
+                THEN likely_unit ELSE 1 END AS unit
+    FROM suspected
 )
-SELECT country, year, co2 / unit AS co2, ch4 / unit AS ch4, n2o / unit AS n2o, co2e_100yr / unit AS co2e_100yr,
-       co2e_20yr / unit AS co2e_20yr, total / unit AS total, energy / unit AS energy,
-       n_reports, n_copies_dropped, n_recoded, unit > 1 AS rescaled
+SELECT country, year, sum(co2 / unit) AS co2, sum(ch4 / unit) AS ch4, sum(n2o / unit) AS n2o,
+       sum(co2e_100yr / unit) AS co2e_100yr, sum(co2e_20yr / unit) AS co2e_20yr, sum(total / unit) AS total,
+       sum(energy / unit) AS energy, sum(n_reports)::BIGINT AS n_reports,
+       sum(n_copies_dropped)::BIGINT AS n_copies_dropped, sum(n_recoded)::BIGINT AS n_recoded, max(unit) > 1 AS rescaled
 FROM judged
+GROUP BY ALL

@@ -1,5 +1,7 @@
 """Repairs, breaks and like-for-like growth, on series with planted faults."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -35,6 +37,37 @@ def test_repairs_undo_copies_misspellings_and_kilograms(spark, tmp_path):
     ]
 
 
+def test_units_are_judged_code_by_code_and_the_corrections_lead_back_to_the_feed(spark, tmp_path):
+    # Made up for the test: MIX has 100 tonnes a year, UP rises for good, and ODD would not fit even in tonnes.
+    reports = [
+        *(report("MIX", year, 100.0) for year in (2016, 2017, 2017, 2018, 2020, 2021)),
+        *(report("MIX", 2019, 60_000.0) for _ in range(2)),
+        report("mix", 2019, 40.0),
+        *(report("UP", year, 4000.0 if year >= 2022 else 10.0) for year in range(2014, 2024)),
+        *(report("ODD", year, 500.0 if year == 2020 else 10.0) for year in range(2016, 2024)),
+    ]
+    data_dir = add_rows(tmp_path / "data", emission_rows=reports, countries=[("MIX", None, None, None)])
+    repaired = rows_of(repair_emission_sums(spark, data_dir, str(tmp_path)), "country", "year", "total", "rescaled")
+    assert {total for country, _, total, _ in repaired if country == "MIX"} == {100}
+    assert [(country, year) for country, year, _, rescaled in repaired if rescaled] == [("MIX", 2019)]
+
+    stored = spark.read.parquet(f"{tmp_path}/emission_corrections")
+    corrections = rows_of(stored, "kind", "country", "sent_code", "year", "before", "after")
+    assert corrections == [
+        ("copies", "MIX", "MIX", 2017, 200, 100),
+        ("copies", "MIX", "MIX", 2019, 120_000, 60_000),
+        ("kilograms", "MIX", "MIX", 2019, 60_000, 60),
+        ("recoded", "MIX", "mix", 2019, 40, 40),
+    ]
+    restored, raw = Counter({(country, year): total for country, year, total, _ in repaired}), Counter()
+    for _, country, sent_code, year, before, after in corrections:
+        restored[country, year] -= after
+        restored[sent_code, year] += before
+    for country, year, *_, total, _, _ in reports:
+        raw[country, year] += total
+    assert restored == raw
+
+
 def _best_step(years: np.ndarray, levels: np.ndarray) -> tuple:
     """One regression for each year that could be the break."""
     trials = []
@@ -59,11 +92,26 @@ def test_breaks_match_brute_force_and_are_found_where_they_were_planted(spark, t
         reports += [report(country, int(year), float(total)) for year, total in zip(years, np.exp(levels))]
         reports += [report(country, 2007, 1e9), report(country, 2008, -5.0), report(country, 2009, NAN)]
     jumps = emission_series_breaks(spark, add_rows(tmp_path, emission_rows=reports))
-    assert_close(rows_of(jumps.drop("is_break")), expected, 1e-7)
+    assert_close(rows_of(jumps.where("n_spikes = 1").drop("n_spikes", "is_break")), expected, 1e-7)
     found = set(rows_of(jumps.where("is_break"), "country", "break_year"))
     assert found >= set(planted) and len(found) <= len(planted) + 1
 
 
+def test_steps_of_any_size_are_breaks_but_lone_years_are_not(spark, tmp_path):
+    steps = {f"{factor} from {year}": (factor, year) for factor in (5, 15, 30, 1000, 0.02) for year in (2013, 2018, 2023)}
+    series = {name: np.where(YEARS >= year, factor, 1) for name, (factor, year) in steps.items()}
+    series |= {f"lone {year}": np.where(YEARS == year, 1000, 1) for year in (2010, 2011, 2018, 2025)}
+    series["short"] = np.array([1, 1, 1000, 1, 1, 1])
+    noise = np.exp(np.random.default_rng(1).normal(0, 0.02, len(YEARS)))
+    reports = [report(name, int(y), float(v * e)) for name, values in series.items() for y, v, e in zip(YEARS, values, noise)]
+    jumps = {row.country: row for row in emission_series_breaks(spark, add_rows(tmp_path, emission_rows=reports)).collect()}
+    for name, (factor, year) in steps.items():
+        assert (jumps[name].break_year, jumps[name].n_spikes, jumps[name].is_break) == (year, 0, True)
+        assert 1 + jumps[name].shift_percent / 100 == pytest.approx(factor, rel=0.1)
+    assert [(jumps[name].n_spikes, jumps[name].is_break) for name in series.keys() - steps] == [(1, False)] * 5
+    assert jumps["short"].break_year is None
+
+
 def test_countries_that_join_or_leave_do_not_count_as_growth(spark, tmp_path):
     totals = [("AAA", 2020, 100.0), ("AAA", 2021, 110.0), ("OLD", 2020, 7.0), ("NEW", 2021, 500.0), ("", 2021, 1.0)]
     growth = like_for_like_growth(spark, add_rows(tmp_path, emission_rows=[report(*row) for row in totals]))
