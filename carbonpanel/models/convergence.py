@@ -1,143 +1,185 @@
 """Convergence clubs by the log-t method of Phillips and Sul (Econometrica, 2007).
 
-A group converges if the relative spread of its members' paths shrinks fast enough. The published
-procedure tries countries one at a time, which does not scale. But the test needs only three sums per
-year, and sums add up. So Spark ranks the countries by where their paths end, cuts them into a fixed
-number of bands and sums each band; clubs are then put together from bands. With no more countries
-than bands, each band is one country.
+A group converges if the relative spread of its members' paths shrinks fast enough. The test needs only the
+group's *sums*: its size and, year by year, the sum and the sum of squares of its paths. Sums add up, so running
+sums along a ranking test every possible core at once, and one more pass tests every other country against the
+chosen core. Each club takes a fixed number of passes, and only sums ever leave the executors.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import collect_at_most, local_table
-from carbonpanel.operators.ordering import number_rows
-from carbonpanel.operators.years import MAX_YEARS
+from carbonpanel.functions.literals import sql_double, sql_list
+from carbonpanel.operators.bounded import local_table
+from carbonpanel.operators.clean import with_column_once
+from carbonpanel.operators.ordering import Scan, number_rows
+from carbonpanel.operators.skew import lookup_join
+from carbonpanel.operators.years import Years, distinct_years, select_years
 from carbonpanel.sources.feeds import Feeds, join_by_key
 from carbonpanel.vocabulary import KEYS, POPULATION
 from carbonpanel.workspace import materialize
 
-BANDS = 400
 MIN_YEARS = 6
-# The one-sided 5% limit of the t statistic, and the share of early years that the test leaves out.
+# The one-sided 5% limit of the t statistic, and the share of early years that the test's regression leaves out.
 CRITICAL_T = -1.65
 SKIPPED_SHARE = 0.3
+# While a club fails the test, one plus the t statistic that a newcomer needs is raised by this factor.
+STRICTER = 1.1
 
+_NO_SPREAD = 1e-12
 
-class LogT(NamedTuple):
-    """The outcome of the log-t test for one group or, as arrays, for several."""
 
-    statistic: np.ndarray
-    speed: np.ndarray
-
-
-def emission_convergence_clubs(spark: SparkSession, data_dir: str, bands: int = BANDS) -> DataFrame:
+def emission_convergence_clubs(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
     """Clubs of countries whose emissions per head converge to a common path.
 
-    There is a row for each country with emissions per head. Its ``status`` is ``member``, ``divergent``
-    or ``too_few_years``. ``club`` counts from 1 for the highest path; ``log_t`` and ``speed`` are the
-    club's test statistic and rate of convergence. ``start_per_head`` and ``end_per_head`` are the ends
-    of the country's smoothed path, in tonnes.
+    The paths run through the chosen ``years``, by default every year in which any country has a figure. There is a
+    row for each country with emissions per head. Its ``status`` is ``member``, ``divergent`` or ``too_few_years``.
+    ``club`` counts from 1 for the highest path; ``log_t`` and ``speed`` are the club's test statistic and rate of
+    convergence. ``start_per_head`` and ``end_per_head`` are the ends of the country's smoothed path, in tonnes.
     """
     feeds = Feeds.read(spark, data_dir)
     panel = join_by_key(feeds.figures({"population": POPULATION}), feeds.yearly()).where("population > 0 AND total > 0")
     # Relative paths need positive values, hence the logarithm of one plus kilograms.
-    levels = materialize(panel.selectExpr(*KEYS, "log1p(1000 * total / population) AS level"))
-    years = _common_years(levels)
-    paths = number_rows(smooth_paths(levels, years), [F.desc("final_level"), "country"], "rank")
-    n_ranked = paths.where("path IS NOT NULL").count()
-    band = f"int(IF(path IS NULL, NULL, (rank - 1) * {min(bands, n_ranked)} DIV {max(1, n_ranked)}))"
-    banded = paths.withColumn("band", F.expr(band))
-
-    memberships = []
-    if n_ranked:
-        sums = _band_sums(banded, min(bands, n_ranked), len(years))
-        for club, members in enumerate(find_clubs(sums), 1):
-            total = sums[members].sum(axis=0)
-            outcome = log_t_test(total)
-            memberships += [(band, club, int(total[0, 0]), *map(float, outcome)) for band in members]
-    clubs = local_table(spark, memberships, "band int, club int, n_members bigint, log_t double, speed double")
-    return banded.join(F.broadcast(clubs), "band", "left").selectExpr(
+    levels = materialize(select_years(panel, years).selectExpr(*KEYS, "log1p(1000 * total / population) AS level"))
+    axis = distinct_years(levels)
+    ranked = number_rows(smooth_paths(levels, axis), [F.desc("final_level"), "country"], "rank")
+    return ClubSearch(spark, len(axis)).assign(ranked).selectExpr(
         "country",
         "CASE WHEN path IS NULL THEN 'too_few_years' WHEN club IS NULL THEN 'divergent' ELSE 'member' END AS status",
-        *clubs.columns[1:],
+        "club",
+        "n_members",
+        "log_t",
+        "speed",
         "expm1(get(path, 0)) / 1000 AS start_per_head",
         "expm1(final_level) / 1000 AS end_per_head",
     )
 
 
 def smooth_paths(levels: DataFrame, years: list[int]) -> DataFrame:
-    """Each country's ``path`` through all ``years``; null if it has figures for under half of them.
+    """Each country's ``path`` through all ``years``; null if it has fewer than ``MIN_YEARS`` figures.
 
     A running median removes wrong years, and a kernel average then smooths the rest and fills the gaps.
     """
     nearby = Window.partitionBy("country").orderBy("year").rowsBetween(-2, 2)
     despiked = levels.withColumn("level", F.percentile("level", 0.5).over(nearby))
-    weights = (f"pow(1 + pow(year - {year}, 2), -2)" for year in years)
-    path = f"CAST(array({', '.join(f'sum(level * {weight}) / sum({weight})' for weight in weights)}) AS array<double>)"
-    has_enough = F.count_if(F.col("year").isin(years)) >= max(MIN_YEARS, len(years) / 2)
-    paths = despiked.groupBy("country").agg(F.when(has_enough, F.expr(path)).alias("path"))
-    return paths.withColumn("final_level", F.try_element_at("path", F.lit(-1)))
-
-
-def log_t_test(sums: np.ndarray) -> LogT:
-    """Test groups from their count, sum and sum of squares of the paths; the last two axes are year and sum."""
-    n, total, squares = np.moveaxis(sums, -1, 0)
-    spread = np.maximum(n * squares / total**2 - 1, 1e-12)
-    steps = np.arange(1, spread.shape[-1] + 1)
-    used = steps > max(1, SKIPPED_SHARE * len(steps))
-    x = np.log(steps[used]) - np.log(steps[used]).mean()
-    y = -np.log(spread[..., used]) - 2 * np.log(np.log(steps[used]))
-    slope = y @ x / (x @ x)
-    residuals = y - y.mean(axis=-1, keepdims=True) - slope[..., None] * x
-    # The Newey-West variance with one lag, since the residuals of a smooth series are correlated.
-    variance = ((residuals**2).sum(axis=-1) + (residuals[..., 1:] * residuals[..., :-1]).sum(axis=-1)) / (len(x) - 2)
-    statistic = slope / np.sqrt(np.maximum(variance, 1e-18) / (x @ x))
-    # Paths that coincide have nothing left to converge.
-    coincide = spread[..., used].max(axis=-1) <= 1e-12
-    return LogT(np.where(coincide, 0.0, statistic), np.where(coincide, 0.0, slope / 2))
-
-
-def find_clubs(sums: np.ndarray) -> list[list[int]]:
-    """Group the bands, which are ordered from the highest path down, into clubs that pass the test."""
-    clubs, remaining = [], list(range(len(sums)))
-    while remaining:
-        club = _club_of_first(sums, remaining)
-        remaining = [band for band in remaining[1:] if band not in club]
-        if club and clubs and log_t_test(sums[clubs[-1] + club].sum(axis=0)).statistic > CRITICAL_T:
-            clubs[-1] += club
-        elif club:
-            clubs.append(club)
-    return clubs
-
-
-def _club_of_first(sums: np.ndarray, bands: list[int]) -> list[int]:
-    """The club that the first band leads: its best core, and then the bands that fit that core best."""
-    shortest = 1 if sums[bands[0], 0, 0] > 1 else 2
-    growing = log_t_test(np.cumsum(sums[bands], axis=0)[shortest - 1 :]).statistic
-    passing = growing[np.logical_and.accumulate(growing > CRITICAL_T)]
-    if not len(passing):
-        return []
-    size = shortest + int(passing.argmax())
-    core, others = sums[bands[:size]].sum(axis=0), bands[size:]
-    fit = log_t_test(core + sums[others]).statistic
-    candidates = [others[place] for place in np.argsort(-fit, kind="stable") if fit[place] >= 0]
-    holds = np.logical_and.accumulate(log_t_test(core + np.cumsum(sums[candidates], axis=0)).statistic > CRITICAL_T)
-    return bands[:size] + candidates[: holds.sum()]
-
-
-def _common_years(levels: DataFrame) -> list[int]:
-    """The years with at least half as many countries as the fullest, which leaves out stray ones."""
-    sizes = dict(collect_at_most(levels.groupBy("year").count(), MAX_YEARS, "years"))
-    fullest = max(sizes.values(), default=0)
-    return sorted(year for year, size in sizes.items() if 2 * size >= fullest)
-
-
-def _band_sums(banded: DataFrame, n_bands: int, n_years: int) -> np.ndarray:
-    steps = banded.selectExpr("band", "posexplode(path) AS (step, level)").groupBy("band", "step")
-    sums = steps.agg(F.expr("array(count(*), sum(level), sum(level * level)) AS sums"))
-    rows = sorted(collect_at_most(sums, n_bands * n_years, "band sums"))
-    return np.reshape([row.sums for row in rows], (n_bands, n_years, 3))
+    series = despiked.groupBy("country").agg(F.expr("sort_array(collect_list(struct(year, level))) AS series"))
+    weight = "pow(1 + pow(double(known.year) - at, 2), -2)"
+    weighted, weights = (_total(f"transform(series, known -> {term})") for term in (f"known.level * {weight}", weight))
+    path = f"IF(size(series) >= {MIN_YEARS}, transform(array{sql_list(years)}, at -> {weighted} / {weights}), NULL)"
+    return series.selectExpr("country", f"{path} AS path", "try_element_at(path, -1) AS final_level")
+
+
+@dataclass(frozen=True)
+class ClubSearch:
+    """The search among paths of ``n_years`` years. A group's sums are one array: size, sums, sums of squares."""
+
+    spark: SparkSession
+    n_years: int
+
+    def assign(self, ranked: DataFrame) -> DataFrame:
+        """Add ``club``, ``n_members``, ``log_t`` and ``speed`` to the countries, by ``rank`` from the highest ``path``.
+
+        A newly found group joins the club before it if the two still converge together.
+        """
+        own = "concat(array(1D), path, transform(path, level -> level * level)) AS own"
+        countries, clubs, club_of_group = ranked.selectExpr("*", own, "int(NULL) AS group_no"), [], []
+        while core := self._find_core(free := countries.where("group_no IS NULL AND path IS NOT NULL")):
+            in_core, core_sums = core
+            lowest_grade, sums = self._admit(self._graded(free.where(~in_core), core_sums), core_sums)
+            joins = F.when(in_core | (F.col("grade") >= lowest_grade), len(club_of_group))
+            graded = self._graded(countries, core_sums).withColumn("group_no", F.coalesce("group_no", joins))
+            countries = materialize(graded.select(countries.columns))
+            if clubs and self._test([clubs[-1] + sums])[0].log_t > CRITICAL_T:
+                sums = sums + clubs.pop()
+            clubs.append(sums)
+            club_of_group.append(len(clubs))
+        outcomes = [(int(sums[0]), *outcome) for sums, outcome in zip(clubs, self._test(clubs))]
+        rows = ((group_no, club, *outcomes[club - 1]) for group_no, club in enumerate(club_of_group))
+        groups = local_table(self.spark, rows, "group_no int, club int, n_members bigint, log_t double, speed double")
+        return lookup_join(countries, groups, ["group_no"], "left")
+
+    def with_log_t(self, rows: DataFrame, sums: str) -> DataFrame:
+        """Add the ``log_t`` statistic and the ``speed`` of convergence of the group whose ``sums`` each row gives."""
+        first = max(1, int(SKIPPED_SHARE * self.n_years)) + 1
+        steps = np.log(np.arange(first, self.n_years + 1))
+        x, xx = _literal(steps - steps.mean()), sql_double(len(steps) * steps.var())
+        spread = f"greatest(sums[0] * sums[{self.n_years} + t] / pow(sums[t], 2) - 1, {sql_double(_NO_SPREAD)})"
+        # The Newey-West variance with one lag, since the residuals of a smooth series are correlated.
+        variance = f"{_total('transform(errors, (e, i) -> e * (e + coalesce(get(errors, i - 1), 0)))')} / {len(steps) - 2}"
+        # Paths that coincide have nothing left to converge.
+        speed = f"IF(array_max(spread) <= {sql_double(_NO_SPREAD)}, 0, slope / 2)"
+        formulas = {
+            "sums": sums,
+            "spread": f"IF(sums IS NULL, NULL, transform(sequence({first}, {self.n_years}), t -> {spread}))",
+            "y": f"transform(spread, (value, i) -> -ln(value) - 2 * ln(ln({first} + i)))",
+            "mean_y": f"{_total('y')} / {len(steps)}",
+            "slope": f"{_total(f'zip_with(y, {x}, (a, b) -> a * b)')} / {xx}",
+            "errors": f"zip_with(y, {x}, (a, b) -> a - mean_y - slope * b)",
+            "speed": speed,
+            "log_t": f"2 * speed / sqrt(greatest({variance}, 1e-18) / {xx})",
+        }
+        tested = rows
+        for name, formula in formulas.items():
+            tested = with_column_once(tested, name, F.expr(formula))
+        return tested.select(*rows.columns, "sums", "log_t", "speed")
+
+    def _find_core(self, free: DataFrame) -> tuple[Column, np.ndarray] | None:
+        """The first two neighbours that converge, and the countries after them up to where they converge best."""
+        entries = free.selectExpr("rank", "posexplode(own) AS (place, own)")
+        scanned = Scan(["place"], ["rank"], sums=["own"], previous=["own"]).by_slices(entries)
+        parts = ("own", "own_before", "own_previous")
+        gathered = scanned.groupBy("rank").agg(F.sort_array(F.collect_list(F.struct("place", *parts))).alias("entries"))
+        running = materialize(gathered.select("rank", *(F.col("entries")[part].alias(part) for part in parts)))
+
+        pairs = self.with_log_t(running.where("own_previous[0] IS NOT NULL"), _added("own_previous", "own"))
+        second = pairs.where(f"log_t > {CRITICAL_T}").orderBy("rank").select("rank", *parts).first()
+        if second is None:
+            return None
+        passed_over = np.subtract(second.own_before, second.own_previous)
+        prefix = _added(_added("own_before", _literal(-passed_over)), "own")
+        prefixes = self.with_log_t(running.where(f"rank >= {second.rank}"), prefix)
+        first_failure = prefixes.where(f"log_t <= {CRITICAL_T} AND rank > {second.rank}").agg(F.min("rank")).scalar()
+        unbroken = prefixes.where(F.coalesce(F.col("rank") < first_failure, F.lit(True)))
+        first = running.where(f"rank < {second.rank}").agg(F.max("rank")).first()[0]
+        last, sums = unbroken.orderBy(F.desc("log_t"), "rank").select("rank", "sums").first()
+        return F.col("rank").between(first, last), np.array(sums)
+
+    def _graded(self, countries: DataFrame, core_sums: np.ndarray) -> DataFrame:
+        """Add ``grade``: how often the bar could be raised before the country and the core no longer clear it.
+
+        The core keeps its mean and spread but weighs as two countries. At full weight, a large core would hide any
+        one country's divergence.
+        """
+        tested = self.with_log_t(countries, _added("own", _literal(2 * core_sums / core_sums[0])))
+        return tested.withColumn("grade", F.expr(f"IF(log_t >= 0, floor(log({STRICTER}, 1 + log_t)), NULL)"))
+
+    def _admit(self, graded: DataFrame, core_sums: np.ndarray) -> tuple[float, np.ndarray]:
+        """The lowest bar at which the core and all who clear it converge together, and their sums."""
+        entries = graded.where("grade IS NOT NULL").selectExpr("grade", "posexplode(own) AS (place, own)")
+        by_grade = entries.groupBy("grade", "place").sum("own").collect()
+        grades = [np.inf, *sorted({row.grade for row in by_grade}, reverse=True)]
+        newcomers = np.reshape([total for *_, total in sorted(by_grade)], (-1, len(core_sums)))[::-1]
+        sums = np.cumsum([core_sums, *newcomers], axis=0)
+        widest = max((place for place, club in enumerate(self._test(sums)) if club.log_t > CRITICAL_T), default=0)
+        return grades[widest], sums[widest]
+
+    def _test(self, groups: list[np.ndarray] | np.ndarray) -> list[Row]:
+        if not len(groups):
+            return []
+        table = local_table(self.spark, ((place, list(sums)) for place, sums in enumerate(groups)), "n int, own array<double>")
+        return self.with_log_t(table, "own").orderBy("n").select("log_t", "speed").take(len(groups))
+
+
+def _literal(values: np.ndarray) -> str:
+    return f"array({', '.join(map(sql_double, values))})"
+
+
+def _added(first: str, second: str) -> str:
+    return f"zip_with({first}, {second}, (a, b) -> a + b)"
+
+
+def _total(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, value) -> total + value)"

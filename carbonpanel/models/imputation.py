@@ -31,6 +31,10 @@ FIGURES = (*INDICATOR_COLUMNS, *MEASURES)
 # These lie between 0 and 100 and may well be 0. In any other figure a 0 is a placeholder.
 PERCENTAGES = ("si_pov_gaps", "si_pov_gini", "sl_uem_totl_zs")
 MIN_VERSIONS = 5
+# A figure that is this many times off its country's median is doubtful: it is kept, but not learned from.
+DOUBTFUL_RATIO = 20.0
+# A slope from fewer years than this is too noisy to show how slopes are distributed.
+MIN_YEARS_FOR_SLOPE = 5
 
 # The figures that add up over countries, each as a product of panel columns.
 _ADDITIVE = {
@@ -41,15 +45,21 @@ _ADDITIVE = {
 _COMPLETED = ", ".join(
     ["country string", "region string", "year int", "version int"]
     + [f"{name} double" for name in FIGURES]
-    + [f"{name}_imputed boolean" for name in FIGURES]
+    + [f"{name}_{mark} boolean" for mark in ("imputed", "doubtful") for name in FIGURES]
 )
 
 
-def complete_panel(feeds: Feeds, versions: int, seed: int = 0) -> DataFrame:
+def complete_panel(
+    feeds: Feeds,
+    versions: int,
+    seed: int = 0,
+    doubtful_ratio: float = DOUBTFUL_RATIO,
+    min_years_for_slope: int = MIN_YEARS_FOR_SLOPE,
+) -> DataFrame:
     """``versions`` completed copies of the panel of all registered countries in all reported years.
 
-    Reported figures are kept, and ``<figure>_imputed`` marks the others. A figure that no country
-    reports in any year stays null.
+    Reported figures are kept, also those that ``<figure>_doubtful`` marks, and ``<figure>_imputed`` marks
+    the others. A figure that no country reports in any year stays null.
     """
     histories = materialize(_histories(feeds))
     years = np.array(distinct_years(histories.select(F.explode("years").alias("year"))), dtype=np.int32)
@@ -57,8 +67,8 @@ def complete_panel(feeds: Feeds, versions: int, seed: int = 0) -> DataFrame:
         return local_table(histories.sparkSession, [], _COMPLETED)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = (Lines(logs, years).moments() for _, _, logs in blocks(batches, years, len(FIGURES)))
-        sums = sum(moments, np.zeros(1))
+        fitted = (Lines(logs, years, doubtful_ratio) for _, _, logs in blocks(batches, years, len(FIGURES)))
+        sums = sum((lines.moments(min_years_for_slope) for lines in fitted), np.zeros(1))
         yield pa.record_batch([np.arange(len(sums)), sums], ["place", "moment"])
 
     summed = histories.mapInArrow(partial_moments, "place bigint, moment double").groupBy("place").sum("moment")
@@ -68,12 +78,15 @@ def complete_panel(feeds: Feeds, versions: int, seed: int = 0) -> DataFrame:
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for countries, values, logs in blocks(batches, years, len(FIGURES)):
-            drawn = np.expm1(np.clip(model.draw(Lines(logs, years), countries["seed"].to_numpy()), 0, 100))
+            lines = Lines(logs, years, doubtful_ratio)
+            drawn = np.expm1(np.clip(model.draw(lines, countries["seed"].to_numpy()), 0, 100))
+            is_doubtful = np.broadcast_to(lines.is_doubtful[:, :, None], drawn.shape)
             is_missing = np.broadcast_to(np.isnan(values)[:, :, None], drawn.shape)
             filled = np.where(is_missing, np.minimum(drawn, ceilings), values[:, :, None])
             country, year, version = np.indices(drawn.shape[:3], dtype=np.int32).reshape(3, -1)
             keys = [countries["country"].take(country), countries["region"].take(country), years[year], version + 1]
-            cells = (column for table in (filled, is_missing) for column in table.reshape(-1, len(FIGURES)).T)
+            tables = (filled, is_missing, is_doubtful)
+            cells = (column for table in tables for column in table.reshape(-1, len(FIGURES)).T)
             yield pa.record_batch([*keys, *(pa.array(column, from_pandas=True) for column in cells)], names)
 
     return histories.withColumn("seed", F.xxhash64("country", F.lit(seed))).mapInArrow(complete, _COMPLETED)
@@ -83,16 +96,21 @@ def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
     """Per region, year and additive figure: the reported part of its total, an estimate and a 95% range.
 
     A total over all countries has no sampling error, so all its variance lies between the versions.
+    The range takes reported figures at their word. ``n_doubtful`` counts those that look like unit errors,
+    and ``doubtful`` is how much of the total rests on them.
     """
 
     def sums(figure: str, factors: Sequence[str]) -> str:
-        amount, is_imputed = " * ".join(factors), " OR ".join(f"{name}_imputed" for name in factors)
+        amount = " * ".join(factors)
+        is_imputed, is_doubtful = (" OR ".join(f"{name}_{mark}" for name in factors) for mark in ("imputed", "doubtful"))
         return f"""'{figure}' AS figure, count(*) AS n_countries, count_if({is_imputed}) AS n_imputed,
+                   count_if({is_doubtful}) AS n_doubtful, sum(IF({is_doubtful}, {amount}, 0)) AS doubtful,
                    sum(IF({is_imputed}, 0, {amount})) AS reported, sum({amount}) AS amount"""
 
     per_version = aggregate_into_rows(completed, ["version", "region", "year"], starmap(sums, _ADDITIVE.items()))
-    pooled = per_version.groupBy("region", "year", "figure", "n_countries", "n_imputed").agg(
+    pooled = per_version.groupBy("region", "year", "figure", "n_countries", "n_imputed", "n_doubtful").agg(
         F.expr("max(reported) AS reported"),
+        F.expr("avg(doubtful) AS doubtful"),
         F.expr("avg(amount) AS estimate"),
         F.expr(f"IF(n_imputed = 0, 0, sqrt((1 + 1 / {versions}) * var_samp(amount))) AS std_error"),
     )
@@ -103,17 +121,27 @@ def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
 
 
 def impute_panel_with_uncertainty(
-    spark: SparkSession, data_dir: str, output: str | None = None, versions: int = 10, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    versions: int = 10,
+    seed: int = 0,
+    doubtful_ratio: float = DOUBTFUL_RATIO,
+    min_years_for_slope: int = MIN_YEARS_FOR_SLOPE,
 ) -> DataFrame:
     """Regional totals of population, GDP and emissions, with ranges that reflect the missing figures.
 
     All missing figures are filled jointly, in several plausible versions. The completed panels are
     stored, so that any other statistic can be pooled over them in the same way.
+
+    The model does not learn from figures that are ``doubtful_ratio`` times off their country's median,
+    nor from the trends of countries with fewer than ``min_years_for_slope`` years.
     """
     if versions < MIN_VERSIONS:
         raise ValueError(f"a range needs at least {MIN_VERSIONS} versions")
     folder = f"{output_folder(spark, output, 'impute_panel_with_uncertainty')}/completed_panels"
-    return regional_ranges(write_table(complete_panel(Feeds.read(spark, data_dir), versions, seed), folder), versions)
+    completed = complete_panel(Feeds.read(spark, data_dir), versions, seed, doubtful_ratio, min_years_for_slope)
+    return regional_ranges(write_table(completed, folder), versions)
 
 
 def _histories(feeds: Feeds) -> DataFrame:

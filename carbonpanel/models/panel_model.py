@@ -12,10 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# A figure that is about twenty times off its country's median is not learned from.
-LARGEST_LOG_DEVIATION = 3.0
-# A slope from fewer years than this is too noisy to show how slopes are distributed.
-MIN_YEARS_FOR_SLOPE = 5
 COUNTRY_YEARS_PER_BLOCK = 2_000
 
 
@@ -34,11 +30,12 @@ def blocks(
 
 
 class Lines:
-    """The least-squares line through each country's logarithms of each figure."""
+    """The least-squares line through each country's logarithms of each figure, but for the doubtful ones."""
 
-    def __init__(self, block: np.ndarray, years: np.ndarray):
+    def __init__(self, block: np.ndarray, years: np.ndarray, doubtful_ratio: float):
         logs = np.ma.masked_invalid(block)
-        logs = np.ma.masked_where(abs(logs - np.ma.median(logs, axis=1)[:, None]) > LARGEST_LOG_DEVIATION, logs)
+        self.is_doubtful = (abs(logs - np.ma.median(logs, axis=1)[:, None]) > np.log(doubtful_ratio)).filled(False)
+        logs = np.ma.masked_where(self.is_doubtful, logs)
         times = np.ma.array(np.broadcast_to(years[:, None], block.shape), mask=logs.mask)
         self.n_years = np.ma.masked_equal(logs.count(axis=1), 0)
         self.level = logs.mean(axis=1)
@@ -49,9 +46,9 @@ class Lines:
         scale = np.ma.sqrt(self.n_years / (self.n_years - 2))
         self.residual = (logs - self.level[:, None] - self.slope[:, None] * self.steps) * scale[:, None]
 
-    def moments(self) -> np.ndarray:
+    def moments(self, min_years_for_slope: int) -> np.ndarray:
         """Everything that :meth:`PanelModel.fit` needs, as one flat array that adds up over blocks."""
-        firm_slope = np.ma.masked_where(self.n_years < MIN_YEARS_FOR_SLOPE, self.slope)
+        firm_slope = np.ma.masked_where(self.n_years < min_years_for_slope, self.slope)
         parts = []
         for values in (self.level, firm_slope, self.residual.reshape(-1, self.level.shape[1])):
             flagged = np.hstack([values.filled(0), ~np.ma.getmaskarray(values)])

@@ -1,5 +1,6 @@
 """Predicting figures and labels that are not reported yet, or not at all."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from sys import float_info
@@ -23,25 +24,26 @@ RECENT_CHANGES = 9
 # In logarithms. A larger jump is taken for an error in the data and counts as one of this size.
 LARGEST_SURPRISE = 0.1
 
-# With fewer known poverty gaps than this, only a straight line is fitted.
-MIN_ROWS_FOR_CURVE = 100
 # Where the curve of poverty against income may bend, in standard deviations of log income.
 INCOME_KNOTS = (-1.5, -0.75, 0.0, 0.75, 1.5)
-# Just enough to keep the fit stable when terms nearly repeat each other.
-RIDGE_PENALTY = 0.001
+# The ridge penalty pulls that curve towards a straight line as hard as this many rows on the line would.
+PRIOR_ROWS = 10
 
 MAX_LABELS = 1_000
 
 
-def forecast_emissions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def forecast_emissions(
+    spark: SparkSession, data_dir: str, output: str | None = None, recent_changes: int = RECENT_CHANGES
+) -> DataFrame:
     """Each country's forecast for the newest year, from earlier years only, next to what it reported.
 
-    One model is learned from all countries. It and its error in the newest year are stored. If no
-    country has enough years to learn from, the forecast is the last total.
+    One model is learned from all years of all countries. It sees a country's last three totals and the
+    median of its last ``recent_changes`` yearly changes. It and its error in the newest year are stored.
+    If no country has enough years to learn from, the forecast is the last total.
     """
     totals = materialize(Feeds.read(spark, data_dir).yearly().where("total > 0"))
     newest = totals.agg(F.max("year")).first()[0]
-    cases = materialize(forecast_cases(totals, newest or 0))
+    cases = materialize(forecast_cases(totals, newest or 0, recent_changes))
     wanted = cases.where("outcome IS NULL")
     model = fit_forecaster(cases.where("outcome IS NOT NULL"))
     if model is None:
@@ -59,7 +61,7 @@ def forecast_emissions(spark: SparkSession, data_dir: str, output: str | None =
     return forecasts
 
 
-def forecast_cases(totals: DataFrame, year: int) -> DataFrame:
+def forecast_cases(totals: DataFrame, year: int, recent_changes: int = RECENT_CHANGES) -> DataFrame:
     """What was known of a country before each of its years up to ``year``, in logarithms.
 
     ``level_<n>`` are its recent totals, newest first, and ``age_<n>`` how many years they lie back.
@@ -78,7 +80,7 @@ def forecast_cases(totals: DataFrame, year: int) -> DataFrame:
         "actual",
         f"coalesce(get(series, n_known).year, {year}) AS year",
         "ln(get(series, n_known).total) AS outcome",
-        f"slice(reverse(slice(series, 1, n_known)), 1, {RECENT_CHANGES + 1}) AS past",
+        f"slice(reverse(slice(series, 1, n_known)), 1, {recent_changes + 1}) AS past",
     )
     change = "(it, n) -> (ln(past[n].total) - ln(it.total)) / (past[n].year - it.year)"
     changes = F.expr(f"sort_array(transform(slice(past, 2, size(past)), {change}))")
@@ -125,7 +127,8 @@ def impute_poverty_gap(spark: SparkSession, data_dir: str, output: str | None =
     """The poverty gap of every country and year with an income, as predicted from the other indicators.
 
     The model is a bent line in log income plus the other indicators, each counting as average where it
-    is missing. Years divisible by five are held out; the model and its error on them are stored.
+    is missing. A ridge penalty keeps it close to a straight line until there are rows enough to say otherwise.
+    Years divisible by five are held out; the model and its error on them are stored.
     """
     figures = Feeds.read(spark, data_dir).figures(INDICATOR_COLUMNS).where("ny_gdp_pcap_cd > 0")
     others = ["sp_dyn_le00_in", "se_sec_enrr", "si_pov_gini", "sl_uem_totl_zs"]
@@ -145,12 +148,15 @@ def impute_poverty_gap(spark: SparkSession, data_dir: str, output: str | None =
         return rows.selectExpr(*kept, "double(NULL) AS predicted")
 
     income = scaling.z_score("log_income")
-    terms = [income]
-    if scaling.n_rows >= MIN_ROWS_FOR_CURVE:
-        terms += [f"greatest(0D, {income} - {sql_double(knot)})" for knot in INCOME_KNOTS]
-        terms += [clipped(scaling.z_score(name), -3, 3) for name in others]
-    model = fit_linear(examples, terms, LinearRegression(solver="normal", regParam=RIDGE_PENALTY))
-    imputed = model.transform(rows).selectExpr(*kept, f"{clipped('prediction', 0, 100)} AS predicted")
+    terms = [income, *(f"greatest(0D, {income} - {sql_double(knot)})" for knot in INCOME_KNOTS)]
+    terms += [clipped(scaling.z_score(name), -3, 3) for name in others]
+    mean, slope, variance = examples.selectExpr("avg(label)", f"covar_pop(label, {income})", "var_pop(label)").first()
+    line = f"{sql_double(mean)} + {sql_double(slope)} * {income}"
+    # Spark divides the penalty by the standard deviation of the label, which here is the line's residual.
+    penalty = PRIOR_ROWS / scaling.n_rows * math.sqrt(max(variance - slope**2, float_info.epsilon))
+    residuals = examples.withColumn("label", F.col("label") - F.expr(line))
+    model = fit_linear(residuals, terms, LinearRegression(solver="normal", regParam=penalty), line=line)
+    imputed = model.transform(rows).selectExpr(*kept, f"{clipped('line + prediction', 0, 100)} AS predicted")
     report = imputed.where("role = 'test'").selectExpr(
         "count(*) AS n_held_out", "avg(abs(predicted - observed)) AS mean_absolute_error"
     )

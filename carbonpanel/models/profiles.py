@@ -60,7 +60,7 @@ def cluster_country_profiles(
 
     This is k-means started from equally large income groups. That start makes every run give the same
     types, and ones that are at least as tight as income groups alone. The centres and the scaling are
-    stored.
+    stored, with a report on whether the centres had settled.
     """
     latest = latest_year(Feeds.read(spark, data_dir).economies(life=LIFE_EXPECTANCY))
     features = latest.selectExpr(*KEYS, "ln(income) AS income", "life", "ln(total / population) AS emissions")
@@ -71,30 +71,31 @@ def cluster_country_profiles(
         *(f"{scaling.z_score(name)} AS z_{name}" for name in scaling.means),
         f"int((income_rank - 1) * {clusters} DIV {max(1, scaling.n_rows)}) AS cluster",
     )
-    centres = _settle_centres(points, clusters, scaling.n_rows)
+    centres, n_passes, settled = _settle_centres(points, clusters, scaling.n_rows)
 
     folder = f"{output_folder(spark, output, 'cluster_country_profiles')}/country_profiles"
     scales = [(f"z_{name}", mean, scaling.deviations[name]) for name, mean in scaling.means.items()]
     store_parameters(spark, scales, _SCALING, f"{folder}/scaling")
     store_parameters(spark, [(n, *centre) for n, centre in enumerate(centres)], _CENTRES, f"{folder}/centres")
+    store_parameters(spark, [(n_passes, settled)], "n_passes int, settled boolean", f"{folder}/fit_report")
     return points.withColumn("cluster", _nearest(centres)) if centres else points
 
 
-def _settle_centres(points: DataFrame, clusters: int, n_points: int) -> list[Sequence[float]]:
-    """Lloyd's iteration from the groups in ``cluster``. A pass is one aggregate with a row per cluster."""
+def _settle_centres(points: DataFrame, clusters: int, n_points: int) -> tuple[list[Sequence[float]], int, bool]:
+    """Lloyd's iteration from the groups in ``cluster``: the centres, the passes made and whether they settled."""
     if not n_points:
-        return []
+        return [], 0, True
     centres, _ = _group_means(points, F.col("cluster"), F.col("cluster"))
     previous = None
-    for _ in range(MAX_CLUSTERING_PASSES):
+    for n_passes in range(1, MAX_CLUSTERING_PASSES + 1):
         while len(centres) < clusters and (outlier := _farthest(points, centres)):
             previous, centres = None, [*centres, outlier]
         means, n_moved = _group_means(points, _nearest(centres), _nearest(previous or centres))
         if previous and n_moved <= SETTLED_SHARE * n_points:
-            return previous
+            return previous, n_passes, True
         previous, centres = centres, means
     log.warning("the clusters had not settled after %d passes", MAX_CLUSTERING_PASSES)
-    return centres
+    return centres, MAX_CLUSTERING_PASSES, False
 
 
 def _group_means(points: DataFrame, group: Column, group_before: Column) -> tuple[list[Sequence[float]], int]:

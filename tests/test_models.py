@@ -6,10 +6,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from carbonpanel.models import elasticity
-from carbonpanel.models.convergence import emission_convergence_clubs
+from carbonpanel.models.convergence import ClubSearch, emission_convergence_clubs
 from carbonpanel.models.imputation import impute_panel_with_uncertainty
 from carbonpanel.models.prediction import classify_income_level, forecast_emissions, impute_poverty_gap
 from carbonpanel.models.profiles import cluster_country_profiles, development_index
+from carbonpanel.operators.bounded import local_table
 from carbonpanel.reports.distribution import emission_inequality
 from carbonpanel.vocabulary import ENROLMENT, INCOME, LIFE_EXPECTANCY, POPULATION, POVERTY_GAP, UNEMPLOYMENT
 from tests.support import INF, NAN, add_rows, observation, report, rows_of
@@ -164,6 +165,7 @@ def test_clusters_are_settled_and_tighter_than_income_groups(spark, tmp_path, n_
     assert scatter(found.cluster) <= scatter((z.z_income.rank(method="first") - 1) // 33)
     stored = by_key(spark.read.parquet(f"{tmp_path}/country_profiles/centres"), "cluster")
     assert (nearest(stored) == found.cluster).all()
+    assert spark.read.parquet(f"{tmp_path}/country_profiles/fit_report").first().settled
 
 
 def test_a_countrys_own_label_has_no_say_in_its_prediction(spark, tmp_path):
@@ -217,20 +219,77 @@ def test_poverty_gaps_beat_a_straight_line_on_held_out_years(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/poverty_gap/fit_report")) == [(test.sum(), pytest.approx(error))]
 
 
-@pytest.mark.parametrize("bands", [400, 12])
-def test_planted_clubs_are_found_despite_wrong_and_missing_years(spark, tmp_path, bands):
+@pytest.mark.parametrize("n_known", [1, 2, 45, 400])
+def test_the_same_poverty_model_is_fitted_to_any_number_of_rows(spark, tmp_path, n_known):
+    world = make_world(40)
+    trainable = world[world.index.get_level_values("year") % 5 != 0]
+    world.loc[trainable.sample(len(trainable) - n_known, random_state=0).index, "poverty"] = NAN
+    found = by_key(impute_poverty_gap(spark, write_world(tmp_path / "data", world), str(tmp_path)))
+    weights = PipelineModel.load(f"{tmp_path}/poverty_gap/model").stages[-1].coefficients
+    assert len(weights) == 10 and (n_known < 3 or weights.numNonzeros() >= 8)
+
+    train, test, x = found.role == "train", found.role == "test", np.log(world.income)
+    line = np.polyval(np.polyfit(x[train], world.poverty[train], min(1, n_known - 1)), x[test])
+    assert (found.predicted - found.observed)[test].abs().mean() <= 1.1 * abs(line - world.poverty[test]).mean()
+
+
+def test_planted_clubs_are_found_despite_wrong_and_missing_years(spark, tmp_path):
     world = make_world(61)
     number, step = world.groupby("country").ngroup(), world.groupby("country").cumcount()
     head_start = np.random.default_rng(4).normal(0, 0.6, 61)[number]
     world["total"] = world.population * np.exp(3 - 2 * (number % 3) + head_start * 0.8**step)
     world.loc[world.index[5::83], "total"] *= 1000
     world = world[(number < 60) | (step < 3)].drop(world.index[7:900:29])
-    clubs = by_key(emission_convergence_clubs(spark, write_world(tmp_path, world), bands), "country")
+    clubs = by_key(emission_convergence_clubs(spark, write_world(tmp_path, world)), "country")
     assert clubs.status.iloc[-1] == "too_few_years"
     assert list(clubs.club[:-1]) == [n % 3 + 1 for n in range(60)]
     assert (clubs.n_members[:-1] == 20).all() and (clubs.speed[:-1] > 0).all()
 
 
+def test_among_many_countries_each_is_judged_by_its_own_path(spark, tmp_path):
+    world = make_world(903)[["population"]].copy()
+    number, step = world.groupby("country").ngroup(), world.groupby("country").cumcount()
+    offset = np.random.default_rng(4).normal(0, 0.6, 903)[number] * 0.8**step
+    # The last three leave their clubs and only cross them again in the final years.
+    offset[number >= 900] = np.interp(step[number >= 900], [0, 6, 12, 14, 15], [0, 0, 3, 0, -0.3])
+    world["total"] = world.population * np.exp(3 - 2 * (number % 3) + offset)
+    clubs = by_key(emission_convergence_clubs(spark, write_world(tmp_path, world)), "country")
+    assert list(clubs.club[:900]) == [n % 3 + 1 for n in range(900)]
+    assert list(clubs.status[900:]) == ["divergent"] * 3
+    for club, ending in enumerate(clubs.end_per_head[900:], 1):
+        assert clubs.end_per_head[clubs.club == club].min() < ending < clubs.end_per_head[clubs.club == club].max()
+
+
+def test_years_that_few_countries_report_stay_on_the_paths(spark, tmp_path):
+    world = make_world(5)[["population"]].copy()
+    number, step = world.groupby("country").ngroup(), world.groupby("country").cumcount()
+    world["total"] = world.population * np.where(step < 6, 50, 1 + number)
+    clubs = emission_convergence_clubs(spark, write_world(tmp_path, world[(number == 0) | (step >= 10)]))
+    assert by_key(clubs, "country").start_per_head.iloc[0] == pytest.approx(50, rel=0.02)
+
+
+def test_the_log_t_column_is_the_published_regression(spark):
+    paths = 8 + np.random.default_rng(6).normal(0, 1, (7, 20)) / np.arange(1, 21)
+    spread, steps = ((paths / paths.mean(axis=0) - 1) ** 2).mean(axis=0), np.arange(7, 21)
+    x, y = np.log(steps), np.log(spread[0] / spread[6:]) - 2 * np.log(np.log(steps))
+    slope, intercept = np.polyfit(x, y, 1)
+    errors = y - intercept - slope * x
+    variance = (errors @ errors + errors[1:] @ errors[:-1]) / 12 / (14 * x.var())
+
+    sums = [7.0, *paths.sum(axis=0), *(paths**2).sum(axis=0)]
+    tested = ClubSearch(spark, 20).with_log_t(local_table(spark, [(sums,)], "own array<double>"), "own")
+    assert rows_of(tested, "log_t", "speed") == [pytest.approx((slope / np.sqrt(variance), slope / 2))]
+
+
+def test_ranges_say_how_much_of_a_total_rests_on_unit_errors(spark, tmp_path):
+    world = make_world(10)
+    world.loc[("C003", 2025), "total"] *= 1000
+    register = [(country, None, "R", None) for country in world.index.levels[0]]
+    ranges = impute_panel_with_uncertainty(spark, write_world(tmp_path, world, register))
+    doubts = rows_of(ranges.where("n_doubtful > 0 OR doubtful > 0"), "figure", "year", "n_doubtful", "doubtful")
+    assert doubts == [("total", 2025, 1, pytest.approx(world.total["C003", 2025]))]
+
+
 def test_imputed_ranges_cover_the_hidden_totals(spark, tmp_path):
     truth = make_world(120)
     shown = truth.mask(np.random.default_rng(5).random(truth.shape) < 0.25)
