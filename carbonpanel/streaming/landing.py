@@ -19,9 +19,10 @@ from carbonpanel.sources.responses import (
 )
 from carbonpanel.sources.tables import SCHEMAS, read_for_parsing
 from carbonpanel.sources.uploads import FILE_PATH, CsvFiles
+from carbonpanel.streaming.redeliveries import SeqIndex
 from carbonpanel.streaming.runner import BATCH, StreamRun, append_batch
 from carbonpanel.vocabulary import EMISSIONS, KEYS, MEASURES
-from carbonpanel.workspace import concurrently
+from carbonpanel.workspace import concurrently, materialize
 
 _OBSERVATIONS = "request_seq bigint, position int, metric string, source string, year int, country string, value double"
 _CURRENT_FILES = "path string, upload_id bigint, landed_in int"
@@ -59,21 +60,15 @@ def stream_drop_redeliveries(
     """Land the observation feed in a table stored by year that holds each ``seq`` exactly once.
 
     A redelivery may come any time later, so streaming state would have to hold every ``seq`` for ever.
-    The landed table already does: each batch is checked against that one column of it, in the row
-    groups that overlap the batch's range of ``seq``.
+    An index on storage does that instead, and is consulted only for the rows that could be redeliveries.
     """
     run = StreamRun.of(spark, data_dir, output, "delivered_observations", interval)
     folder, schema = f"{run.folder}/observations", SCHEMAS["indicator_obs"]
 
     def land(deliveries: DataFrame, batch: int) -> None:
-        new = deliveries.distinct()
-        if batch > 0:
-            lowest, highest = deliveries.agg(F.min("seq"), F.max("seq")).first()
-            landed = read_back(deliveries.sparkSession, folder, f"seq bigint, {BATCH} int")
-            known = landed.where((F.col(BATCH) < batch) & F.col("seq").between(lowest, highest))
-            # An anti join would be moved below `distinct`, sending all copies of a row to one task.
-            new = new.join(known, "seq", "left").where(F.col(BATCH).isNull()).drop(BATCH)
-        append_batch(new, batch, folder, ["year"])
+        index = SeqIndex(deliveries.sparkSession, f"{run.folder}/seq_index", batch)
+        new = materialize(index.unseen(deliveries))
+        concurrently(index.spark, [partial(append_batch, new, batch, folder, ["year"]), partial(index.add, new)])
 
     run.each_batch(run.read("indicator_obs"), land)
     return read_back(spark, folder, schema)

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from carbonpanel.crosscheck import duckdb_sql
+from carbonpanel.operators.bloom import maybe_among
 from carbonpanel.sinks.keyed import KeyedTable
+from carbonpanel.sources import tables
 from carbonpanel.sources.tables import SCHEMAS
-from carbonpanel.streaming import aggregates, landing
+from carbonpanel.streaming import aggregates, landing, redeliveries
 from tests.awkward import write_awkward_tables
 from tests.support import add_rows, assert_same_rows, expected_rows, observation, report, response, rows_of, uploads
 
@@ -118,3 +120,27 @@ def test_what_a_stream_cannot_use_is_kept_for_inspection(spark, tmp_path):
     landing.stream_reuploaded_files(spark, data_dir, str(tmp_path))
     assert rows_of(spark.read.parquet(f"{tmp_path}/decoded_responses/rejects"), "body", "retryable") == [("busy", True)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/emission_files/refused_files"), "problem") == [("no_country",)]
+
+
+def test_old_redeliveries_are_dropped_at_a_cost_that_follows_the_batch(spark, tmp_path, monkeypatch):
+    looked_up, rng, landed = [], random.Random(5), []
+
+    def counting(*arguments):
+        looked_up.append((known := maybe_among(*arguments)).count())
+        return known
+
+    monkeypatch.setattr(redeliveries, "maybe_among", counting)
+    monkeypatch.setattr(redeliveries, "RUN_BITS", 11)
+    monkeypatch.setattr(tables, "FILES_PER_BATCH", 1)
+    for batch in range(20):
+        # Besides new numbers there are ten old ones and one that is late, but comes for the first time.
+        again = rng.sample(landed, 10) if landed else []
+        fresh = [*range(400 * batch, 400 * batch + 300), 399 + 400 * (batch - 2)]
+        rows = [observation(seq, "AAA", 2020, "M", 1.0) for seq in (*fresh, *again, *again, fresh[0])]
+        data_dir = add_rows(tmp_path / "data", indicator_obs=rows)
+        os.utime(f"{data_dir}/indicator_obs.parquet/{batch}.parquet", (1e9 + batch, 1e9 + batch))
+        landed += fresh
+        if batch in (11, 19):
+            table = landing.stream_drop_redeliveries(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(table, "seq") == [(seq,) for seq in sorted(landed)]
+    assert looked_up == [10] * 19
