@@ -51,8 +51,9 @@ class Scan:
       group, and over all of them.
     * ``x_previous`` for each ``x`` in ``previous``: its value in the row before.
     * ``x_next`` for each ``x`` in ``following``: its value in the row after.
+    * ``x_least`` for each ``x`` in ``minima``: its least value in the earlier rows.
 
-    The group columns and the scanned columns must not hold nulls.
+    The group columns and the scanned columns, other than ``minima``, must not hold nulls.
     """
 
     group: Sequence[str]
@@ -60,6 +61,7 @@ class Scan:
     sums: Sequence[str] = ()
     previous: Sequence[str] = ()
     following: Sequence[str] = ()
+    minima: Sequence[str] = ()
 
     def by_window(self, table: DataFrame) -> DataFrame:
         """Scan groups that each fit in a task, with a single shuffle."""
@@ -74,6 +76,8 @@ class Scan:
         for name, local in self._within(piece).items():
             if name.endswith("_before"):
                 added[name] = local + F.zeroifnull(name)
+            elif name.endswith("_least"):
+                added[name] = F.least(local, name)
             else:
                 added[name] = F.coalesce(name, local) if name.endswith("_all") else F.coalesce(local, name)
         return sliced.join(F.broadcast(self._carry(sliced)), piece, "left").withColumns(added).drop(_SLICE)
@@ -87,6 +91,7 @@ class Scan:
             **{f"{name}_all": F.sum(name).over(whole) for name in self.sums},
             **{f"{name}_previous": F.lag(name).over(along) for name in self.previous},
             **{f"{name}_next": F.lead(name).over(along) for name in self.following},
+            **{f"{name}_least": F.min(name).over(earlier) for name in self.minima},
         }
 
     def _carry(self, sliced: DataFrame) -> DataFrame:
@@ -96,6 +101,7 @@ class Scan:
             *(F.sum(name).alias(f"{name}_sum") for name in self.sums),
             *(F.max_by(name, position).alias(f"{name}_last") for name in self.previous),
             *(F.min_by(name, position).alias(f"{name}_first") for name in self.following),
+            *(F.min(name).alias(f"{name}_min") for name in self.minima),
         )
         across = Window.partitionBy(*self.group).orderBy(_SLICE)
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -108,5 +114,6 @@ class Scan:
             *(F.sum(f"{name}_sum").over(whole).alias(f"{name}_all") for name in self.sums),
             *(F.lag(f"{name}_last").over(across).alias(f"{name}_previous") for name in self.previous),
             *(F.lead(f"{name}_first").over(across).alias(f"{name}_next") for name in self.following),
+            *(F.min(f"{name}_min").over(earlier).alias(f"{name}_least") for name in self.minima),
         )
         return carry.where("n_pieces > 1").drop("n_pieces")

@@ -16,6 +16,7 @@ WITH_LARGE_ROUTES = (
     "combine_all_years",
     "combine_inner",
     "diff_reuploads",
+    "emission_efficiency_frontier",
     "emission_inequality",
     "emissions_by_income_decile",
     "export_sorted_panel",
@@ -27,6 +28,7 @@ WITH_LARGE_ROUTES = (
     "plan_emission_refetch",
     "reload_skipping_empty_files",
     "repair_emission_sums",
+    "retry_outcomes",
     "similar_countries",
     "stream_reuploaded_files",
 )
