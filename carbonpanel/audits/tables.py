@@ -1,6 +1,6 @@
 """Tests and documentation of the processed and published tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from carbonpanel.vocabulary import EMISSIONS, INDICATORS, MEASURES
 from carbonpanel.workspace import output_folder
 
 
-def check_warehouse(warehouse: Warehouse, datasets: Sequence[str] = DATASETS) -> DataFrame:
-    """Check the keys of published tables and store the results. A failed check raises no error."""
-    results = (check_keys(warehouse.table(name)).select(F.lit(name).alias("dataset"), "*") for name in datasets)
+def check_tables(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Check the keys of named tables and store the results. A failed check raises no error."""
+    results = (check_keys(table).select(F.lit(name).alias("dataset"), "*") for name, table in tables.items())
     return write_table(stack(results), warehouse.folder("check_results"))
 
 
@@ -31,7 +31,7 @@ def check_published_tables(
     """Publish the three tables from the current uploads and count their missing and repeated keys."""
     warehouse = Warehouse.at(spark, output_folder(spark, output, "check_published_tables"), database)
     load_tables(read_yearly_files(spark, data_dir), warehouse)
-    return check_warehouse(warehouse)
+    return check_tables({name: warehouse.table(name) for name in DATASETS}, warehouse)
 
 
 def profile_by_year(table: DataFrame, measures: Sequence[str]) -> DataFrame:

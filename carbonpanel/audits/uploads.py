@@ -8,7 +8,7 @@ from carbonpanel.functions.numbers import to_number
 from carbonpanel.operators.clean import with_column_once
 from carbonpanel.operators.measures import sum_measures
 from carbonpanel.sinks.parquet import write_table
-from carbonpanel.sources.tables import read_table
+from carbonpanel.sources.csv_folder import read_all_files, read_yearly_files
 from carbonpanel.sources.uploads import CsvFiles, column_index, read_uploads
 from carbonpanel.vocabulary import EMISSIONS, KEYS
 from carbonpanel.workspace import output_folder
@@ -23,7 +23,7 @@ def _is_bad_number(cell: Column) -> Column:
 
 def audit_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's year, normalised columns and number of rows, and why it would be refused."""
-    files = CsvFiles.of(read_table(spark, data_dir, "csv_uploads"), read_table(spark, data_dir, "csv_lines"))
+    files = read_all_files(spark, data_dir, for_parsing=False)
     sizes = files.data_lines().groupBy("upload_id").count()
     return files.catalogue.join(sizes, "upload_id", "left").selectExpr(
         "upload_id",
@@ -40,7 +40,7 @@ def audit_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``top_bad_text`` is the most frequent bad cell, which usually shows the convention to add.
     """
-    files = read_uploads(spark, data_dir).current().readable()
+    files = read_yearly_files(spark, data_dir).readable()
     # One cell per column, so that a short line's missing cells count as empty and surplus ones not at all.
     padded = F.expr("slice(concat(cells, array_repeat('', width - size(cells))), 1, width)")
     rows = files.data_rows(F.size("columns").alias("width"))
@@ -60,8 +60,8 @@ def audit_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return audited.drop("place").fillna(0, ["n_numbers", "n_empty", "n_bad"])
 
 
-def quarantine_lines(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store the faulty data rows in ``folder``; return the clean ones unchanged, and the stored ones."""
+def judge_lines(files: CsvFiles) -> DataFrame:
+    """Every data row with its file's ``path`` and ``file_year``, and the ``reasons``, if any, why it is faulty."""
     rows = files.data_rows(
         "path",
         "file_year",
@@ -82,7 +82,12 @@ def quarantine_lines(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame
         "bad_number": F.size(F.filter("cells", is_bad_measure)) > 0,
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    judged = with_column_once(rows, "reasons", reasons).select(*files.lines.columns, "path", "reasons")
+    return with_column_once(rows, "reasons", reasons).select(*files.lines.columns, "path", "file_year", "reasons")
+
+
+def quarantine_lines(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store the faulty data rows in ``folder``; return the clean ones unchanged, and the stored ones."""
+    judged = judge_lines(files).drop("file_year")
     quarantined = write_table(judged.where("size(reasons) > 0").hint("rebalance"), folder)
     return judged.where("size(reasons) = 0").select(*files.lines.columns), quarantined
 
@@ -90,7 +95,7 @@ def quarantine_lines(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame
 def quarantine_csv_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the faulty lines of the current files, and return a row per line and reason."""
     folder = f"{output_folder(spark, output, 'quarantine_csv_lines')}/quarantined_lines"
-    _, quarantined = quarantine_lines(read_uploads(spark, data_dir).current().readable(), folder)
+    _, quarantined = quarantine_lines(read_yearly_files(spark, data_dir).readable(), folder)
     return quarantined.selectExpr("line_id", "explode(reasons) AS reason", "upload_id")
 
 

@@ -1,13 +1,13 @@
 """The command line: ``python -m carbonpanel <job> <data_dir> [options]``.
 
-A job is a function of ``(spark, data_dir, ...)``. Its further parameters become options and its
-docstring becomes the help text.
+A job is a function of ``(spark, data_dir, ...)``, or of ``spark`` and some other folder. Its further
+parameters become options and its docstring becomes the help text.
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from importlib import import_module
 from pkgutil import iter_modules
@@ -18,33 +18,43 @@ from pyspark.sql import DataFrame
 from carbonpanel.session import build_session
 
 JOB_PACKAGES = ("plans", "audits", "reports", "models", "streaming")
+FOLDERS = {
+    "data_dir": "the folder of input tables",
+    "raw_dir": "the folder into which CSV files are delivered, with a folder for each source",
+    "warehouse_dir": "the output folder of an earlier run that stored the tables",
+    "indicator_root": "the archive of indicator data sets",
+    "emission_root": "the archive of emission data sets",
+    "path": "the folder to write",
+}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs of the library by name."""
-    jobs = {}
+def find_jobs(inputs: Collection[str] = ("data_dir",)) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of the library that start from one of these kinds of folder, by name."""
+    jobs, beginnings = {}, [["spark", folder] for folder in inputs]
     for package in (import_module(f"carbonpanel.{name}") for name in JOB_PACKAGES):
         for module in iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and function.__module__ == module.name and not name.startswith("_"):
+                is_job = list(inspect.signature(function).parameters)[:2] in beginnings
+                if is_job and function.__module__ == module.name and not name.startswith("_"):
                     jobs[name] = function
     return jobs
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="carbonpanel", description="Run a job on a folder of input tables.")
+    parser = argparse.ArgumentParser(prog="carbonpanel", description="Run a job on a folder of inputs or stored tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(FOLDERS).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=parameter.default, **_option_kind(parameter.annotation))
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, help=FOLDERS[parameter.name])
+            else:
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, default=parameter.default, **_option_kind(parameter.annotation))
         command.add_argument("--save-result", metavar="FOLDER", help="store the result in this new folder")
     return parser
 

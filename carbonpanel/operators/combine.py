@@ -31,11 +31,21 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def tell_apart(
     indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEYS
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each side's suffix to the columns, other than the keys, that both sides have."""
+    """Give each side's suffix to the columns, other than the keys, that both sides have.
+
+    Where either side already has a column of the resulting name, the suffix is repeated until the name is free.
+    """
     shared = set(indicators.columns) & set(emissions.columns) - set(keys)
+    taken = {*indicators.columns, *emissions.columns}
+
+    def free_name(name: str, suffix: str) -> str:
+        while name in taken:
+            name += suffix
+        taken.add(name)
+        return name
 
     def suffixed(side: DataFrame, suffix: str) -> DataFrame:
-        return side.toDF(*(name + suffix if name in shared else name for name in side.columns))
+        return side.toDF(*(free_name(name, suffix) if name in shared else name for name in side.columns))
 
     return suffixed(indicators, INDICATOR_SUFFIX), suffixed(emissions, EMISSION_SUFFIX)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import collect_at_most, local_table
@@ -15,8 +15,8 @@ from carbonpanel.plans.publishing import store_combined
 from carbonpanel.sinks.catalog import Warehouse
 from carbonpanel.sinks.ledger import Ledger
 from carbonpanel.sinks.parquet import YearTable
-from carbonpanel.sources.csv_folder import read_yearly_files
-from carbonpanel.sources.uploads import CsvFiles, read_uploads
+from carbonpanel.sources.csv_folder import read_all_files, read_yearly_files
+from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import EMISSIONS, INDICATORS, KEYS
 from carbonpanel.workspace import output_folder
 
@@ -80,9 +80,9 @@ def rebuild_changed_years(files: CsvFiles, output: str) -> list[int]:
     written.
     """
     ledger = Ledger(files.spark, f"{output}/processed_uploads", "upload_id bigint")
-    # Any upload under the path of an emission file replaces that file, whatever source it claims.
-    emission_paths = files.of_source(EMISSIONS).catalogue.select("path")
-    new = files.catalogue.join(emission_paths, "path", "left_semi").join(ledger.read(), "upload_id", "left_anti")
+    # An upload replaces the emission file before it under its path, whatever source it claims itself.
+    replaced = files.catalogue.withColumn("replaced", F.lag("source").over(Window.partitionBy("path").orderBy("upload_id")))
+    new = replaced.where(f"'{EMISSIONS}' IN (source, replaced)").join(ledger.read(), "upload_id", "left_anti")
     new = new.selectExpr("upload_id", "file_year AS year").where("year IS NOT NULL")
     years = distinct_years(new)
     if years:
@@ -93,8 +93,11 @@ def rebuild_changed_years(files: CsvFiles, output: str) -> list[int]:
 
 
 def refresh_reuploaded_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the processed emissions up to date and return them; ``refreshed`` marks the rebuilt years."""
+    """Bring the processed emissions up to date and return them; ``refreshed`` marks the rebuilt years.
+
+    In a folder of yearly files, a file counts as uploaded again when its size or modification time has changed.
+    """
     output = output_folder(spark, output, "refresh_reuploaded_years")
-    rebuilt = rebuild_changed_years(read_uploads(spark, data_dir), output)
+    rebuilt = rebuild_changed_years(read_all_files(spark, data_dir), output)
     table = YearTable.open(spark, f"{output}/{EMISSIONS}", EMISSION_FIGURES).read()
     return table.select(*KEYS, *EMISSION_FIGURES, F.col("year").isin(rebuilt).alias("refreshed"))

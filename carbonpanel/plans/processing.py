@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from carbonpanel.functions.names import normalise_name
 from carbonpanel.operators.clean import drop_null_keys, melt
 from carbonpanel.operators.measures import sum_measures, with_energy_percent, with_total_emissions
-from carbonpanel.operators.years import Years
-from carbonpanel.sinks.parquet import YearTable, write_table, write_years
+from carbonpanel.operators.years import Years, year_list
+from carbonpanel.sinks.parquet import YearTable, read_back, write_table, write_years
 from carbonpanel.sources.csv_folder import read_yearly_files
 from carbonpanel.sources.uploads import FILE_PATH, FILE_YEAR, CsvFiles
+from carbonpanel.storage import Storage
 from carbonpanel.vocabulary import CO2_PER_HEAD, EMISSIONS, INDICATOR_CODES, INDICATORS, KEYS, MEASURES
-from carbonpanel.workspace import concurrently, output_folder
+from carbonpanel.workspace import concurrently, materialize, output_folder
 
 STANDARD_INDICATORS = tuple(map(normalise_name, (*INDICATOR_CODES, CO2_PER_HEAD)))
 INDICATOR_FIGURES = (*STANDARD_INDICATORS, "total_emissions")
@@ -81,8 +82,15 @@ def store_emissions_as_sent(files: CsvFiles, root: str) -> YearTable:
 
 
 def report_refused(files: CsvFiles, folder: str) -> DataFrame:
-    """Store why each of these files was refused, and the measures that it lacks."""
-    return write_table(files.problems(), folder, single_file=files.small)
+    """Store why each of these files was refused, and the measures that it lacks.
+
+    If the files are those of chosen years, what the stored report says about other years stays.
+    """
+    problems = files.problems()
+    if files.chosen_years is not None and Storage(files.spark).find(folder):
+        earlier = read_back(files.spark, folder, problems.schema).dropna(subset="file_year")
+        problems = materialize(problems.union(earlier.where(~F.col("file_year").isin(year_list(files.chosen_years)))))
+    return write_table(problems, folder, single_file=files.small)
 
 
 def _name_file_columns(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from carbonpanel.vocabulary import DEFAULT_YEAR, EMISSIONS, INDICATORS
 from carbonpanel.workspace import concurrently, output_folder
 
 DATASETS = (INDICATORS, EMISSIONS, COMBINED)
+REFUSED_FILES = "refused_files"
 
 _ACTION = """
     CASE WHEN has_indicators AND has_emissions THEN 'combine'
@@ -41,7 +42,7 @@ def load_tables(files: CsvFiles, warehouse: Warehouse, replace: Years = None) ->
     The years in ``replace`` are replaced in all three tables, so one without a file is cleared.
     """
     store = partial(store_sources, files, warehouse.root, replace)
-    report = partial(report_refused, files.refused(), warehouse.folder("refused_files"))
+    report = partial(report_refused, files.refused(), warehouse.folder(REFUSED_FILES))
     (indicators, emissions), _ = concurrently(files.spark, [store, report])
     shared_years = sorted(set(indicators.years) & set(emissions.years))
     combined = store_combined(indicators.read(), emissions.read(), warehouse.folder(COMBINED), shared_years)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.combine import join_outer
 from carbonpanel.operators.measures import sum_measures, with_energy_percent
 from carbonpanel.operators.ordering import number_rows
 from carbonpanel.operators.pivot import Rule, pivot_metrics
@@ -29,15 +28,11 @@ YEAR_SHARE_MODEL = """
 _SIZE_AND_INCOME = {"sp_pop_totl": POPULATION, "ny_gdp_pcap_cd": INCOME}
 
 
-def run_model(warehouse: Warehouse, panel: str, name: str, sql: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Run a model over the published table ``panel`` and replace ``year`` of the data set ``name``.
-
-    Returns the stored rows of the year, after checking that their keys are filled and unique.
-    """
-    result = warehouse.spark.sql(sql, {"panel": warehouse.table_name(panel), "year": year})
+def store_model(warehouse: Warehouse, panel: str, name: str, sql: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Run a model over the table or view ``panel``, replace ``year`` of the data set ``name`` and return that year."""
+    result = warehouse.spark.sql(sql, {"panel": panel, "year": year})
     stored = write_years(result, warehouse.folder(name), year, compact=False)
     warehouse.publish(name, stored)
-    require_keys(stored.read(year), f"model {name} for {year}")
     return stored.read(year)
 
 
@@ -58,7 +53,9 @@ def transform_year(
     observations = usable_observations(feeds.indicator_obs, INDICATOR_CODES)
     panel = join_by_key(pivot_metrics(observations, INDICATOR_COLUMNS, Rule.FIRST), sum_measures(feeds.emission_rows))
     warehouse.publish("panel", write_years(with_energy_percent(panel), warehouse.folder("panel")))
-    return run_model(warehouse, "panel", "model_result", sql, year)
+    result = store_model(warehouse, warehouse.table_name("panel"), "model_result", sql, year)
+    require_keys(result, f"the model for {year}")
+    return result
 
 
 def select_year_range(
@@ -106,8 +103,7 @@ def export_sorted_panel(
     The files in name order hold the rows in order, and the earlier export is replaced. There is one
     file only if ``single_file`` asks for it.
     """
-    sides = Feeds.read(spark, data_dir).sides(_SIZE_AND_INCOME, ["total", "energy"])
-    panel = join_outer(*sides, unique_keys=True)
+    panel = Feeds.read(spark, data_dir).outer_panel(_SIZE_AND_INCOME, ["total", "energy"])
     rows = number_rows(panel, [F.asc_nulls_last(key) for key in KEYS], "row_no").select("row_no", *panel.columns)
     output = output_folder(spark, output, "export_sorted_panel")
     return write_table(rows, f"{output}/panel_export", single_file)

@@ -26,6 +26,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str, database: str | None = None) -> "Warehouse":
         """The warehouse in ``root``. Without a name, each root gets a database of its own."""
+        root = root.rstrip("/")
         return cls(spark, root, database or f"carbonpanel_{hashlib.sha256(root.encode()).hexdigest()[:12]}")
 
     def folder(self, dataset: str) -> str:

@@ -1,68 +1,106 @@
 """Yearly CSV files in folders on storage, as input for the same jobs that take uploads."""
 
+import hashlib
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonpanel.functions.cells import split_cells
 from carbonpanel.functions.names import FOUR_DIGITS
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
+from carbonpanel.operators.clean import with_column_once
 from carbonpanel.operators.combine import stack
 from carbonpanel.operators.years import Years
-from carbonpanel.sources.tables import table_path
+from carbonpanel.sources.tables import SCHEMAS, table_path
 from carbonpanel.sources.uploads import CsvFiles, describe_uploads, read_uploads
 from carbonpanel.storage import Entry, Storage, literal_path
 from carbonpanel.vocabulary import EMISSIONS, INDICATORS
 
-_FILES = "source string, path string, header string, encoded_name string, is_folder boolean"
-_NO_LINES = "upload_id bigint, cells array<string>"
+# The endings of compressed files, each with Spark's name for its codec.
+CODECS = {"bz2": "bzip2", "deflate": "deflate", "gz": "gzip", "lz4": "lz4", "snappy": "snappy"}
+CSV_ENDING = re.compile(rf"\.csv(?:\.({'|'.join(CODECS)}))?\Z", re.ASCII | re.IGNORECASE)
+NOT_CSV = "not_csv"
 
+_FILES = "source string, path string, name string, uri string, version string, is_folder boolean, is_csv boolean, header string"
+# Noncharacters, which no text holds. With these as its separator the CSV reader gives whole lines, less the header.
+_NO_SEPARATOR = "\ufffe\uffff"
 
-def read_yearly_files(spark: SparkSession, data_dir: str, years: Years = None) -> CsvFiles:
-    """The current files of the chosen years.
+
+class StoredCsvFiles(CsvFiles):
+    """CSV files on storage. Only those that are left in the catalogue are opened, once their lines are wanted.
+
+    The catalogue also has each file's ``name`` below its source's folder. The ``upload_id`` stands for one version
+    of a file: it changes with the file's size or modification time. Lines have no ``line_id``.
+    """
+
+    def data_lines(self, *details: Column | str) -> DataFrame:
+        filled = self.catalogue.where("header IS NOT NULL").withColumn("n_cells", F.greatest(F.size("columns"), F.lit(1)))
+        chosen = set(collect_at_most(filled.select("path", "is_folder", "n_cells"), MAX_FILES, "yearly files"))
+        files = filled.select(_location("uri"), "n_cells", "upload_id", *details)
+        files = F.broadcast(files) if self.small else files
+        scans = []
+        if plain := sorted(literal_path(file.path) for file in chosen if not file.is_folder):
+            lines = self.spark.read.csv(plain, "line string", sep=_NO_SEPARATOR, quote="", header=True)
+            lines = lines.select(_location("_metadata.file_path"), "line").join(files, "location")
+            scans.append(with_column_once(lines, "cells", split_cells(F.col("line"))))
+        if in_parts := sorted(file.path for file in chosen if file.is_folder):
+            rows = scan_cells(self.spark, in_parts, max(file.n_cells for file in chosen), multi_line=True)
+            folder = F.expr("left(file_uri, length(file_uri) - length(substring_index(file_uri, '/', -1)) - 1)")
+            rows = rows.select(_location(folder), "cells").join(files, "location")
+            rows = rows.withColumn("cells", F.slice("cells", 1, F.col("n_cells")))
+            scans.append(rows.withColumn("line", F.array_join("cells", ",", "")))
+        found = stack(scans) if scans else self.lines.join(files, "upload_id")
+        return found.withColumn("line_id", F.lit(None).cast("bigint")).drop("location", "n_cells")
+
+
+def read_all_files(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> CsvFiles:
+    """Every known version of every yearly file.
 
     They come from the upload tables if ``data_dir`` has those, and else from its folders ``indicators``
     and ``emissions``, which is how an extraction leaves them.
     """
     storage = Storage(spark)
     if storage.find(table_path(data_dir, "csv_uploads")):
-        return read_uploads(spark, data_dir).current().of_years(years)
+        return read_uploads(spark, data_dir, for_parsing)
     folders = {source: f"{data_dir}/{source}" for source in (INDICATORS, EMISSIONS)}
     if not any(map(storage.find, folders.values())):
         raise FileNotFoundError(f"{data_dir} has neither upload tables nor a folder of yearly files")
-    return read_csv_folders(spark, folders, years)
+    return read_csv_folders(spark, folders)
+
+
+def read_yearly_files(spark: SparkSession, data_dir: str, years: Years = None) -> CsvFiles:
+    """The current files of the chosen years, and those whose name has no year."""
+    return read_all_files(spark, data_dir).current().of_years(years)
 
 
 def read_csv_folders(
     spark: SparkSession, folders: Mapping[str, str], years: Years = None, year_pattern: str = FOUR_DIGITS
-) -> CsvFiles:
-    """The CSV files, such as ``emissions_2020.csv`` or ``emissions_2021.csv.gz``, in each source's folder.
+) -> StoredCsvFiles:
+    """The files at any depth below each source's folder, for which the path of one plain file can stand in.
+
+    A name must end in ``.csv``, in any case and optionally compressed, as ``emissions_2021.CSV.gz`` does. Any other
+    file, such as a backup or a download in progress, is listed with the problem ``not_csv`` and never opened.
 
-    The path of one plain file can stand in for a folder. A file may also be a folder of that name whose
-    parts share a header. Cells may hold line breaks only in such parts, so that a single large file can
-    be split between tasks. Of the files outside ``years`` only the header is read.
+    A file may also be a folder of such a name whose parts share a header. Cells may hold line breaks only in
+    such parts, so that a single large file can be split between tasks.
     """
-    storage = Storage(spark)
-    listing = [
-        (source, entry.path, _header(storage, entry), storage.uri(entry.path).rsplit("/", 1)[-1], entry.is_folder)
-        for source, folder in folders.items()
-        for entry in storage.children(folder)
-        if ".csv" in entry.name
-    ]
-    uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("source", "encoded_name"))
-    catalogue = describe_uploads(uploads, year_pattern)
-    files = CsvFiles.catalogued(catalogue, local_table(spark, [], _NO_LINES)).of_years(years)
-    shapes = files.readable().catalogue.selectExpr("source", "is_folder", "path", "size(columns) AS width")
-    chosen = collect_at_most(shapes, MAX_FILES, "yearly files")
-
-    def scan(source: str, is_folder: bool) -> DataFrame:
-        members = [file for file in chosen if (file.source, file.is_folder) == (source, is_folder)]
-        rows = scan_cells(spark, [file.path for file in members], max(file.width for file in members), is_folder)
-        encoded_name = F.substring_index(F.substring_index("file_uri", "/", -2 if is_folder else -1), "/", 1)
-        return rows.select(F.xxhash64(F.lit(source), encoded_name).alias("upload_id"), "cells")
-
-    scans = [scan(*kind) for kind in sorted({(file.source, file.is_folder) for file in chosen})]
-    return CsvFiles(files.catalogue, stack(scans or [files.lines]), files.small)
+    storage, listing = Storage(spark), []
+    for source, folder in folders.items():
+        for name, entry in storage.walk(folder, CSV_ENDING.search).items():
+            is_csv = bool(CSV_ENDING.search(name))
+            version, header = _look_into(storage, entry) if is_csv else (entry.version, None)
+            listing.append((source, entry.path, name, storage.uri(entry.path), version, entry.is_folder, is_csv, header))
+    uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("source", "name", "version"))
+    problem = f"""
+        CASE WHEN NOT is_csv THEN '{NOT_CSV}'
+             WHEN source NOT IN ('{INDICATORS}', '{EMISSIONS}') THEN 'unknown_source'
+             ELSE problem
+        END"""
+    verdicts = {"problem": F.expr(problem), "is_current": F.lit(True)}
+    catalogue = describe_uploads(uploads, year_pattern).withColumns(verdicts)
+    return StoredCsvFiles.catalogued(catalogue, local_table(spark, [], SCHEMAS["csv_lines"])).of_years(years)
 
 
 def scan_cells(
@@ -83,6 +121,13 @@ def scan_cells(
     return rows.selectExpr(f"array({', '.join(slots)}) AS cells", "_metadata.file_path AS file_uri", *partitions)
 
 
-def _header(storage: Storage, entry: Entry) -> str | None:
-    file = storage.any_file(entry.path) if entry.is_folder else entry
-    return storage.first_line(file.path) if file else None
+def _look_into(storage: Storage, entry: Entry) -> tuple[str, str | None]:
+    """A file's version and header."""
+    parts = [part for part in (storage.children(entry.path) if entry.is_folder else [entry]) if not part.is_folder]
+    header = next((storage.first_line(part.path) for part in parts if part.size), None)
+    return hashlib.sha256(" ".join(part.version for part in parts).encode()).hexdigest(), header
+
+
+def _location(uri: Column | str) -> Column:
+    """A URI without its scheme and host, which listings and scans spell differently."""
+    return F.regexp_extract(uri, "^[^/]*(?://[^/]*)?(.*)", 1).alias("location")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carbonpanel.functions.names import normalise_name
 from carbonpanel.functions.numbers import finite, is_finite
 from carbonpanel.operators.clean import HAS_COUNTRY, with_country
-from carbonpanel.operators.measures import sum_measures
+from carbonpanel.operators.measures import finite_sums, sum_measures
 from carbonpanel.operators.pivot import Rule, pivot_metrics
 from carbonpanel.sources.tables import read_table
 from carbonpanel.vocabulary import INCOME, INDICATOR_CODES, KEYS, POPULATION, UNKNOWN
@@ -103,6 +103,12 @@ class Feeds:
         """Both :meth:`sides` for the named countries and years that occur in both feeds."""
         return join_by_key(*self.with_country().sides(columns, measures))
 
+    def outer_panel(self, columns: Mapping[str, str], measures: Sequence[str]) -> DataFrame:
+        """Both :meth:`sides` for every key of either feed, null matching null. One aggregate stands in for the join."""
+        observations = self.indicator_obs.select(*KEYS, "metric", "seq", finite(F.col("value")).alias("value"))
+        both = observations.unionByName(self.emission_rows.select(*KEYS, *measures), allowMissingColumns=True)
+        return both.groupBy(*KEYS).agg(*Rule.LAST.columns(columns), *finite_sums(measures))
+
     def economies(self, **more: str) -> DataFrame:
         """The country-years whose ``population``, ``income`` and ``total`` are all above zero.
 

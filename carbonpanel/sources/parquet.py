@@ -2,7 +2,6 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -41,13 +40,10 @@ def read_year_folders(spark: SparkSession, root: str, years: Years = None, colum
     return spark.read.schema(schema).option("basePath", root).parquet(*map(literal_path, folders))
 
 
-def find_data_sets(storage: Storage, root: str, pattern: str) -> Iterator[str]:
+def find_data_sets(storage: Storage, root: str, pattern: str) -> list[str]:
     """The files and folders at any depth below ``root`` whose name matches a glob pattern."""
-    for entry in storage.children(root):
-        if fnmatchcase(entry.name, pattern):
-            yield entry.path
-        elif entry.is_folder:
-            yield from find_data_sets(storage, entry.path, pattern)
+    matches = partial(fnmatchcase, pat=pattern)
+    return [entry.path for entry in storage.walk(root, matches).values() if matches(entry.name)]
 
 
 def stack_parquet(spark: SparkSession, root: str, pattern: str = "*data.parquet") -> DataFrame:

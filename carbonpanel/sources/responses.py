@@ -35,8 +35,12 @@ _GOOD_REQUEST = f"""
 
 # Spark's JSON parsers stop after the first value and ignore what follows. So the body is parsed as
 # `[body, checksum]`: it is one whole JSON text exactly if the checksum comes out as the second element.
-_DOCUMENT = "IF(status = 200, try_parse_json(concat('[', body, ',', string(xxhash64(body)), ']')), NULL)"
+_WRAPPED = "concat('[', body, ',', string(xxhash64(body)), ']')"
+_DOCUMENT = f"IF(status = 200, try_parse_json({_WRAPPED}), NULL)"
 _WHOLE_JSON = "try_variant_get(document, '$[1]', 'bigint') <=> xxhash64(body)"
+# That parser also refuses a key that comes twice in one object, as in some error messages. This one does not.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_WHOLE_WITH_REPEATS = f"get(from_json({_WRAPPED}, 'array<string>', {_STRICT}), 1) <=> string(xxhash64(body))"
 
 # Orders observations by request, then by place in the record list. A struct would order them too,
 # but only a number lets the aggregates that use it run in a hash table.
@@ -65,11 +69,14 @@ def parse_responses(responses: DataFrame, further_fields: Sequence[str] = ()) ->
         f"WHEN '{source}' THEN try_variant_get(document, '$[0]{path}', 'array<boolean>') IS NOT NULL"
         for source, (path, _) in RECORD_LISTS.items()
     )
+    lacks_list = f"""
+        json_array_length(IF(source IN ('{INDICATORS}', '{INDICATOR_COUNTRIES}'), get_json_object(body, '$[1]'), body))
+        IS NULL"""
     reason = f"""
         CASE WHEN ({_GOOD_REQUEST}) IS NOT TRUE THEN 'bad_request'
              WHEN status IS NULL THEN 'no_answer'
              WHEN status != 200 THEN 'http_error'
-             WHEN NOT {_WHOLE_JSON} THEN 'bad_json'
+             WHEN NOT {_WHOLE_JSON} THEN IF({_WHOLE_WITH_REPEATS} AND {lacks_list}, 'no_record_list', 'bad_json')
              WHEN NOT CASE source {has_list} END THEN 'no_record_list'
         END AS reason"""
     further = "".join(f", {name} string" for name in further_fields)

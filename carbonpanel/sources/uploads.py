@@ -18,7 +18,7 @@ from carbonpanel.functions.numbers import to_number, to_whole_number
 from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, fetch_if_small
 from carbonpanel.operators.clean import with_column_once
 from carbonpanel.operators.skew import skew_join
-from carbonpanel.operators.years import MAX_YEARS, Years, select_years
+from carbonpanel.operators.years import MAX_YEARS, Years, year_list
 from carbonpanel.sources.tables import read_for_parsing, read_table
 from carbonpanel.vocabulary import EMISSIONS, KEYS, MEASURES
 
@@ -72,12 +72,13 @@ class CsvFiles:
 
     ``catalogue`` is the result of :func:`describe_uploads`. ``lines`` has ``upload_id`` and either
     the text ``line`` or its ``cells``. ``small`` says that the catalogue passed the size check for a
-    broadcast.
+    broadcast, and ``chosen_years`` which years it was last cut down to.
     """
 
     catalogue: DataFrame
     lines: DataFrame
     small: bool
+    chosen_years: Years = None
 
     @classmethod
     def of(cls, uploads: DataFrame, lines: DataFrame) -> "CsvFiles":
@@ -107,8 +108,10 @@ class CsvFiles:
         return self.where(F.col("source") == source)
 
     def of_years(self, years: Years) -> "CsvFiles":
-        """The files of the chosen file years."""
-        return replace(self, catalogue=select_years(self.catalogue, years, "file_year"))
+        """The files of the chosen file years, and those without a year, which any run must report as refused."""
+        if years is None:
+            return self
+        return replace(self.where(f"file_year IS NULL OR file_year IN {sql_list(year_list(years))}"), chosen_years=years)
 
     def current(self) -> "CsvFiles":
         """The latest upload of each path, whatever it holds."""
@@ -157,13 +160,18 @@ class CsvFiles:
         return lines if "cells" in lines.columns else with_column_once(lines, "cells", split_cells(F.col("line")))
 
     def typed_rows(
-        self, measures: Sequence[str], *, trust_year_column: bool = False, blank: float | None = None
+        self,
+        measures: Sequence[str],
+        *,
+        trust_year_column: bool = False,
+        blank: float | None = None,
+        carry: Sequence[str] = (),
     ) -> DataFrame:
         """Every data row as ``FILE_PATH``, ``FILE_YEAR``, ``country``, ``year`` and a double per measure.
 
         ``year`` is the file year. With ``trust_year_column`` that holds only for files without a year
         column; in the others it is the cell, or null if the cell is no year. A cell that is no number
-        becomes ``blank``, and a measure that the file lacks is null.
+        becomes ``blank``, and a measure that the file lacks is null. ``carry`` names columns of the lines to keep.
         """
         lines = self.data_lines(
             F.col("path").alias(FILE_PATH),
@@ -173,7 +181,8 @@ class CsvFiles:
             F.transform(F.lit(list(measures)).cast("array<string>"), column_index).alias("measures_at"),
         )
         amounts = (f"get(amounts, {slot}) AS {quoted(name)}" for slot, name in enumerate(measures))
-        rows = lines.select(FILE_PATH, FILE_YEAR, _typed_row("cells" in lines.columns, trust_year_column, blank))
+        typed = _typed_row("cells" in lines.columns, trust_year_column, blank)
+        rows = lines.select(FILE_PATH, FILE_YEAR, *carry, typed)
         return rows.selectExpr("* EXCEPT (amounts)", *amounts)
 
     def _values(self, column: str) -> list:
@@ -182,10 +191,10 @@ class CsvFiles:
         return [row[0] for row in rows]
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """The uploaded files that the tables ``csv_uploads`` and ``csv_lines`` hold."""
-    uploads = read_table(spark, data_dir, "csv_uploads")
-    return CsvFiles.of(uploads, read_for_parsing(spark, data_dir, "csv_lines"))
+def read_uploads(spark: SparkSession, data_dir: str, for_parsing: bool = True) -> CsvFiles:
+    """The files in the tables ``csv_uploads`` and ``csv_lines``. Lines ``for_parsing`` are spread evenly over tasks."""
+    lines = (read_for_parsing if for_parsing else read_table)(spark, data_dir, "csv_lines")
+    return CsvFiles.of(read_table(spark, data_dir, "csv_uploads"), lines)
 
 
 @cache

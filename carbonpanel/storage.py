@@ -4,13 +4,16 @@ They go through Hadoop, so they work on every URI that Spark can read.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+CONCURRENT_LISTINGS = 16
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -19,6 +22,12 @@ class Entry:
     path: str
     is_folder: bool
     size: int
+    modified: int
+
+    @property
+    def version(self) -> str:
+        """Changes whenever the file is written again, even with the same content."""
+        return f"{self.size}@{self.modified}"
 
     @property
     def name(self) -> str:
@@ -42,6 +51,23 @@ class Storage:
         """The entries of a folder by name, without the hidden ones that Spark ignores too."""
         return sorted(self._visible(folder), key=lambda entry: entry.name)
 
+    def walk(self, root: str, is_whole: Callable[[str], object]) -> dict[str, Entry]:
+        """The files at any depth by their path below ``root``. A folder whose name ``is_whole`` counts as a file.
+
+        The folders of one depth are listed at the same time, since a remote store answers slowly.
+        """
+        found, folders = {}, {"": root}
+        with ThreadPoolExecutor(CONCURRENT_LISTINGS) as pool:
+            while folders:
+                listings, folders = zip(folders, pool.map(self.children, folders.values())), {}
+                for prefix, entries in listings:
+                    for entry in entries:
+                        if entry.is_folder and not is_whole(entry.name):
+                            folders[f"{prefix}{entry.name}/"] = entry.path
+                        else:
+                            found[prefix + entry.name] = entry
+        return dict(sorted(found.items()))
+
     def any_file(self, folder: str) -> Entry | None:
         """One of a folder's files that has content, found without going through all of them."""
         return next((entry for entry in self._visible(folder) if entry.size and not entry.is_folder), None)
@@ -89,4 +115,4 @@ def literal_path(path: str) -> str:
 
 
 def _entry(status: JavaObject) -> Entry:
-    return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+    return Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())

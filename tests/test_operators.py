@@ -83,6 +83,12 @@ def test_null_keys_meet_only_in_the_outer_join(sides):
     ]
 
 
+def test_a_suffix_is_repeated_until_the_name_is_free(spark):
+    indicators = local_table(spark, [("AAA", 2020, 1.0, 2.0)], "country string, year int, coverage double, coverage_wb double")
+    joined = join_outer(indicators, indicators.selectExpr("country", "year", "3D AS coverage"), unique_keys=True)
+    assert rows_of(joined, "coverage_wb_wb", "coverage_wb", "coverage_ct") == [(1, 2, 3)]
+
+
 def test_an_empty_side_leaves_the_other_unchanged(sides):
     left, right = sides
     assert combine_outer(left, right.limit(0)).table is left

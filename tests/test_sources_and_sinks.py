@@ -47,6 +47,9 @@ def test_only_one_whole_strict_json_text_is_usable(spark):
         '[{"emissions": {"co2": 01}}]': "bad_json",
         "[] /* comment */": "bad_json",
         "[],[]": "bad_json",
+        "{'error': 'a', 'error': 'b'}": "bad_json",
+        '{"error": "a", "error": "b"': "bad_json",
+        '{"error": "a", "error": "b"}': "no_record_list",
         "null": "no_record_list",
         '"[]"': "no_record_list",
         '[1, "two", null]': None,
@@ -68,7 +71,7 @@ def test_files_on_storage_are_each_read_by_their_own_header(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
 
     files = read_csv_folders(spark, {"indicators": str(tmp_path)})
-    assert rows_of(files.refused().problems(), "file_year", "problem") == [(2023, "no_header")]
+    assert rows_of(files.refused().problems(), "file_year", "problem") == [(2023, "no_header"), (None, "not_csv")]
     assert rows_of(clean_indicators(files.accepted()), "country", "year", "sp_pop_totl", "gini_index") == [
         ("A, The", 2020, 100, 40.5),
         ("AAA", 2021, 110, None),
