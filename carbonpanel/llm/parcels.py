@@ -5,31 +5,28 @@ columns. Every record belongs to a document, its owner. Records say nothing abou
 from, so it does not matter if a task that runs again cuts its blocks differently.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.llm.blocks import chain_hashes, run_starts
 from carbonpanel.workspace import shuffle_partitions
 
 RECORDS_PER_SHARD = 1_500_000
-BYTES_PER_WORD = 6
+# The most parcels that one block is cut into. More would leave too few records in each.
+FAN_OUT = 2_048
 
 
-def count_shards(spark: SparkSession, n_records: int) -> int:
+def count_shards(spark: SparkSession, n_records: int, shard_records: int | None = None) -> int:
     """Enough shards for each to fit in a task's memory, and no fewer than the session's partitions."""
-    return max(shuffle_partitions(spark), -(-n_records // RECORDS_PER_SHARD))
-
-
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Spread 64-bit keys evenly over the shards."""
-    keys = keys.view(np.uint64)
-    return (chain_hashes(chain_hashes(keys, keys), keys) >> np.uint64(32)).astype(np.uint32) % np.uint32(n_shards)
+    return max(shuffle_partitions(spark), -(-n_records // (shard_records or RECORDS_PER_SHARD)))
 
 
 def deliver(parcels: DataFrame, n_shards: int) -> DataFrame:
@@ -79,3 +76,57 @@ class ParcelFormat:
                     parts[name].append(values.cumsum() if name == "owner_steps" else values)
         owners, lengths, *fields = (np.concatenate(parts.pop(name)) for name in self._types)
         return [np.repeat(owners, lengths), *fields]
+
+
+@dataclass(frozen=True)
+class Route:
+    """Brings together all records of equal key, in one of any number of shards.
+
+    With more than ``FAN_OUT`` shards, a parcel holds the records for a whole range of them. It goes to one shard of
+    that range, which passes its records on in parcels for narrower ranges. Where a record goes depends only on its
+    key and on the number of the task that sends it, so a task that runs again sends it the same way.
+    """
+
+    records: ParcelFormat
+    n_shards: int
+
+    @property
+    def schema(self) -> str:
+        return self._addressed.schema
+
+    def send(self, keys: np.ndarray, owners: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+        """Inside a task: the parcels of records with these 64-bit keys."""
+        return self._hop(self._widths[0], owners, _spread(keys) % np.uint32(self.n_shards), *fields)
+
+    def receive(self, parcels: DataFrame) -> DataFrame:
+        """The parcels that were sent, with each shard's records in a partition of their own."""
+        for width in self._widths[1:]:
+            parcels = deliver(parcels, self.n_shards).mapInArrow(partial(self._pass_on, width), self.schema)
+        return deliver(parcels, self.n_shards)
+
+    @property
+    def _addressed(self) -> ParcelFormat:
+        return ParcelFormat({"destination": np.uint32, **self.records.fields})
+
+    @property
+    def _widths(self) -> list[int]:
+        widths = [1]
+        while widths[0] * FAN_OUT < self.n_shards:
+            widths.insert(0, widths[0] * FAN_OUT)
+        return widths
+
+    def _hop(self, width: int, owners: np.ndarray, destinations: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+        shards = destinations
+        if width > 1:
+            firsts = destinations - destinations % np.uint32(width)
+            choice = _spread(firsts.astype(np.int64) << 32 | TaskContext.get().partitionId())
+            shards = firsts + choice % np.minimum(self.n_shards - firsts, width)
+        return self._addressed.pack(shards, owners, destinations, *fields)
+
+    def _pass_on(self, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield self._hop(width, *self._addressed.unpack(batches))
+
+
+def _spread(keys: np.ndarray) -> np.ndarray:
+    keys = keys.view(np.uint64)
+    return (chain_hashes(chain_hashes(keys, keys), keys) >> np.uint64(32)).astype(np.uint32)

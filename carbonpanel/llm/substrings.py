@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from carbonpanel.llm.blocks import Words, blocks, bounds_of, chain_hashes, covered, run_starts
 from carbonpanel.llm.corpus import document_key, text_bytes, whole_text
-from carbonpanel.llm.parcels import BYTES_PER_WORD, ParcelFormat, count_shards, deliver, shard_of
+from carbonpanel.llm.parcels import ParcelFormat, Route, count_shards
 from carbonpanel.llm.staging import stage
 from carbonpanel.operators.bounded import local_table
 
 # Shorter windows repeat by chance too often to be worth a level.
 SHORTEST_LEVEL = 8
+# For estimating the number of windows of the first level.
+BYTES_PER_WORD = 6
 
 _CANDIDATES = ParcelFormat({"start": np.int32, "name": np.uint64, "has_twin": np.bool_})
 _REPEATS = ParcelFormat({"start": np.int32, "name": np.uint64})
@@ -38,21 +40,24 @@ _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array
 
 @dataclass(frozen=True)
 class Level:
-    """All repeated windows of one length, in parcels addressed to the shards of their documents."""
+    """All repeated windows of one length, in parcels on their way to the shards of their documents."""
 
     length: int
     repeats: DataFrame
-    n_shards: int
+    route: Route
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, longest_level: int | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 35, longest_level: int | None = None, shard_records: int | None = None
+) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start anywhere else.
 
     All occurrences go, those within one document too, and windows are judged on the input. Returns a row per
     input row: ``doc_id``, ``text`` (the kept words joined by single spaces), ``n_words``, ``n_removed``,
     ``removed`` (half-open ranges of word positions) and ``longest_repeat``, the longest level that the document
     reached, which tells boilerplate from copied articles. It is 0 if nothing was removed. Levels beyond
-    ``window`` only serve that column, and ``longest_level`` ends the doubling early.
+    ``window`` only serve that column, and ``longest_level`` ends the doubling early. A task holds about
+    ``shard_records`` windows, at some 100 bytes each; the default suits small executors.
 
     A null or empty text has no words, and a text shorter than the window loses none. Repeated rows are copies of
     each other; different texts under one id, or under a null id, are judged separately.
@@ -62,9 +67,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, longest_level: int | None
     texts = docs.select(F.col("doc_id").cast("long"), document_key(docs).alias("doc_key"), whole_text().alias("text"))
     spans = local_table(docs.sparkSession, [], _SPANS)
     reached = [local_table(docs.sparkSession, [], "doc_key long, length long")]
-    for level in repeated_windows(texts, window, longest_level):
+    for level in repeated_windows(texts, window, longest_level, shard_records):
         if level.length == window:
-            returned = deliver(level.repeats.drop("name"), level.n_shards)
+            returned = level.route.receive(level.repeats).drop("name")
             spans = stage(returned.mapInArrow(partial(_merge_windows, window), _SPANS), "repeated_spans").table
         if level.length >= window:
             owners = level.repeats.drop("name", "start").mapInArrow(_list_owners, "doc_key long").distinct()
@@ -86,56 +91,59 @@ def level_lengths(window: int) -> Iterator[int]:
         yield window
 
 
-def repeated_windows(texts: DataFrame, window: int, longest_level: int | None = None) -> Iterator[Level]:
+def repeated_windows(
+    texts: DataFrame, window: int, longest_level: int | None = None, shard_records: int | None = None
+) -> Iterator[Level]:
     """The levels of ``doc_key`` and ``text`` that have repeats. Each can be read until the next is asked for."""
     n_candidates = text_bytes(texts) // BYTES_PER_WORD
     level = earlier = None
     for length in level_lengths(window):
         if level and (not n_candidates or length > (longest_level or length)):
             break
-        n_shards = count_shards(texts.sparkSession, n_candidates)
+        n_shards = count_shards(texts.sparkSession, n_candidates, shard_records)
+        by_name, by_document = Route(_CANDIDATES, n_shards), Route(_REPEATS, n_shards)
         if level is None:
-            candidates = texts.mapInArrow(partial(_first_candidates, length, n_shards), _CANDIDATES.schema)
+            candidates = texts.mapInArrow(partial(_first_candidates, length, by_name), by_name.schema)
         else:
-            extend = partial(_longer_candidates, length - level.length, n_shards)
-            candidates = deliver(level.repeats, level.n_shards).mapInArrow(extend, _CANDIDATES.schema)
-        survivors = deliver(candidates, n_shards).mapInArrow(partial(_keep_repeated, n_shards), _REPEATS.schema)
+            extend = partial(_longer_candidates, length - level.length, by_name)
+            candidates = level.route.receive(level.repeats).mapInArrow(extend, by_name.schema)
+        survivors = by_name.receive(candidates).mapInArrow(partial(_keep_repeated, by_document), by_document.schema)
         repeats = stage(survivors, "repeated_windows", n_records=F.sum("n_records"))
         if earlier:
             earlier.discard()
-        level, earlier, n_candidates = Level(length, repeats.table, n_shards), repeats, repeats.metrics["n_records"]
-        if n_candidates:
+        level, earlier = Level(length, repeats.table, by_document), repeats
+        if n_candidates := repeats.metrics["n_records"]:
             yield level
     earlier.discard()
 
 
-def _first_candidates(length: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_candidates(length: int, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         words = Words.of(block["text"])
         first, names = words.windows(length)
-        yield _send_by_name(block["doc_key"].to_numpy()[words.rows[first]], words.places()[first], names, n_shards)
+        yield _send_by_name(block["doc_key"].to_numpy()[words.rows[first]], words.places()[first], names, route)
 
 
-def _longer_candidates(shift: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longer_candidates(shift: int, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each repeated window with the one that starts ``shift`` words later, if that is repeated too."""
     places, owners, starts, names = _in_reading_order(*_REPEATS.unpack(batches))
     partners = np.minimum(np.searchsorted(places, places + shift), len(places) - 1)
     found = places[partners] == places + shift
-    yield _send_by_name(owners[found], starts[found], chain_hashes(names[found], names[partners[found]]), n_shards)
+    yield _send_by_name(owners[found], starts[found], chain_hashes(names[found], names[partners[found]]), route)
 
 
-def _send_by_name(owners: np.ndarray, starts: np.ndarray, names: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _send_by_name(owners: np.ndarray, starts: np.ndarray, names: np.ndarray, route: Route) -> pa.RecordBatch:
     """Of equal windows only one goes to the name's shard. The others know their verdict, and go by document."""
     codes, _ = pd.factorize(names)
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    shards = shard_of(np.where(is_first, names, owners.view(np.uint64)), n_shards)
-    return _CANDIDATES.pack(shards, owners, starts, names, np.bincount(codes)[codes] > 1)
+    keys = np.where(is_first, names, owners.view(np.uint64))
+    return route.send(keys, owners, starts, names, np.bincount(codes)[codes] > 1)
 
 
-def _keep_repeated(n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keep_repeated(route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     owners, starts, names, has_twin = _CANDIDATES.unpack(batches)
     repeated = has_twin | pd.Index(names).duplicated(keep=False)
-    yield _REPEATS.pack(shard_of(owners[repeated], n_shards), owners[repeated], starts[repeated], names[repeated])
+    yield route.send(owners[repeated], owners[repeated], starts[repeated], names[repeated])
 
 
 def _in_reading_order(owners: np.ndarray, starts: np.ndarray, *fields: np.ndarray) -> list[np.ndarray]:

@@ -8,6 +8,7 @@ def in_small_parts(as_if_large, monkeypatch):
     """Besides the routes for large tables, take tiny blocks and many shards, and broadcast nothing."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(parcels, "RECORDS_PER_SHARD", 6_000)
+    monkeypatch.setattr(parcels, "FAN_OUT", 7)
     monkeypatch.setattr(staging, "BROADCAST_BYTES", -1)
 
 
