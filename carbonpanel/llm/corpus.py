@@ -7,6 +7,7 @@ from carbonpanel.sources.tables import table_path
 from carbonpanel.storage import literal_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,13 +31,17 @@ def hash_of(*columns: Column | str) -> Column:
     return F.xxhash64(*(F.isnull(column) for column in columns), *columns)
 
 
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id`` of its own."""
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+
+
 def document_key(docs: DataFrame) -> Column:
     """A number, never null, that two rows of ``docs`` share only if they have the same id and text.
 
     That is ``doc_id`` itself if it is filled and unique, since neighbouring ids compress well in a shuffle.
     """
-    faulty = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
-    return F.col("doc_id").cast("long") if faulty.isEmpty() else hash_of("doc_id", whole_text())
+    return F.col("doc_id").cast("long") if has_unique_ids(docs) else hash_of("doc_id", whole_text())
 
 
 def text_bytes(docs: DataFrame) -> int:

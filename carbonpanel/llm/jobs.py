@@ -12,8 +12,8 @@ from carbonpanel.llm.minhash import MinHash
 from carbonpanel.llm.mixing import MixSettings, cyclic_weights, plan_mix
 from carbonpanel.llm.near_duplicates import group_near_duplicates
 from carbonpanel.llm.packing import Limits, pack_examples
-from carbonpanel.llm.perplexity import classify_quality
 from carbonpanel.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from carbonpanel.llm.quality_classifier import QualitySettings, classify_quality
 from carbonpanel.llm.quality_rules import apply_quality_rules
 from carbonpanel.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from carbonpanel.llm.spans import listing, of_kinds
@@ -22,13 +22,14 @@ from carbonpanel.llm.token_counts import chars_within, count_prefix_tokens, tota
 from carbonpanel.llm.vocabularies import tokenizer_file
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
-COUNTING_VOCABULARY = "piece_bpe_32k.model"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 MAX_PADDING = 16
 
 
-def perplexity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def perplexity_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Score every document with a language model of the documents labelled good, and say which to keep."""
-    return classify_quality(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir))
+    settings = QualitySettings(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    return classify_quality(read_documents(spark, data_dir), read_trusted_ids(spark, data_dir), settings)
 
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def token_count_report(
     spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Count every document's tokens, and say how many of its characters fit within the limit."""
-    counted = count_prefix_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
+    counted = count_prefix_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
     prefix_tokens = F.col("prefix_tokens")
     return counted.select(
         "doc_id",
@@ -79,7 +80,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject the documents that are too short, too repetitive or unlike the rest of their language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return apply_quality_rules(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    judged = apply_quality_rules(read_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,33 +2,40 @@
 
 With counts ``c``, three discounts ``D`` per order and the share ``gamma`` that discounting frees in a context,
 
-    P(w | h) = (c(h w) - D(c(h w))) / c(h) + gamma(h) * P(w | h without its first word).
+    P(w | h) = (c(h w) - D(c(h w))) / c(h) + gamma(h) * P(w | h without its first token).
 
-The highest order counts occurrences, and each lower order counts the different words that precede an n-gram.
+The highest order counts occurrences, and each lower order counts the different tokens that precede an n-gram.
 The logarithm of this splits into one term for each n-gram that ends in ``w`` and one for each of its contexts,
-all of which are zero for what training did not see. So the model is stored as one weight per n-gram, and a
+all of which are zero for what training did not see. So the counts are joined into one weight per n-gram, and a
 text's log-probability is the sum of the weights of its n-grams: a join and a sum, with no back-off lookups.
+
+Tokens are the pieces of a given SentencePiece vocabulary (as in Wenzek and others, 2020), so no word is unknown.
+Every n-gram of the training text is kept.
 """
 
 import math
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import sentencepiece
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.blocks import Words, blocks, bounds_of
+from carbonpanel.llm.blocks import blocks, bounds_of
 from carbonpanel.llm.corpus import whole_text
 from carbonpanel.llm.staging import Staged, broadcast_if_small, stage
+from carbonpanel.llm.vocabularies import StretchEncoder, load, ship
 
-# An n-gram is one number with this many bits for each word. No word has the id 0, so orders cannot be confused.
-WORD_BITS = 16
-MAX_ORDER = 64 // WORD_BITS
-BEGIN, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
+# An n-gram is one number with this many bits for each token. No token has the id 0, so orders cannot be confused.
+TOKEN_BITS = 16
+MAX_ORDER = 64 // TOKEN_BITS
+BEGIN, END, FIRST_PIECE = 1, 2, 3
 
 # Weights are whole multiples of 1 / WEIGHT_UNITS, so that their sums do not depend on the order of adding.
 WEIGHT_UNITS = 1 << 16
@@ -38,98 +45,97 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _ROW_BYTES = 64
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """The shape of a model.
-
-    The ``vocabulary_size`` most frequent words that occur at least twice get an id. All others count as one
-    unknown word, whose probability they share evenly. N-grams of the highest order seen fewer than ``min_count``
-    times are left out and their probability goes to the lower orders; they still count in every statistic.
-    """
-
-    order: int = 3
-    vocabulary_size: int = 32_000
-    min_count: int = 2
+class Grams(NamedTuple):
+    """For each token of a block of texts, the n-grams of each order that end in it, and the bounds of each text."""
 
-    def __post_init__(self):
-        if not (2 <= self.order <= MAX_ORDER and 0 <= self.vocabulary_size <= (1 << WORD_BITS) - FIRST_WORD):
-            raise ValueError(f"the order must be 2 to {MAX_ORDER} and the word ids must fit in {WORD_BITS} bits")
+    by_order: Sequence[np.ndarray]
+    bounds: np.ndarray
 
 
 @dataclass(frozen=True)
-class Grams:
-    """For each token of a block of texts, the n-grams that end in it. Each text is padded and closed."""
+class GramReader:
+    """Turns texts into n-grams of up to ``order`` pieces of a vocabulary."""
 
-    rows: np.ndarray
-    places: np.ndarray
-    by_order: Sequence[np.ndarray]
+    vocabulary: Broadcast
+    n_pieces: int
+    order: int
 
     @classmethod
-    def of(cls, texts: pa.Array, vocabulary: pa.Array, order: int) -> "Grams":
-        words, padding = Words.of(texts), order - 1
-        bounds = bounds_of(words.counts + order)
-        rows = np.repeat(np.arange(len(texts)), words.counts + order)
-        ranks = pc.index_in(words.words, vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy()
-        tokens = np.full(len(rows), BEGIN, np.int64)
-        tokens[np.arange(len(ranks)) + words.rows * order + padding] = ranks + FIRST_WORD
-        tokens[bounds[1:] - 1] = END
+    def of(cls, spark: SparkSession, model_file: str, order: int = 3) -> "GramReader":
+        n_pieces = len(sentencepiece.SentencePieceProcessor(model_file=model_file))
+        if not 2 <= order <= MAX_ORDER or FIRST_PIECE + n_pieces > 1 << TOKEN_BITS:
+            raise ValueError(f"the order must be 2 to {MAX_ORDER} and the token ids must fit in {TOKEN_BITS} bits")
+        return cls(ship(spark, model_file), n_pieces, order)
+
+    def read(self, texts: pa.Array) -> Grams:
+        """Each text is closed by ``END``, and opened by one ``BEGIN`` that stands for as many as a context needs."""
+        pieces, piece_bounds = load(self.vocabulary, _build_encoder)(texts)
+        bounds = bounds_of(np.diff(piece_bounds) + 2)
+        tokens = np.zeros(bounds[-1], np.int64)
+        tokens[bounds[:-1]], tokens[bounds[1:] - 1] = BEGIN, END
+        tokens[tokens == 0] = pieces + FIRST_PIECE
         by_order = [tokens]
-        for _ in range(padding):
-            by_order.append(np.roll(by_order[-1], 1) << WORD_BITS | tokens)
-        return cls(rows, np.arange(len(rows)) - bounds[rows] - padding, by_order)
+        while len(by_order) < self.order:
+            contexts = np.roll(by_order[-1], 1)
+            contexts[bounds[:-1]] = by_order[-1][0]
+            by_order.append(contexts << TOKEN_BITS | tokens)
+        return Grams(by_order, bounds)
+
+    def count(self, texts: DataFrame, lowest_order: int) -> DataFrame:
+        """``gram`` and ``count`` of the n-grams of ``texts.text`` from that order up."""
+        tally = partial(self._tally, lowest_order)
+        listed = texts.select(whole_text().alias("text")).mapInArrow(tally, "gram long, n long")
+        return listed.groupBy("gram").agg(F.sum("n").alias("count"))
+
+    def _tally(self, lowest_order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            for grams in self.read(block["text"]).by_order[lowest_order - 1 :]:
+                yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Only the vocabulary is held locally; ``weights`` grows with the training text.
+    """A trained model: the table of ``gram`` and ``weight``, which grows with the training text.
 
-    Every token also costs ``token_weight`` and the weight of the empty n-gram 0, and every unknown word
-    ``unknown_weight`` on top.
+    Every token also costs ``token_weight`` and the weight of the empty n-gram 0.
     """
 
-    order: int
-    vocabulary: pa.Array
+    reader: GramReader
     weights: Staged
     token_weight: int
-    unknown_weight: int
-
-
-def train(trusted: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
-    """Train on all of ``trusted.text``, which is read twice. Without any text, all tokens are equally likely."""
-    texts = trusted.select(whole_text().alias("text"))
-    vocabulary, n_other_words = _choose_vocabulary(texts, settings.vocabulary_size)
-    # The end of a text and the unknown word are predicted too.
-    uniform = 1 / (len(vocabulary) + 2)
-    counts = _count_grams(texts, vocabulary, settings.order)
-
-    terms, scratch, lower = [], list(counts), None
-    for order, counted in enumerate(counts, 1):
-        discount = _discount(counted, settings.min_count if order == settings.order else 1)
-        grams = counted.table.withColumns({"context": F.shiftrightunsigned("gram", WORD_BITS), "discount": discount})
-        totals = grams.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("freed"))
-        contexts = stage(totals.where("freed < total"), "ngram_contexts")
-        seen = grams.where("discount < count").join(_small(contexts), "context")
-        if lower is None:
+
+
+def train(trusted: DataFrame, reader: GramReader) -> LanguageModel:
+    """Train on all of ``trusted.text``. Without any text, all tokens are equally likely."""
+    # The end of a text is predicted too.
+    uniform = 1 / (reader.n_pieces + 1)
+    counts = _count_orders(trusted, reader)
+    context = F.shiftrightunsigned("gram", TOKEN_BITS)
+    orders = [counted.table.withColumns({"context": context, "discount": _discount(counted)}) for counted in counts]
+    totals = [F.sum("count").alias("total"), F.sum("discount").alias("freed")]
+    contexts = stage(reduce(DataFrame.union, orders).groupBy("context").agg(*totals), "ngram_contexts")
+
+    terms, scratch = [contexts.table.selectExpr("context AS gram", "ln(freed / total) AS term")], [*counts, contexts]
+    for order, grams in enumerate(orders, 1):
+        seen = grams.join(_small(contexts), "context")
+        if order == 1:
             seen = seen.withColumn("lower", F.lit(uniform))
         else:
-            shorter = _small(lower).select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-            seen = seen.withColumn("suffix", _suffix(order)).join(shorter, "suffix")
+            shorter = _small(scratch[-1]).selectExpr("gram AS suffix", "probability AS lower")
+            seen = seen.withColumn("suffix", _suffix(order - 1)).join(shorter, "suffix")
         own, inherited = F.col("count") - F.col("discount"), F.col("freed") * F.col("lower")
         probability = ((own + inherited) / F.col("total")).alias("probability")
         estimates = seen.select("gram", F.log1p(own / inherited).alias("term"), probability)
-        if order < settings.order:
-            lower = stage(estimates, "ngram_probabilities")
-            estimates = lower.table
-            scratch.append(lower)
-        scratch.append(contexts)
-        terms += [estimates.select("gram", "term"), contexts.table.select("context", F.log(F.expr("freed / total")))]
-
-    weight = F.rint(F.sum("term") * WEIGHT_UNITS).cast("int").alias("weight")
+        if order < reader.order:
+            scratch.append(stage(estimates, "ngram_probabilities"))
+            estimates = scratch[-1].table
+        terms.append(estimates.select("gram", "term"))
+
+    weight = F.rint(F.sum("term") * WEIGHT_UNITS).cast("long").alias("weight")
     weights = stage(reduce(DataFrame.union, terms).groupBy("gram").agg(weight), "ngram_weights")
     for table in scratch:
         table.discard()
-    constants = (round(math.log(share) * WEIGHT_UNITS) for share in (uniform, 1 / (n_other_words + 1)))
-    return LanguageModel(settings.order, vocabulary, weights, *constants)
+    return LanguageModel(reader, weights, round(math.log(uniform) * WEIGHT_UNITS))
 
 
 def modified_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -141,47 +147,38 @@ def modified_discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _choose_vocabulary(texts: DataFrame, size: int) -> tuple[pa.Array, int]:
-    """The most frequent words, ties going by spelling, and the number of different words left out."""
-    counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = stage(counts, "word_counts")
-    frequent = words.table.where("n > 1").orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].combine_chunks()
-    words.discard()
-    return frequent, words.rows - len(frequent)
-
-
-def _count_grams(texts: DataFrame, vocabulary: pa.Array, highest: int) -> list[Staged]:
+def _count_orders(texts: DataFrame, reader: GramReader) -> list[Staged]:
     """``gram`` and ``count`` for each order from 1, each with its counts of counts."""
-    grams = texts.mapInArrow(partial(_list_grams, vocabulary, highest), "gram long, n long")
+    grams = reader.count(texts, reader.order).where(_suffix(1) != BEGIN)
     counts_of_counts = {f"n{k}": F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
     counts = []
-    for order in range(highest, 0, -1):
-        counts.append(stage(grams.groupBy("gram").agg(F.sum("n").alias("count")), "ngram_counts", **counts_of_counts))
-        grams = counts[-1].table.select(_suffix(order).alias("gram"), F.lit(1).alias("n"))
+    for order in range(reader.order, 0, -1):
+        counts.append(stage(grams, "ngram_counts", **counts_of_counts))
+        grams = counts[-1].table.groupBy(_suffix(order - 1).alias("gram")).count()
     return counts[::-1]
 
 
-def _discount(counted: Staged, min_count: int) -> Column:
+def _discount(counted: Staged) -> Column:
     one, two, more = modified_discounts([counted.metrics[f"n{k}"] for k in (1, 2, 3, 4)])
-    count = F.col("count")
-    return F.when(count < min_count, count).when(count == 1, one).when(count == 2, two).otherwise(more)
+    return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
 
 
-def _suffix(order: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << WORD_BITS * (order - 1)) - 1)
+def _suffix(n_tokens: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << TOKEN_BITS * n_tokens) - 1)
 
 
 def _small(staged: Staged) -> DataFrame:
-    """For a join on a context or suffix, which has at most one row per word and so cannot be very hot."""
-    return broadcast_if_small(staged.table.hint("shuffle_hash"), _ROW_BYTES * staged.rows)
+    """For a join on a context or suffix, which has at most one row per piece and so cannot be very hot."""
+    return broadcast_if_small(staged.table, _ROW_BYTES * staged.rows)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        yield pa.record_batch(Words.of(block["text"]).words.value_counts().flatten(), ["word", "n"])
+def _build_encoder(content: bytes) -> StretchEncoder:
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+    # SentencePiece puts a space before every text. A leading line break takes that space, and both are cut off.
+    lead = len(model.encode("\n"))
 
+    def encode(stretches: Sequence[str]) -> list[bytes]:
+        encoded = model.encode(["\n" + stretch for stretch in stretches], num_threads=1)
+        return [array("H", ids[lead:]).tobytes() for ids in encoded]
 
-def _list_grams(vocabulary: pa.Array, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        grams = Grams.of(block["text"], vocabulary, order)
-        yield pa.record_batch(np.unique(grams.by_order[-1][grams.places >= 0], return_counts=True), ["gram", "n"])
+    return StretchEncoder(encode, "uint16", by_stretch=True)

@@ -1,197 +1,109 @@
-"""A quality classifier: perplexity under a model of trusted text, against quantiles of each language.
+"""The perplexity of documents under a language model that is too large for any one machine.
 
-The model is never broadcast. Its weights and the documents' n-grams are sharded by n-gram and joined shard
-by shard. Only single words and the most frequent n-grams, which would make hot shards, are looked up where
-the documents are read.
+The model is never broadcast. Its weights and the documents' n-grams are sharded by n-gram; a task holds one
+shard of the model and streams that shard's requests past it. Only single tokens and the most frequent n-grams,
+which would make hot shards, are looked up where the documents are read.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.llm.blocks import blocks
-from carbonpanel.llm.corpus import document_key, hash_of, text_bytes, whole_text
-from carbonpanel.llm.kneser_ney import UNKNOWN, WEIGHT_UNITS, WORD_BITS, Grams, LanguageModel, ModelSettings, train
-from carbonpanel.llm.parcels import BYTES_PER_WORD, ParcelFormat, count_shards, deliver
-from carbonpanel.llm.staging import attach, stage, without
+from carbonpanel.llm.corpus import text_bytes
+from carbonpanel.llm.kneser_ney import TOKEN_BITS, WEIGHT_UNITS, GramReader, LanguageModel
+from carbonpanel.llm.parcels import ParcelFormat, count_shards, deliver
 
 # The hot n-grams are spotted in a sample of this size. It decides where a weight is looked up, not what it is.
-HOT_SAMPLE_BYTES = 8 * 1024 * 1024
+HOT_SAMPLE_BYTES = 16 * 1024 * 1024
 HOT_SIGHTINGS = 3
-MAX_HOT_GRAMS = 200_000
+MAX_HOT_GRAMS = 300_000
 
 # N-grams are sharded by their remainder modulo this prime, which Spark and NumPy compute alike.
 _SHARD_PRIME = 1_000_000_007
 _PARCELS_AT_ONCE = 32
 _REQUESTS = ParcelFormat({"grams": np.int64})
-_SUMS = "doc_key long, n_tokens long, weight long"
+_SUMS = ("doc_key", "n_tokens", "weight")
 
 
-@dataclass(frozen=True)
-class QualitySettings:
-    """How documents are judged.
-
-    A document is rejected if its perplexity is above the ``corpus_quantile`` of all documents of its language
-    and also more than ``tolerance`` times the ``trusted_quantile`` of that language's trusted documents. The first
-    bounds how much of a language can be lost, and the second leaves a clean corpus alone.
-
-    A model would flatter the texts that it was trained on. So the corpus is cut into ``folds`` by the hash of
-    the text, and each fold is scored by a model of the trusted documents of the other folds.
-    """
+def find_hot_grams(texts: DataFrame, reader: GramReader) -> np.ndarray:
+    """At most ``MAX_HOT_GRAMS`` of the most frequent n-grams of ``texts.text``, single tokens aside."""
+    sample = texts.select("text").sample(min(1.0, HOT_SAMPLE_BYTES / max(text_bytes(texts), 1)), seed=0)
+    frequent = reader.count(sample, 2).where(F.col("count") >= HOT_SIGHTINGS)
+    return frequent.orderBy(F.desc("count"), "gram").limit(MAX_HOT_GRAMS).toArrow()["gram"].to_numpy()
 
-    model: ModelSettings = ModelSettings()
-    folds: int = 2
-    corpus_quantile: float = 0.5
-    trusted_quantile: float = 0.98
-    tolerance: float = 3.0
 
+def score(texts: DataFrame, model: LanguageModel, hot_grams: np.ndarray) -> DataFrame:
+    """``doc_key`` and ``log_perplexity``, per token with the end of the text, for ``doc_key`` and ``text``.
 
-def classify_quality(
-    docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()
-) -> DataFrame:
-    """Judge each document by a Kneser-Ney model of all documents whose ``doc_id`` is in ``trusted_ids``.
-
-    Returns a row per input row: ``doc_id``, ``lang``, ``trusted``, ``perplexity``, ``threshold`` and ``kept``.
-    A text without words, null included, has no perplexity and is rejected. A language without trusted
-    documents cannot be judged: it has no threshold and its documents are kept. A document that ties with the
-    threshold is kept, and equal texts of one language always get the same verdict.
+    Neither may be null, and rows with one key must have one text. The result is the same for any ``hot_grams``.
     """
-    return _verdicts(docs, document_key(docs), trusted_ids, settings).drop("doc_key")
-
-
-def keep_good_documents(
-    docs: DataFrame, trusted_ids: DataFrame, settings: QualitySettings = QualitySettings()
-) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`classify_quality` keeps."""
-    key = document_key(docs)
-    return without(docs, key, _verdicts(docs, key, trusted_ids, settings).where("NOT kept").select("doc_key"))
-
-
-def score(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_key`` and ``log_perplexity``, per token with the end of the text, for ``doc_key`` and ``text``."""
-    size = text_bytes(texts)
-    n_shards = count_shards(texts.sparkSession, max(model.weights.rows, size // BYTES_PER_WORD))
-    requests = texts.mapInArrow(partial(_request, _head_of(model, texts, size), n_shards), f"{_REQUESTS.schema}, {_SUMS}")
+    n_shards, sums = count_shards(texts.sparkSession, model.weights.rows), ", ".join(f"{n} long" for n in _SUMS)
+    requests = texts.mapInArrow(partial(_request, _Head.of(model, hot_grams), n_shards), f"{_REQUESTS.schema}, {sums}")
     weights = model.weights.table.withColumn("shard", (F.pmod("gram", F.lit(_SHARD_PRIME)) % n_shards).cast("int"))
-    shards = deliver(requests, n_shards).groupBy("shard").cogroup(deliver(weights, n_shards).groupBy("shard"))
-    log_perplexity = -F.sum("weight") / F.sum("n_tokens") / WEIGHT_UNITS
-    return shards.applyInArrow(_answer, _SUMS).groupBy("doc_key").agg(log_perplexity.alias("log_perplexity"))
-
-
-def _verdicts(docs: DataFrame, key: Column, trusted_ids: DataFrame, settings: QualitySettings) -> DataFrame:
-    if settings.folds < 2:
-        raise ValueError("it takes two folds to score documents with a model that has not seen them")
-    ids = stage(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted_ids")
-    corpus = docs.select("doc_id", F.col("lang").cast("string"), key.alias("doc_key"), whole_text().alias("text"))
-    flagged = attach(corpus, ids.table, ["doc_id"], 32 * ids.rows)
-    fold, has_words = F.pmod(F.xxhash64("text"), F.lit(settings.folds)), F.col("text").rlike(r"[^\x20\x09-\x0D]")
-
-    scores = []
-    for held_out in range(settings.folds):
-        training = stage(flagged.where(has_words & (fold != held_out)).select("text"), "trusted_texts")
-        model = train(training.table, settings.model)
-        training.discard()
-        texts = corpus.where(has_words & (fold == held_out)).select("doc_key", "text")
-        scores.append(stage(score(texts, model), "perplexities").table)
-        model.weights.discard()
-
-    rows = attach(corpus.drop("text"), ids.table, ["doc_id"], 32 * ids.rows, "left").fillna(False, "trusted")
-    rows = rows.join(reduce(DataFrame.union, scores), "doc_key", "left").withColumn("lang_key", hash_of("lang"))
-    scored = stage(rows, "scored_documents").table
-    limits = stage(_thresholds(scored, settings), "perplexity_thresholds")
-    return attach(scored, limits.table, ["lang_key"], 32 * limits.rows).select(
-        "doc_key",
-        "doc_id",
-        "lang",
-        "trusted",
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp("log_threshold").alias("threshold"),
-        F.expr("coalesce(log_perplexity <= log_threshold, log_perplexity IS NOT NULL)").alias("kept"),
-    )
-
-
-def _thresholds(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Quantiles over all documents, rounded up to a thousandth, so that tasks exchange small histograms."""
-    level = F.ceil(F.col("log_perplexity") * 1000) / 1000
-    of_corpus = F.percentile(level, settings.corpus_quantile)
-    of_trusted = F.percentile(F.when(F.col("trusted"), level), settings.trusted_quantile)
-    limit = F.greatest(of_corpus, of_trusted + F.log(F.lit(settings.tolerance)))
-    return scored.groupBy("lang_key").agg(F.when(of_trusted.isNotNull(), limit).alias("log_threshold"))
+    shards = deliver(weights.unionByName(requests, allowMissingColumns=True), n_shards)
+    answers = shards.sortWithinPartitions(F.isnull("gram")).mapInArrow(_answer, sums)
+    return answers.groupBy("doc_key").agg((-F.sum("weight") / F.sum("n_tokens") / WEIGHT_UNITS).alias("log_perplexity"))
 
 
 @dataclass(frozen=True)
 class _Head:
-    """The part of a model that every task holds: the weights of single words and of the hot n-grams."""
+    """The part of a model that every task holds: the weights of single tokens and of the hot n-grams."""
 
-    order: int
-    vocabulary: pa.Array
+    reader: GramReader
     token_weight: int
-    word_weights: np.ndarray
+    single_weights: np.ndarray
     hot_grams: pd.Index
     hot_weights: np.ndarray
 
-
-def _head_of(model: LanguageModel, texts: DataFrame, size: int) -> _Head:
-    sample = texts.select("text").sample(min(1.0, HOT_SAMPLE_BYTES / max(size, 1)), seed=0)
-    sighted = sample.mapInArrow(partial(_count_long_grams, model.vocabulary, model.order), "gram long, n long")
-    frequent = sighted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= HOT_SIGHTINGS)
-    hot = frequent.orderBy(F.desc("n"), "gram").limit(MAX_HOT_GRAMS).toArrow()["gram"].to_numpy()
-
-    n_ids = 1 << WORD_BITS
-    wanted = np.concatenate([np.arange(n_ids), hot])
-    wanted_table = texts.sparkSession.createDataFrame(pa.table({"gram": wanted}))
-    found = model.weights.table.join(F.broadcast(wanted_table), "gram").toArrow()
-    # One more zero at the end answers for the position -1 of n-grams that are not hot.
-    weights = np.zeros(len(wanted) + 1, np.int64)
-    weights[pd.Index(wanted).get_indexer(found["gram"].to_numpy())] = found["weight"].to_numpy()
-    weights[UNKNOWN] += model.unknown_weight
-    token_weight = model.token_weight + int(weights[0])
-    return _Head(model.order, model.vocabulary, token_weight, weights[:n_ids], pd.Index(hot), weights[n_ids:])
-
-
-def _count_long_grams(vocabulary: pa.Array, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        grams = np.concatenate(Grams.of(block["text"], vocabulary, order).by_order[1:])
-        yield pa.record_batch(np.unique(grams, return_counts=True), ["gram", "n"])
+    @classmethod
+    def of(cls, model: LanguageModel, hot_grams: np.ndarray) -> "_Head":
+        n_ids, table = 1 << TOKEN_BITS, model.weights.table
+        wanted = np.concatenate([np.arange(n_ids), hot_grams])
+        listed = table.sparkSession.createDataFrame(pa.table({"gram": wanted}))
+        found = table.join(F.broadcast(listed), "gram").toArrow()
+        # One more zero at the end answers for the position -1 of n-grams that are not hot.
+        weights = np.zeros(len(wanted) + 1, np.int64)
+        weights[pd.Index(wanted).get_indexer(found["gram"].to_numpy())] = found["weight"].to_numpy()
+        token_weight = model.token_weight + int(weights[0])
+        return cls(model.reader, token_weight, weights[:n_ids], pd.Index(hot_grams), weights[n_ids:])
 
 
 def _request(head: _Head, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parcels of the n-grams to look up, and a row per document with the sum of the weights known here."""
     for block in blocks(batches):
-        keys, grams = block["doc_key"].to_numpy(), Grams.of(block["text"], head.vocabulary, head.order)
-        n_tokens = np.bincount(grams.rows[grams.places >= 0])
-        # The padding before a text's first word is not predicted, but it has weights as a context.
-        known = head.word_weights[grams.by_order[0]] * (grams.places >= -1)
-        owners, asked = [], []
-        for order, codes in enumerate(grams.by_order[1:], 2):
-            applies = grams.places >= (0 if order == head.order else -1)
-            positions = head.hot_grams.get_indexer(codes)
-            known += head.hot_weights[positions] * applies
-            missing = np.flatnonzero(applies & (positions < 0))
-            owners.append(keys[grams.rows[missing]])
-            asked.append(codes[missing])
+        keys, ((tokens, *longer), bounds) = block["doc_key"].to_numpy(), head.reader.read(block["text"])
+        owners, n_tokens = np.repeat(keys, np.diff(bounds)), np.diff(bounds) - 1
+        weight = np.add.reduceat(head.single_weights[tokens], bounds[:-1]) + head.token_weight * n_tokens
+        askers, asked = [], []
+        for grams in longer:
+            positions = head.hot_grams.get_indexer(grams)
+            weight += np.add.reduceat(head.hot_weights[positions], bounds[:-1])
+            askers.append(owners[positions < 0])
+            asked.append(grams[positions < 0])
         asked = np.concatenate(asked)
-        parcels = _REQUESTS.pack(asked % _SHARD_PRIME % n_shards, np.concatenate(owners), asked)
-        weight = np.bincount(grams.rows, known).astype(np.int64) + head.token_weight * n_tokens
+        parcels = _REQUESTS.pack(asked % _SHARD_PRIME % n_shards, np.concatenate(askers), asked)
         shards = (keys % _SHARD_PRIME % n_shards).astype(np.int32)
-        sums = pa.table({"shard": shards, "doc_key": keys, "n_tokens": n_tokens, "weight": weight})
+        sums = pa.table([shards, keys, n_tokens, weight], ["shard", *_SUMS])
         yield from pa.concat_tables([pa.table(parcels), sums], promote_options="default").to_batches()
 
 
-def _answer(requests: pa.Table, model: pa.Table) -> pa.Table:
-    """Sum one shard's weights per document, and pass on the sums that came with the requests."""
-    grams, weights = pd.Index(model["gram"].to_numpy()), model["weight"].to_numpy()
-    sums = [requests.select(["doc_key", "n_tokens", "weight"]).drop_null()]
-    for parcels in requests.filter(requests["doc_key"].is_null()).to_batches(_PARCELS_AT_ONCE):
-        owners, asked = _REQUESTS.unpack([parcels])
-        positions = grams.get_indexer(asked)
-        documents, keys = pd.factorize(owners[positions >= 0])
-        weight = np.bincount(documents, weights[positions[positions >= 0]]).astype(np.int64)
-        sums.append(pa.table({"doc_key": keys, "n_tokens": np.zeros_like(keys), "weight": weight}))
-    return pa.concat_tables(sums)
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum one shard's weights, which come first, per document, and pass on the sums that came with the requests."""
+    entries, weights = [], None
+    for batch in batches:
+        entries.append(batch.select(["gram", "weight"]).drop_null())
+        yield batch.select(_SUMS).drop_null()
+        requests = batch.filter(batch["n_records"].is_valid())
+        for start in range(0, len(requests), _PARCELS_AT_ONCE):
+            if weights is None:
+                weights = pa.Table.from_batches(entries).to_pandas().set_index("gram")["weight"]
+            owners, asked = _REQUESTS.unpack([requests.slice(start, _PARCELS_AT_ONCE)])
+            sums = weights.reindex(asked, fill_value=0).groupby(owners, sort=False).sum()
+            yield pa.record_batch([sums.index.to_numpy(), np.zeros(len(sums), np.int64), sums.to_numpy()], _SUMS)

@@ -44,24 +44,28 @@ def stage(table: DataFrame, purpose: str, **metrics: Column) -> Staged:
     return Staged(spark.read.schema(table.schema).parquet(literal_path(folder)), measured["rows"], measured, folder)
 
 
+def is_small(size_bytes: int) -> bool:
+    """Whether a table of at most this size may be broadcast."""
+    return size_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
     """Mark ``table`` for broadcasting if the bound on its size allows that."""
-    return F.broadcast(table) if size_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(size_bytes) else table
 
 
 def attach(many: DataFrame, lookup: DataFrame, keys: Sequence[str], size_bytes: int, how: str = "inner") -> DataFrame:
     """Join a lookup of at most ``size_bytes``: by broadcast if that is small, else with hot keys salted."""
-    if size_bytes <= BROADCAST_BYTES:
+    if is_small(size_bytes):
         return many.join(F.broadcast(lookup), list(keys), how)
     return skew_join(many, lookup, keys, how)
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the one numeric column of ``unwanted``. Texts are not sorted."""
-    keys = stage(unwanted.toDF("unwanted").distinct(), "unwanted_keys")
-    fits = 32 * keys.rows <= BROADCAST_BYTES
+    keys = stage(unwanted.toDF("unwanted"), "unwanted_keys")
+    hinted = F.broadcast(keys.table) if is_small(32 * keys.rows) else keys.table.distinct().hint("shuffle_hash")
     wrapped = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    hinted = keys.table.hint("broadcast" if fits else "shuffle_hash")
     return wrapped.join(hinted, F.col("key") == F.col("unwanted"), "left_anti").select("row.*")
 
 

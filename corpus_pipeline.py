@@ -10,11 +10,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonpanel.llm.corpus import read_documents, read_trusted_ids
-from carbonpanel.llm.jobs import pack_documents
+from carbonpanel.llm.jobs import PIECE_VOCABULARY, pack_documents
 from carbonpanel.llm.mixing import cyclic_weights, mix_sources
 from carbonpanel.llm.near_duplicates import drop_near_duplicates
-from carbonpanel.llm.perplexity import keep_good_documents
 from carbonpanel.llm.personal_data import redact_personal_data
+from carbonpanel.llm.quality_classifier import QualitySettings, keep_good_documents
+from carbonpanel.llm.vocabularies import tokenizer_file
 from carbonpanel.session import build_session
 from carbonpanel.storage import literal_path
 from carbonpanel.workspace import output_folder
@@ -22,7 +23,7 @@ from carbonpanel.workspace import output_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without words, and those that a model of the trusted documents finds too unlikely."""
-    return keep_good_documents(docs, read_trusted_ids(spark, sf_dir))
+    return keep_good_documents(docs, read_trusted_ids(spark, sf_dir), QualitySettings(tokenizer_file(PIECE_VOCABULARY)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the table ``documents``, each writing a new folder under ``output``, and return the pieces."""
+    """Apply all stages to ``documents``, each writing a new folder under ``output``, and return the pieces."""
     folder, docs = output_folder(spark, output, "corpus_pipeline"), read_documents(spark, sf_dir)
     for name, apply in STAGES:
         apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
