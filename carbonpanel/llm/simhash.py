@@ -6,38 +6,46 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.corpus import WORD, whole_text
-from carbonpanel.llm.in_row import let
+from carbonpanel.llm.corpus import SPACES, whole_text
 from carbonpanel.llm.staging import stage
 from carbonpanel.operators.skew import skew_join
 
 BITS = 64
 # A bucket is compared in tiles of about this many fingerprints, so that a hot one is shared by many tasks.
 TILE_SIZE = 256
-
-# Weights are whole numbers, so that votes do not depend on the order of adding. This is the weight of one occurrence.
-_UNIT_WEIGHT = 16
+# A term weighs as much as its words are long on average, but a blob without spaces must not outvote the text.
+MAX_WEIGHT = 16
 
 
 def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), shingle_words: int = 5) -> DataFrame:
     """The ``keys`` and the 64-bit ``fingerprint`` of each text.
 
-    The terms are the shingles of the lower-cased words, or all words as one term if there are too few. A term that
-    occurs ``n`` times votes with the weight ``1 + ln(n)`` for the bits that its hash has and against the others.
-    A tied vote gives 0, so a null or empty text has the fingerprint 0. Rows that agree in keys and text give one row.
-    Votes are summed where the text is read, and only the sums are shuffled.
+    The terms are the shingles of the lower-cased words, or all words as one term if there are too few. Each time
+    it occurs, a term votes for the bits that its hash has and against the others. Its weight is the mean length of
+    its words: long words are the rare ones, and unlike document frequencies this does not depend on the corpus.
+
+    A tied vote gives 0, so a null or empty text has the fingerprint 0. Keys may be null, and rows that agree in keys
+    and text give one row. Votes are summed where the text is read, and only the sums are shuffled.
     """
-    terms = docs.select(
-        F.struct(*keys).alias("keys"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-        F.inline_outer(_count_terms(_shingle_hashes(whole_text(), shingle_words))),
-    )
-    weighted = terms.withColumn("weight", F.rint(_UNIT_WEIGHT * (1 + F.log("frequency"))).cast("long"))
-    votes = (F.expr(f"sum(((term >> {bit} & 1) * 2 - 1) * weight) AS vote_{bit}") for bit in range(BITS))
-    bits = " | ".join(f"if(vote_{bit} > 0, 1L << {bit}, 0L)" for bit in range(BITS))
-    flat = weighted.select(*(F.col("keys")[key].alias(f"key_{i}") for i, key in enumerate(keys)), *weighted.columns[1:])
-    summed = flat.groupBy(*flat.columns[: len(keys)], "text_hash").agg(*votes)
-    return summed.select(*flat.columns[: len(keys)], F.expr(bits)).toDF(*keys, "fingerprint")
+    groups = [*(f"key_{place}" for place in range(len(keys))), "text_hash"]
+    words = F.array_remove(F.split(F.lower(whole_text()), SPACES), "")
+    texts = docs.select(*keys, F.xxhash64(whole_text()), words).toDF(*groups, "words")
+
+    n_terms = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    parts = [f"word_{place}" for place in range(shingle_words)]
+    shingles = F.arrays_zip(*(F.slice("words", place + 1, n_terms) for place in range(shingle_words)))
+    length = sum(F.zeroifnull(F.octet_length(part)) for part in parts)
+    weight = F.least(F.ceil(length / shingle_words), F.lit(MAX_WEIGHT))
+    terms = texts.select(*groups, F.inline_outer(shingles).alias(*parts))
+    terms = terms.select(*groups, F.xxhash64(*parts).alias("term"), weight.alias("weight"))
+
+    # One sum counts the votes for two bits, one in each half. A text has more bytes than weight, so both fit.
+    half = BITS // 2
+    ayes = (F.expr(f"sum((term >> {bit} & {1 << half | 1}L) * weight)") for bit in range(half))
+    votes = terms.groupBy(groups).agg(F.array(*ayes).alias("ayes"), F.sum("weight").alias("weight"))
+    wins = f"2 * (ayes[bit % {half}] >> (bit - bit % {half}) & {(1 << half) - 1}L) > weight"
+    bits = f"aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | if({wins}, 1L << bit, 0L))"
+    return votes.select(*groups[:-1], F.expr(bits)).toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -73,7 +81,7 @@ def count_neighbours(fingerprints: DataFrame, radius: int = 3, n_blocks: int = 6
     """Add two columns to a stored table of ``doc_id`` and ``fingerprint``, replacing any of those names.
 
     ``n_near`` is the number of other rows within the ``radius``, and ``first_near_id`` the smallest id among them and
-    the row itself.
+    the row itself. Both are null for a null fingerprint.
     """
     classes = _classes(fingerprints)
     others = _neighbours(classes, radius, n_blocks).select(
@@ -88,33 +96,6 @@ def count_neighbours(fingerprints: DataFrame, radius: int = 3, n_blocks: int = 6
     return joined.select(*(rows[index] for index in range(len(rows.columns))), "n_near", "first_near_id")
 
 
-def _shingle_hashes(text: Column, size: int) -> Column:
-    def shingles(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-        hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + step) for step in range(size))))
-        return F.when(F.size(words) > 0, hashes)
-
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
-    return let(F.transform(words, lambda word: F.xxhash64(word)), shingles)
-
-
-def _count_terms(hashes: Column) -> Column:
-    """Each distinct ``term`` with its ``frequency``, from the runs in the sorted hashes."""
-
-    def runs(ordered: Column) -> Column:
-        def counted(ends: Column) -> Column:
-            def term(end: Column, i: Column) -> Column:
-                frequency = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
-                return F.struct(ordered[end].alias("term"), frequency.alias("frequency"))
-
-            return F.transform(ends, term)
-
-        places = F.sequence(F.lit(0), F.array_size(ordered) - 1)
-        return let(F.filter(places, lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i + 1))), counted)
-
-    return let(F.sort_array(hashes), runs)
-
-
 def _classes(fingerprints: DataFrame) -> DataFrame:
     classes = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"))
     return stage(classes, "distinct_fingerprints").table
@@ -146,4 +127,5 @@ def _neighbours(classes: DataFrame, radius: int, n_blocks: int) -> DataFrame:
 
         return F.struct(own.alias("fingerprint"), F.filter("members", is_new_neighbour).alias("neighbours"))
 
-    return meetings.select(F.inline(F.filter(F.transform("own", search), lambda found: F.size(found["neighbours"]) > 0)))
+    searches = F.transform("own", search)
+    return meetings.select(F.inline(F.filter(searches, lambda found: F.size(found["neighbours"]) > 0)))
