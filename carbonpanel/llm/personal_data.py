@@ -25,7 +25,10 @@ IMPERSONAL_WORDS = ("version", "release", "build", "isbn", "sku", "serial", "inv
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data: its pattern, the score of a confirmed match and the words that support it."""
+    """One kind of personal data: its pattern, the score of a confirmed match and the words that support it.
+
+    A ``fallback`` reports only what the span before it does not already cover.
+    """
 
     kind: str
     pattern: str
@@ -33,6 +36,7 @@ class Recognizer:
     score: int
     context: Sequence[str]
     confirms: Callable[[Column], Column] | None = None
+    fallback: bool = False
 
     def finder(self, min_score: int) -> Finder:
         def rate(match: Column) -> Column:
@@ -94,6 +98,7 @@ def _digit_sum(value: Column, term: Callable[[Column, Column], Column]) -> Colum
 
 
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "fax", "call", "telefon", "téléphone", "teléfono")
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta")
 _IP_WORDS = ("ip", "ipv4", "ipv6", "host", "client", "address")
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
@@ -119,7 +124,7 @@ BASE_RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){11,}+",
         trigger="[0-9][ 0-9-]{11}",
         score=70,
-        context=("card", "credit", "debit", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta"),
+        context=_CARD_WORDS,
         confirms=is_card_number,
     ),
     Recognizer(
@@ -133,6 +138,24 @@ BASE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # Numbers that stand side by side, as in a table, run together in the patterns above and then fail their checks.
+    Recognizer(
+        "adjoined_card",
+        r"(?<![0-9])[2-6][0-9]{3}(?:[0-9]{9,15}+|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
+        trigger="[0-9][ 0-9-]{14}",
+        score=60,
+        context=_CARD_WORDS,
+        confirms=is_card_number,
+        fallback=True,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?![.-]?[0-9])",
+        trigger=r"\+[0-9]",
+        score=60,
+        context=_PHONE_WORDS,
+        fallback=True,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -176,7 +199,15 @@ RECOGNIZERS = (
 
 def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: int = MIN_SCORE) -> Column:
     """The confirmed spans that reach ``min_score``. Spans of different kinds may overlap."""
-    return find_spans(text, [recognizer.finder(min_score) for recognizer in recognizers])
+    fallbacks = [recognizer.kind for recognizer in recognizers if recognizer.fallback]
+
+    def without_covered(spans: Column) -> Column:
+        def is_covered(span: Column, i: Column) -> Column:
+            return span["kind"].isin(fallbacks) & (i > 0) & (F.get(spans, i - 1)["end"] >= span["end"])
+
+        return F.filter(spans, lambda span, i: ~is_covered(span, i))
+
+    return let(find_spans(text, [recognizer.finder(min_score) for recognizer in recognizers]), without_covered)
 
 
 def find_personal_data(

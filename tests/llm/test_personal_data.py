@@ -3,7 +3,6 @@
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from carbonpanel.llm.personal_data import find_personal_data, redact_personal_data
@@ -56,19 +55,22 @@ def test_the_basic_kinds_match_plain_regular_expressions(spark):
     assert all(sum(kind in entries for _, entries in expected) > 50 for kind in PLAIN_RULES)
 
 
-@pytest.mark.parametrize(
-    "kind, template, valid, mistyped",
-    [
+def test_validators_tell_numbers_from_their_mistypings(spark):
+    cases = [
         ("card", "paid with {} today", "4111-1111-1111-1111", "4111-1111-1111-1112"),
         ("iban", "send it to {} today", "GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 23"),
         ("iban", "an {}.", "DE89370400440532013000", "DE98370400440532013000"),
         ("routing", "routing number {}", "123456780", "123456789"),
         ("ssn", "SSN: {}", "123-45-6789", "666-45-6789"),
-    ],
-)
-def test_validators_tell_numbers_from_their_mistypings(spark, kind, template, valid, mistyped):
-    text = "\n".join(map(template.format, (valid, mistyped)))
-    assert [value for found, value, _ in _found(spark, text) if found == kind] == [valid]
+    ]
+    text = "\n".join(template.format(number) for _, template, *numbers in cases for number in numbers)
+    assert [found[:2] for found in _found(spark, text)] == [(kind, valid) for kind, _, valid, _ in cases]
+
+
+def test_numbers_side_by_side_are_found_and_none_is_reported_twice(spark):
+    card, phone, ip = "4111111111111111", "+1 (202) 555-0143", "192.0.2.17"
+    text = f"{phone} {card}; {ip} {card}; {phone} {ip}; {card}; {phone}"
+    assert [value for _, value, _ in _found(spark, text)] == [phone, card, ip, card, phone, ip, card, phone]
 
 
 def test_nearby_words_move_the_score(spark):
@@ -95,7 +97,9 @@ def test_redaction_replaces_spans_and_keeps_everything_else(spark):
     cleaned = (doc._replace(text=texts.get(doc.text, doc.text)) for doc in docs)
     extras = [f"my {name}" for name in CLASHING_NAMES]
     assert redacted.dtypes == table.dtypes
-    assert rows_of(redacted) == in_order((*doc, None if doc.text is None else len(doc.text), *extras) for doc in cleaned)
+    assert rows_of(redacted) == in_order(
+        (*doc, None if doc.text is None else len(doc.text), *extras) for doc in cleaned
+    )
 
 
 def test_long_runs_and_very_many_matches_are_handled(spark):
