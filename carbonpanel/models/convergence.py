@@ -108,7 +108,8 @@ class ClubSearch:
         x, xx = _literal(steps - steps.mean()), sql_double(len(steps) * steps.var())
         spread = f"greatest(sums[0] * sums[{self.n_years} + t] / pow(sums[t], 2) - 1, {sql_double(_NO_SPREAD)})"
         # The Newey-West variance with one lag, since the residuals of a smooth series are correlated.
-        variance = f"{_total('transform(errors, (e, i) -> e * (e + coalesce(get(errors, i - 1), 0)))')} / {len(steps) - 2}"
+        products = "transform(errors, (error, i) -> error * (error + coalesce(get(errors, i - 1), 0)))"
+        variance = f"{_total(products)} / {len(steps) - 2}"
         # Paths that coincide have nothing left to converge.
         speed = f"IF(array_max(spread) <= {sql_double(_NO_SPREAD)}, 0, slope / 2)"
         formulas = {
@@ -127,7 +128,10 @@ class ClubSearch:
         return tested.select(*rows.columns, "sums", "log_t", "speed")
 
     def _find_core(self, free: DataFrame) -> tuple[Column, np.ndarray] | None:
-        """The first two neighbours that converge, and the countries after them up to where they converge best."""
+        """The first two neighbours that converge, and the countries after them up to where they converge best.
+
+        Each of those must also fit the ones before it by itself, so that none can hide in a large core.
+        """
         entries = free.selectExpr("rank", "posexplode(own) AS (place, own)")
         scanned = Scan(["place"], ["rank"], sums=["own"], previous=["own"]).by_slices(entries)
         parts = ("own", "own_before", "own_previous")
@@ -139,21 +143,20 @@ class ClubSearch:
         if second is None:
             return None
         passed_over = np.subtract(second.own_before, second.own_previous)
-        prefix = _added(_added("own_before", _literal(-passed_over)), "own")
-        prefixes = self.with_log_t(running.where(f"rank >= {second.rank}"), prefix)
-        first_failure = prefixes.where(f"log_t <= {CRITICAL_T} AND rank > {second.rank}").agg(F.min("rank")).scalar()
+        following = running.where(f"rank >= {second.rank}")
+        following = with_column_once(following, "core", F.expr(_added("own_before", _literal(-passed_over))))
+        fits = self.with_log_t(following, _with_newcomer("core")).selectExpr("rank", "core", "own", "log_t AS fit")
+        prefixes = self.with_log_t(fits, _added("core", "own"))
+        failures = prefixes.where(f"rank > {second.rank} AND (fit < 0 OR log_t <= {CRITICAL_T})")
+        first_failure = failures.agg(F.min("rank")).scalar()
         unbroken = prefixes.where(F.coalesce(F.col("rank") < first_failure, F.lit(True)))
         first = running.where(f"rank < {second.rank}").agg(F.max("rank")).first()[0]
         last, sums = unbroken.orderBy(F.desc("log_t"), "rank").select("rank", "sums").first()
         return F.col("rank").between(first, last), np.array(sums)
 
     def _graded(self, countries: DataFrame, core_sums: np.ndarray) -> DataFrame:
-        """Add ``grade``: how often the bar could be raised before the country and the core no longer clear it.
-
-        The core keeps its mean and spread but weighs as two countries. At full weight, a large core would hide any
-        one country's divergence.
-        """
-        tested = self.with_log_t(countries, _added("own", _literal(2 * core_sums / core_sums[0])))
+        """Add ``grade``: how often the bar could be raised before the country and the core no longer clear it."""
+        tested = self.with_log_t(countries, _with_newcomer(_literal(core_sums)))
         return tested.withColumn("grade", F.expr(f"IF(log_t >= 0, floor(log({STRICTER}, 1 + log_t)), NULL)"))
 
     def _admit(self, graded: DataFrame, core_sums: np.ndarray) -> tuple[float, np.ndarray]:
@@ -169,7 +172,7 @@ class ClubSearch:
     def _test(self, groups: list[np.ndarray] | np.ndarray) -> list[Row]:
         if not len(groups):
             return []
-        table = local_table(self.spark, ((place, list(sums)) for place, sums in enumerate(groups)), "n int, own array<double>")
+        table = local_table(self.spark, enumerate(map(list, groups)), "n int, own array<double>")
         return self.with_log_t(table, "own").orderBy("n").select("log_t", "speed").take(len(groups))
 
 
@@ -181,5 +184,13 @@ def _added(first: str, second: str) -> str:
     return f"zip_with({first}, {second}, (a, b) -> a + b)"
 
 
+def _with_newcomer(core: str) -> str:
+    """The sums of a country and a core that keeps its mean and spread but weighs as two countries.
+
+    At full weight, a large core would hide any one country's divergence.
+    """
+    return f"zip_with(own, {core}, (a, b) -> a + 2 * b / {core}[0])"
+
+
 def _total(array: str) -> str:
     return f"aggregate({array}, 0D, (total, value) -> total + value)"

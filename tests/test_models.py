@@ -249,9 +249,9 @@ def test_planted_clubs_are_found_despite_wrong_and_missing_years(spark, tmp_path
 def test_among_many_countries_each_is_judged_by_its_own_path(spark, tmp_path):
     world = make_world(903)[["population"]].copy()
     number, step = world.groupby("country").ngroup(), world.groupby("country").cumcount()
-    offset = np.random.default_rng(4).normal(0, 0.6, 903)[number] * 0.8**step
-    # The last three leave their clubs and only cross them again in the final years.
-    offset[number >= 900] = np.interp(step[number >= 900], [0, 6, 12, 14, 15], [0, 0, 3, 0, -0.3])
+    offset = np.random.default_rng(4).normal(0, 0.6, 903)[number] * (step + 1) ** -0.75
+    # The last three start in the middle of their clubs and drift off while all others close in.
+    offset[number >= 900] = -0.012 * step
     world["total"] = world.population * np.exp(3 - 2 * (number % 3) + offset)
     clubs = by_key(emission_convergence_clubs(spark, write_world(tmp_path, world)), "country")
     assert list(clubs.club[:900]) == [n % 3 + 1 for n in range(900)]
