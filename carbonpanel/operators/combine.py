@@ -4,15 +4,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.names import quoted
-from carbonpanel.operators.skew import hot_key_test, salted_join, skew_join
+from carbonpanel.operators.skew import SALT, hot_key_test, salted_join, skew_join, with_salt
 from carbonpanel.vocabulary import EMISSION_SUFFIX, INDICATOR_SUFFIX, KEYS
 from carbonpanel.workspace import concurrently
 
 _KEY = "join key"
+_PARTNER = "join partner"
 
 
 class Combination(NamedTuple):
@@ -55,6 +56,24 @@ def join_inner(indicators: DataFrame, emissions: DataFrame, keys: Sequence[str]
     return skew_join(*tell_apart(indicators, emissions, keys), keys)
 
 
+def join_in_ranges(indicators: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`join_inner` with emission ``sums``, whose keys are unique, that leaves each task a range of the ``keys``.
+
+    A join followed by a sort would shuffle twice, and run the join twice to find the ranges. Here the stored sides
+    are stacked and cut into ranges once, and each row of sums is handed to the rows that it then lies among.
+    """
+    left, right = (side.dropna(subset=list(keys)) for side in tell_apart(indicators, sums, keys))
+    own, brought = ([quoted(name) for name in side.columns if name not in keys] for side in (left, right))
+    meeting = list(keys)
+    if (is_hot := hot_key_test(left, keys)) is not None:
+        (left, right), meeting = with_salt(left, right, is_hot), [*keys, SALT]
+    partners = right.select(*meeting, F.struct(*brought).alias(_PARTNER))
+    ranged = stack([left, partners]).repartitionByRange(*meeting)
+    partner = F.when(F.isnull(_PARTNER), F.first(_PARTNER, ignorenulls=True).over(Window.partitionBy(*meeting)))
+    joined = ranged.withColumn(_PARTNER, partner).dropna(subset=_PARTNER)
+    return joined.select(*sorted(keys), *own, f"{quoted(_PARTNER)}.*")
+
+
 def join_outer(
     indicators: DataFrame, emissions: DataFrame, keys: Sequence[str] = KEYS, unique_keys: bool = False
 ) -> DataFrame:

@@ -14,10 +14,10 @@ HOT_KEY_ROWS = 20_000
 HOT_SHARE_OF_TASK = 0.5
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
+SALT = "join salt"
 
 # How often a key that is just hot turns up in the sample.
 _SIGHTINGS = 50
-_SALT = "join salt"
 
 
 def hot_key_test(table: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -48,15 +48,20 @@ def stable_salt(table: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *hashable)
 
 
+def with_salt(many: DataFrame, few: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``SALT``, which scatters the hot rows of ``many``. Those of ``few`` are copied for each value."""
+    salts = min(MAX_SALTS, shuffle_partitions(many.sparkSession))
+    spread = many.withColumn(SALT, F.when(is_hot, F.pmod(stable_salt(many), salts)).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    return spread, few.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join in which the hot keys of ``many`` are spread over many tasks."""
-    salts = min(MAX_SALTS, shuffle_partitions(many.sparkSession))
-    spread = many.withColumn(_SALT, F.when(is_hot, F.pmod(stable_salt(many), salts)).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    spread, copied = with_salt(many, few, is_hot)
+    return spread.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

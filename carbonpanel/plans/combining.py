@@ -21,7 +21,7 @@ from carbonpanel.plans.processing import (
 from carbonpanel.sinks.parquet import YearTable, write_table
 from carbonpanel.sources.csv_folder import read_yearly_files
 from carbonpanel.sources.feeds import Feeds
-from carbonpanel.sources.parquet import read_year_folders, stack_parquet
+from carbonpanel.sources.parquet import read_year_folders, stack_parquet, stored_years
 from carbonpanel.sources.uploads import CsvFiles
 from carbonpanel.vocabulary import (
     EMISSION_SUFFIX,
@@ -60,7 +60,8 @@ def _brought(names: Mapping[str, str], name: str, suffix: str = "", kind: str =
 def store_outer(indicators: DataFrame, emissions: DataFrame, path: str, single_file: bool = False) -> Combination:
     """Replace ``path`` with every row of both stored sides, joined and in country and year order."""
     combined = combine_outer(indicators, emissions)
-    ordered = sort_across_tasks(combined.table, [F.asc_nulls_last(key) for key in KEYS])
+    # Sorting samples its input first, which would run the join a second time.
+    ordered = sort_across_tasks(materialize(combined.table), [F.asc_nulls_last(key) for key in KEYS])
     return combined._replace(table=write_table(ordered, path, single_file))
 
 
@@ -95,7 +96,9 @@ def combine_all_years(spark: SparkSession, data_dir: str, output: str | None = N
 
     def all_years(store: Callable[[CsvFiles, str], YearTable], source: str) -> DataFrame:
         stored = store(files, f"{output}/{source}_as_sent")
-        return read_year_folders(spark, stored.root, column=stored.column).drop(stored.column, "path")
+        has_earlier_years = stored_years(spark, stored.root, column=stored.column) != stored.years
+        table = read_year_folders(spark, stored.root, column=stored.column) if has_earlier_years else stored.read()
+        return table.drop(stored.column, "path")
 
     sides = concurrently(
         spark,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.bounded import local_table
-from carbonpanel.operators.combine import join_inner, stack
+from carbonpanel.operators.combine import join_in_ranges, stack
 from carbonpanel.operators.years import Years, select_years, year_list
 from carbonpanel.plans.combining import COMBINED, standard_columns
 from carbonpanel.plans.processing import report_refused, store_sources
@@ -31,8 +31,8 @@ _ACTION = """
 
 def store_combined(indicators: DataFrame, emissions: DataFrame, root: str, years: Sequence[int]) -> YearTable:
     """Replace ``years`` of the combined panel, clustered by country so that lookups skip most files."""
-    panel = join_inner(select_years(indicators, years), select_years(emissions, years))
-    return write_years(panel, root, years, cluster_by=["country"], keys_repeat=True)
+    panel = join_in_ranges(select_years(indicators, years), select_years(emissions, years), ["year", "country"])
+    return write_years(panel, root, years, cluster_by=["country"], compact=False)
 
 
 def load_tables(files: CsvFiles, warehouse: Warehouse, replace: Years = None) -> dict[str, YearTable]:

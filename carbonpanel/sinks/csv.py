@@ -12,11 +12,10 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from carbonpanel.operators.bounded import MAX_FILES, collect_at_most, local_table
-from carbonpanel.operators.combine import stack
+from carbonpanel.operators.bounded import MAX_FILES, local_table
 from carbonpanel.sinks.parquet import read_back, replacing_partitions
 from carbonpanel.workspace import concurrently, materialize, scratch_folder
 
@@ -63,11 +62,9 @@ def write_csv_files(
     together; if that fails they are tried one by one, so that a fault in one holds back no other.
     """
     spark = rows.sparkSession
-    groups = _group_by_layout(rows, layouts)
-    if not groups:
+    if not layouts:
         return {}
-    sizes = stack(groups.values()).groupBy(CSV_FILE).count()
-    counts = dict(collect_at_most(sizes, MAX_FILES, "files"))
+    groups, counts = _group_by_layout(rows, layouts)
     names = defaultdict(list)
     for name in sorted(counts):
         names[layouts if isinstance(layouts, Layout) else layouts[name]].append(name)
@@ -86,17 +83,25 @@ def write_csv_files(
     return counts
 
 
-def _group_by_layout(rows: DataFrame, layouts: Layout | Mapping[str, Layout]) -> dict[Layout, DataFrame]:
-    """Compute the rows once, and store them so that the write of each layout reads only its own."""
+def _group_by_layout(
+    rows: DataFrame, layouts: Layout | Mapping[str, Layout]
+) -> tuple[dict[Layout, DataFrame], dict[str, int]]:
+    """Compute the rows once, counting each file's, and store them so that the write of a layout reads only its own."""
+    spark, seen = rows.sparkSession, Observation()
+    # This sketch counts exactly as long as it has room for every name.
+    sizes = F.expr(f"approx_top_k({CSV_FILE}, {MAX_FILES}, {2 * MAX_FILES}) AS sizes"), F.count("*").alias("rows")
     distinct = [layouts] if isinstance(layouts, Layout) else list(dict.fromkeys(layouts.values()))
-    if len(distinct) <= 1:
-        return {layout: materialize(rows) for layout in distinct}
-    spark = rows.sparkSession
-    numbers = {layout: number for number, layout in enumerate(distinct)}
-    files = local_table(spark, ((name, numbers[layout]) for name, layout in layouts.items()), _LAYOUT_NUMBERS)
-    staging = scratch_folder(spark, "csv_rows")
-    rows.join(F.broadcast(files), CSV_FILE).write.partitionBy("layout").parquet(staging)
-    return {layout: read_back(spark, f"{staging}/layout={number}", rows.schema) for layout, number in numbers.items()}
+    if len(distinct) == 1:
+        groups = {distinct[0]: materialize(rows.observe(seen, *sizes))}
+    else:
+        numbers, staging = {layout: number for number, layout in enumerate(distinct)}, scratch_folder(spark, "csv_rows")
+        files = local_table(spark, ((name, numbers[layout]) for name, layout in layouts.items()), _LAYOUT_NUMBERS)
+        rows.join(F.broadcast(files), CSV_FILE).observe(seen, *sizes).write.partitionBy("layout").parquet(staging)
+        groups = {layout: read_back(spark, f"{staging}/layout={n}", rows.schema) for layout, n in numbers.items()}
+    counts = dict(seen.get["sizes"])
+    if sum(counts.values()) != seen.get["rows"]:
+        raise ValueError(f"found more than {MAX_FILES} files")
+    return groups, counts
 
 
 def _write_isolating_faults(

@@ -13,7 +13,6 @@ from carbonpanel.functions.literals import sql_list
 from carbonpanel.functions.names import quoted
 from carbonpanel.operators.bounded import local_table
 from carbonpanel.operators.clean import with_measures
-from carbonpanel.operators.ordering import sort_across_tasks
 from carbonpanel.operators.years import Years, select_years, year_list
 from carbonpanel.sources.parquet import read_year_folders, stored_years
 from carbonpanel.storage import Storage, literal_path
@@ -93,7 +92,6 @@ def write_years(
     *,
     column: str = "year",
     cluster_by: Sequence[str] = (),
-    keys_repeat: bool = False,
     compact: bool = True,
 ) -> YearTable:
     """Replace some years of a table and leave the others alone.
@@ -101,19 +99,17 @@ def write_years(
     With ``years``, exactly those are replaced: one without rows ends up empty, and a row of any other
     year fails the write before anything is replaced. Without, the years that have rows are replaced.
 
-    ``cluster_by`` orders each year by those columns, so that each file covers its own range of them;
-    with ``keys_repeat``, one value may fill several files. Otherwise ``compact`` regroups the rows into
-    evenly sized files; turn it off to write without a shuffle. A large year is always written by many tasks.
+    ``cluster_by`` orders each year by those columns, so that each file covers its own range of them.
+    ``compact`` regroups the rows into evenly sized files; turn it off to write without a shuffle, if the rows
+    already lie as they should. A large year is always written by many tasks.
     """
     spark = table.sparkSession
     expected = [] if years is None else year_list(years)
     if years is not None:
         table = _refuse_other_years(table, column, expected)
     order = [column, *map(F.asc_nulls_last, cluster_by)]
-    if cluster_by:
-        table = sort_across_tasks(table, order) if keys_repeat else table.repartitionByRange(*order)
-    elif compact:
-        table = regroup_for_writing(table, column)
+    if compact:
+        table = table.repartitionByRange(*order) if cluster_by else regroup_for_writing(table, column)
 
     written = Observation()
     observed = table.observe(written, F.collect_set(column).alias("years")).sortWithinPartitions(*order)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.storage import Storage, literal_path
+from carbonpanel.workspace import shuffle_partitions
 
 SCHEMAS = {
     "api_responses": (
@@ -27,6 +28,7 @@ FILES_PER_BATCH = 2_000
 _ROWS_PER_BLOCK = {"api_responses": 128, "csv_lines": 2_048}
 # By default Spark does not split a file of up to this size.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_TASKS_FOR_SMALLEST_SPLIT = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,18 +48,18 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     can hold a large share of all rows. Only then are the rows dealt out again, in blocks.
     """
     table, block = read_table(spark, data_dir, name), _ROWS_PER_BLOCK[name]
-    cores = spark.sparkContext.defaultParallelism
+    # With dynamic allocation few cores may be up yet, so the session's partitions count too.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     entry = Storage(spark).find(table_path(data_dir, name))
-    is_one_split = not entry.is_folder and entry.size <= _SMALLEST_SPLIT_BYTES
-    if is_one_split or _is_lopsided(table, cores, 4 * block):
-        return table.repartition(cores, F.col("_metadata.file_path"), F.expr(f"_metadata.row_index DIV {block}"))
-    return table
-
-
-def _is_lopsided(table: DataFrame, cores: int, harmless_rows: int) -> bool:
-    """Whether a split has more than twice a core's fair share of the rows. Counting reads only file footers."""
-    largest, total = table.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(2 * total / cores, harmless_rows)
+    if not entry.is_folder and entry.size <= _SMALLEST_SPLIT_BYTES:
+        tasks = min(tasks, _TASKS_FOR_SMALLEST_SPLIT)
+    else:
+        # Counting reads only file footers.
+        largest, total = table.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        if not total or largest <= max(2 * total / tasks, 4 * block):
+            return table
+        tasks = min(tasks, total // block)
+    return table.repartition(tasks, F.col("_metadata.file_path"), F.expr(f"_metadata.row_index DIV {block}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

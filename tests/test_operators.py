@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbonpanel.operators import neighbours, pivot
 from carbonpanel.operators.bounded import collect_at_most, local_table
 from carbonpanel.operators.clean import coerce_measures, normalise_columns
-from carbonpanel.operators.combine import combine_outer, join_inner, join_outer
+from carbonpanel.operators.combine import combine_outer, join_in_ranges, join_inner, join_outer
 from carbonpanel.operators.measures import sum_measures, with_energy_percent, with_total_emissions
 from carbonpanel.operators.ordering import Scan, number_rows, sort_across_tasks
 from carbonpanel.operators.pivot import Rule, pivot_metrics
@@ -84,7 +84,9 @@ def test_null_keys_meet_only_in_the_outer_join(sides):
 
 
 def test_a_suffix_is_repeated_until_the_name_is_free(spark):
-    indicators = local_table(spark, [("AAA", 2020, 1.0, 2.0)], "country string, year int, coverage double, coverage_wb double")
+    indicators = local_table(
+        spark, [("AAA", 2020, 1.0, 2.0)], "country string, year int, coverage double, coverage_wb double"
+    )
     joined = join_outer(indicators, indicators.selectExpr("country", "year", "3D AS coverage"), unique_keys=True)
     assert rows_of(joined, "coverage_wb_wb", "coverage_wb", "coverage_ct") == [(1, 2, 3)]
 
@@ -118,6 +120,14 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     assert largest_partition_share(sort_across_tasks(copies, ["key"])) < 0.4
 
 
+def test_a_join_in_ranges_equals_the_inner_join_and_splits_a_hot_key(spark, sides, as_if_large):
+    assert rows_of(join_in_ranges(*sides, ["year", "country"])) == rows_of(join_inner(*sides))
+    copies = spark.range(0, 6000, numPartitions=24).selectExpr("IF(id % 10 = 0, id, 7) AS key")
+    joined = join_in_ranges(copies, spark.range(3000).selectExpr("id AS key", "id + 1 AS partner"), ["key"])
+    assert joined.where("partner = key + 1").count() == joined.count() == 5700
+    assert largest_partition_share(joined) < 0.4
+
+
 def test_rows_keep_their_tasks_and_numbers_when_shuffle_output_is_lost(spark, as_if_large):
     copies = spark.range(0, 3000, numPartitions=6).selectExpr("IF(id % 3 = 0, 7, id) AS key")
     joined = skew_join(copies, spark.range(3000).selectExpr("id AS key"), ["key"])

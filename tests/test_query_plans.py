@@ -6,7 +6,9 @@ import shutil
 import pytest
 
 from carbonpanel.cli import find_jobs
+from carbonpanel.operators.combine import join_in_ranges
 from carbonpanel.plans.processing import clean_indicators, sum_emissions
+from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds
 from carbonpanel.sources.responses import indicator_observations, parse_responses, read_responses
 from carbonpanel.sources.tables import read_for_parsing
 from carbonpanel.sources.uploads import read_uploads
@@ -54,6 +56,13 @@ def test_reports_shuffle_no_more_than_they_must_and_stay_in_the_jvm(spark, data_
     assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_the_export_and_the_published_panel_take_one_shuffle_to_join(spark, data_dir):
+    feeds = Feeds.read(spark, data_dir)
+    assert plan_of(feeds.outer_panel(INDICATOR_COLUMNS, ["total"])).count("Exchange ") == 1
+    ranged = plan_of(join_in_ranges(feeds.indicator_obs, feeds.emission_rows, ["year", "country"]))
+    assert ranged.count("Exchange ") == ranged.count("rangepartitioning") == 1
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, data_dir):
     three_columns = "ReadSchema: struct<country:string,year:int,total:double>"
     assert three_columns in plan_of(JOBS["emission_peaks"](spark, data_dir))
