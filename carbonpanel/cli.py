@@ -7,7 +7,7 @@ parameters become options and its docstring becomes the help text.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from importlib import import_module
 from pkgutil import iter_modules
@@ -40,11 +40,11 @@ def find_jobs(inputs: Collection[str] = ("data_dir",)) -> dict[str, Callable[...
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="carbonpanel", description="Run a job on a folder of inputs or stored tables.")
+    parser = argparse.ArgumentParser(prog="carbonpanel", description="Run a job on inputs or stored tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs(FOLDERS).items():
+    for name, job in (jobs or find_jobs(FOLDERS)).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,9 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job, then store its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, destination = options.pop("job"), options.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carbonpanel").setLevel(logging.INFO)

@@ -51,7 +51,8 @@ def best_steps(totals: DataFrame) -> DataFrame:
         "IF(is_trial, (yy - ty * ty / tt - step * step * step_variation) / (n_years - 3), NULL) AS noise_variance",
         f"step * sqrt(step_variation / greatest(noise_variance, pow({LEAST_NOISE}, 2))) AS score",
     )
-    best = trials.withColumn("place", F.row_number().over(country.orderBy(F.abs("score").desc(), "year"))).where("place = 1")
+    place = F.row_number().over(country.orderBy(F.abs("score").desc(), "year"))
+    best = trials.withColumn("place", place).where("place = 1")
     return best.selectExpr("country", "IF(is_trial, year, NULL) AS year", "n_years", "n_spikes", "step", "score")
 
 

@@ -42,10 +42,11 @@ _ADDITIVE = {
     "gdp": ["sp_pop_totl", "ny_gdp_pcap_cd"],
     **{measure: [measure] for measure in MEASURES},
 }
+_MARKS = ("imputed", "doubtful")
 _COMPLETED = ", ".join(
     ["country string", "region string", "year int", "version int"]
     + [f"{name} double" for name in FIGURES]
-    + [f"{name}_{mark} boolean" for mark in ("imputed", "doubtful") for name in FIGURES]
+    + [f"{name}_{mark} boolean" for mark in _MARKS for name in FIGURES]
 )
 
 
@@ -102,7 +103,7 @@ def regional_ranges(completed: DataFrame, versions: int) -> DataFrame:
 
     def sums(figure: str, factors: Sequence[str]) -> str:
         amount = " * ".join(factors)
-        is_imputed, is_doubtful = (" OR ".join(f"{name}_{mark}" for name in factors) for mark in ("imputed", "doubtful"))
+        is_imputed, is_doubtful = (" OR ".join(f"{name}_{mark}" for name in factors) for mark in _MARKS)
         return f"""'{figure}' AS figure, count(*) AS n_countries, count_if({is_imputed}) AS n_imputed,
                    count_if({is_doubtful}) AS n_doubtful, sum(IF({is_doubtful}, {amount}, 0)) AS doubtful,
                    sum(IF({is_imputed}, 0, {amount})) AS reported, sum({amount}) AS amount"""

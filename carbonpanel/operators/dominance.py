@@ -28,5 +28,6 @@ def with_least_dominating(points: DataFrame, group: Sequence[str], x: str, y: st
         f"IF(getbit(point - 1, level) = 0, {value}, NULL) AS offer",
     )
     swept = Scan([*group, "level", "pair_of_blocks"], ["falling", "point"], minima=["offer"]).by_slices(meetings)
-    answers = swept.where("offer IS NULL AND offer_least IS NOT NULL").groupBy("point").agg(F.min("offer_least").alias("least"))
+    answered = swept.where("offer IS NULL AND offer_least IS NOT NULL")
+    answers = answered.groupBy("point").agg(F.min("offer_least").alias("least"))
     return numbered.join(answers, "point", "left").withColumn("least", F.least("least", value)).drop("point")

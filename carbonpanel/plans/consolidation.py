@@ -21,7 +21,7 @@ _MEASURE_COLUMNS = dict(zip(MEASURES, MEASURES))
 def file_offers(files: CsvFiles) -> DataFrame:
     """The figures of the files: an indicator's first number in line order, and a measure's sum."""
     rows = files.of_source(INDICATORS).typed_rows(list(INDICATOR_COLUMNS), carry=["line_id"])
-    firsts = (F.expr(f"min_by({name}, line_id) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in INDICATOR_COLUMNS)
+    firsts = (F.expr(f"min_by({name}, nvl2({name}, line_id, NULL)) AS {name}") for name in INDICATOR_COLUMNS)
     return _as_figures(rows.groupBy(*KEYS).agg(*firsts), sum_measures(files.of_source(EMISSIONS).typed_rows(MEASURES)))
 
 
@@ -61,7 +61,9 @@ def consolidate_deliveries(spark: SparkSession, data_dir: str, output: str | Non
         feed=feed_offers(Feeds.read(spark, data_dir)),
     )
     origins = _replace_all_years(figures, f"{output}/figure_origins")
-    _replace_all_years(pivot_metrics(origins, INDICATOR_COLUMNS | _MEASURE_COLUMNS, Rule.MEAN), f"{output}/consolidated_panel")
+    # Each figure occurs once, so any rule would do.
+    panel = pivot_metrics(origins, INDICATOR_COLUMNS | _MEASURE_COLUMNS, Rule.MEAN)
+    _replace_all_years(panel, f"{output}/consolidated_panel")
     return origins
 
 

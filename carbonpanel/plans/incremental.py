@@ -81,7 +81,8 @@ def rebuild_changed_years(files: CsvFiles, output: str) -> list[int]:
     """
     ledger = Ledger(files.spark, f"{output}/processed_uploads", "upload_id bigint")
     # An upload replaces the emission file before it under its path, whatever source it claims itself.
-    replaced = files.catalogue.withColumn("replaced", F.lag("source").over(Window.partitionBy("path").orderBy("upload_id")))
+    history = Window.partitionBy("path").orderBy("upload_id")
+    replaced = files.catalogue.withColumn("replaced", F.lag("source").over(history))
     new = replaced.where(f"'{EMISSIONS}' IN (source, replaced)").join(ledger.read(), "upload_id", "left_anti")
     new = new.selectExpr("upload_id", "file_year AS year").where("year IS NOT NULL")
     years = distinct_years(new)

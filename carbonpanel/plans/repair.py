@@ -45,8 +45,8 @@ def with_units(sums: DataFrame) -> DataFrame:
     """
     years = with_country(sums).groupBy(*KEYS).agg(F.sum("total").alias("level")).where("level > 0")
     sides = levels_on_both_sides("level")
-    n_years = F.count("*").over(Window.partitionBy("country"))
-    usual = years.select(*KEYS, F.least(*sides).alias("low"), F.greatest(*sides).alias("high"), n_years.alias("n_years"))
+    n_years = F.count("*").over(Window.partitionBy("country")).alias("n_years")
+    usual = years.select(*KEYS, F.least(*sides).alias("low"), F.greatest(*sides).alias("high"), n_years)
     unit = F.when(F.col("total") > SUSPECT_RATIO * F.col("high"), KILOGRAMS_PER_TONNE).otherwise(1)
     converted = F.sum(F.col("total") / unit).over(Window.partitionBy(*KEYS))
     fits = converted.between(F.col("low") / FITTING_RATIO, F.col("high") * FITTING_RATIO)
@@ -66,7 +66,8 @@ def list_corrections(judged: DataFrame) -> DataFrame:
                    '{name}', 'kilograms', unit > 1, {name}, {name} / unit,
                    '{name}', 'recoded', sent_code != country, {name} / unit, {name} / unit"""
 
-    stacked = f"stack({3 * len(MEASURES)}, {', '.join(map(steps, MEASURES))}) AS (measure, kind, applies, before, after)"
+    rows = ", ".join(map(steps, MEASURES))
+    stacked = f"stack({3 * len(MEASURES)}, {rows}) AS (measure, kind, applies, before, after)"
     return judged.selectExpr(*KEYS, "sent_code", stacked).where("applies AND before IS NOT NULL").drop("applies")
 
 

@@ -29,8 +29,10 @@ sums AS (
 years AS (SELECT country, year, sum(total) AS level FROM sums WHERE country <> '' GROUP BY ALL HAVING level > 0),
 usual AS (
     SELECT country, year,
-           coalesce(median(level) OVER (along ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING), lead(level) OVER along) AS earlier,
-           coalesce(median(level) OVER (along ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING), lag(level) OVER along) AS later
+           coalesce(median(level) OVER (along ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING),
+                    lead(level) OVER along) AS earlier,
+           coalesce(median(level) OVER (along ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING),
+                    lag(level) OVER along) AS later
     FROM years
     WINDOW along AS (PARTITION BY country ORDER BY year)
     QUALIFY count(*) OVER (PARTITION BY country) >= 5

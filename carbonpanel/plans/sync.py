@@ -79,10 +79,8 @@ def _rebuild(files: CsvFiles, warehouse: Warehouse, years: list[int]) -> None:
 
 
 def _report(files: CsvFiles, warehouse: Warehouse, rebuilt: list[int]) -> DataFrame:
-    def stored(dataset: str, column: str) -> DataFrame:
-        return read_back(warehouse.spark, warehouse.folder(dataset), f"year int, {column}")
-
-    contents = [stored(INDICATORS, "sp_pop_totl double"), stored(EMISSIONS, "total double"), stored(COMBINED, "country string")]
+    columns = {INDICATORS: "sp_pop_totl double", EMISSIONS: "total double", COMBINED: "country string"}
+    contents = (read_back(files.spark, warehouse.folder(name), f"year int, {columns[name]}") for name in columns)
     held = stack(contents).groupBy("year").agg(
         F.sum("sp_pop_totl").alias("population"), F.sum("total").alias("total"), F.count("country").alias("n_combined")
     )

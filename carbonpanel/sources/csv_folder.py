@@ -23,7 +23,10 @@ CODECS = {"bz2": "bzip2", "deflate": "deflate", "gz": "gzip", "lz4": "lz4", "sna
 CSV_ENDING = re.compile(rf"\.csv(?:\.({'|'.join(CODECS)}))?\Z", re.ASCII | re.IGNORECASE)
 NOT_CSV = "not_csv"
 
-_FILES = "source string, path string, name string, uri string, version string, is_folder boolean, is_csv boolean, header string"
+_FILES = (
+    "source string, name string, path string, uri string, is_folder boolean, is_csv boolean, "
+    "version string, header string"
+)
 # Noncharacters, which no text holds. With these as its separator the CSV reader gives whole lines, less the header.
 _NO_SEPARATOR = "\ufffe\uffff"
 
@@ -36,7 +39,7 @@ class StoredCsvFiles(CsvFiles):
     """
 
     def data_lines(self, *details: Column | str) -> DataFrame:
-        filled = self.catalogue.where("header IS NOT NULL").withColumn("n_cells", F.greatest(F.size("columns"), F.lit(1)))
+        filled = self.catalogue.where("header IS NOT NULL").selectExpr("*", "greatest(size(columns), 1) AS n_cells")
         chosen = set(collect_at_most(filled.select("path", "is_folder", "n_cells"), MAX_FILES, "yearly files"))
         files = filled.select(_location("uri"), "n_cells", "upload_id", *details)
         files = F.broadcast(files) if self.small else files
@@ -90,8 +93,8 @@ def read_csv_folders(
     for source, folder in folders.items():
         for name, entry in storage.walk(folder, CSV_ENDING.search).items():
             is_csv = bool(CSV_ENDING.search(name))
-            version, header = _look_into(storage, entry) if is_csv else (entry.version, None)
-            listing.append((source, entry.path, name, storage.uri(entry.path), version, entry.is_folder, is_csv, header))
+            contents = _look_into(storage, entry) if is_csv else (entry.version, None)
+            listing.append((source, name, entry.path, storage.uri(entry.path), entry.is_folder, is_csv, *contents))
     uploads = local_table(spark, listing, _FILES).withColumn("upload_id", F.xxhash64("source", "name", "version"))
     problem = f"""
         CASE WHEN NOT is_csv THEN '{NOT_CSV}'

@@ -111,7 +111,8 @@ class CsvFiles:
         """The files of the chosen file years, and those without a year, which any run must report as refused."""
         if years is None:
             return self
-        return replace(self.where(f"file_year IS NULL OR file_year IN {sql_list(year_list(years))}"), chosen_years=years)
+        chosen = self.where(f"file_year IS NULL OR file_year IN {sql_list(year_list(years))}")
+        return replace(chosen, chosen_years=years)
 
     def current(self) -> "CsvFiles":
         """The latest upload of each path, whatever it holds."""

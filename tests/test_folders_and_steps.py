@@ -91,8 +91,12 @@ def test_a_sync_rebuilds_only_the_years_whose_files_changed(spark, raw, out):
     ]
     assert files_in(out, "*").items() >= {(name, time) for name, time in everything.items() if "year=2020" in name}
     assert rows_of(spark.read.parquet(f"{out}/emissions"), "year") == [(2020,)]
-    assert rows_of(spark.read.parquet(f"{out}/faulty_lines"), "line", "reasons") == [("AAA,6,surplus", ["too_many_cells"])]
-    assert [problem for _, problem in refusals(spark, out / "refused_files")] == ["not_csv", "no_header", "unknown_source"]
+    assert rows_of(spark.read.parquet(f"{out}/faulty_lines"), "line", "reasons") == [
+        ("AAA,6,surplus", ["too_many_cells"])
+    ]
+    assert [problem for _, problem in refusals(spark, out / "refused_files")] == [
+        "not_csv", "no_header", "unknown_source"
+    ]
 
 
 def test_steps_run_one_by_one_on_what_the_daily_job_published(spark, raw, out, monkeypatch):

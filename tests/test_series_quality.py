@@ -98,13 +98,19 @@ def test_breaks_match_brute_force_and_are_found_where_they_were_planted(spark, t
 
 
 def test_steps_of_any_size_are_breaks_but_lone_years_are_not(spark, tmp_path):
-    steps = {f"{factor} from {year}": (factor, year) for factor in (5, 15, 30, 1000, 0.02) for year in (2013, 2018, 2023)}
+    steps = {
+        f"{factor} from {year}": (factor, year) for factor in (5, 15, 30, 1000, 0.02) for year in (2013, 2018, 2023)
+    }
     series = {name: np.where(YEARS >= year, factor, 1) for name, (factor, year) in steps.items()}
     series |= {f"lone {year}": np.where(YEARS == year, 1000, 1) for year in (2010, 2011, 2018, 2025)}
     series["short"] = np.array([1, 1, 1000, 1, 1, 1])
     noise = np.exp(np.random.default_rng(1).normal(0, 0.02, len(YEARS)))
-    reports = [report(name, int(y), float(v * e)) for name, values in series.items() for y, v, e in zip(YEARS, values, noise)]
-    jumps = {row.country: row for row in emission_series_breaks(spark, add_rows(tmp_path, emission_rows=reports)).collect()}
+    reports = [
+        report(name, int(y), float(v * e)) for name, values in series.items() for y, v, e in zip(YEARS, values, noise)
+    ]
+    jumps = {
+        row.country: row for row in emission_series_breaks(spark, add_rows(tmp_path, emission_rows=reports)).collect()
+    }
     for name, (factor, year) in steps.items():
         assert (jumps[name].break_year, jumps[name].n_spikes, jumps[name].is_break) == (year, 0, True)
         assert 1 + jumps[name].shift_percent / 100 == pytest.approx(factor, rel=0.1)
