@@ -18,7 +18,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def widen(totals: Column, reach: Column) -> Column:
-        return F.transform(totals, lambda total, i: F.when(i < reach, total).otherwise(combine(totals[i - reach], total)))
+        return F.transform(totals, lambda own, i: F.when(i < reach, own).otherwise(combine(totals[i - reach], own)))
 
     def scan(array: Column) -> Column:
         passes = F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1)

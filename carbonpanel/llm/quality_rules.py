@@ -49,7 +49,8 @@ def apply_quality_rules(
 
     size_bytes = estimator.row_bytes * estimates.rows
     rows = attach(rows, estimates.table.select(F.col("group").alias("own"), "group"), ["own"], size_bytes, "left")
-    rows = attach(rows.withColumn("group", F.coalesce("group", "wider")), estimates.table, ["group"], size_bytes, "left")
+    rows = rows.withColumn("group", F.coalesce("group", "wider"))
+    rows = attach(rows, estimates.table, ["group"], size_bytes, "left")
     is_outlier = F.col("distance") ** 2 > chi_square_quantile(1 - outlier_probability, len(FEATURES))
     measured = rows.select(*counts.columns, F.sqrt(estimator.squared_distance()).alias("distance"))
     return measured.withColumn("kept", ~F.col("base_failed") & ~is_outlier.eqNullSafe(True))

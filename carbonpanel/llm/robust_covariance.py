@@ -25,7 +25,8 @@ _ESTIMATE = "group long, start int, previous double, log_det double, center arra
 def chi_square_cdf(value: float, degrees: int) -> float:
     """The distribution function, from the series of the incomplete gamma function."""
     shape, half = degrees / 2, value / 2
-    return sum(math.exp((shape + k) * math.log(half) - half - math.lgamma(shape + k + 1)) for k in range(int(value) + 99))
+    powers = (shape + term for term in range(int(value) + 99))
+    return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -104,7 +105,8 @@ class MinimumCovariance:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         # A normal distribution has its median between these two quantiles, a standard deviation from each.
-        spreads = (f"percentile(rint(x{i} * 200) / 200, array(0.16, 0.5, 0.84)) AS q{i}" for i in range(len(self.noise)))
+        quantiles = "array(0.16, 0.5, 0.84)"
+        spreads = (f"percentile(rint(x{i} * 200) / 200, {quantiles}) AS q{i}" for i in range(len(self.noise)))
         aggregates = ["count(*) AS n", f"{self._mean_and_covariance(1)} AS classical", *spreads]
         groups = points.groupBy("group").agg(*map(F.expr, aggregates)).where(F.col("n") >= self.min_points)
         medians = ", ".join(f"q{i}[1]" for i in range(len(self.noise)))

@@ -45,7 +45,8 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def listing(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def mask(text: Column, spans: Column) -> Column:

@@ -28,7 +28,8 @@ def count_text_statistics(docs: DataFrame) -> DataFrame:
     """
     groups = (F.col(name).cast("string") for name in ("lang", "source"))
     texts = docs.select(F.col("doc_id").cast("long"), *groups, whole_text().alias("text"))
-    return texts.mapInArrow(_count, "doc_id long, lang string, source string, " + ", ".join(f"{n} long" for n in _COUNTS))
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    return texts.mapInArrow(_count, f"doc_id long, lang string, source string, {counts}")
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

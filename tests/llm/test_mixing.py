@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 
 from carbonpanel.llm.mixing import MixSettings, cyclic_weights, mix_sources, plan_mix
 from carbonpanel.operators.bounded import local_table
-from tests.llm.corpora import Doc, Writer, numbered, odd_documents, runs_python, table_of, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    Doc,
+    Writer,
+    numbered,
+    odd_documents,
+    runs_python,
+    table_of,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import in_order, rows_of
 
 
@@ -29,7 +38,7 @@ def plain_targets(docs: list[Doc]) -> dict[str | None, tuple[int, float]]:
 
 def _corpus() -> list[Doc]:
     writer, docs = Writer(), []
-    for source, n in {"hot": 400, "Z": 60, "a": 3, "b": 25, "é": 50, "￿": 40, "😀": 70, "": 9, None: 30}.items():
+    for source, n in {"hot": 400, "Z": 60, "a": 3, "b": 25, "é": 50, "\uffff": 40, "😀": 70, "": 9, None: 30}.items():
         docs += numbered(writer.texts(n, 1, 80), len(docs), source=source)
     return [*docs, *numbered([None, ""], len(docs), source="blank")]
 

@@ -4,7 +4,16 @@ from itertools import groupby, islice
 import pytest
 
 from carbonpanel.llm.substrings import level_lengths, remove_repeats
-from tests.llm.corpora import Doc, Writer, numbered, odd_documents, table_of, windows_of, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    Doc,
+    Writer,
+    numbered,
+    odd_documents,
+    table_of,
+    windows_of,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import in_order, rows_of
 
 RESULT = ("doc_id", "text", "n_words", "n_removed", "removed")

@@ -27,7 +27,11 @@ def scrambled_texts(n: int) -> list[str]:
     """Made-up mixtures of words, white space, digits, scripts and the strings of special tokens."""
     rng = random.Random(5)
     words = "the inter national ization un believ ably über naïve привет 日本 語 <s> </s> <unk> <0x0A> ==== .... '' it's"
-    parts = [*words.split(), *"      \n\t\r.,;:!?()-_09é😀\x00\N{LOWER ONE EIGHTH BLOCK}\N{NO-BREAK SPACE}\U0010ffff", " " * 17]
+    parts = [
+        *words.split(),
+        *"      \n\t\r.,;:!?()-_09é😀\x00\N{LOWER ONE EIGHTH BLOCK}\N{NO-BREAK SPACE}\U0010ffff",
+        " " * 17,
+    ]
     return ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(n)]
 
 
