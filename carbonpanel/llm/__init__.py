@@ -7,6 +7,9 @@ operator says otherwise:
 * texts are always read whole, and a word is a run of characters other than ASCII white space;
 * rows with a null or repeated ``doc_id`` are kept as rows of their own;
 * further columns are ignored, whatever their names, and an empty table gives an empty result.
+
+The DataFrame should be a stored table: operators may read it several times, and a task that runs again after the
+loss of an executor must get the same rows in the same order.
 """
 
 import sys

@@ -1,10 +1,10 @@
 """Shuffling one small record per word of the corpus without paying for one Spark row per word.
 
 A parcel is a row that holds all records that one block of documents has for one shard, as compressed
-columns. Every record belongs to a document, its owner. Records say nothing about the block they came
-from, so it does not matter if a task that runs again cuts its blocks differently.
+columns. Every record belongs to a document, its owner.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -20,13 +20,22 @@ from carbonpanel.llm.blocks import chain_hashes, run_starts
 from carbonpanel.workspace import shuffle_partitions
 
 RECORDS_PER_SHARD = 1_500_000
+# What a task unpacks at a time if it need not see its whole shard.
+RECORDS_AT_ONCE = 500_000
 # The most parcels that one block is cut into. More would leave too few records in each.
 FAN_OUT = 2_048
+# Packing a parcel costs about as much as this many of its records.
+WORTHWHILE_PARCEL = 200
 
 
 def count_shards(spark: SparkSession, n_records: int, shard_records: int | None = None) -> int:
-    """Enough shards for each to fit in a task's memory, and no fewer than the session's partitions."""
-    return max(shuffle_partitions(spark), -(-n_records // (shard_records or RECORDS_PER_SHARD)))
+    """Enough shards for each to fit in a task's memory.
+
+    Beyond that, there is one for each of the session's partitions as long as the parcels that every shard sends to
+    every other are still worth packing.
+    """
+    for_speed = min(shuffle_partitions(spark), math.isqrt(n_records // WORTHWHILE_PARCEL))
+    return max(1, for_speed, -(-n_records // (shard_records or RECORDS_PER_SHARD)))
 
 
 def deliver(parcels: DataFrame, n_shards: int) -> DataFrame:
@@ -77,6 +86,13 @@ class ParcelFormat:
         owners, lengths, *fields = (np.concatenate(parts.pop(name)) for name in self._types)
         return [np.repeat(owners, lengths), *fields]
 
+    def stream(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        """:meth:`unpack` in portions, for shards of any size."""
+        for batch in batches:
+            portions = np.cumsum(batch["n_records"].to_numpy()) // RECORDS_AT_ONCE
+            for start, end in pairwise([*run_starts(portions), len(batch)]):
+                yield self.unpack([batch.slice(start, end - start)])
+
 
 @dataclass(frozen=True)
 class Route:
@@ -98,11 +114,15 @@ class Route:
         """Inside a task: the parcels of records with these 64-bit keys."""
         return self._hop(self._widths[0], owners, _spread(keys) % np.uint32(self.n_shards), *fields)
 
-    def receive(self, parcels: DataFrame) -> DataFrame:
-        """The parcels that were sent, with each shard's records in a partition of their own."""
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """The parcels that were sent, passed on until each is addressed to its records' own shard."""
         for width in self._widths[1:]:
             parcels = deliver(parcels, self.n_shards).mapInArrow(partial(self._pass_on, width), self.schema)
-        return deliver(parcels, self.n_shards)
+        return parcels
+
+    def receive(self, parcels: DataFrame) -> DataFrame:
+        """The parcels that were sent, with each shard's records in a partition of their own."""
+        return deliver(self.relay(parcels), self.n_shards)
 
     @property
     def _addressed(self) -> ParcelFormat:
@@ -124,7 +144,7 @@ class Route:
         return self._addressed.pack(shards, owners, destinations, *fields)
 
     def _pass_on(self, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield self._hop(width, *self._addressed.unpack(batches))
+        return (self._hop(width, *records) for records in self._addressed.stream(batches))
 
 
 def _spread(keys: np.ndarray) -> np.ndarray:
