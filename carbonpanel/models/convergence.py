@@ -6,10 +6,11 @@ sums along a ranking test every possible core at once, and one more pass tests e
 chosen core. Each club takes a fixed number of passes, and only sums ever leave the executors.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.literals import sql_double, sql_list
@@ -88,10 +89,12 @@ class ClubSearch:
         countries, clubs, club_of_group = ranked.selectExpr("*", own, "int(NULL) AS group_no"), [], []
         while core := self._find_core(free := countries.where("group_no IS NULL AND path IS NOT NULL")):
             in_core, core_sums = core
-            lowest_grade, sums = self._admit(self._graded(free.where(~in_core), core_sums), core_sums)
-            joins = F.when(in_core | (F.col("grade") >= lowest_grade), len(club_of_group))
-            graded = self._graded(countries, core_sums).withColumn("group_no", F.coalesce("group_no", joins))
-            countries = materialize(graded.select(countries.columns))
+            # How often the bar could be raised before the country no longer clears it.
+            grade = f"floor(log({STRICTER}D, 1 + {self.log_t(_with_newcomer(_literal(core_sums)))}.log_t))"
+            lowest_grade, sums = self._admit(free.where(f"NOT {in_core}"), grade, core_sums)
+            joins = f"path IS NOT NULL AND ({in_core} OR {grade} >= {lowest_grade})"
+            group_no = F.expr(f"coalesce(group_no, IF({joins}, {len(club_of_group)}, NULL))")
+            countries = materialize(countries.withColumn("group_no", group_no))
             if clubs and self._test([clubs[-1] + sums])[0].log_t > CRITICAL_T:
                 sums = sums + clubs.pop()
             clubs.append(sums)
@@ -101,79 +104,69 @@ class ClubSearch:
         groups = local_table(self.spark, rows, "group_no int, club int, n_members bigint, log_t double, speed double")
         return lookup_join(countries, groups, ["group_no"], "left")
 
-    def with_log_t(self, rows: DataFrame, sums: str) -> DataFrame:
-        """Add the ``log_t`` statistic and the ``speed`` of convergence of the group whose ``sums`` each row gives."""
+    def log_t(self, sums: str) -> str:
+        """SQL for a struct of the ``log_t`` statistic and the ``speed`` of convergence of a group with these sums."""
         first = max(1, int(SKIPPED_SHARE * self.n_years)) + 1
         steps = np.log(np.arange(first, self.n_years + 1))
-        x, xx = _literal(steps - steps.mean()), sql_double(len(steps) * steps.var())
+        x, xx = f"(ln({first} + i) - {sql_double(steps.mean())})", sql_double(len(steps) * steps.var())
         spread = f"greatest(sums[0] * sums[{self.n_years} + t] / pow(sums[t], 2) - 1, {sql_double(_NO_SPREAD)})"
-        # The Newey-West variance with one lag, since the residuals of a smooth series are correlated.
-        products = "transform(errors, (error, i) -> error * (error + coalesce(get(errors, i - 1), 0)))"
-        variance = f"{_total(products)} / {len(steps) - 2}"
-        # Paths that coincide have nothing left to converge.
-        speed = f"IF(array_max(spread) <= {sql_double(_NO_SPREAD)}, 0, slope / 2)"
-        formulas = {
+        values = {
             "sums": sums,
-            "spread": f"IF(sums IS NULL, NULL, transform(sequence({first}, {self.n_years}), t -> {spread}))",
+            "spread": f"transform(sequence({first}, {self.n_years}), t -> {spread})",
             "y": f"transform(spread, (value, i) -> -ln(value) - 2 * ln(ln({first} + i)))",
             "mean_y": f"{_total('y')} / {len(steps)}",
-            "slope": f"{_total(f'zip_with(y, {x}, (a, b) -> a * b)')} / {xx}",
-            "errors": f"zip_with(y, {x}, (a, b) -> a - mean_y - slope * b)",
-            "speed": speed,
-            "log_t": f"2 * speed / sqrt(greatest({variance}, 1e-18) / {xx})",
+            "slope": f"{_total(f'transform(y, (value, i) -> value * {x})')} / {xx}",
+            "errors": f"transform(y, (value, i) -> value - mean_y - slope * {x})",
+            # Paths that coincide have nothing left to converge.
+            "speed": f"IF(array_max(spread) <= {sql_double(_NO_SPREAD)}, 0D, slope / 2)",
         }
-        tested = rows
-        for name, formula in formulas.items():
-            tested = with_column_once(tested, name, F.expr(formula))
-        return tested.select(*rows.columns, "sums", "log_t", "speed")
-
-    def _find_core(self, free: DataFrame) -> tuple[Column, np.ndarray] | None:
+        # The Newey-West variance with one lag, since the residuals of a smooth series are correlated.
+        products = _total("transform(errors, (error, i) -> error * (error + coalesce(get(errors, i - 1), 0D)))")
+        statistic = f"2 * speed / sqrt(greatest({products} / {len(steps) - 2}, 1e-18) / {xx})"
+        result = f"named_struct('log_t', {statistic}, 'speed', speed)"
+        for name, value in reversed(values.items()):
+            result = f"transform(array({value}), {name} -> {result})[0]"
+        return result
+
+    def _find_core(self, free: DataFrame) -> tuple[str, np.ndarray] | None:
         """The first two neighbours that converge, and the countries after them up to where they converge best.
 
-        Each of those must also fit the ones before it by itself, so that none can hide in a large core.
+        Each of those must also fit the ones before it by itself, so that none can hide in a large core. Returns a
+        condition for the core's countries, and its sums.
         """
         entries = free.selectExpr("rank", "posexplode(own) AS (place, own)")
-        scanned = Scan(["place"], ["rank"], sums=["own"], previous=["own"]).by_slices(entries)
+        scanned = Scan(["place"], ["rank"], sums=["own"], previous=["own", "rank"]).by_slices(entries)
         parts = ("own", "own_before", "own_previous")
-        gathered = scanned.groupBy("rank").agg(F.sort_array(F.collect_list(F.struct("place", *parts))).alias("entries"))
-        running = materialize(gathered.select("rank", *(F.col("entries")[part].alias(part) for part in parts)))
+        ordered = F.sort_array(F.collect_list(F.struct("place", *parts)))
+        running = materialize(scanned.groupBy("rank", "rank_previous").agg(*(ordered[p].alias(p) for p in parts)))
 
-        pairs = self.with_log_t(running.where("own_previous[0] IS NOT NULL"), _added("own_previous", "own"))
-        second = pairs.where(f"log_t > {CRITICAL_T}").orderBy("rank").select("rank", *parts).first()
+        converges = f"{self.log_t(_added('own_previous', 'own'))}.log_t > {CRITICAL_T}"
+        second = running.where(f"rank_previous IS NOT NULL AND {converges}").orderBy("rank").first()
         if second is None:
             return None
-        passed_over = np.subtract(second.own_before, second.own_previous)
-        following = running.where(f"rank >= {second.rank}")
-        following = with_column_once(following, "core", F.expr(_added("own_before", _literal(-passed_over))))
-        fits = self.with_log_t(following, _with_newcomer("core")).selectExpr("rank", "core", "own", "log_t AS fit")
-        prefixes = self.with_log_t(fits, _added("core", "own"))
-        failures = prefixes.where(f"rank > {second.rank} AND (fit < 0 OR log_t <= {CRITICAL_T})")
-        first_failure = failures.agg(F.min("rank")).scalar()
-        unbroken = prefixes.where(F.coalesce(F.col("rank") < first_failure, F.lit(True)))
-        first = running.where(f"rank < {second.rank}").agg(F.max("rank")).first()[0]
-        last, sums = unbroken.orderBy(F.desc("log_t"), "rank").select("rank", "sums").first()
-        return F.col("rank").between(first, last), np.array(sums)
-
-    def _graded(self, countries: DataFrame, core_sums: np.ndarray) -> DataFrame:
-        """Add ``grade``: how often the bar could be raised before the country and the core no longer clear it."""
-        tested = self.with_log_t(countries, _with_newcomer(_literal(core_sums)))
-        return tested.withColumn("grade", F.expr(f"IF(log_t >= 0, floor(log({STRICTER}, 1 + log_t)), NULL)"))
-
-    def _admit(self, graded: DataFrame, core_sums: np.ndarray) -> tuple[float, np.ndarray]:
-        """The lowest bar at which the core and all who clear it converge together, and their sums."""
-        entries = graded.where("grade IS NOT NULL").selectExpr("grade", "posexplode(own) AS (place, own)")
+        core = _added("own_before", _literal(np.subtract(second.own_previous, second.own_before)))
+        fit, whole = (f"{self.log_t(sums)}.log_t" for sums in (_with_newcomer(core), _added(core, "own")))
+        failures = running.where(f"IF(rank > {second.rank}, {fit} < 0 OR {whole} <= {CRITICAL_T}, false)")
+        if failure := failures.select("rank").orderBy("rank").first():
+            running = running.where(f"rank < {failure.rank}")
+        cores = running.where(f"rank >= {second.rank}").selectExpr(f"{whole} AS log_t", "rank", _added(core, "own"))
+        _, last, sums = cores.orderBy(F.desc("log_t"), "rank").first()
+        return f"(rank BETWEEN {second.rank_previous} AND {last})", np.array(sums)
+
+    def _admit(self, others: DataFrame, grade: str, core_sums: np.ndarray) -> tuple[int | str, np.ndarray]:
+        """The lowest grade at which the core and all who reach it converge together, and their sums."""
+        graded = with_column_once(others, "grade", F.expr(grade)).where("grade >= 0")
+        entries = graded.selectExpr("grade", "posexplode(own) AS (place, own)")
         by_grade = entries.groupBy("grade", "place").sum("own").collect()
-        grades = [np.inf, *sorted({row.grade for row in by_grade}, reverse=True)]
+        grades = ["NULL", *sorted({row.grade for row in by_grade}, reverse=True)]
         newcomers = np.reshape([total for *_, total in sorted(by_grade)], (-1, len(core_sums)))[::-1]
         sums = np.cumsum([core_sums, *newcomers], axis=0)
         widest = max((place for place, club in enumerate(self._test(sums)) if club.log_t > CRITICAL_T), default=0)
         return grades[widest], sums[widest]
 
-    def _test(self, groups: list[np.ndarray] | np.ndarray) -> list[Row]:
-        if not len(groups):
-            return []
-        table = local_table(self.spark, enumerate(map(list, groups)), "n int, own array<double>")
-        return self.with_log_t(table, "own").orderBy("n").select("log_t", "speed").take(len(groups))
+    def _test(self, groups: Iterable[np.ndarray]) -> list[Row]:
+        table = local_table(self.spark, ([list(sums)] for sums in groups), "own array<double>")
+        return [outcome for outcome, in table.selectExpr(self.log_t("own")).collect()]
 
 
 def _literal(values: np.ndarray) -> str:
@@ -189,7 +182,7 @@ def _with_newcomer(core: str) -> str:
 
     At full weight, a large core would hide any one country's divergence.
     """
-    return f"zip_with(own, {core}, (a, b) -> a + 2 * b / {core}[0])"
+    return f"transform(array({core}), core -> zip_with(own, core, (a, b) -> a + 2 * b / core[0]))[0]"
 
 
 def _total(array: str) -> str:

@@ -277,8 +277,8 @@ def test_the_log_t_column_is_the_published_regression(spark):
     variance = (errors @ errors + errors[1:] @ errors[:-1]) / 12 / (14 * x.var())
 
     sums = [7.0, *paths.sum(axis=0), *(paths**2).sum(axis=0)]
-    tested = ClubSearch(spark, 20).with_log_t(local_table(spark, [(sums,)], "own array<double>"), "own")
-    assert rows_of(tested, "log_t", "speed") == [pytest.approx((slope / np.sqrt(variance), slope / 2))]
+    tested = local_table(spark, [(sums,)], "own array<double>").selectExpr(ClubSearch(spark, 20).log_t("own"))
+    assert tuple(tested.first()[0]) == pytest.approx((slope / np.sqrt(variance), slope / 2))
 
 
 def test_ranges_say_how_much_of_a_total_rests_on_unit_errors(spark, tmp_path):
