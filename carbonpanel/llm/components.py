@@ -1,46 +1,45 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
+"""Connected components by alternating small-star and large-star steps (Kiveris and others, 2014).
 
 Each step is a minimum per node, which is reduced before the shuffle, and a join. No node's neighbours are ever
 collected, so a component may be of any size. The number of passes grows with the logarithm of the longest path.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.staging import stage
-from carbonpanel.operators.skew import skew_join
+from carbonpanel.llm.staging import Staged, attach, stage
+
+_EDGE_BYTES = 64
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Staged:
     """``node`` and ``root``, its component's smallest node, for all other nodes in a table of two id columns."""
     first, second = links.columns
     downward = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    edges = stage(downward.where("node > root").distinct(), "component_edges")
-    while not _are_stars(edges.table):
-        raised = stage(_large_star(edges.table), "component_edges")
+    edges, steps, n_idle = stage(downward.where("node > root"), "component_edges"), cycle([_small_star, _large_star]), 0
+    # Once neither kind of step moves an edge, every node points straight at its root.
+    while edges.rows and n_idle < 2:
+        stepped = stage(next(steps)(edges), "component_edges", n_moved=F.count_if("moved"))
         edges.discard()
-        edges = stage(_small_star(raised.table), "component_edges")
-        raised.discard()
-    return edges.table
+        edges, n_idle = stepped, 0 if stepped.metrics["n_moved"] else n_idle + 1
+    return stage(edges.table.select("node", "root").distinct(), "components")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "id"))
-    return ends.groupBy("id").agg(F.expr("sum(points) > 0 AND count(*) > 1").alias("open")).where("open").isEmpty()
+def _with_lowest(edges: Staged, end: str) -> DataFrame:
+    """Add ``lowest``, the smallest of the smaller neighbours of one end of each edge; null if it has none."""
+    lowest = edges.table.groupBy("node").agg(F.min("root")).toDF(end, "lowest")
+    return attach(edges.table, lowest, [end], _EDGE_BYTES * edges.rows, "left")
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _small_star(edges: Staged) -> DataFrame:
+    """Each node hands its smaller neighbours to its smallest one."""
+    handed = "IF(root = lowest, node, root)"
+    return _with_lowest(edges, "node").selectExpr(handed, "lowest", "root != lowest").toDF("node", "root", "moved")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: Staged) -> DataFrame:
     """Each node hands its larger neighbours to its smallest one."""
-    joined = skew_join(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node hands itself and its smaller neighbours to its smallest one."""
-    handed = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return skew_join(edges, _lowest(edges), ["node"]).select(handed, "lowest").toDF("node", "root").distinct()
+    raised = _with_lowest(edges, "root").selectExpr("node", "coalesce(lowest, root)", "lowest IS NOT NULL")
+    return raised.toDF("node", "root", "moved")

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from carbonpanel.llm.blocks import Words, bounds_of, chain_hashes
+from carbonpanel.llm.blocks import Words, bounds_of
 
 # A signature keeps one byte of each minimum, so two different minima look equal with this probability.
 CHANCE_MATCH = 1 / 256
 
 _SHINGLES_AT_ONCE = 1024
+_BIT_WORDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,10 @@ class MinHash:
     miss_probability: float = 1e-6
     seed: int = 0
 
+    def __post_init__(self):
+        if not (0 < self.min_percent <= 100 and 1 <= self.band_size <= 8):
+            raise ValueError("the threshold must be a positive percentage, and a band must have 1 to 8 minima")
+
     @property
     def n_hashes(self) -> int:
         return self.n_bands * self.band_size
@@ -51,8 +57,8 @@ class MinHash:
             ordered = np.array([xxhash.xxh3_64_intdigest(short.encode())], np.uint64) if short else np.sort(shingles)
             yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
-    def sign(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The band keys and the signature bytes of each set."""
+    def sign(self, sets: list[np.ndarray]) -> np.ndarray:
+        """The signature of each set: a byte for each minimum, band after band."""
         multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=self.n_hashes, dtype=np.uint32) | 1
         minima = np.full((len(sets), self.n_hashes), np.iinfo(np.uint32).max, np.uint32)
         for lowest, shingles in zip(minima, sets):
@@ -60,10 +66,13 @@ class MinHash:
             for start in range(0, len(odd), _SHINGLES_AT_ONCE):
                 permuted = multipliers[:, None] * odd[start : start + _SHINGLES_AT_ONCE]
                 np.minimum(lowest, permuted.min(axis=1), out=lowest)
-        keys = np.arange(1, self.n_bands + 1, dtype=np.uint64)
-        for row in range(self.band_size):
-            keys = chain_hashes(np.broadcast_to(keys, (len(sets), self.n_bands)), minima[:, row :: self.band_size])
-        return keys.view(np.int64), (minima * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
+        return (minima * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
+
+    def met_before(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:
+        """Whether each pair agrees in a whole band before this one."""
+        bands = signatures[:, : band * self.band_size].reshape(len(signatures), band, self.band_size)
+        keys = bands @ (1 << 8 * np.arange(self.band_size, dtype=np.uint64))
+        return (keys[pairs[0]] == keys[pairs[1]]).any(axis=1)
 
     def checkpoints(self) -> list[tuple[int, int]]:
         """After how many minima a pair is judged, and how many of them must match for it to stay.
@@ -80,12 +89,22 @@ class MinHash:
 
         return [(n, fewest_matches(n)) for n in looks]
 
-    def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """The exact test on two whole sets."""
-        merged = np.concatenate([first, second])
-        merged.sort(kind="stable")
-        shared = np.count_nonzero(merged[1:] == merged[:-1])
-        return 100 * shared >= self.min_percent * (len(merged) - shared)
+    def are_similar(self, sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+        """The exact test of each pair, on the whole sets.
+
+        Every shingle that two of the sets share gets a bit. So within a crowd of variants of one text, where
+        the most pairs are, an intersection takes a few machine words.
+        """
+        sizes = np.array([len(shingles) for shingles in sets])
+        codes, _ = pd.factorize(np.concatenate(sets))
+        is_shared = np.bincount(codes) > 1
+        owners = np.repeat(np.arange(len(sets)), sizes)[is_shared[codes]]
+        places = np.cumsum(is_shared)[codes[is_shared[codes]]]
+        bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
+        np.bitwise_or.at(bits, (owners, places // 64), 1 << (places % 64).astype(np.uint64))
+        chunks = np.array_split(pairs, pairs.shape[1] * bits.shape[1] // _BIT_WORDS_AT_ONCE + 1, axis=1)
+        shared = np.concatenate([np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) for a, b in chunks])
+        return 100 * shared >= self.min_percent * (sizes[pairs].sum(axis=0) - shared)
 
 
 def prune(signatures: np.ndarray, pairs: np.ndarray, checkpoints: list[tuple[int, int]]) -> np.ndarray:

@@ -3,15 +3,16 @@
 Pairs within a bucket are never written out, since one group of copies may hold a third of the corpus:
 
 1. Documents with equal sets are represented by one of them.
-2. Every member of a bucket is compared with the bucket's leader. That joins most of a group in linear work.
+2. Every member of a bucket is compared with the bucket's leader, the member whose buckets are the fullest. Of the
+   variants of one text, that is the one closest to the original. This joins most of a group in linear work.
 3. In buckets that still hold several components, members of different components are compared, tile against tile,
    and each pair only in the first band that it shares. So no link is lost that would join two groups.
 
 A comparison takes place in a cell: a bounded set of documents on a left and a right side that one task holds.
-Cells are first filled with signatures only. Whole sets are fetched just for documents with a partner that survives.
+Cells of tiles are first filled with signatures only. Whole sets are fetched just for the pairs that survive.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 
 from carbonpanel.llm.blocks import blocks
 from carbonpanel.llm.components import connected_components
-from carbonpanel.llm.corpus import whole_text
+from carbonpanel.llm.corpus import has_unique_ids, whole_text
 from carbonpanel.llm.minhash import MinHash, prune
-from carbonpanel.llm.staging import attach, broadcast_if_small, stage, without
+from carbonpanel.llm.staging import Staged, attach, is_small, stage, without
 from carbonpanel.operators.skew import skew_join
 
 # A tile has about this many documents or shingles, whichever is reached first.
@@ -34,10 +35,13 @@ TILE_DOCUMENTS = 256
 TILE_SHINGLES = 500_000
 
 _LEFT, _RIGHT, _BOTH = 1, 2, 3
-_SIGNED = "node long, n_shingles long, set_digest binary, band_keys array<long>, signature binary"
-_SHINGLED = "node long, set_digest binary, shingles binary"
+_SIGNED = "node long, n_shingles long, set_digest binary, signature binary"
+_SHINGLED = f"{_SIGNED}, shingles binary"
 _CELL = ("cell_owner", "cell_row", "cell_column")
 _SEAT = (*_CELL, "band", "side", "node", "component")
+_LINK = ("first", "second")
+# A bound on the size of a row of a few numbers in a broadcast.
+_ROW_BYTES = 96
 
 
 def group_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -48,8 +52,8 @@ def group_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataF
     an id are one document with the links of all its texts. A row with a null id cannot be linked: it is kept,
     with a null component.
     """
-    signed, roots = _find_roots(docs, method)
-    return signed.join(roots, "node", "left").select(
+    signed, roots = _find_roots(docs, method, has_unique_ids(docs))
+    return _with(signed, roots, "node", "left").select(
         F.col("node").alias("doc_id"),
         "n_shingles",
         F.coalesce("root", "node").alias("component_id"),
@@ -62,10 +66,9 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     If the kept id has several rows, the one with the lowest hash stays.
     """
-    signed, roots = _find_roots(docs, method)
-    repeated = stage(signed.dropna(subset="node").groupBy("node").count().where("count > 1"), "repeated_ids")
-    kept = without(docs, F.col("doc_id"), roots.select("node"))
-    if not repeated.rows:
+    unique_ids = has_unique_ids(docs)
+    kept = without(docs, F.col("doc_id"), _find_roots(docs, method, unique_ids)[1].table.select("node"))
+    if unique_ids:
         return kept
     by_hash = Window.partitionBy("row.doc_id").orderBy(F.xxhash64(F.to_json("row")))
     ranked = kept.dropna(subset="doc_id").select(F.struct("*").alias("row"))
@@ -73,63 +76,76 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return first.union(kept.where("doc_id IS NULL"))
 
 
-def _find_roots(docs: DataFrame, method: MinHash) -> tuple[DataFrame, DataFrame]:
+def _find_roots(docs: DataFrame, method: MinHash, unique_ids: bool) -> tuple[DataFrame, Staged]:
     """The signature table of all rows, and ``node`` and ``root`` of the documents that are not kept."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
-    signed = stage(texts.mapInArrow(partial(_sign, method), _SIGNED), "signatures").table
 
+    def once(rows: DataFrame) -> DataFrame:
+        return rows if unique_ids else rows.distinct()
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
+    signed = stage(texts.mapInArrow(partial(_sign, method, False), _SIGNED), "signatures").table
     linkable = signed.where("n_shingles > 0 AND node IS NOT NULL")
-    classes = stage(linkable.groupBy("set_digest").agg(F.min("node").alias("first")), "distinct_sets").table
-    copies = skew_join(linkable.select("node", "set_digest"), classes, ["set_digest"]).select("node", "first")
-    distinct = linkable.join(classes.withColumnRenamed("first", "node"), ["node", "set_digest"], "left_semi")
-
-    members = _bucket_members(distinct)
-    candidates = stage(members.select("node").distinct(), "candidates")
-    wanted = broadcast_if_small(candidates.table.hint("shuffle_hash"), 32 * candidates.rows)
-    shingled = texts.join(wanted, "node", "left_semi").mapInArrow(partial(_shingle, method), _SHINGLED)
-    sketches = distinct.join(wanted, "node", "left_semi")
-    if not sketches.groupBy("node", "set_digest").count().where("count > 1").isEmpty():
-        shingled, sketches = shingled.distinct(), sketches.distinct()
-    profiles = stage(shingled.join(sketches.hint("shuffle_hash"), ["node", "set_digest"]), "shingle_sets")
-
-    first_roots = connected_components(_confirm(_leader_cells(members), profiles.table, method))
-    more_links = _confirm(_tile_cells(members, first_roots), profiles.table, method)
-    profiles.discard()
-    return signed, connected_components(first_roots.union(more_links).union(copies))
-
-
-def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """The members of the buckets that have more than one, with each bucket's leader, size and number of tiles."""
+    classes = linkable.groupBy("set_digest").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    linkable = _with(linkable, stage(classes.where("first < last").drop("last"), "copied_sets"), "set_digest", "left")
+    copies = linkable.where("node > first").select("node", "first")
+
+    members = _bucket_members(once(linkable.where("first IS NULL OR node = first")), method)
+    candidates = stage(members.table.groupBy("node").agg(F.sum("bucket_load").alias("reach")), "candidates")
+    wanted = candidates.table.hint("broadcast" if is_small(_ROW_BYTES * candidates.rows) else "shuffle_hash")
+    shingled = texts.join(wanted, "node", "left_semi").mapInArrow(partial(_sign, method, True), _SHINGLED)
+    sets = stage(once(shingled), "shingle_sets")
+    prune_cells, verify_cells = partial(_prune_cells, method), partial(_verify_cells, method)
+
+    led = _with_leaders(members, candidates)
+    roots = connected_components(_in_cells(_leader_seats(led), sets.table, verify_cells, _LINK))
+    plausible = _in_cells(_tile_seats(led, roots), sets.table.drop("shingles"), prune_cells, _SEAT)
+    roots = connected_components(_in_cells(plausible, sets.table, verify_cells, _LINK).union(roots.table).union(copies))
+    sets.discard()
+    return signed, roots
+
+
+def _with(rows: DataFrame, lookup: Staged, key: str, how: str = "inner") -> DataFrame:
+    return attach(rows, lookup.table, [key], _ROW_BYTES * lookup.rows, how)
+
+
+def _bucket_members(distinct: DataFrame, method: MinHash) -> Staged:
+    """The members of the buckets that have more than one. A ``load`` is how much of a tile is taken up."""
     load = F.greatest(F.lit(TILE_SHINGLES // TILE_DOCUMENTS), F.least("n_shingles", F.lit(TILE_SHINGLES)))
-    keyed = stage(distinct.select("node", load.alias("load"), "band_keys"), "band_keys")
-    entries = keyed.table.select("node", "load", F.posexplode("band_keys").alias("band", "bucket"))
-    summary = [F.min("node").alias("leader"), F.count("*").alias("size"), _tiles_for(F.sum("load")).alias("n_tiles")]
-    buckets = stage(entries.groupBy("bucket").agg(*summary).where("size > 1"), "shared_buckets")
-    members = stage(attach(entries, buckets.table, ["bucket"], 64 * buckets.rows), "bucket_members")
-    keyed.discard()
-    return members.table
+    bucket = F.expr(f"xxhash64(band, substr(signature, band * {method.band_size} + 1, {method.band_size}))")
+    entries = distinct.withColumn("band", F.explode(F.lit(list(range(method.n_bands)))))
+    entries = entries.select("node", load.alias("load"), "band", bucket.alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("bucket_load"))
+    members = _with(entries, stage(buckets.where("size > 1"), "shared_buckets"), "bucket")
+    return stage(members, "bucket_members", n_buckets=F.zeroifnull(F.ceil(F.sum(1 / F.col("size")))))
+
+
+def _with_leaders(members: Staged, candidates: Staged) -> DataFrame:
+    """Add each bucket's ``leader`` and its ``reach``, the load of all buckets that the leader is in."""
+    fullest = F.max(F.struct("reach", F.col("node").alias("leader"))).alias("best")
+    leaders = _with(members.table, candidates, "node").groupBy("bucket").agg(fullest).select("bucket", "best.*")
+    led = attach(members.table, leaders, ["bucket"], _ROW_BYTES * members.metrics["n_buckets"])
+    return stage(led, "led_buckets").table
 
 
 def _tiles_for(load: Column) -> Column:
     return F.ceil(load / TILE_SHINGLES)
 
 
-def _tile_among(n_tiles: str) -> Column:
+def _tile_among(n_tiles: Column | str) -> Column:
     return F.pmod(F.xxhash64("node"), n_tiles)
 
 
-def _leader_cells(members: DataFrame) -> DataFrame:
+def _leader_seats(members: DataFrame) -> DataFrame:
     """Seats that put each leader opposite the other members of its buckets, each of them once."""
-    followers = members.where("node != leader").groupBy("leader", "node").agg(F.max("n_tiles").alias("n_tiles"))
-    followers = followers.select("leader", "n_tiles", _tile_among("n_tiles"), "node").toDF(*_CELL, "follower")
-    seated = followers.select(*_CELL, F.explode(F.array("cell_owner", "follower")).alias("node")).distinct()
+    cell = ["leader", F.lit(0), _tile_among(_tiles_for(F.col("reach")))]
+    seated = members.where("node != leader").select(*cell, F.explode(F.array("leader", "node"))).toDF(*_CELL, "node")
     side = F.when(F.col("node") == F.col("cell_owner"), _LEFT).otherwise(_RIGHT)
-    return seated.select(*_CELL, F.lit(0), side, "node", F.col("node").alias("component")).toDF(*_SEAT)
+    return seated.distinct().select(*_CELL, F.lit(0), side, "node", F.col("node").alias("component")).toDF(*_SEAT)
 
 
-def _tile_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _tile_seats(members: DataFrame, roots: Staged) -> DataFrame:
     """Seats for all other pairs of different components. Tiles of a bucket's largest one never meet each other."""
-    rest = skew_join(members.where("size > 2 AND node != leader"), roots, ["node"], "left")
+    rest = _with(members.where("size > 2 AND node != leader"), roots, "node", "left")
     rest = rest.select("bucket", "band", "node", "load", F.coalesce("root", "node").alias("component"))
     parts = rest.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
     mixed = parts.groupBy("bucket").agg(
@@ -137,92 +153,76 @@ def _tile_cells(members: DataFrame, roots: DataFrame) -> DataFrame:
         _tiles_for(F.max("load")).alias("n_inner"),
         _tiles_for(F.sum("load") - F.max("load")).alias("n_outer"),
     )
-    mixed = stage(mixed.where("n_outer > 0"), "mixed_buckets")
+    seated = _with(rest, stage(mixed.where("n_outer > 0"), "mixed_buckets"), "bucket")
 
-    is_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_outer")
+    is_inner, n_outer, other = F.col("component") == F.col("largest"), F.col("n_outer"), F.col("other")
     tile = F.when(is_inner, n_outer + _tile_among("n_inner")).otherwise(_tile_among("n_outer"))
     n_met = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
-    seated = attach(rest, mixed.table, ["bucket"], 64 * mixed.rows)
-    seated, other = seated.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1))), F.col("other")
     side = F.when(tile < other, _LEFT).when(tile > other, _RIGHT).otherwise(_BOTH)
-    cell = ["bucket", F.least(tile, other), F.greatest(tile, other)]
-    return seated.select(*cell, "band", side, "node", "component").toDF(*_SEAT)
-
+    seat = ["bucket", F.least(tile, other), F.greatest(tile, other), "band", side, "node", "component"]
+    return seated.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1))).select(*seat).toDF(*_SEAT)
 
-def _confirm(seats: DataFrame, profiles: DataFrame, method: MinHash) -> DataFrame:
-    """Enough confirmed links to connect all that is similar within each cell."""
 
-    def cells(chosen: DataFrame, *columns: str) -> DataFrame:
-        filled = skew_join(stage(chosen, "cell_seats").table, profiles.select("node", *columns), ["node"])
-        return filled.repartition(*_CELL).sortWithinPartitions(*_CELL)
+def _in_cells(seats: DataFrame, documents: DataFrame, work: Callable, names: tuple[str, ...]) -> DataFrame:
+    """Fill the seats with the documents, and have ``work`` turn each task's cells into rows of numbers."""
+    taken, documents = stage(seats, "cell_seats"), documents.drop("n_shingles", "set_digest")
+    if is_small(_ROW_BYTES * taken.rows):
+        filled = documents.join(F.broadcast(taken.table), "node")
+    else:
+        filled = skew_join(taken.table, documents, ["node"])
+    cells = filled.repartition(*_CELL).sortWithinPartitions(*_CELL, "node")
+    return cells.mapInArrow(partial(_work_on_cells, work, names), ", ".join(f"{name} long" for name in names))
 
-    seat_schema = ", ".join(f"{name} long" for name in _SEAT)
-    plausible = cells(seats, "band_keys", "signature").mapInArrow(partial(_prune_cells, method), seat_schema)
-    complete = cells(plausible, "band_keys", "signature", "shingles")
-    return stage(complete.mapInArrow(partial(_verify_cells, method), "first long, second long"), "links").table
 
-
-def _digests(sets: list[np.ndarray]) -> pa.Array:
-    return pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-
-
-def _sign(method: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(method: MinHash, with_sets: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         sets = list(method.shingle_sets(block["text"]))
-        keys, signatures = method.sign(sets)
-        yield pa.record_batch(
-            {
-                "node": block["node"],
-                "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "set_digest": _digests(sets),
-                "band_keys": pa.array(list(keys)),
-                "signature": pa.array(map(bytes, signatures), pa.binary()),
-            }
-        )
-
-
-def _shingle(method: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        sets = list(method.shingle_sets(block["text"]))
-        shingles = pa.array((shingles.tobytes() for shingles in sets), pa.binary())
-        yield pa.record_batch({"node": block["node"], "set_digest": _digests(sets), "shingles": shingles})
+        columns = {
+            "node": block["node"],
+            "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "set_digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            "signature": pa.array(map(bytes, method.sign(sets)), pa.binary()),
+        }
+        if with_sets:
+            columns["shingles"] = pa.array((shingles.tobytes() for shingles in sets), pa.binary())
+        yield pa.record_batch(columns)
+
+
+def _work_on_cells(
+    work: Callable, names: tuple[str, ...], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    seats = (seat for batch in batches for seat in batch.to_pylist())
+    rows = work(list(cell) for _, cell in groupby(seats, itemgetter(*_CELL)))
+    while chunk := list(islice(rows, 10_000)):
+        yield pa.record_batch(list(np.array(chunk, np.int64).T), list(names))
 
 
-def _surviving_pairs(method: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray]]:
-    """Each cell's seats, and the pairs of them that are this cell's to judge and pass the sequential test."""
+def _surviving_pairs(method: MinHash, cells: Iterable[list[dict]]) -> Iterator[tuple[list[dict], np.ndarray]]:
+    """Each cell's seats, and the pairs of them, if any, that are this cell's to judge and pass the sequential test."""
     checkpoints = method.checkpoints()
-    for _, group in groupby((seat for batch in batches for seat in batch.to_pylist()), itemgetter(*_CELL)):
-        seats = list(group)
+    for seats in cells:
         sides, components = (np.array([seat[name] for seat in seats]) for name in ("side", "component"))
         opposite = (sides[:, None] < sides) & (components[:, None] != components)
         pairs = np.array(np.nonzero(components[:, None] < components if sides[0] == _BOTH else opposite))
+        signatures = np.frombuffer(b"".join(seat["signature"] for seat in seats), np.uint8).reshape(len(seats), -1)
+        pairs = prune(signatures, pairs[:, ~method.met_before(signatures, pairs, seats[0]["band"])], checkpoints)
         if pairs.size:
-            signatures = np.frombuffer(b"".join(seat["signature"] for seat in seats), np.uint8).reshape(len(seats), -1)
-            pairs = prune(signatures, pairs, checkpoints)
-            earlier_keys = np.array([seat["band_keys"][: seat["band"]] for seat in seats], np.int64)
-            yield seats, pairs[:, ~(earlier_keys[pairs[0]] == earlier_keys[pairs[1]]).any(axis=1)]
-
-
-def _prune_cells(method: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    plausible = (seats[index] for seats, pairs in _surviving_pairs(method, batches) for index in np.unique(pairs))
-    return _as_batches(map(itemgetter(*_SEAT), plausible), _SEAT)
+            yield seats, pairs
 
 
-def _verify_cells(method: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def links() -> Iterator[tuple[int, int]]:
-        for seats, pairs in _surviving_pairs(method, batches):
-            sets = [np.frombuffer(seat["shingles"], np.uint64) for seat in seats]
-            components = np.array([seat["component"] for seat in seats])
-            for first, second in pairs.T.tolist():
-                if components[first] != components[second] and method.are_similar(sets[first], sets[second]):
-                    low, high = sorted(components[[first, second]].tolist())
-                    components[components == high] = low
-                    yield high, low
+def _prune_cells(method: MinHash, cells: Iterable[list[dict]]) -> Iterator[tuple[int, ...]]:
+    """The seats that still have a partner."""
+    for seats, pairs in _surviving_pairs(method, cells):
+        yield from (itemgetter(*_SEAT)(seats[index]) for index in np.unique(pairs))
 
-    return _as_batches(links(), ("first", "second"))
 
-
-def _as_batches(rows: Iterable[tuple[int, ...]], names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    rows = iter(rows)
-    while chunk := list(islice(rows, 10_000)):
-        yield pa.record_batch(list(np.array(chunk, np.int64).T), list(names))
+def _verify_cells(method: MinHash, cells: Iterable[list[dict]]) -> Iterator[tuple[int, int]]:
+    """Just enough confirmed links between components to connect all that is similar within each cell."""
+    for seats, pairs in _surviving_pairs(method, cells):
+        sets = [np.frombuffer(seat["shingles"], np.uint64) for seat in seats]
+        links = np.array([seat["component"] for seat in seats])[pairs[:, method.are_similar(sets, pairs)]]
+        while links.size:
+            low, high = sorted(links[:, 0].tolist())
+            yield high, low
+            links[links == high] = low
+            links = links[:, links[0] != links[1]]
