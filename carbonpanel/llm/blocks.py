@@ -16,13 +16,16 @@ _ROW_BYTES = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into even blocks of at most ``BLOCK_BYTES`` of text plus one row."""
+def blocks(batches: Iterable[pa.RecordBatch], cost: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into even blocks of at most ``BLOCK_BYTES`` of text plus one row.
+
+    Work that takes ``cost`` times the memory of an array of words gets blocks that are so much smaller.
+    """
     for batch in batches:
         texts = (column for column in batch.columns if column.type in (pa.string(), pa.large_string()))
         sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts) + _ROW_BYTES
         total = int(sizes.sum())
-        marks = np.linspace(0, total, -(-total // BLOCK_BYTES) + 1)
+        marks = np.linspace(0, total, -(-total * cost // BLOCK_BYTES) + 1)
         for start, end in pairwise(np.unique(np.searchsorted(np.cumsum(sizes), marks, side="right"))):
             yield batch.slice(start, end - start)
 

@@ -36,6 +36,7 @@ from carbonpanel.llm.vocabularies import StretchEncoder, load, ship
 TOKEN_BITS = 16
 MAX_ORDER = 64 // TOKEN_BITS
 BEGIN, END, FIRST_PIECE = 1, 2, 3
+PIECES_PER_WORD = 3
 
 # Weights are whole multiples of 1 / WEIGHT_UNITS, so that their sums do not depend on the order of adding.
 WEIGHT_UNITS = 1 << 16
@@ -88,7 +89,7 @@ class GramReader:
         return listed.groupBy("gram").agg(F.sum("n").alias("count"))
 
     def _tally(self, lowest_order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, PIECES_PER_WORD):
             for grams in self.read(block["text"]).by_order[lowest_order - 1 :]:
                 yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 

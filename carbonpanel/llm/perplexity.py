@@ -8,6 +8,7 @@ which would make hot shards, are looked up where the documents are read.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,21 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.blocks import blocks
+from carbonpanel.llm.blocks import blocks, run_starts
 from carbonpanel.llm.corpus import text_bytes
-from carbonpanel.llm.kneser_ney import TOKEN_BITS, WEIGHT_UNITS, GramReader, LanguageModel
-from carbonpanel.llm.parcels import ParcelFormat, count_shards, deliver
+from carbonpanel.llm.kneser_ney import PIECES_PER_WORD, TOKEN_BITS, WEIGHT_UNITS, GramReader, LanguageModel
+from carbonpanel.llm.parcels import ParcelFormat, Route, count_shards, deliver
+from carbonpanel.workspace import shuffle_partitions
 
 # The hot n-grams are spotted in a sample of this size. It decides where a weight is looked up, not what it is.
 HOT_SAMPLE_BYTES = 16 * 1024 * 1024
 HOT_SIGHTINGS = 3
 MAX_HOT_GRAMS = 300_000
 
-# N-grams are sharded by their remainder modulo this prime, which Spark and NumPy compute alike.
-_SHARD_PRIME = 1_000_000_007
-_PARCELS_AT_ONCE = 32
-_REQUESTS = ParcelFormat({"grams": np.int64})
-_SUMS = ("doc_key", "n_tokens", "weight")
+# A record is an entry of the model, a document's request for an n-gram, or what a document has summed by itself.
+_LOOKUPS = ParcelFormat({"gram": np.int64, "weight": np.int64, "n_tokens": np.uint32})
+_SUMS = ParcelFormat({"weight": np.int64, "n_tokens": np.int64})
+# No token has the id 0, so this is in no model.
+_NO_GRAM = 1 << TOKEN_BITS
+_BATCHES_AT_ONCE = 32
 
 
 def find_hot_grams(texts: DataFrame, reader: GramReader) -> np.ndarray:
@@ -44,12 +47,16 @@ def score(texts: DataFrame, model: LanguageModel, hot_grams: np.ndarray) -> Data
 
     Neither may be null, and rows with one key must have one text. The result is the same for any ``hot_grams``.
     """
-    n_shards, sums = count_shards(texts.sparkSession, model.weights.rows), ", ".join(f"{n} long" for n in _SUMS)
-    requests = texts.mapInArrow(partial(_request, _Head.of(model, hot_grams), n_shards), f"{_REQUESTS.schema}, {sums}")
-    weights = model.weights.table.withColumn("shard", (F.pmod("gram", F.lit(_SHARD_PRIME)) % n_shards).cast("int"))
-    shards = deliver(weights.unionByName(requests, allowMissingColumns=True), n_shards)
-    answers = shards.sortWithinPartitions(F.isnull("gram")).mapInArrow(_answer, sums)
-    return answers.groupBy("doc_key").agg((-F.sum("weight") / F.sum("n_tokens") / WEIGHT_UNITS).alias("log_perplexity"))
+    # The model must fit in the shards, but the work is in the requests, of which there may be any number.
+    n_shards = max(count_shards(texts.sparkSession, model.weights.rows), shuffle_partitions(texts.sparkSession))
+    by_gram, by_document = Route(_LOOKUPS, n_shards), Route(_SUMS, n_shards)
+    entries = by_gram.relay(model.weights.table.mapInArrow(partial(_enter, by_gram), by_gram.schema))
+    requests = by_gram.relay(texts.mapInArrow(partial(_request, _Head.of(model, hot_grams), by_gram), by_gram.schema))
+    both = entries.withColumn("is_request", F.lit(False)).union(requests.withColumn("is_request", F.lit(True)))
+    shards = deliver(both, n_shards).sortWithinPartitions("is_request")
+    answers = by_document.receive(shards.mapInArrow(partial(_answer, by_document), by_document.schema))
+    sums = answers.mapInArrow(_add_up, "doc_key long, weight long, n_tokens long")
+    return sums.groupBy("doc_key").agg((-F.sum("weight") / F.sum("n_tokens") / WEIGHT_UNITS).alias("log_perplexity"))
 
 
 @dataclass(frozen=True)
@@ -75,35 +82,51 @@ class _Head:
         return cls(model.reader, token_weight, weights[:n_ids], pd.Index(hot_grams), weights[n_ids:])
 
 
-def _request(head: _Head, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parcels of the n-grams to look up, and a row per document with the sum of the weights known here."""
-    for block in blocks(batches):
+def _enter(route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    while group := list(islice(batches, _BATCHES_AT_ONCE)):
+        grams, weights = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
+        yield route.send(grams, np.zeros_like(grams), grams, weights, np.zeros_like(grams))
+
+
+def _request(head: _Head, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document the sum of the weights known here, and the n-grams that are left to look up."""
+    for block in blocks(batches, PIECES_PER_WORD):
         keys, ((tokens, *longer), bounds) = block["doc_key"].to_numpy(), head.reader.read(block["text"])
-        owners, n_tokens = np.repeat(keys, np.diff(bounds)), np.diff(bounds) - 1
-        weight = np.add.reduceat(head.single_weights[tokens], bounds[:-1]) + head.token_weight * n_tokens
-        askers, asked = [], []
+        n_tokens = np.diff(bounds) - 1
+        weights = np.add.reduceat(head.single_weights[tokens], bounds[:-1]) + head.token_weight * n_tokens
+        owners, asked = [keys], [np.full(len(keys), _NO_GRAM)]
         for grams in longer:
             positions = head.hot_grams.get_indexer(grams)
-            weight += np.add.reduceat(head.hot_weights[positions], bounds[:-1])
-            askers.append(owners[positions < 0])
+            weights += np.add.reduceat(head.hot_weights[positions], bounds[:-1])
+            owners.append(np.repeat(keys, np.add.reduceat(positions < 0, bounds[:-1])))
             asked.append(grams[positions < 0])
-        asked = np.concatenate(asked)
-        parcels = _REQUESTS.pack(asked % _SHARD_PRIME % n_shards, np.concatenate(askers), asked)
-        shards = (keys % _SHARD_PRIME % n_shards).astype(np.int32)
-        sums = pa.table([shards, keys, n_tokens, weight], ["shard", *_SUMS])
-        yield from pa.concat_tables([pa.table(parcels), sums], promote_options="default").to_batches()
+        owners, asked = np.concatenate(owners), np.concatenate(asked)
+        sums = (np.pad(values, (0, len(asked) - len(keys))) for values in (weights, n_tokens.astype(np.uint32)))
+        yield route.send(np.where(asked == _NO_GRAM, owners, asked), owners, asked, *sums)
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum one shard's weights, which come first, per document, and pass on the sums that came with the requests."""
-    entries, weights = [], None
+def _answer(route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look up one shard's requests in its entries, which come first, and send each document its sums."""
+    entries, model = [], None
     for batch in batches:
-        entries.append(batch.select(["gram", "weight"]).drop_null())
-        yield batch.select(_SUMS).drop_null()
-        requests = batch.filter(batch["n_records"].is_valid())
-        for start in range(0, len(requests), _PARCELS_AT_ONCE):
-            if weights is None:
-                weights = pa.Table.from_batches(entries).to_pandas().set_index("gram")["weight"]
-            owners, asked = _REQUESTS.unpack([requests.slice(start, _PARCELS_AT_ONCE)])
-            sums = weights.reindex(asked, fill_value=0).groupby(owners, sort=False).sum()
-            yield pa.record_batch([sums.index.to_numpy(), np.zeros(len(sums), np.int64), sums.to_numpy()], _SUMS)
+        n_entries = batch["is_request"].false_count
+        if n_entries:
+            entries.append(batch.slice(0, n_entries))
+        for owners, grams, weights, n_tokens in _LOOKUPS.stream([batch.slice(n_entries)]):
+            if model is None:
+                _, known, known_weights, _ = _LOOKUPS.unpack(entries)
+                model = pd.Series(known_weights, known)
+            keys, *sums = _sum_by_owner(owners, weights + model.reindex(grams, fill_value=0).to_numpy(), n_tokens)
+            yield route.send(keys, keys, *sums)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for records in _SUMS.stream(batches):
+        yield pa.record_batch(_sum_by_owner(*records), ["doc_key", "weight", "n_tokens"])
+
+
+def _sum_by_owner(owners: np.ndarray, *fields: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(owners, kind="stable")
+    starts = run_starts(owners[order])
+    return [owners[order[starts]], *(np.add.reduceat(values[order], starts, dtype=np.int64) for values in fields)]

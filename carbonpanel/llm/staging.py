@@ -14,7 +14,12 @@ from carbonpanel.workspace import scratch_folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_WHILE_STAGING = {
+    # Drop a query's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held on both sides of a Python task, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Small row groups bound what a task buffers when the rows hold long texts or arrays.
 _WRITER_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}
 
@@ -38,7 +43,7 @@ def stage(table: DataFrame, purpose: str, **metrics: Column) -> Staged:
     spark = table.sparkSession
     folder, seen = scratch_folder(spark, purpose), Observation()
     observed = table.observe(seen, F.count("*").alias("rows"), *(value.alias(name) for name, value in metrics.items()))
-    with _shuffles_released(spark):
+    with _settings(spark, _SETTINGS_WHILE_STAGING):
         observed.write.options(**_WRITER_OPTIONS).parquet(folder)
     measured = seen.get
     return Staged(spark.read.schema(table.schema).parquet(literal_path(folder)), measured["rows"], measured, folder)
@@ -70,14 +75,16 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session has made no choice about."""
+    applied = {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key in applied:
+            spark.conf.unset(key)
 
 
 class _Scratch(Storage):

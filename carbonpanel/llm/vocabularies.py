@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # A worker remembers this many stretches of at most this many characters.
-MEMORY_ENTRIES = 600_000
+MEMORY_ENTRIES = 300_000
 MEMORY_STRETCH_CHARS = 40
 
 Encoder = Callable[[Sequence[str]], Sequence[bytes]]
