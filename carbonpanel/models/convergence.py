@@ -47,7 +47,8 @@ def emission_convergence_clubs(spark: SparkSession, data_dir: str, years: Years
     levels = materialize(select_years(panel, years).selectExpr(*KEYS, "log1p(1000 * total / population) AS level"))
     axis = distinct_years(levels)
     ranked = number_rows(smooth_paths(levels, axis), [F.desc("final_level"), "country"], "rank")
-    return ClubSearch(spark, len(axis)).assign(ranked).selectExpr(
+    # With fewer years than the test needs, no country has a path.
+    return ClubSearch(spark, max(len(axis), MIN_YEARS)).assign(ranked).selectExpr(
         "country",
         "CASE WHEN path IS NULL THEN 'too_few_years' WHEN club IS NULL THEN 'divergent' ELSE 'member' END AS status",
         "club",
