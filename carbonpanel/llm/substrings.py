@@ -68,13 +68,13 @@ def remove_repeats(
     spans = local_table(docs.sparkSession, [], _SPANS)
     reached = [local_table(docs.sparkSession, [], "doc_key long, length long")]
     for level in repeated_windows(texts, window, longest_level, shard_records):
+        returned = level.route.receive(level.repeats).drop("name")
         if level.length == window:
-            returned = level.route.receive(level.repeats).drop("name")
             spans = stage(returned.mapInArrow(partial(_merge_windows, window), _SPANS), "repeated_spans").table
-        if level.length >= window:
-            owners = level.repeats.drop("name", "start").mapInArrow(_list_owners, "doc_key long").distinct()
-            owners = spans if level.length == window else stage(owners, "repeating_documents").table
-            reached.append(owners.select("doc_key", F.lit(level.length)))
+            reached.append(spans.select("doc_key", F.lit(window)))
+        elif level.length > window:
+            owners = stage(returned.drop("start").mapInArrow(_list_owners, "doc_key long"), "repeating_documents")
+            reached.append(owners.table.select("doc_key", F.lit(level.length)))
     longest = reduce(DataFrame.union, reached).groupBy("doc_key").agg(F.max("length").alias("longest_repeat"))
     marked = texts.join(spans.join(longest, "doc_key").hint("shuffle_hash"), "doc_key", "left")
     return marked.fillna(0, "longest_repeat").mapInArrow(_cut_spans, f"{_RESULT}, longest_repeat long")
@@ -164,8 +164,7 @@ def _merge_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _list_owners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"doc_key": pd.unique(_OWNERS.unpack([batch])[0])})
+    yield pa.record_batch({"doc_key": pd.unique(_OWNERS.unpack(batches)[0])})
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
