@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 BLOCK_BYTES = 4 * 1024 * 1024
+PIECES_PER_WORD = 3
 
 # What a row counts for besides its text, so that very short texts do not make blocks of very many rows.
 _ROW_BYTES = 256
@@ -28,6 +29,13 @@ def blocks(batches: Iterable[pa.RecordBatch], cost: int = 1) -> Iterator[pa.Reco
         marks = np.linspace(0, total, -(-total * cost // BLOCK_BYTES) + 1)
         for start, end in pairwise(np.unique(np.searchsorted(np.cumsum(sizes), marks, side="right"))):
             yield batch.slice(start, end - start)
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would else stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:

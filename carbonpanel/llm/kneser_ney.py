@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.blocks import blocks, bounds_of
+from carbonpanel.llm.blocks import PIECES_PER_WORD, blocks, bounds_of
 from carbonpanel.llm.corpus import whole_text
 from carbonpanel.llm.staging import Staged, broadcast_if_small, stage
 from carbonpanel.llm.vocabularies import StretchEncoder, load, ship
@@ -36,7 +36,6 @@ from carbonpanel.llm.vocabularies import StretchEncoder, load, ship
 TOKEN_BITS = 16
 MAX_ORDER = 64 // TOKEN_BITS
 BEGIN, END, FIRST_PIECE = 1, 2, 3
-PIECES_PER_WORD = 3
 
 # Weights are whole multiples of 1 / WEIGHT_UNITS, so that their sums do not depend on the order of adding.
 WEIGHT_UNITS = 1 << 16

@@ -5,7 +5,7 @@ A sequence has three limits at once: tokens, segments and tokens that bear loss.
 points most in the direction of the room that is left. So a sequence that is short of room for loss draws long
 prompts with short answers.
 
-Each task packs its own rows in pools of a few megabytes. There is no shuffle, and so no key that could be hot.
+Each task packs its own rows in pools of about a megabyte. There is no shuffle, and so no key that could be hot.
 """
 
 import json
@@ -23,7 +23,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.blocks import blocks
+from carbonpanel.llm.blocks import PIECES_PER_WORD, blocks
 from carbonpanel.llm.corpus import whole_text
 from carbonpanel.llm.vocabularies import StretchEncoder, load, ship, survives_cutting
 
@@ -150,7 +150,7 @@ def _pack_blocks(
     sequence_ids, end = count(TaskContext.get().partitionId() << _COUNTER_BITS), np.array([end_id], np.uint32)
     # The last sequence of a pool is rarely full, so its pieces join the next pool.
     leftover = []
-    for block in blocks(batches):
+    for block in blocks(batches, PIECES_PER_WORD):
         encoded = map(load(vocabulary, _build_encoder), (block["prompt"], block["text"]))
         prompts, texts = (np.split(values, bounds[1:-1]) for values, bounds in encoded)
         owners = zip(block["doc_id"].to_pylist(), block["example_id"].to_pylist())

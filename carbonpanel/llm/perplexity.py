@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonpanel.llm.blocks import blocks, run_starts
+from carbonpanel.llm.blocks import PIECES_PER_WORD, blocks, run_starts
 from carbonpanel.llm.corpus import text_bytes
-from carbonpanel.llm.kneser_ney import PIECES_PER_WORD, TOKEN_BITS, WEIGHT_UNITS, GramReader, LanguageModel
+from carbonpanel.llm.kneser_ney import TOKEN_BITS, WEIGHT_UNITS, GramReader, LanguageModel
 from carbonpanel.llm.parcels import ParcelFormat, Route, count_shards, deliver
 from carbonpanel.workspace import shuffle_partitions
 

@@ -18,7 +18,7 @@ _SETTINGS_WHILE_STAGING = {
     # Drop a query's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held on both sides of a Python task, outside the JVM's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
 }
 # Small row groups bound what a task buffers when the rows hold long texts or arrays.
 _WRITER_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}

@@ -10,15 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# A worker remembers this many stretches of at most this many characters.
+# A worker remembers this many stretches of at most this many bytes.
 MEMORY_ENTRIES = 300_000
-MEMORY_STRETCH_CHARS = 40
+MEMORY_STRETCH_BYTES = 48
 
 Encoder = Callable[[Sequence[str]], Sequence[bytes]]
 
+_STRETCHES_AT_ONCE = 4_096
 _BYTES = np.arange(256)
 _IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
 _IS_LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
@@ -73,28 +75,32 @@ class StretchEncoder:
 
     def __init__(self, encode: Encoder, kind: str, by_stretch: bool):
         self._encode, self._kind, self._by_stretch = encode, np.dtype(kind), by_stretch
-        self._memory: dict[str, bytes] = {}
+        self._known, self._values = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all texts end to end, and the bounds of each text's."""
         stretches, bounds = cut_stretches(texts) if self._by_stretch else (texts, np.arange(len(texts) + 1))
-        coded = stretches.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = np.fromiter(map(self._memory.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(np.equal(results, None))
-        results[missing] = np.fromiter(self._encode(distinct[missing].tolist()), object, len(missing))
-        self._remember(distinct, results, missing)
-        offsets, data = _buffers(pa.array(results, pa.large_binary()).take(coded.indices))
+        coded = stretches.cast(pa.large_string()).dictionary_encode()
+        # Looking the memory up in the block, not the block in the memory, builds the smaller hash table.
+        codes = pc.index_in(self._known, coded.dictionary)
+        remembered = codes.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(coded.dictionary)), remembered)
+        fresh = self._encode_all(coded.dictionary.take(unknown))
+        values = pa.concat_arrays([self._values.filter(codes.is_valid()), fresh])
+        self._remember(coded.dictionary.take(unknown), fresh)
+        offsets, data = _buffers(values.take(np.argsort(np.concatenate([remembered, unknown]))).take(coded.indices))
         return data.view(self._kind), offsets[bounds] // self._kind.itemsize
 
-    def _remember(self, distinct: np.ndarray, results: np.ndarray, missing: np.ndarray) -> None:
-        for stretch, result in zip(distinct[missing], results[missing]):
-            if len(stretch) <= MEMORY_STRETCH_CHARS:
-                self._memory[stretch] = result
+    def _encode_all(self, stretches: pa.Array) -> pa.Array:
+        portions = (stretches.slice(at, _STRETCHES_AT_ONCE) for at in range(0, len(stretches) + 1, _STRETCHES_AT_ONCE))
+        return pa.concat_arrays([pa.array(self._encode(part.to_pylist()), pa.large_binary()) for part in portions])
+
+    def _remember(self, stretches: pa.Array, values: pa.Array) -> None:
+        is_short = pc.less_equal(pc.binary_length(stretches), MEMORY_STRETCH_BYTES)
         # Frequent stretches turn up early, so the latest arrivals are the ones to forget.
-        if len(self._memory) > MEMORY_ENTRIES:
-            while len(self._memory) > MEMORY_ENTRIES * 2 // 3:
-                self._memory.popitem()
+        n_kept = MEMORY_ENTRIES * 2 // 3 if len(self._known) > MEMORY_ENTRIES else len(self._known)
+        self._known = pa.concat_arrays([self._known[:n_kept], stretches.filter(is_short)])
+        self._values = pa.concat_arrays([self._values[:n_kept], values.filter(is_short)])
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from carbonpanel.llm import vocabularies
 from carbonpanel.llm.token_counts import chars_within, count_prefix_tokens, tokens_up_to, total_tokens
 from carbonpanel.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import Writer, numbered, odd_documents, table_of, with_clashing_columns
@@ -70,3 +72,16 @@ def test_stored_counts_answer_budget_and_truncation_questions(spark, tmp_path, m
 
 def test_an_empty_table_gives_no_rows(spark, model_file):
     assert count_prefix_tokens(table_of(spark, []), model_file).count() == 0
+
+
+def test_the_memory_of_stretches_is_bounded_and_changes_no_result(monkeypatch):
+    monkeypatch.setattr(vocabularies, "MEMORY_ENTRIES", 60)
+    asked = []
+
+    def spell(stretches: list[str]) -> list[bytes]:
+        asked.extend(stretches)
+        return [stretch.encode() for stretch in stretches]
+
+    encoder, texts = vocabularies.StretchEncoder(spell, "uint8", by_stretch=True), [*Writer().texts(30), "x" * 99, ""]
+    assert [encoder(pa.array([text]))[0].tobytes().decode() for text in texts] == texts
+    assert asked.count(" ka") == 1 and len(asked) > len(set(asked))
