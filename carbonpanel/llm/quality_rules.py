@@ -31,9 +31,9 @@ def apply_quality_rules(
     than ``MAX_REPEAT_PERCENT`` of them in repeated windows. All others are used to estimate what is usual for their
     language and source, and are rejected if a normal distribution puts less than ``outlier_probability`` that far out.
 
-    Documents with equal statistics count once in an estimate, so a flood of copies cannot become the norm. A source
-    with fewer than ``min_group_size`` different documents in a language is held against that whole language. If
-    the language has too few as well, there is no distance and its documents are kept.
+    Every different text counts once in an estimate, whatever its statistics, so a flood of exact copies cannot become
+    the norm. A source with fewer than ``min_group_size`` different texts in a language is held against that whole
+    language. If the language has too few as well, there is no distance and its documents are kept.
     """
     estimator = MinimumCovariance(tuple(FEATURES.values()), support, min_group_size)
     n_words = F.col("n_words")
@@ -42,8 +42,9 @@ def apply_quality_rules(
 
     vector = {f"x{i}": F.when(~F.col("base_failed"), F.expr(feature)) for i, feature in enumerate(FEATURES)}
     rows = counts.withColumns({**vector, "own": hash_of("lang", "source"), "wider": hash_of("lang")})
-    points = rows.where("NOT base_failed").select(F.explode(F.array("own", "wider")).alias("group"), *vector)
-    points = stage(points.distinct(), "quality_points")
+    group = F.explode(F.array("own", "wider")).alias("group")
+    points = rows.where("NOT base_failed").select(group, "text_hash", *vector)
+    points = stage(points.distinct().drop("text_hash"), "quality_points")
     estimates = estimator.fit(points.table)
     points.discard()
 

@@ -19,17 +19,20 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_re
 
 
 def count_text_statistics(docs: DataFrame) -> DataFrame:
-    """A row per input row with ``doc_id``, ``lang``, ``source`` and these counts, all 0 for a null or empty text.
+    """A row per input row with ``doc_id``, ``lang``, ``source``, a 64-bit ``text_hash`` and these counts.
 
     * ``n_words``, ``word_chars`` (code points in words) and ``n_upper_words`` (words in capitals);
     * ``n_symbols``: the characters of ``SYMBOLS``;
     * ``n_lines`` with a word, and ``n_dup_lines`` among them that equal an earlier line;
     * ``n_repeat_words``: the words in five-word windows that occur twice or more in the text.
+
+    All counts are 0 for a null or empty text.
     """
     groups = (F.col(name).cast("string") for name in ("lang", "source"))
     texts = docs.select(F.col("doc_id").cast("long"), *groups, whole_text().alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     counts = ", ".join(f"{name} long" for name in _COUNTS)
-    return texts.mapInArrow(_count, f"doc_id long, lang string, source string, {counts}")
+    return texts.mapInArrow(_count, f"doc_id long, lang string, source string, text_hash long, {counts}")
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +48,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.bincount(words.rows[_in_repeated_window(words)], minlength=len(block)),
             np.bincount(words.rows[np.asarray(pc.utf8_is_upper(words.words))], minlength=len(block)),
         )
-        columns = {name: block[name] for name in ("doc_id", "lang", "source")}
+        columns = {name: block[name] for name in ("doc_id", "lang", "source", "text_hash")}
         yield pa.record_batch(columns | {name: values.astype(np.int64) for name, values in zip(_COUNTS, counts)})
 
 

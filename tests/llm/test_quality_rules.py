@@ -104,6 +104,18 @@ def test_outliers_are_judged_within_their_language_and_source(spark):
     assert len(verdicts) == len(docs) and (None, True, False) in verdicts
 
 
+def test_different_texts_with_equal_statistics_all_count_and_copies_count_once(spark):
+    # Made up for the test: the clean texts share five vectors of statistics, while each junk text has its own.
+    writer = Writer()
+    words = [word for word in writer.vocabulary if len(word) == 4]
+    clean = numbered(" ".join(writer.random.sample(words, 60 + i % 5)) for i in range(300))
+    marked_up = [text.replace(" ", "** ") for text in writer.texts(40)]
+    junk = numbered(marked_up + marked_up[:1] * 400, 1000)
+    judged = apply_quality_rules(table_of(spark, clean + junk))
+    expected = [(doc.doc_id, False, doc in clean) for doc in clean + junk]
+    assert rows_of(judged, "doc_id", "base_failed", "kept") == expected
+
+
 def test_ties_with_the_fixed_limits_pass_and_an_empty_table_gives_no_rows(spark):
     unique = [f"w{i}" for i in range(40)]
     texts = [unique[:10], unique[:9], ["a b c d e", *unique, "a b c d e"], ["a b c d e", *unique[1:], "a b c d e"]]
