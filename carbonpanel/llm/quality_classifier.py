@@ -17,9 +17,9 @@ from carbonpanel.llm.staging import attach, stage, without
 class QualitySettings:
     """How documents are judged, by a model of n-grams of up to ``order`` pieces of a SentencePiece vocabulary.
 
-    A document is rejected if its perplexity is above the ``corpus_quantile`` of all documents of its language
-    and also more than ``tolerance`` times the ``trusted_quantile`` of that language's trusted documents. The first
-    bounds how much of a language can be lost, and the second leaves a clean corpus alone.
+    A document is rejected if its perplexity is more than ``tolerance`` times the ``trusted_quantile`` of its language's
+    trusted texts, so no amount of junk can lift the threshold. Only in a language without trusted texts does the
+    ``corpus_quantile`` of all its texts take that quantile's place. Copies of a text count once in both.
 
     A model would flatter the texts that it was trained on. So the corpus is cut into ``folds`` by the hash of
     the text, and each fold is scored by a model of the trusted documents of the other folds.
@@ -42,7 +42,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, settings: QualityS
 
     Returns a row per input row: ``doc_id``, ``lang``, ``trusted``, ``perplexity``, ``threshold`` and ``kept``.
     A text without words, null included, has no perplexity and is rejected. A language without trusted
-    documents cannot be judged: it has no threshold and its documents are kept. A document that ties with the
+    documents is held against its own texts, and has no threshold if none has words. A document that ties with the
     threshold is kept, and equal texts of one language always get the same verdict. A null id is never trusted,
     and different texts under one id are judged separately.
     """
@@ -61,7 +61,8 @@ def _verdicts(docs: DataFrame, key: Column, trusted_ids: DataFrame, settings: Qu
     with_words = corpus.where(F.col("text").rlike(WORD))
     scores = _held_out_scores(with_words, attach(with_words, ids.table, ["doc_id"], 32 * ids.rows), settings)
 
-    rows = attach(corpus.drop("text"), ids.table, ["doc_id"], 32 * ids.rows, "left").fillna(False, "trusted")
+    hashed = corpus.withColumn("text_hash", F.xxhash64("text")).drop("text")
+    rows = attach(hashed, ids.table, ["doc_id"], 32 * ids.rows, "left").fillna(False, "trusted")
     scored = stage(rows.join(scores, "doc_key", "left").withColumn("lang_key", hash_of("lang")), "scored_documents")
     limits = stage(_thresholds(scored.table, settings), "perplexity_thresholds")
     return attach(scored.table, limits.table, ["lang_key"], 32 * limits.rows).select(
@@ -71,7 +72,7 @@ def _verdicts(docs: DataFrame, key: Column, trusted_ids: DataFrame, settings: Qu
         "trusted",
         F.exp("log_perplexity").alias("perplexity"),
         F.exp("log_threshold").alias("threshold"),
-        F.expr("coalesce(log_perplexity <= log_threshold, log_perplexity IS NOT NULL)").alias("kept"),
+        F.expr("coalesce(log_perplexity <= log_threshold, false)").alias("kept"),
     )
 
 
@@ -88,9 +89,10 @@ def _held_out_scores(corpus: DataFrame, trusted: DataFrame, settings: QualitySet
 
 
 def _thresholds(scored: DataFrame, settings: QualitySettings) -> DataFrame:
-    """Quantiles over all documents, rounded up to a thousandth, so that tasks exchange small histograms."""
+    """Quantiles over the different texts, rounded up to a thousandth, so that tasks exchange small histograms."""
+    texts = scored.groupBy("lang_key", "text_hash", "log_perplexity").agg(F.bool_or("trusted").alias("trusted"))
     level = F.ceil(F.col("log_perplexity") * 1000) / 1000
     of_corpus = F.percentile(level, settings.corpus_quantile)
     of_trusted = F.percentile(F.when(F.col("trusted"), level), settings.trusted_quantile)
-    limit = F.greatest(of_corpus, of_trusted + math.log(settings.tolerance))
-    return scored.groupBy("lang_key").agg(F.when(of_trusted.isNotNull(), limit).alias("log_threshold"))
+    limit = F.coalesce(of_trusted, of_corpus) + math.log(settings.tolerance)
+    return texts.groupBy("lang_key").agg(limit.alias("log_threshold"))

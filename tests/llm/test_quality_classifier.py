@@ -94,11 +94,31 @@ def test_each_language_has_its_own_threshold_and_odd_rows_get_a_verdict(spark, v
         row.kept == (row.perplexity is not None and row.perplexity <= (row.threshold or math.inf)) for row in rows
     )
     assert [doc_id for doc_id in range(700) if doc_id in by_id and not by_id[doc_id].kept] == list(range(500, 505))
-    assert by_id[0].threshold < by_id[200].threshold and by_id[600].threshold is None
+    assert by_id[0].threshold < by_id[200].threshold
+    untrusted = [row.perplexity for row in rows if row.lang == "untrusted"]
+    assert by_id[600].threshold == pytest.approx(3 * np.median(untrusted), rel=2e-3)
     assert len({row.perplexity for row in rows if row.doc_id == 10_100}) == 1
     assert len({row.perplexity for row in rows if row.doc_id == 10_101}) == 2
 
 
+@pytest.mark.parametrize("flood", ["copies", "different texts", "copies without trusted texts"])
+def test_junk_in_a_third_of_the_rows_does_not_lift_the_threshold(spark, vocabulary, flood):
+    writer = Writer(0, "ka lo mi")
+    good = [*numbered(writer.texts(120)), *numbered(writer.texts(61), 200, lang="de")]
+    # Junk made up for the test. It is most of the smaller language.
+    junk = [text.upper().replace(" ", "!! ") for text in writer.texts(100)]
+    junk = numbered(junk if flood == "different texts" else junk[:5] + junk[:1] * 95, 500, lang="de")
+    has_trusted = flood != "copies without trusted texts"
+    trusted_ids = local_table(spark, [(doc.doc_id,) for doc in good if has_trusted or doc.lang == "en"], "doc_id long")
+    rows = classify_quality(table_of(spark, good + junk), trusted_ids, QualitySettings(vocabulary)).collect()
+
+    assert in_order((row.doc_id, row.kept) for row in rows) == [(doc.doc_id, doc in good) for doc in good + junk]
+    counted = {doc.text: doc.doc_id for doc in (good if has_trusted else good + junk) if doc.lang == "de"}
+    levels = [math.log(row.perplexity) for row in rows if row.doc_id in counted.values()]
+    (threshold,) = {row.threshold for row in rows if row.lang == "de"}
+    assert threshold == pytest.approx(3 * math.exp(np.quantile(levels, 0.98 if has_trusted else 0.5)), rel=2e-3)
+
+
 def test_held_out_labels_are_predicted(spark, vocabulary):
     labels = spark.read.parquet(f"{sample_data('sf0.01')}/labels.parquet")
     is_held_out = F.xxhash64("doc_id") % 3 == 0
