@@ -21,8 +21,8 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 class Finder:
     """Proposes the leftmost, non-overlapping matches of a Java pattern as spans of one kind.
 
-    ``rate`` gets a struct with the match as ``value`` and the text ``before`` and ``after`` it, up to
-    ``CONTEXT_CHARS`` or the neighbouring match. It gives the span's score, or null to drop it. ``trigger`` is a cheap
+    ``rate`` gets a struct with the match as ``value`` and the ``CONTEXT_CHARS`` characters ``before`` and ``after``
+    it, other matches included. It gives the span's score, or null to drop it. ``trigger`` is a cheap
     pattern that every match contains; texts without it are passed over.
     """
 
@@ -53,37 +53,43 @@ def mask(text: Column, spans: Column) -> Column:
     """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans become one, named after the first."""
 
     def replace(found: Column, fixed_width: Column, reaches: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = fixed_width.substr(4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
-
         def up_to_mark(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reaches, i - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+            return F.when(span["start"] >= done, F.concat(_between(fixed_width, done, span["start"]), mark))
 
-        tail = between(F.element_at(reaches, -1), F.length(text))
+        tail = _between(fixed_width, F.element_at(reaches, -1), F.length(text))
         return F.concat(F.array_join(F.transform(found, up_to_mark), ""), tail)
 
     def masked(found: Column) -> Column:
-        # Finding a position in UTF-8 means counting from the start; in UTF-32 it does not.
-        fixed_width = F.encode(F.make_valid_utf8(text), "UTF-32")
         reaches = running(found["end"], F.greatest)
-        replaced = let(fixed_width, lambda coded: let(reaches, lambda ends: replace(found, coded, ends)))
+        replaced = let(_fixed_width(text), lambda coded: let(reaches, lambda ends: replace(found, coded, ends)))
         return F.when(F.size(found) > 0, replaced).otherwise(text)
 
     return let(spans, masked)
 
 
+def _fixed_width(text: Column) -> Column:
+    """Finding a position in UTF-8 means counting from the start; in UTF-32 it does not."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def _between(fixed_width: Column, start: Column, end: Column) -> Column:
+    part = fixed_width.substr(4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
+
+
 def _find(text: Column, finder: Finder, rank: int) -> Column:
     """Spark gives no positions of matches, so they are summed from the matches and the gaps between them."""
 
-    def locate(values: Column, gaps: Column) -> Column:
+    def locate(values: Column, gaps: Column, fixed_width: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            before, after = F.right(gaps[i], F.lit(CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))
+            start = end - F.length(values[i])
+            before = _between(fixed_width, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            after = _between(fixed_width, end, end + CONTEXT_CHARS)
             match = F.struct(values[i].alias("value"), before.alias("before"), after.alias("after"))
             return F.struct(
-                (end - F.length(values[i])).alias("start"),
+                start.alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(finder.kind).alias("kind"),
@@ -95,7 +101,11 @@ def _find(text: Column, finder: Finder, rank: int) -> Column:
         return F.filter(proposed, lambda found: found["score"].isNotNull())
 
     def with_gaps(values: Column) -> Column:
-        return let(F.when(F.size(values) > 0, F.split(text, finder.pattern)), lambda gaps: locate(values, gaps))
+        matched = F.when(F.size(values) > 0, text)
+        return let(
+            F.split(matched, finder.pattern),
+            lambda gaps: let(_fixed_width(matched), lambda coded: locate(values, gaps, coded)),
+        )
 
     searched = F.when(text.rlike(finder.trigger), text).otherwise("") if finder.trigger else text
     return let(F.regexp_extract_all(searched, F.lit(finder.pattern), 0), with_gaps)

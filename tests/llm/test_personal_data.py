@@ -84,6 +84,20 @@ def test_a_weak_pattern_needs_a_supporting_word(spark):
     assert _found(spark, text) == [("local_phone", "202-555-0143", 65)]
 
 
+def test_a_supporting_word_reaches_past_other_matches_for_forty_characters(spark):
+    texts = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "202-555-0143, 202-555-0144 (fax)": "[LOCAL_PHONE], [LOCAL_PHONE] (fax)",
+        "routing 123456780, 123456780": "routing [ROUTING], [ROUTING]",
+        f"é SSN 123-45-6789 {'😀' * 23} 234-56-7890": f"é SSN [SSN] {'😀' * 23} [SSN]",
+        f"é SSN 123-45-6789 {'😀' * 24} 234-56-7890": f"é SSN [SSN] {'😀' * 24} 234-56-7890",
+        f"234-56-7890 {'😀' * 23} 123-45-6789 SSN é": f"[SSN] {'😀' * 23} [SSN] SSN é",
+        f"234-56-7890 {'😀' * 24} 123-45-6789 SSN é": f"234-56-7890 {'😀' * 24} [SSN] SSN é",
+    }
+    redacted = redact_personal_data(table_of(spark, numbered(texts)))
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(texts.values()))
+
+
 def test_redaction_replaces_spans_and_keeps_everything_else(spark):
     texts = {
         "😀 écris à jo@example.org ou 192.0.2.7.": "😀 écris à [EMAIL] ou [IP].",
