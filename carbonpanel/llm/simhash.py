@@ -1,18 +1,26 @@
 """SimHash fingerprints (Charikar, 2002) and their neighbours (Manku, Jain and Das Sarma, 2007), in built-in SQL."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonpanel.llm.corpus import SPACES, whole_text
-from carbonpanel.llm.staging import stage
-from carbonpanel.operators.skew import skew_join
+from carbonpanel.llm.staging import Staged, stage
+from carbonpanel.operators.skew import hot_key_test, skew_join
 
 BITS = 64
 # A bucket is compared in tiles of about this many fingerprints, so that a hot one is shared by many tasks.
 TILE_SIZE = 256
+# A bucket's tiles are dealt into at most this many lanes, and a tile is shuffled once per lane.
+MAX_LANES = 8
+# Fingerprints compared in one step of a join. Many more would make a method that is too long for the JVM to compile.
+STRIP_SIZE = 16
+# Table entries that one task sorts into buckets.
+ENTRIES_PER_TASK = 2_000_000
 # A term weighs as much as its words are long on average, but a blob without spaces must not outvote the text.
 MAX_WEIGHT = 16
 
@@ -61,9 +69,7 @@ def table_masks(radius: int, n_blocks: int) -> list[int]:
     """
     if not 0 <= radius < n_blocks <= BITS:
         raise ValueError("there must be more blocks than the radius, and no more than there are bits")
-    edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
-    blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
-    masks = (sum(leading) for leading in combinations(blocks, n_blocks - radius))
+    masks = (sum(leading) for leading in combinations(_blocks(n_blocks), n_blocks - radius))
     return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
 
 
@@ -73,6 +79,9 @@ def find_neighbours(fingerprints: DataFrame, radius: int = 3, n_blocks: int = 6)
     Returns ``fingerprint`` and ``neighbours``, an array of the other's ``fingerprint``, its number of rows ``n_docs``
     and its smallest ``doc_id``. A long list comes in several rows, and no neighbour is listed twice. Copies are
     counted first and never paired. More blocks give longer keys and so smaller buckets, but more tables.
+
+    What is shuffled is bounded per fingerprint and table. The comparisons grow with the square of a bucket's size,
+    which at a wide radius is a fixed share of all fingerprints.
     """
     return _neighbours(_classes(fingerprints), radius, n_blocks)
 
@@ -90,42 +99,93 @@ def count_neighbours(fingerprints: DataFrame, radius: int = 3, n_blocks: int = 6
         F.array_min("neighbours.doc_id").alias("doc_id"),
     )
     totals = [(F.sum("n_docs") - 1).alias("n_near"), F.min("doc_id").alias("first_near_id")]
-    summary = classes.unionByName(others).groupBy("fingerprint").agg(*totals)
+    summary = classes.table.unionByName(others).groupBy("fingerprint").agg(*totals)
     rows = fingerprints.drop("n_near", "first_near_id")
     joined = skew_join(rows, stage(summary, "fingerprint_neighbours").table, ["fingerprint"], "left")
     return joined.select(*(rows[index] for index in range(len(rows.columns))), "n_near", "first_near_id")
 
 
-def _classes(fingerprints: DataFrame) -> DataFrame:
+def _blocks(n_blocks: int) -> list[int]:
+    edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
+    return [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+
+
+def _top_bit(block: int) -> int:
+    return 1 << block.bit_length() - 1
+
+
+def _tables(radius: int, n_blocks: int) -> list[tuple[int, int]]:
+    """Each table's name and mask. The name has the top bit of each block that its key skips on the way to its last."""
+
+    def name(mask: int) -> int:
+        return sum(_top_bit(block) for block in _blocks(n_blocks) if block < mask and not block & mask)
+
+    return [(name(mask % (1 << BITS)), mask) for mask in table_masks(radius, n_blocks)]
+
+
+def _is_new_neighbour(own: Column, other: Column, radius: int, n_blocks: int) -> Column:
+    """Whether two fingerprints in a bucket of ``table`` are neighbours, and share the key of no earlier table.
+
+    For that they must differ in each block that the table skips. Adding ones carries a block's difference to its top.
+    """
+    difference = own.bitwiseXOR(other)
+    ones = F.lit(sum(block - _top_bit(block) for block in _blocks(n_blocks)[:-1])).cast("long")
+    carried = (difference.bitwiseAND(ones) + ones).bitwiseOR(difference)
+    return (F.bit_count(difference) <= radius) & (own != other) & (carried.bitwiseAND(F.col("table")) == F.col("table"))
+
+
+def _classes(fingerprints: DataFrame) -> Staged:
     classes = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("doc_id"))
-    return stage(classes, "distinct_fingerprints").table
-
-
-def _neighbours(classes: DataFrame, radius: int, n_blocks: int) -> DataFrame:
-    masks = F.lit(table_masks(radius, n_blocks)).cast("array<long>")
-    entries = classes.select(F.struct("*").alias("member"), F.posexplode(masks).alias("table", "mask"))
-    entries = entries.select("table", F.col("member.fingerprint").bitwiseAND(F.col("mask")).alias("key"), "member")
-    shared = entries.groupBy("table", "key").count().where("count > 1")
-    shared = shared.select("table", "key", F.ceil(F.col("count") / TILE_SIZE).alias("n_tiles"))
-    members = skew_join(entries, stage(shared, "shared_keys").table, ["table", "key"])
-    members = members.withColumn("tile", F.pmod(F.xxhash64("member.fingerprint"), "n_tiles"))
-    tiles = members.groupBy("table", "key", "n_tiles", "tile").agg(F.collect_list("member").alias("members"))
-    tiles = stage(tiles, "fingerprint_tiles").table
+    return stage(classes, "distinct_fingerprints")
 
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
-    probes = tiles.select("table", "key", "tile", every_tile.alias("other"), F.col("members.fingerprint").alias("own"))
-    targets = tiles.select("table", "key", every_tile.alias("tile"), tiles["tile"].alias("other"), "members")
-    meetings = probes.join(targets, ["table", "key", "tile", "other"])
 
-    def first_table(difference: Column) -> Column:
-        return F.array_position(F.transform(masks, lambda mask: difference.bitwiseAND(mask) == 0), True) - 1
+def _matched_entries(classes: Staged, radius: int, n_blocks: int) -> DataFrame:
+    """``key, table, fingerprint`` of the entries that have a new neighbour in their bucket, and of all in hot buckets.
 
-    def search(own: Column) -> Column:
-        def is_new_neighbour(member: Column) -> Column:
-            difference = own.bitwiseXOR(member["fingerprint"])
-            return F.bit_count(difference).between(1, radius) & (first_table(difference) == F.col("table"))
+    Nearly all comparisons fail, and here they do so in a compiled join that leaves the buckets where they are. Both
+    ends of every link pass, so the entries that are left need only meet each other.
+    """
+    tables = _tables(radius, n_blocks)
+    listed = ", ".join(f"struct({name}L AS table, {mask}L AS mask)" for name, mask in tables)
+    cores = classes.table.sparkSession.sparkContext.defaultParallelism
+    spread = classes.table.repartition(max(cores, classes.rows * len(tables) // ENTRIES_PER_TASK), "fingerprint")
+    entries = spread.selectExpr("fingerprint", f"inline(array({listed}))")
+    entries = entries.selectExpr("fingerprint & mask AS key", "table", "fingerprint")
+    is_hot = hot_key_test(entries, ["key", "table"])
+    ordinary = entries if is_hot is None else entries.where(~is_hot)
+    buckets = ordinary.groupBy("key", "table").agg(F.collect_list("fingerprint").alias("bucket"))
+    buckets = buckets.where("size(bucket) > 1")
+
+    # The last strip of a bucket is filled up from its start.
+    places = {f"other_{place}": F.expr(f"bucket[(start + {place}) % size(bucket)]") for place in range(STRIP_SIZE)}
+    starts = buckets.withColumn("start", F.expr(f"explode(sequence(0, size(bucket) - 1, {STRIP_SIZE}))"))
+    strips = starts.select("key", "table", *places.values()).toDF("strip_key", "strip_table", *places)
+    probes = buckets.select("key", "table", F.explode("bucket").alias("fingerprint"))
+    found = reduce(or_, (_is_new_neighbour(F.col("fingerprint"), F.col(name), radius, n_blocks) for name in places))
+    matched = probes.join(strips.hint("merge"), F.expr("key = strip_key AND table = strip_table") & found, "left_semi")
+    return matched if is_hot is None else matched.union(entries.where(is_hot))
+
+
+def _neighbours(classes: Staged, radius: int, n_blocks: int) -> DataFrame:
+    matched = stage(_matched_entries(classes, radius, n_blocks), "matched_entries")
+    shared = matched.table.groupBy("table", "key").agg(F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles"))
+    members = skew_join(matched.table, shared, ["table", "key"]).join(classes.table, "fingerprint")
+    members = members.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "n_tiles"))
+    member = F.struct(*classes.table.columns)
+    tiles = members.groupBy("table", "key", "n_tiles", "tile").agg(F.collect_list(member).alias("members"))
+    tiles = stage(tiles, "fingerprint_tiles").table
+    matched.discard()
 
-        return F.struct(own.alias("fingerprint"), F.filter("members", is_new_neighbour).alias("neighbours"))
+    lane = F.col("tile") % MAX_LANES
+    every_lane = F.explode(F.sequence(F.lit(0), F.least("n_tiles", F.lit(MAX_LANES)) - 1))
+    cell = ["table", "key", "lane", "other"]
+    probes = tiles.select("table", "key", lane, every_lane, "members.fingerprint").toDF(*cell, "own")
+    targets = tiles.select("table", "key", every_lane, lane, "members").toDF(*cell, "members")
+    meetings = probes.join(targets, cell)
+
+    def search(own: Column) -> Column:
+        neighbours = F.filter("members", lambda other: _is_new_neighbour(own, other["fingerprint"], radius, n_blocks))
+        return F.struct(own.alias("fingerprint"), neighbours.alias("neighbours"))
 
     searches = F.transform("own", search)
     return meetings.select(F.inline(F.filter(searches, lambda found: F.size(found["neighbours"]) > 0)))

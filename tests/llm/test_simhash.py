@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_metrics, rows_of
 
 SPARK_SEED = 42
 
@@ -105,6 +105,38 @@ def test_neighbours_are_counted_with_their_copies(spark, either_route):
     assert rows_of(counted, "doc_id", "key", "n_near", "first_near_id") == expected + unknown
 
 
+@pytest.mark.parametrize("radius, n_blocks", [(12, 14), (1, 64)])
+def test_the_search_is_exact_at_the_edge_of_the_radius(spark, monkeypatch, either_route, radius, n_blocks):
+    monkeypatch.setattr(simhash, "TILE_SIZE", 2)
+    rng = random.Random(7)
+    centres = [0, 2**64 - 1, rng.getrandbits(64)]
+    flips = (rng.sample(range(64), rng.randrange(radius + 2)) for _ in range(200))
+    distinct = {_signed(rng.choice(centres) ^ sum(1 << bit for bit in bits)) for bits in flips}
+    table = local_table(spark, list(enumerate(distinct)), "doc_id long, fingerprint long")
+    found = find_neighbours(table, radius, n_blocks).select("fingerprint", F.explode("neighbours.fingerprint"))
+    assert rows_of(found) == sorted((a, b) for a in distinct for b in distinct if 1 <= _distance(a, b) <= radius)
+
+
+def _rows_shuffled_to_meet(spark, distinct: list[int], radius: int, n_blocks: int) -> int:
+    table = local_table(spark, list(enumerate(distinct)), "doc_id long, fingerprint long")
+    return sum(plan_metrics(find_neighbours(table, radius, n_blocks).select("fingerprint"), "shuffleRecordsWritten"))
+
+
+def test_fingerprints_without_neighbours_are_not_copied_between_tasks(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(simhash, "TILE_SIZE", 2)
+    rng = random.Random(8)
+    unrelated = [_signed(rng.getrandbits(64)) for _ in range(500)]
+    assert 0 < _rows_shuffled_to_meet(spark, [*unrelated, unrelated[0] ^ 1], 12, 14) < 10
+
+
+def test_the_shuffle_of_a_crowded_bucket_grows_in_proportion(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(simhash, "TILE_SIZE", 8)
+    small, large = (_rows_shuffled_to_meet(spark, [bits << 32 for bits in range(n)], 1, 2) for n in (128, 512))
+    assert 0 < large <= 5 * small
+
+
 def test_some_table_is_blind_to_any_three_bits():
     masks = table_masks(3, 6)
     assert all(any(not mask & sum(1 << bit for bit in bits) for mask in masks) for bits in combinations(range(64), 3))

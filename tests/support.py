@@ -124,3 +124,14 @@ def assert_close(actual: Iterable[tuple], expected: Iterable[tuple], tolerance:
 def csv_text(root: Path, name: str) -> str:
     """The text of a written CSV file."""
     return "".join(part.read_text() for part in sorted((root / f"csv_file={name}").glob("part-*")))
+
+
+def plan_metrics(table: DataFrame, name: str) -> list[int]:
+    """Run ``table`` and give one metric of each step of its plan that has it. Adaptive execution must be off."""
+    table.collect()
+    steps, values = [table._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        steps.extend(step.children().apply(place) for place in range(step.children().size()))
+        if step.metrics().contains(name):
+            values.append(step.metrics().apply(name).value())
+    return values
