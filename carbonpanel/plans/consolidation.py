@@ -1,6 +1,9 @@
-"""One panel from all three deliveries: uploaded files, saved responses and the feeds."""
+"""One panel from all three deliveries: uploaded files, saved responses and the feeds.
 
-from pyspark.sql import DataFrame, SparkSession
+They are merged with a column per metric, so that a task keeps one entry per country and year, not one per figure.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonpanel.operators.clean import melt, with_country
@@ -16,36 +19,51 @@ from carbonpanel.vocabulary import EMISSIONS, FIGURE_KEYS, INDICATOR_CODES, INDI
 from carbonpanel.workspace import output_folder
 
 _MEASURE_COLUMNS = dict(zip(MEASURES, MEASURES))
+_COLUMNS = INDICATOR_COLUMNS | _MEASURE_COLUMNS
 
 
 def file_offers(files: CsvFiles) -> DataFrame:
     """The figures of the files: an indicator's first number in line order, and a measure's sum."""
     rows = files.of_source(INDICATORS).typed_rows(list(INDICATOR_COLUMNS), carry=["line_id"])
     firsts = (F.expr(f"min_by({name}, nvl2({name}, line_id, NULL)) AS {name}") for name in INDICATOR_COLUMNS)
-    return _as_figures(rows.groupBy(*KEYS).agg(*firsts), sum_measures(files.of_source(EMISSIONS).typed_rows(MEASURES)))
+    return stack([rows.groupBy(*KEYS).agg(*firsts), sum_measures(files.of_source(EMISSIONS).typed_rows(MEASURES))])
 
 
 def response_offers(responses: DataFrame) -> DataFrame:
     """The figures of the saved responses: the number that arrived first."""
     parsed, metric = parse_responses(responses), F.col("metric")
     indicators = indicator_observations(parsed).where(metric.isin(*INDICATOR_CODES))
-    observations = indicators.union(emission_observations(parsed).where(metric.isin(*MEASURES)))
-    return observations.groupBy(*FIGURE_KEYS).agg(Rule.FIRST.pick(F.lit(True)).alias("value"))
+    emissions = emission_observations(parsed).where(metric.isin(*MEASURES))
+    sides = ((indicators, INDICATOR_COLUMNS), (emissions, _MEASURE_COLUMNS))
+    return stack(pivot_metrics(observations, columns, Rule.FIRST) for observations, columns in sides)
 
 
 def feed_offers(feeds: Feeds) -> DataFrame:
     """The figures of the feeds: an indicator's latest value, and a measure's sum."""
-    return _as_figures(feeds.figures(INDICATOR_COLUMNS), sum_measures(feeds.emission_rows))
+    return stack([feeds.figures(INDICATOR_COLUMNS), sum_measures(feeds.emission_rows)])
 
 
 def first_offers(**deliveries: DataFrame) -> DataFrame:
-    """Each figure's ``value`` from the first delivery that has one, that delivery as ``origin``, and ``n_offers``."""
+    """Each figure's ``value`` from the first delivery that has one, that delivery as ``origin``, and ``n_offers``.
+
+    A delivery has a column per indicator and measure, and fills each at most once per country and year.
+    """
     ranked = stack(offers.withColumn("rank", F.lit(rank)) for rank, offers in enumerate(deliveries.values()))
-    return with_country(ranked).where("value IS NOT NULL").groupBy(*FIGURE_KEYS).agg(
-        F.min_by("value", "rank").alias("value"),
-        F.lit(list(deliveries))[F.min("rank")].alias("origin"),
-        F.count("*").cast("int").alias("n_offers"),
+    ranks = range(len(deliveries))
+
+    def by_delivery(name: str) -> Column:
+        return F.array(*(F.max(F.when(F.col("rank") == rank, F.col(name))) for rank in ranks)).alias(name)
+
+    # Offers only meet after the shuffle. Grouping them before it would hold them all in memory and save nothing.
+    merged = with_country(ranked).repartition(*KEYS).groupBy(*KEYS).agg(*map(by_delivery, _COLUMNS))
+    offers = {origin: F.col("offers")[rank] for rank, origin in enumerate(deliveries)}
+    figures = melt(merged, KEYS, _COLUMNS, "metric", "offers").select(
+        *FIGURE_KEYS,
+        F.coalesce(*offers.values()).alias("value"),
+        F.coalesce(*(F.when(offer.isNotNull(), origin) for origin, offer in offers.items())).alias("origin"),
+        sum(offer.isNotNull().cast("int") for offer in offers.values()).alias("n_offers"),
     )
+    return figures.where("value IS NOT NULL")
 
 
 def consolidate_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -62,16 +80,11 @@ def consolidate_deliveries(spark: SparkSession, data_dir: str, output: str | Non
     )
     origins = _replace_all_years(figures, f"{output}/figure_origins")
     # Each figure occurs once, so any rule would do.
-    panel = pivot_metrics(origins, INDICATOR_COLUMNS | _MEASURE_COLUMNS, Rule.MEAN)
+    panel = pivot_metrics(origins, _COLUMNS, Rule.MEAN)
     _replace_all_years(panel, f"{output}/consolidated_panel")
     return origins
 
 
-def _as_figures(indicators: DataFrame, emissions: DataFrame) -> DataFrame:
-    sides = ((indicators, INDICATOR_COLUMNS), (emissions, _MEASURE_COLUMNS))
-    return stack(melt(table, KEYS, columns, "metric", "value") for table, columns in sides)
-
-
 def _replace_all_years(table: DataFrame, root: str) -> DataFrame:
     stored = write_years(table, root)
     clear_years(stored.spark, root, set(stored_years(stored.spark, root)) - set(stored.years), stored.schema)

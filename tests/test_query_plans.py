@@ -1,5 +1,6 @@
 """The shapes of plans that decide whether a job still works on a thousand times the data."""
 
+import json
 import re
 import shutil
 
@@ -7,13 +8,15 @@ import pytest
 
 from carbonpanel.cli import find_jobs
 from carbonpanel.operators.combine import join_in_ranges
+from carbonpanel.plans.consolidation import feed_offers, first_offers, response_offers
 from carbonpanel.plans.processing import clean_indicators, sum_emissions
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds
 from carbonpanel.sources.responses import indicator_observations, parse_responses, read_responses
 from carbonpanel.sources.tables import read_for_parsing
 from carbonpanel.sources.uploads import read_uploads
+from carbonpanel.vocabulary import MEASURES
 from tests.awkward import write_awkward_tables
-from tests.support import add_rows, largest_partition_share
+from tests.support import MOMENT, add_rows, largest_partition_share, plan_metrics, response, rows_of
 
 JOBS = find_jobs()
 
@@ -96,6 +99,20 @@ def test_text_is_shuffled_before_parsing_only_if_one_split_holds_too_much_of_it(
     assert "EqualTo(upload_id,1)" in plan_of(lopsided.where("upload_id = 1"))
 
 
+def test_deliveries_are_merged_per_country_and_year_not_per_figure(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    countries = [f"C{number}" for number in range(20)]
+    body = json.dumps([{"country": country, "emissions": dict.fromkeys(MEASURES, 1)} for country in countries])
+    reports = [(country, 2020, *[2.0] * len(MEASURES), MOMENT) for country in countries]
+    data_dir = add_rows(tmp_path, api_responses=[response(1, "emissions", "all", body)], emission_rows=reports)
+    figures = first_offers(
+        responses=response_offers(read_responses(spark, data_dir)), feed=feed_offers(Feeds.read(spark, data_dir))
+    )
+    assert 0 < max(plan_metrics(figures, "shuffleRecordsWritten")) <= 2 * len(countries)
+    expected = ((country, 2020, measure, 1.0, "responses", 2) for country in countries for measure in MEASURES)
+    assert rows_of(figures) == sorted(expected)
+
+
 def test_a_report_needs_only_the_tables_that_it_uses(spark, data_dir, tmp_path_factory):
     lone = tmp_path_factory.mktemp("lone")
     shutil.copytree(f"{data_dir}/emission_rows.parquet", lone / "emission_rows.parquet")
