op5_substring_dedup: shuffle copied passages as runs

Symptom: Removing repeated passages shuffled 8.5 times the size of the corpus.
Evidence: On 0.51 GB, about 2,500 of 4,339 MB carried repeated windows to their documents and on to the next level, each under a random 8-byte name that does not compress.
Fix: A repeated window is renamed after one of its places, so a copied passage has consecutive names and travels as runs of up to 64 windows. Levels and results stay the same, and shards are still sized by windows.
Effect: at 0.6 GB of input CPU 1233 -> 1399 s, shuffle 4.94 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.45 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 48 -> 48 MB; at 6 GB of input CPU 5614 -> 5760 s, shuffle 51.21 -> 31.16 GB, spill 0.00 -> 0.00 GB, read 35.42 -> 24.68 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 0.6 GB of input CPU 1178 -> 827 s, shuffle 1.36 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.84 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 48 -> 48 MB.

@@ -7,6 +7,9 @@ the names of its halves, so texts are read for the first level and for the final
 
 A level is two shuffles: candidates meet by name, and the repeated ones return to their documents. A window
 that fills a third of the corpus reaches its shard only once per block, so it makes no hot task.
+
+A repeated window is renamed after the place of one of its occurrences. The windows of a copied passage then
+have consecutive names, as have the candidates made from them, and travel as runs: a first window and a count.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,10 +32,12 @@ from carbonpanel.operators.bounded import local_table
 SHORTEST_LEVEL = 8
 # For estimating the number of windows of the first level.
 BYTES_PER_WORD = 6
+# So many consecutive names share a shard. A longer passage is spread over several, however often it was copied.
+LONGEST_RUN = 64
 
-_CANDIDATES = ParcelFormat({"start": np.int32, "name": np.uint64, "has_twin": np.bool_})
-_REPEATS = ParcelFormat({"start": np.int32, "name": np.uint64})
-_STARTS = ParcelFormat({"start": np.int32})
+_CANDIDATES = ParcelFormat({"n_windows": np.uint8, "start": np.int32, "name": np.uint64, "has_twin": np.bool_})
+_REPEATS = ParcelFormat({"n_windows": np.uint8, "start": np.int32, "name": np.uint64})
+_STARTS = ParcelFormat({"n_windows": np.uint8, "start": np.int32})
 _OWNERS = ParcelFormat({})
 _SPANS = "doc_key long, span_starts array<int>, span_ends array<int>"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
@@ -107,43 +112,104 @@ def repeated_windows(
         else:
             extend = partial(_longer_candidates, length - level.length, by_name)
             candidates = level.route.receive(level.repeats).mapInArrow(extend, by_name.schema)
-        survivors = by_name.receive(candidates).mapInArrow(partial(_keep_repeated, by_document), by_document.schema)
-        repeats = stage(survivors, "repeated_windows", n_records=F.sum("n_records"))
+        keep = partial(_keep_repeated, by_document)
+        survivors = by_name.receive(candidates).mapInArrow(keep, f"{by_document.schema}, n_repeated long")
+        repeats = stage(survivors, "repeated_windows", n_repeated=F.sum("n_repeated"))
         if earlier:
             earlier.discard()
-        level, earlier = Level(length, repeats.table, by_document), repeats
-        if n_candidates := repeats.metrics["n_records"]:
+        level, earlier = Level(length, repeats.table.drop("n_repeated"), by_document), repeats
+        if n_candidates := repeats.metrics["n_repeated"]:
             yield level
     earlier.discard()
 
 
 def _first_candidates(length: int, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window is named by the hash of its words, and so is a run of its own."""
     for block in blocks(batches):
         words = Words.of(block["text"])
         first, names = words.windows(length)
-        yield _send_by_name(block["doc_key"].to_numpy()[words.rows[first]], words.places()[first], names, route)
+        owners = block["doc_key"].to_numpy()[words.rows[first]]
+        keys, has_twin = _keys_by_name(owners, names)
+        yield route.send(keys, owners, np.ones(len(names), np.uint8), words.places()[first], names, has_twin)
 
 
 def _longer_candidates(shift: int, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each repeated window with the one that starts ``shift`` words later, if that is repeated too."""
-    places, owners, starts, names = _in_reading_order(*_REPEATS.unpack(batches))
+    places, owners, starts, names = _in_reading_order(*_windows_of(*_REPEATS.unpack(batches)))
     partners = np.minimum(np.searchsorted(places, places + shift), len(places) - 1)
     found = places[partners] == places + shift
-    yield _send_by_name(owners[found], starts[found], chain_hashes(names[found], names[partners[found]]), route)
+    owners, starts, names = owners[found], starts[found], _pair_names(names[found], names[partners[found]], shift)
+    keys, has_twin = _keys_by_name(owners, names)
+    n_windows, starts, names, owners, keys, has_twin = _runs_of(starts, names, owners, keys, has_twin)
+    yield route.send(keys, owners, n_windows, starts, names, has_twin)
+
+
+def _pair_names(first: np.ndarray, second: np.ndarray, shift: int) -> np.ndarray:
+    """The names of windows from those of their halves. They count up wherever both halves' names do.
+
+    Each level hashes in its own way. Else the quarters A B C D of a passage would add up to the name of A C B D.
+    """
+    return first + _scatter(second - first, shift)
 
 
-def _send_by_name(owners: np.ndarray, starts: np.ndarray, names: np.ndarray, route: Route) -> pa.RecordBatch:
-    """Of equal windows only one goes to the name's shard. The others know their verdict, and go by document."""
+def _scatter(values: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hashes of 64-bit values, which lie too far apart for names that count up from them to meet."""
+    return pd.util.hash_array(chain_hashes(values.view(np.uint64), np.uint64(seed)))
+
+
+def _keys_by_name(owners: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window goes, and whether it has a twin among these.
+
+    Of equal windows only one goes to the name's shard. The others know their verdict, and go by document.
+    """
     codes, _ = pd.factorize(names)
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    keys = np.where(is_first, names, owners.view(np.uint64))
-    return route.send(keys, owners, starts, names, np.bincount(codes)[codes] > 1)
+    return np.where(is_first, names // LONGEST_RUN, owners.view(np.uint64)), np.bincount(codes)[codes] > 1
 
 
 def _keep_repeated(route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    owners, starts, names, has_twin = _CANDIDATES.unpack(batches)
+    """Return the repeated windows to their documents. The first parcel carries their number, which sizes the shards."""
+    owners, n_windows, starts, names, has_twin = _CANDIDATES.unpack(batches)
+    owners, starts, names = _windows_of(owners, n_windows, starts, names)
+    has_twin = np.repeat(has_twin, n_windows)
     repeated = has_twin | pd.Index(names).duplicated(keep=False)
-    yield route.send(owners[repeated], owners[repeated], starts[repeated], names[repeated])
+    owners, starts, names, has_twin = (values[repeated] for values in (owners, starts, names, has_twin))
+    names = _named_by_place(owners, starts, names, has_twin)
+    n_windows, starts, names, owners = _runs_of(starts, names, owners)
+    parcels = route.send(owners, owners, n_windows, starts, names)
+    yield parcels.append_column("n_repeated", pa.array(np.where(np.arange(len(parcels)) == 0, repeated.sum(), 0)))
+
+
+def _named_by_place(owners: np.ndarray, starts: np.ndarray, names: np.ndarray, has_twin: np.ndarray) -> np.ndarray:
+    """Name equal windows after the least of their places, so that all shards choose the same copy of a passage.
+
+    Twins pass through other shards and cannot learn a new name, so a window that has any keeps its old one.
+    """
+    codes, distinct = pd.factorize(names)
+    chosen = np.full_like(distinct, np.iinfo(np.uint64).max)
+    np.minimum.at(chosen, codes, _scatter(owners) + starts.astype(np.uint64))
+    chosen[codes[has_twin]] = names[has_twin]
+    return chosen[codes]
+
+
+def _runs_of(starts: np.ndarray, names: np.ndarray, *shared: np.ndarray) -> list[np.ndarray]:
+    """The length and first window of each run. Along a run, start and name count up and ``shared`` stay the same."""
+    is_first = names % LONGEST_RUN == 0
+    is_first[:1] = True
+    is_first[1:] |= (np.diff(starts) != 1) | (np.diff(names) != 1)
+    for values in shared:
+        is_first[1:] |= values[1:] != values[:-1]
+    n_windows = np.diff(np.flatnonzero(is_first), append=len(names)).astype(np.uint8)
+    return [n_windows, *(values[is_first] for values in (starts, names, *shared))]
+
+
+def _windows_of(owners: np.ndarray, n_windows: np.ndarray, *firsts: np.ndarray) -> list[np.ndarray]:
+    """Runs as single windows: their owners, and each of ``firsts`` counted up along its run."""
+    if np.all(n_windows == 1):
+        return [owners, *firsts]
+    bounds = bounds_of(n_windows)
+    steps = (np.arange(bounds[-1]) - np.repeat(bounds[:-1], n_windows)).astype(np.uint8)
+    return [np.repeat(owners, n_windows), *(np.repeat(values, n_windows) + steps for values in firsts)]
 
 
 def _in_reading_order(owners: np.ndarray, starts: np.ndarray, *fields: np.ndarray) -> list[np.ndarray]:
@@ -154,7 +220,7 @@ def _in_reading_order(owners: np.ndarray, starts: np.ndarray, *fields: np.ndarra
 
 
 def _merge_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places, owners, starts = _in_reading_order(*_STARTS.unpack(batches))
+    places, owners, starts = _in_reading_order(*_windows_of(*_STARTS.unpack(batches)))
     if len(places):
         first = np.flatnonzero(np.diff(places, prepend=-window - 1) > window)
         last = np.append(first[1:], len(places)) - 1

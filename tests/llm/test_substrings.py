@@ -2,8 +2,9 @@ from collections import Counter
 from itertools import groupby, islice
 
 import pytest
+from pyspark.sql import functions as F
 
-from carbonpanel.llm.substrings import level_lengths, remove_repeats
+from carbonpanel.llm.substrings import level_lengths, remove_repeats, repeated_windows
 from tests.llm.corpora import (
     Doc,
     Writer,
@@ -32,6 +33,22 @@ def plain_removal(docs: list[Doc], window: int) -> list[tuple]:
     return in_order(rows)
 
 
+def plain_longest_repeats(docs: list[Doc], window: int) -> list[tuple]:
+    longest, reached = [0] * len(docs), range(len(docs))
+    while reached:
+        windows = {row: windows_of(words_of(docs[row].text), window) for row in reached}
+        counts = Counter(seen for row in reached for seen in windows[row])
+        reached = [row for row in reached if any(counts[seen] > 1 for seen in windows[row])]
+        for row in reached:
+            longest[row] = window
+        window *= 2
+    return in_order((doc.doc_id, length) for doc, length in zip(docs, longest))
+
+
+def each_in_its_own_task(spark, docs: list[Doc]):
+    return table_of(spark, docs).repartitionById(len(docs), F.col("doc_id").cast("int"))
+
+
 def test_removal_matches_counting_every_window(spark, either_route):
     writer = Writer()
     passages = [writer.text(n) for n in (8, 17, 34, 35, 36, 69, 70, 150)]
@@ -62,6 +79,40 @@ def test_doubling_goes_on_until_nothing_is_repeated(spark):
     assert reached == list(enumerate([0, 0, 35, 35, 70, 70, 280, 280]))
 
 
+def test_a_copied_passage_travels_as_runs_and_shards_are_sized_by_its_windows(spark):
+    n_words, shard_records = 2_000, 500
+    passage = " ".join(f"word{i}" for i in range(n_words))
+    docs = each_in_its_own_task(spark, numbered([passage, f"a longer start {passage}"]))
+    levels = [
+        (level.length, level.repeats.agg(F.sum("n_records")).first()[0], level.route.n_shards)
+        for level in repeated_windows(docs.selectExpr("doc_id AS doc_key", "text"), 35, 70, shard_records)
+    ]
+    assert [length for length, _, _ in levels] == [9, 18, 35, 70]
+    for length, n_records, n_shards in levels[1:]:
+        n_windows = 2 * (n_words - length + 1)
+        assert n_records < n_windows / 20
+        assert n_shards >= n_windows / shard_records
+
+
+def test_a_passage_with_its_parts_in_another_order_is_not_a_copy(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(8)) for name in "abcd")
+    docs = numbered([f"{a} {b} {c} {d}"] * 2 + [f"{a} {c} {b} {d}", f"{a} {c} and {b} {d}"])
+    cut = remove_repeats(each_in_its_own_task(spark, docs), 8)
+    assert rows_of(cut, "doc_id", "longest_repeat") == list(enumerate([32, 32, 16, 16]))
+
+
+def test_overlapping_copies_and_odd_rows_reach_the_right_levels(spark, either_route):
+    writer = Writer()
+    article, line = writer.text(300), writer.text(11)
+    excerpts = [" ".join(article.split()[start : start + 90]) for start in range(0, 210, 30)]
+    texts = [article, *(writer.edit(article, n) for n in range(1, 9)), *excerpts, f"{line} " * 20, *writer.texts(40)]
+    copies = [Doc(None, article), Doc(0, article), Doc(0, excerpts[1])]
+    docs = numbered(texts) + copies + odd_documents(long_words=500)
+    cut = remove_repeats(table_of(spark, docs))
+    assert rows_of(cut, *RESULT) == plain_removal(docs, 35)
+    assert rows_of(cut, "doc_id", "longest_repeat") == plain_longest_repeats(docs, 35)
+
+
 def test_levels_at_most_double_and_pass_through_the_window():
     assert list(islice(level_lengths(35), 5)) == [9, 18, 35, 70, 140]
     assert list(islice(level_lengths(3), 3)) == [3, 6, 12]
