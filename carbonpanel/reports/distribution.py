indicator_correlations: rank values within bands to shuffle less

Symptom: The correlations shuffled about two and a half times the size of their input tables.
Evidence: On 0.08 GB, 170 of 196 MB came from six shuffles of single values: counting ties, ordering them, the window, both sides of the join and regrouping by country.
Fix: Only counts per band of values are ordered now. Each value is shuffled once to its band, where a window ranks it, and once back to its country. Crowded bands are split by value and keep the salted join. Results stay the same.
Effect: at 1 GB of input CPU 575 -> 492 s, shuffle 1.89 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 185 -> 235 MB; at 6 GB of input CPU 1625 -> 1357 s, shuffle 10.15 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 529 -> 413 s, shuffle 1.63 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 201 MB.

@@ -4,15 +4,20 @@ These figures need each year's countries in order. A year holds a fixed share of
 scanned in slices rather than by one window.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonpanel.functions.literals import sql_list
 from carbonpanel.operators.ordering import Scan
-from carbonpanel.operators.skew import skew_join
+from carbonpanel.operators.skew import hot_key_test, skew_join
 from carbonpanel.sources.feeds import INDICATOR_COLUMNS, Feeds, join_by_key
 from carbonpanel.vocabulary import INCOME, KEYS, POPULATION
-from carbonpanel.workspace import materialize
+from carbonpanel.workspace import materialize, shuffle_partitions
+
+# A range of one variable's values in one year. The last two columns put those ranges in order.
+_BAND = ["year", "variable", "band", "tied_value"]
 
 
 def emission_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +85,8 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
             "b.variable AS second",
             "a.value AS x",
             "b.value AS y",
-            "a.ranks[b.variable] AS rank_x",
-            "b.ranks[a.variable] AS rank_y",
+            "a.ranks[b.variable] / 2 AS rank_x",
+            "b.ranks[a.variable] / 2 AS rank_y",
         )
     )
     correlations = pairs.groupBy("year", "first", "second").agg(
@@ -103,15 +108,58 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ranked_values(values: DataFrame, n_variables: int) -> DataFrame:
     """Per country and year its ``variables``: for each that it has, the ``variable``, ``value`` and ``ranks``.
 
-    ``ranks[b]`` is the value's rank among the year's countries that also have variable ``b``, counted from
-    the middle rank, with ties sharing their mean. One scan of a variable's distinct values ranks it for
-    all its partners at once.
+    For each other variable ``b`` of the country, ``ranks[b]`` is the number of lower values less that of higher
+    ones among the year's countries that also have ``b``. That is twice the rank counted from the middle, with ties
+    sharing their mean. Only the counts of whole bands of values are scanned. The values are ranked within their
+    band, in the partition where they meet those counts. No rank depends on where the bands are cut.
     """
-    cells = values.selectExpr(*KEYS, "values", "posexplode(values) AS (variable, value)").where("value IS NOT NULL")
-    tie = ["year", "variable", "value"]
-    counts = {f"with_{b}": f"count(values[{b}])" for b in range(n_variables)}
-    ties = cells.groupBy(*tie).agg(*(F.expr(count).alias(name) for name, count in counts.items()))
-    ranks = ", ".join(f"{name}_before + ({name} - {name}_all) / 2" for name in counts)
-    ranked = Scan(tie[:2], ["value"], sums=list(counts)).by_slices(ties).selectExpr(*tie, f"array({ranks}) AS ranks")
-    by_country = skew_join(cells.drop("values"), ranked, tie).repartition(*KEYS).groupBy(*KEYS)
+    partners = [f"with_{b}" for b in range(n_variables)]
+    flags = (f"values[{b}] IS NOT NULL AS {name}" for b, name in enumerate(partners))
+    cells = values.selectExpr(*KEYS, *flags, "posexplode(values) AS (variable, value)").where("value IS NOT NULL")
+
+    # Bands are steps on a logarithmic scale, which get narrower as each variable gets more tasks.
+    steps = max(1, shuffle_partitions(values.sparkSession) // n_variables)
+    cells = cells.withColumn("band", F.expr(f"rint(signum(value) * log1p(abs(value)) * {steps})"))
+    # A step that is too crowded for a window is split into a band for each of its values.
+    is_crowded = hot_key_test(cells, _BAND[:3])
+    is_tie = F.lit(False) if is_crowded is None else is_crowded
+    cells = cells.withColumn("tied_value", F.when(is_tie, F.col("value")).otherwise(0.0))
+
+    offsets = _band_offsets(cells, partners, is_tie)
+    if is_crowded is None:
+        ranked = _ranked_in_bands(cells, offsets, partners)
+    else:
+        offsets = materialize(offsets)
+        ties = _with_ranks(skew_join(cells.where(is_tie), offsets.where(is_tie), _BAND), dict.fromkeys(partners, 0))
+        ranked = _ranked_in_bands(cells.where(~is_tie), offsets.where(~is_tie), partners).union(ties)
+    by_country = ranked.repartition(*KEYS).groupBy(*KEYS)
     return by_country.agg(F.expr("collect_list(struct(variable, value, ranks)) AS variables"))
+
+
+def _band_offsets(cells: DataFrame, partners: Sequence[str], is_tie: Column) -> DataFrame:
+    """Each band with its ``offsets``: for each partner the rank at its lower edge, or at its middle if it is a tie."""
+    bands = cells.groupBy(*_BAND).agg(*(F.count_if(name).alias(name) for name in partners))
+    scanned = Scan(_BAND[:2], _BAND[2:], sums=partners).by_slices(bands)
+    offsets = (
+        F.expr(f"2 * {name}_before - {name}_all") + F.when(is_tie, F.col(name)).otherwise(0) for name in partners
+    )
+    return scanned.select(*_BAND, F.array(*offsets).cast("array<int>").alias("offsets"))
+
+
+def _ranked_in_bands(cells: DataFrame, offsets: DataFrame, partners: Sequence[str]) -> DataFrame:
+    """From a band's lower edge, a rank rises by two for each lower value and by one for each equal value."""
+    along = Window.partitionBy(*_BAND).orderBy("value")
+    up_to = along.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = along.rangeBetween(Window.currentRow, Window.currentRow)
+    rises = {name: 2 * F.count_if(name).over(up_to) - F.count_if(name).over(equal) for name in partners}
+    # A partition has about as many of these bands at any size of the data, so they fit a hash table.
+    return _with_ranks(skew_join(cells, offsets.hint("shuffle_hash"), _BAND), rises)
+
+
+def _with_ranks(cells: DataFrame, rises: Mapping[str, Column | int]) -> DataFrame:
+    """Turn the cells' ``offsets`` into ``ranks`` by each partner's rise. Ranks that no pair uses are null."""
+    ranks = (
+        F.when(F.expr(f"{name} AND variable != {b}"), F.col("offsets")[b] + rise)
+        for b, (name, rise) in enumerate(rises.items())
+    )
+    return cells.select(*KEYS, "variable", "value", F.array(*ranks).cast("array<int>").alias("ranks"))
