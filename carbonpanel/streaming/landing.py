@@ -46,6 +46,8 @@ def stream_decode_responses(
             partial(append_batch, rejected(parsed), batch, f"{run.folder}/rejects"),
         ]
         try:
+            # Fill the cache first. Each scan that finds it empty starts a stage of its own to read and parse the batch.
+            parsed.select().write.format("noop").mode("overwrite").save()
             concurrently(responses.sparkSession, writes)
         finally:
             parsed.unpersist()

@@ -122,6 +122,40 @@ def test_what_a_stream_cannot_use_is_kept_for_inspection(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/emission_files/refused_files"), "problem") == [("no_country",)]
 
 
+def test_a_batch_of_responses_is_parsed_by_one_job(spark, tmp_path, monkeypatch):
+    context, parse, groups = spark.sparkContext, landing.parse_responses, []
+
+    def noting_the_job_group(responses):
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+        return parse(responses)
+
+    monkeypatch.setattr(landing, "parse_responses", noting_the_job_group)
+    rows = [response(1, "emissions", "AAA", '[{"emissions": {"co2": 1}}]'), response(2, "emissions", "AAA", None)]
+    landing.stream_decode_responses(spark, add_rows(tmp_path / "data", api_responses=rows), str(tmp_path))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    # One job parses the batch. Each of the two tables then takes one to regroup its rows and one to write them.
+    assert [len(context.statusTracker().getJobIdsForGroup(group)) for group in groups] == [5]
+
+
+def test_null_empty_and_repeated_responses_land_where_they_belong(spark, tmp_path):
+    # The responses are made up for the test.
+    twice = response(1, "indicators", "M", '[{}, [{"value": 1}, {"countryiso3code": "AAA", "value": 2}]]')
+    rows = [
+        twice,
+        twice,
+        response(2, "emissions", "AAA", '[{"country": null, "emissions": {"co2": null}}]'),
+        response(3, "emissions", "AAA", "[]"),
+        response(4, "emissions", "AAA", ""),
+        response(5, "emissions", None, "[]"),
+        response(6, "emissions", "AAA", None, status=None),
+    ]
+    table = landing.stream_decode_responses(spark, add_rows(tmp_path / "data", api_responses=rows), str(tmp_path))
+    figure = (1, 1, "M", "indicators", 2020, "AAA", 2.0)
+    assert rows_of(table) == [figure, figure, (2, 0, "co2", "emissions", 2020, None, None)]
+    rejects = spark.read.parquet(f"{tmp_path}/decoded_responses/rejects")
+    assert rows_of(rejects, "request_seq", "reason") == [(4, "bad_json"), (5, "bad_request"), (6, "no_answer")]
+
+
 def test_old_redeliveries_are_dropped_at_a_cost_that_follows_the_batch(spark, tmp_path, monkeypatch):
     looked_up, rng, landed = [], random.Random(5), []
 
